@@ -25,8 +25,8 @@ def whole_seconds(earlier: Column | str, later: Column | str) -> Column:
 
 
 def epoch_seconds(time: str) -> Column:
-    """A timestamp as whole seconds since 1970."""
-    return whole_seconds(moment(datetime(1970, 1, 1)), time)
+    """A timestamp as whole seconds since the year 1, so that it is never negative."""
+    return whole_seconds(moment(datetime.min), time)
 
 
 def after_samples(start: str, n_samples: str) -> Column:

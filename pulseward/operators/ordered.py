@@ -25,22 +25,28 @@ RUN_BLOCK_BITS = 22
 
 def position_block(position: Column | str, bits: int = SAMPLE_BLOCK_BITS) -> Column:
     """Blocks of sample positions."""
-    return F.shiftright(position, bits)
+    return _never_null(F.shiftright(position, bits), 0)
 
 
 def record_block(record_name: str) -> Column:
     """Blocks of record names: of the eleven digits, six name the block and five the place in it."""
-    return F.substring(record_name, 1, 6)
+    return _never_null(F.substring(record_name, 1, 6), "")
 
 
 def time_block(time: str) -> Column:
     """Blocks of one clock hour."""
-    return quotient(epoch_seconds(time), 3600)
+    return _never_null(quotient(epoch_seconds(time), 3600), 0)
 
 
 def value_block(value: str) -> Column:
     """Blocks of finite numbers, each spanning about a thousandth of their size, at any scale."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1024)
+    return _never_null(F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1024), 0)
+
+
+def _never_null(block: Column, default: int | str) -> Column:
+    """For a nullable block the optimizer adds a null test below the rows but not below their summaries.
+    The two would then no longer share one scan and one shuffle."""
+    return F.coalesce(block, F.lit(default))
 
 
 @dataclass(frozen=True)

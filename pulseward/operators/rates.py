@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseward.domain import HOUR_SAMPLES, HOURS, LABEL, MIN_SAMPLES, PATIENT
-from pulseward.functions.clock import after_samples, seconds
+from pulseward.functions.clock import after_samples, epoch_seconds, seconds
 from pulseward.functions.numeric import finite_or_zero, quotient, sum_if
 from pulseward.operators.distributions import weighted_quantiles
 from pulseward.operators.labels import outcomes
@@ -15,10 +15,8 @@ from pulseward.operators.ordered import (
     RUN_BLOCK_BITS,
     group_sum,
     last_before,
-    max_before,
     position_block,
     sum_before,
-    time_block,
     with_margins,
     with_running,
     without_margins,
@@ -61,20 +59,26 @@ def ranked_rates(runs: DataFrame) -> DataFrame:
     )
 
 
-def signal_measures() -> list[Column]:
-    """Aggregates over runs: all samples, the missing ones, and range and mean of the others."""
+def signal_totals() -> list[Column]:
+    """Aggregates over runs: all samples, the missing ones, and range and sum of the others."""
     rate = F.when(F.col("hr") != 0, F.col("hr").cast("double"))
     return [
         F.sum("run_len").alias("n_samples"),
         sum_if(rate.isNull(), "run_len").alias("n_missing"),
         F.min(rate).alias("min_hr"),
         F.max(rate).alias("max_hr"),
-        F.try_divide(F.sum(rate * F.col("run_len")), sum_if(rate.isNotNull(), "run_len")).alias("mean_hr"),
+        F.sum(rate * F.col("run_len")).alias("sum_hr"),
     ]
 
 
+def with_mean_rate(totals: DataFrame) -> DataFrame:
+    """Signal totals with ``mean_hr`` in place of the sum; null where all samples are missing."""
+    mean = F.try_divide("sum_hr", F.col("n_samples") - F.col("n_missing"))
+    return totals.withColumn("mean_hr", mean).drop("sum_hr")
+
+
 def hour_by_hour(placed_runs: DataFrame, hour_samples: int = HOUR_SAMPLES) -> DataFrame:
-    """The signal measures of every single hour of a stay, with the mean of the hour before."""
+    """Samples, range and mean of every single hour of a stay, with the mean of the hour before."""
     start, end = F.col("series_i"), F.col("series_i") + F.col("run_len")
     spanned = F.sequence(quotient(start, hour_samples) + 1, quotient(end - 1, hour_samples) + 1)
     hour_end = F.col("hour_no") * hour_samples
@@ -82,7 +86,8 @@ def hour_by_hour(placed_runs: DataFrame, hour_samples: int = HOUR_SAMPLES) -> Da
         placed_runs.withColumn("hour_no", F.explode(spanned))
         .withColumn("run_len", F.least(end, hour_end) - F.greatest(start, hour_end - hour_samples))
         .groupBy(*PATIENT, "hour_no")
-        .agg(*signal_measures())
+        .agg(*signal_totals())
+        .transform(with_mean_rate)
     )
     previous = F.lag("mean_hr").over(Window.partitionBy(*PATIENT, BLOCK).orderBy("hour_no"))
     return without_margins(with_margins(hours, "hour_no", 1).withColumn("previous_mean_hr", previous), "hour_no")
@@ -113,11 +118,11 @@ def rate_ranges(runs: DataFrame, patients: DataFrame, percents: Sequence[int] =
     return quantiles.select(LABEL, "pct", F.col("total_weight").alias("n_samples"), F.col("hr").cast("double"))
 
 
-def clock_windows(runs: DataFrame, length: str = "60 minutes", step: str = "30 minutes") -> DataFrame:
-    """The signal measures in sliding windows of clock time. A run counts wholly where it starts."""
+def window_totals(runs: DataFrame, length: str = "60 minutes", step: str = "30 minutes") -> DataFrame:
+    """The signal totals in sliding windows of clock time. A run counts wholly where it starts."""
     windows = runs.groupBy(*PATIENT, F.window("measured_at", length, step).alias("window_start"))
-    measured = windows.agg(F.count("*").alias("n_runs"), *signal_measures())
-    return measured.withColumn("window_start", F.col("window_start.start"))
+    totals = windows.agg(F.count("*").alias("n_runs"), *signal_totals())
+    return totals.withColumn("window_start", F.col("window_start.start"))
 
 
 def loss_intervals(runs: DataFrame) -> DataFrame:
@@ -131,24 +136,28 @@ def loss_intervals(runs: DataFrame) -> DataFrame:
     )
 
 
-def merge_episodes(episodes: DataFrame, gap_seconds: float = EPISODE_GAP_SECONDS) -> DataFrame:
+def merge_episodes(episodes: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
     """Join a patient's episodes that overlap or lie at most the gap apart.
 
     Merged episodes can be merged again with later ones, with the same result as merging all at once.
+    Episodes that start in the same gap-long slot of the clock always join, so they are summed first. The
+    window then sees one row per minute of a stay at most, however many runs there were.
     """
 
-    def combine(rows: DataFrame, start: Column) -> DataFrame:
-        return rows.groupBy(*PATIENT, start.alias("started_at")).agg(
+    def combine(rows: DataFrame, group: Column) -> DataFrame:
+        combined = rows.groupBy(*PATIENT, group.alias("group")).agg(
+            F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("n_runs").alias("n_runs"),
             F.sum("n_samples").alias("n_samples"),
         )
+        return combined.drop("group")
 
-    start, by_time = F.col("started_at"), (PATIENT, ["started_at"], time_block("started_at"))
-    reached = with_running(combine(episodes, start), *by_time, reach=max_before("ended_at"))
-    opening = F.when(F.col("reach").isNull() | (start > F.col("reach") + seconds(gap_seconds)), start)
-    opened = with_running(reached, *by_time, last_opening=max_before(opening))
-    return combine(opened, F.coalesce(opening, F.col("last_opening")))
+    slots = combine(episodes, quotient(epoch_seconds("started_at"), gap_seconds))
+    by_time = Window.partitionBy(*PATIENT).orderBy("started_at")
+    reach = F.max("ended_at").over(by_time.rowsBetween(Window.unboundedPreceding, -1)) + seconds(gap_seconds)
+    marked = slots.withColumn("opens", F.col("started_at") > reach)
+    return combine(marked.withColumn("episode_no", F.count_if("opens").over(by_time)), F.col("episode_no"))
 
 
 def _run_block() -> Column:

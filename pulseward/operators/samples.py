@@ -170,7 +170,9 @@ def heart_rate_series(samples: DataFrame, fs: float = SAMPLES_PER_SECOND) -> Dat
 def _words(samples: DataFrame) -> DataFrame:
     """Per word starting at ``word_i``, the positions that are ``present`` and whose amplitude is ``known``."""
     bit = position_bit(F.col("sample_i"))
-    return samples.groupBy(*SEGMENT, word_start(F.col("sample_i")).alias("word_i")).agg(
+    # With the null tests that joins imply already in place, all uses of the words share one scan.
+    keyed = samples.where(F.col("patient_id").isNotNull() & F.col("record_name").isNotNull())
+    return keyed.groupBy(*SEGMENT, word_start(F.col("sample_i")).alias("word_i")).agg(
         F.bit_or(bit).alias("present"), F.bit_or(F.when(is_finite("amplitude"), bit).otherwise(0)).alias("known")
     )
 

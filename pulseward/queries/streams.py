@@ -10,6 +10,7 @@ from pulseward.session import literal_rows
 from pulseward.sources.storage import scratch_folder
 from pulseward.sources.tables import read_table
 from pulseward.streaming import rate_feed, scoring, uploads
+from pulseward.streaming.job import StreamJob
 from pulseward.streaming.replay import replay
 
 
@@ -59,5 +60,5 @@ def stream_risk_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replay(scoring.RiskScores(spark, folder, model_path), store, F.col("hour_no"))
 
 
-def _replay_feed(job: rate_feed.RateFeedJob, sf_dir: str) -> DataFrame:
+def _replay_feed(job: StreamJob, sf_dir: str) -> DataFrame:
     return replay(job, read_table(job.spark, sf_dir, "hr_runs"), epoch_seconds("received_at"))

@@ -8,15 +8,16 @@ import logging
 import re
 import tempfile
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseward.session import literal_rows
+from pulseward.session import default_settings, literal_rows
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 STAGING, SUPERSEDED, REPORTS = "_staging", "_superseded", "reports"
+MAX_OPEN_FILES_PER_TASK = 12
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +61,16 @@ def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
+def unsorted_partitions(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, a task that writes a few partitions keeps a file open for each. Otherwise it would
+    first sort all its rows by partition."""
+    return default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES_PER_TASK)})
+
+
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows as a new Parquet table and return it as read back."""
-    rows.write.parquet(path, partitionBy=partition_by)
+    with unsorted_partitions(rows.sparkSession):
+        rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).select(*rows.columns)
 
 

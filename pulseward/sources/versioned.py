@@ -2,112 +2,145 @@
 
 Each delivery is written to a new folder named after its *version*, and counts once Spark has put its
 ``_SUCCESS`` marker there. A write that stops midway therefore leaves the table as it was, a version written
-twice counts once, and a write costs what its changes cost, not what the table does. Every few versions the
-table is written out whole, so a reader opens only a few folders. A table has one writer at a time.
+twice counts once, and a write costs what its changes cost, not what the table does. Every 16 versions are
+merged into one folder, as are every 16 of those, so a reader opens few folders and a row is rewritten only
+a few times. A table has one writer at a time.
 """
 
+import math
 import re
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulseward.sources.storage import child_names, exists, read_parquet
 
-VERSIONS_PER_SNAPSHOT = 16
-_FOLDER_NAME = re.compile(r"(?P<version>[0-9]{12})-(?P<kind>changes|snapshot)-[0-9a-f]{32}")
+FOLDERS_PER_MERGE = 16
+_FOLDER_NAME = re.compile(r"([0-9]{12})-([0-9]{12})-[0-9a-f]{32}")
 
 
-class VersionedTable(ABC):
-    """The folders of a table with one row per ``key``. Subclasses say how changes add up to that row."""
+class _Folder(NamedTuple):
+    first_version: int
+    last_version: int
+    path: str
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
+
+class VersionedTable:
+    """The folders of a table. Subclasses say how it is written and how its changes add up to rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
         self.columns = StructType.fromDDL(schema).names
-        self.values = [name for name in self.columns if name not in key]
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table, as it is now or was ``before`` a version; only rows that match ``among``, if given."""
-        changes = self._read_folders(*self._current_folders(before).values())
+        """The table as it is now, or was ``before`` a version.
+
+        ``among`` has some of the key's columns, and narrows the rows to its values before they are merged.
+        """
+        folders = self._current_folders(before)
+        changes = self._changes(folders)
         if among is not None:
             changes = changes.join(among.distinct(), among.columns, "left_semi")
-        return self._resolve(changes).select(*self.columns)
+        return self._rows(self._merge(changes))
 
     def next_version(self) -> int:
         """One more than the latest version; 0 for a table that was never written."""
-        return max(self._current_folders(), default=-1) + 1
+        return max((folder.last_version + 1 for folder in self._current_folders()), default=0)
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither the latest version nor the one before needs, for a retention job."""
-        needed = self._current_folders(before=self.next_version() - 1)
-        return [path for version, _, path in self._folders() if version < min(needed, default=0)]
+        latest = self.next_version() - 1
+        needed = {*self._current_folders(), *self._current_folders(before=latest)}
+        return [each.path for each in self._all_folders() if each not in needed and each.last_version < latest]
 
-    @abstractmethod
-    def _resolve(self, changes: DataFrame) -> DataFrame:
-        """One row per key from changes that carry their ``_version`` and whether they are ``_deleted``."""
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        """The net effect of changes, which carry their ``_version`` and whether they are ``_deleted``."""
+        return changes
 
-    def _commit(self, rows: DataFrame, deleted: DataFrame | None, version: int | None) -> DataFrame:
+    def _commit(self, rows: DataFrame, version: int | None, deleted: DataFrame | None = None) -> DataFrame:
         version = self.next_version() if version is None else version
-        folder = self._write(rows, deleted, version, "changes")
-        if (version + 1) % VERSIONS_PER_SNAPSHOT == 0:
-            self._write(self.read(before=version + 1), None, version, "snapshot")
-        return self._read_folders(folder).where(~F.col("_deleted")).select(*self.columns)
-
-    def _write(self, rows: DataFrame, deleted: DataFrame | None, version: int, kind: str) -> str:
         changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
         if deleted is not None:
-            removals = deleted.select(*self.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        folder = f"{self.path}/{version:012d}-{kind}-{uuid4().hex}"
-        writer = changes.withColumn("_version", F.lit(version).cast("bigint")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+            changes = changes.unionByName(deleted.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+        written = self._write(changes, version, version)
+
+        span = 1
+        while (version + 1) % (span * FOLDERS_PER_MERGE) == 0:
+            span *= FOLDERS_PER_MERGE
+        if span > 1:
+            first = version + 1 - span
+            recent = [each for each in self._current_folders(version + 1) if each.first_version >= first]
+            self._write(self._merge(self._changes(recent)), first, version)
+        return self._rows(self._changes([written]))
+
+    def _write(self, changes: DataFrame, first: int, last: int) -> _Folder:
+        folder = _Folder(first, last, f"{self.path}/{first:012d}-{last:012d}-{uuid4().hex}")
+        writer = changes.withColumn("_version", F.lit(last).cast("bigint")).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.path)
         return folder
 
-    def _read_folders(self, *folders: str) -> DataFrame:
-        return read_parquet(self.spark, f"{self.schema}, _deleted BOOLEAN, _version BIGINT", *folders)
-
-    def _folders(self) -> list[tuple[int, str, str]]:
-        """Version, kind and path of every folder, the latest first."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, reversed(child_names(self.spark, self.path))))
-        return [(int(name["version"]), name["kind"], f"{self.path}/{name[0]}") for name in names]
-
-    def _current_folders(self, before: int | None = None) -> dict[int, str]:
-        """One finished folder per version, back to the latest snapshot."""
-        current = {}
-        for version, kind, path in self._folders():
-            is_wanted = version not in current and (before is None or version < before)
-            if is_wanted and exists(self.spark, f"{path}/_SUCCESS"):
-                current[version] = path
-                if kind == "snapshot":
-                    break
+    def _changes(self, folders: Sequence[_Folder]) -> DataFrame:
+        schema = f"{self.schema}, _deleted BOOLEAN, _version BIGINT"
+        return read_parquet(self.spark, schema, *(folder.path for folder in folders))
+
+    def _rows(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("_deleted")).select(*self.columns)
+
+    def _all_folders(self) -> list[_Folder]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path)))
+        return [_Folder(int(name[1]), int(name[2]), f"{self.path}/{name[0]}") for name in names]
+
+    def _current_folders(self, before: int | None = None) -> list[_Folder]:
+        """The fewest finished folders that hold each version once."""
+        current, end = [], math.inf if before is None else before
+        for folder in sorted(self._all_folders(), key=lambda each: (-each.last_version, each.first_version)):
+            if folder.last_version < end and exists(self.spark, f"{folder.path}/_SUCCESS"):
+                current.append(folder)
+                end = folder.first_version
         return current
 
 
+class AppendTable(VersionedTable):
+    """A table that only gains rows."""
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add the rows."""
+        self._commit(rows, version)
+
+
 class KeyedTable(VersionedTable):
-    """A table in which a key's latest row replaces the earlier ones."""
+    """A table with one row per key, in which a later row replaces the earlier one."""
 
-    def upsert(self, rows: DataFrame, version: int | None = None, deleted: DataFrame | None = None) -> DataFrame:
-        """Remove the ``deleted`` keys and store the rows, at most one per key, in one step.
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.key = key
 
-        Returns the rows as stored.
-        """
-        return self._commit(rows, deleted, version)
+    def upsert(self, rows: DataFrame, version: int | None = None, deleted: DataFrame | None = None) -> None:
+        """In one step, remove the keys of ``deleted`` and then store the rows, at most one per key."""
+        self._commit(rows, version, None if deleted is None else deleted.select(*self.key))
 
-    def _resolve(self, changes: DataFrame) -> DataFrame:
+    def _merge(self, changes: DataFrame) -> DataFrame:
         recency = F.col("_version") * 2 - F.col("_deleted").cast("int")
-        latest = [F.max_by(name, recency).alias(name) for name in (*self.values, "_deleted")]
-        return changes.groupBy(*self.key).agg(*latest).where(~F.col("_deleted"))
+        values = [name for name in (*self.columns, "_deleted") if name not in self.key]
+        return changes.groupBy(*self.key).agg(*(F.max_by(name, recency).alias(name) for name in values))
+
 
+class TotalsTable(VersionedTable):
+    """A table of running aggregates: ``totals`` names a column's sum, minimum or maximum, over all that
+    was added for the same values of the other columns."""
 
-class SummedTable(VersionedTable):
-    """A table in which a key's values are the sums of all that were added for it."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, totals: Mapping[str, Callable[[str], Column]]):
+        super().__init__(spark, path, schema)
+        self.totals = totals
 
     def add(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add the rows' values to their keys. Returns the rows as stored."""
-        return self._commit(rows, None, version)
+        """Take the rows into the totals, and return them as stored."""
+        return self._commit(rows, version)
 
-    def _resolve(self, changes: DataFrame) -> DataFrame:
-        return changes.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in self.values))
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        key = [name for name in (*self.columns, "_deleted") if name not in self.totals]
+        return changes.groupBy(*key).agg(*(total(name).alias(name) for name, total in self.totals.items()))

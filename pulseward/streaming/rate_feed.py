@@ -1,169 +1,168 @@
 """Streams over the monitors' heart-rate feed, whose rows can come twice and arbitrarily late."""
 
-from collections.abc import Iterator
+from abc import abstractmethod
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pulseward.domain import FEATURE_FIELDS, HOUR_SAMPLES, HOURS, PATIENT
 from pulseward.functions.clock import after_samples, seconds
+from pulseward.operators import rates
 from pulseward.operators.feature_store import FEATURE_KEY
-from pulseward.operators.rates import (
-    RUN_COLUMNS,
-    RUN_KEY,
-    clock_windows,
-    loss_intervals,
-    merge_episodes,
-    place_runs,
-    valid_runs,
-)
 from pulseward.operators.statistics import filled_hourly_features, rate_histogram, stay_features
-from pulseward.sources.storage import materialize, read_parquet
+from pulseward.session import run_together
+from pulseward.sources.storage import materialize
 from pulseward.sources.tables import TABLE_SCHEMAS
-from pulseward.sources.versioned import KeyedTable, SummedTable
+from pulseward.sources.versioned import AppendTable, KeyedTable, TotalsTable
 from pulseward.streaming.job import StreamJob
+from pulseward.streaming.ledger import RunLedger
 
 LATE_AFTER_SECONDS = 600
 
+_RUN_SCHEMA = "patient_id BIGINT, start_i BIGINT, run_len BIGINT, hr FLOAT"
+_HISTOGRAM_SCHEMA = "patient_id BIGINT, hr FLOAT, run_len BIGINT"
+_STAY_SCHEMA = f"patient_id BIGINT, n_samples BIGINT, {FEATURE_FIELDS}"
+_HOUR_SCHEMA = f"patient_id BIGINT, hour_no INT, {FEATURE_FIELDS}"
+_WINDOW_SCHEMA = (
+    "patient_id BIGINT, window_start TIMESTAMP_NTZ, n_runs BIGINT, n_samples BIGINT, n_missing BIGINT, "
+    "min_hr DOUBLE, max_hr DOUBLE, sum_hr DOUBLE"
+)
+_EPISODE_SCHEMA = (
+    "patient_id BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, n_runs BIGINT, n_samples BIGINT"
+)
 
-class RateFeedJob(StreamJob):
-    """A job that sees each run of the feed once.
 
-    The keys of all runs are remembered in the state store, spread evenly by patient and position, so that
-    no row is ever too late. A deployment that knows a limit can pass it as ``max_delay``, for example
-    ``"30 days"``: older state is then evicted, and rows later than that may be dropped.
-    """
+class NewRunsJob(StreamJob):
+    """A job that is handed each valid run of the feed exactly once, whenever it comes."""
 
     input_table = "hr_runs"
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: str | None = None):
-        super().__init__(spark, folder)
-        self.max_delay = max_delay
-
-    def unseen(self, runs: DataFrame) -> DataFrame:
-        """The runs that have not come before."""
-        thinned = runs.mapInArrow(_without_nearby_copies, runs.schema)
-        if self.max_delay is None:
-            return thinned.dropDuplicates(list(RUN_KEY))
-        return thinned.withWatermark("measured_at", self.max_delay).dropDuplicates([*RUN_KEY, "measured_at"])
-
-
-class RateIngest(RateFeedJob):
-    """Lands each run in a table exactly once, marking those received over ten minutes after their end."""
-
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        is_late = F.col("received_at") > after_samples("measured_at", "run_len") + seconds(LATE_AFTER_SECONDS)
-        runs = self.unseen(valid_runs(stream)).withColumn("is_late", is_late)
-        return runs.writeStream.format("parquet").option("path", f"{self.folder}/runs")
+        ledger = RunLedger(self.spark, f"{self.folder}/seen_runs")
 
-    def result(self) -> DataFrame:
-        return read_parquet(self.spark, f"{TABLE_SCHEMAS['hr_runs']}, is_late BOOLEAN", f"{self.folder}/runs")
+        def take_delivery(runs: DataFrame, batch_id: int) -> None:
+            new = materialize(ledger.unseen(runs, batch_id))
+            run_together(self.spark, [lambda: ledger.record(new, batch_id), lambda: self.add_runs(new, batch_id)])
 
+        return rates.valid_runs(stream).writeStream.foreachBatch(take_delivery)
 
-class StayStatistics(RateFeedJob):
-    """Keeps each patient's whole-stay features current, from a stored histogram of their rates."""
+    @abstractmethod
+    def add_runs(self, runs: DataFrame, batch_id: int) -> None:
+        """Take in one delivery's new runs."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: str | None = None):
-        super().__init__(spark, folder, max_delay)
-        cells, features = "hr FLOAT, run_len BIGINT", f"n_samples BIGINT, {FEATURE_FIELDS}"
-        self.histograms = SummedTable(spark, f"{folder}/histograms", f"patient_id BIGINT, {cells}", [*PATIENT, "hr"])
-        self.features = KeyedTable(spark, f"{folder}/features", f"patient_id BIGINT, {features}", PATIENT)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.unseen(valid_runs(stream)).writeStream.foreachBatch(self.add_runs)
+class RateIngest(NewRunsJob):
+    """Lands each run in a table, marking those that were received over ten minutes after their end."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.runs = AppendTable(spark, f"{folder}/runs", f"{TABLE_SCHEMAS['hr_runs']}, is_late BOOLEAN")
 
     def add_runs(self, runs: DataFrame, batch_id: int) -> None:
-        """Take in one delivery's new runs."""
-        added = self.histograms.add(rate_histogram(runs, PATIENT), batch_id)
-        whole_stays = self.histograms.read(among=added.select(*PATIENT))
-        self.features.upsert(stay_features(whole_stays, PATIENT), batch_id)
+        due_at = after_samples("measured_at", "run_len") + seconds(LATE_AFTER_SECONDS)
+        self.runs.append(runs.withColumn("is_late", F.col("received_at") > due_at), batch_id)
 
     def result(self) -> DataFrame:
-        return self.features.read()
-
+        return self.runs.read()
 
-class PrefixStatistics(RateFeedJob):
-    """Publishes the features of each early hour once it is filled, and corrects them after late runs.
-
-    A late run can only push others further back. A run that lies beyond the twelfth hour will thus never
-    matter, and only the runs up to there are stored.
-    """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, max_delay: str | None = None, hour_samples: int = HOUR_SAMPLES
-    ):
-        super().__init__(spark, folder, max_delay)
-        self.hour_samples = hour_samples
-        runs, features = "start_i BIGINT, run_len BIGINT, hr FLOAT", f"hour_no INT, {FEATURE_FIELDS}"
-        self.early_runs = KeyedTable(spark, f"{folder}/early_runs", f"patient_id BIGINT, {runs}", RUN_KEY)
-        self.features = KeyedTable(spark, f"{folder}/features", f"patient_id BIGINT, {features}", FEATURE_KEY)
+class StayStatistics(NewRunsJob):
+    """Keeps each patient's whole-stay features current, from a stored histogram of their rates."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.unseen(valid_runs(stream)).select(*RUN_COLUMNS).writeStream.foreachBatch(self.add_runs)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.histograms = TotalsTable(spark, f"{folder}/histograms", _HISTOGRAM_SCHEMA, {"run_len": F.sum})
+        self.features = KeyedTable(spark, f"{folder}/features", _STAY_SCHEMA, PATIENT)
 
     def add_runs(self, runs: DataFrame, batch_id: int) -> None:
-        """Take in one delivery's new runs."""
-        arrived = materialize(runs)
-        known = self.early_runs.read(before=batch_id, among=arrived.select(*PATIENT))
-        together = arrived.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
-        # The run that starts exactly on the last border stays: it proves that the hour was outlasted.
-        is_early = F.col("series_i") <= HOURS[-1] * self.hour_samples
-        added = self.early_runs.upsert(place_runs(together).where(F.col("is_new") & is_early), batch_id)
-        changed = place_runs(self.early_runs.read(among=added.select(*PATIENT)))
-        self.features.upsert(filled_hourly_features(changed, PATIENT, self.hour_samples), batch_id)
+        added = self.histograms.add(rate_histogram(runs, PATIENT), batch_id)
+        whole_stays = self.histograms.read(among=added.select(*PATIENT))
+        self.features.upsert(stay_features(whole_stays, PATIENT), batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read()
 
 
-class RateWindows(RateFeedJob):
+class RateWindows(NewRunsJob):
     """Keeps each patient's rate per hour of clock time, every half hour. Late runs update their windows."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: str | None = None):
-        super().__init__(spark, folder, max_delay)
-        schema = (
-            "patient_id BIGINT, window_start TIMESTAMP_NTZ, n_runs BIGINT, n_samples BIGINT, "
-            "n_missing BIGINT, min_hr DOUBLE, max_hr DOUBLE, mean_hr DOUBLE"
-        )
-        self.windows = KeyedTable(spark, f"{folder}/windows", schema, [*PATIENT, "window_start"])
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        sums = dict.fromkeys(("n_runs", "n_samples", "n_missing", "sum_hr"), F.sum)
+        totals = {**sums, "min_hr": F.min, "max_hr": F.max}
+        self.windows = TotalsTable(spark, f"{folder}/windows", _WINDOW_SCHEMA, totals)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        changed_windows = clock_windows(self.unseen(valid_runs(stream))).writeStream.outputMode("update")
-        return changed_windows.foreachBatch(self.windows.upsert)
+    def add_runs(self, runs: DataFrame, batch_id: int) -> None:
+        self.windows.add(rates.window_totals(runs), batch_id)
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return rates.with_mean_rate(self.windows.read())
 
 
-class SignalLoss(RateFeedJob):
+class SignalLoss(NewRunsJob):
     """Keeps the episodes in which a monitor delivered no rate. A late run can join two into one."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: str | None = None):
-        super().__init__(spark, folder, max_delay)
-        schema = "patient_id BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, n_runs BIGINT, n_samples BIGINT"
-        self.episodes = KeyedTable(spark, f"{folder}/episodes", schema, [*PATIENT, "started_at"])
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.episodes = KeyedTable(spark, f"{folder}/episodes", _EPISODE_SCHEMA, [*PATIENT, "started_at"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        without_rate = valid_runs(stream).where(F.col("hr") == 0)
-        return loss_intervals(self.unseen(without_rate)).writeStream.foreachBatch(self.add_intervals)
+        return super().writer(rates.valid_runs(stream).where(F.col("hr") == 0))
 
-    def add_intervals(self, intervals: DataFrame, batch_id: int) -> None:
-        """Merge one delivery's intervals into the stored episodes of their patients."""
-        arrived = materialize(intervals)
-        known = self.episodes.read(before=batch_id, among=arrived.select(*PATIENT))
-        self.episodes.upsert(merge_episodes(materialize(arrived.unionByName(known))), batch_id, deleted=known)
+    def add_runs(self, runs: DataFrame, batch_id: int) -> None:
+        known = self.episodes.read(before=batch_id, among=runs.select(*PATIENT))
+        merged = rates.merge_episodes(rates.loss_intervals(runs).unionByName(known))
+        self.episodes.upsert(merged, batch_id, deleted=known)
 
     def result(self) -> DataFrame:
         return self.episodes.read()
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop copies within each Arrow batch.
+class PrefixStatistics(StreamJob):
+    """Publishes the features of each early hour once it is filled, and corrects them after late runs.
 
-    Streaming deduplication merges nothing before its shuffle, so a row that a monitor sends over and over
-    would otherwise swamp one task.
+    A late run can only push others further back, so a run beyond the twelfth hour will never matter. Only
+    the runs up to there are stored, and they also serve to recognise copies.
     """
-    for batch in batches:
-        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    input_table = "hr_runs"
+
+    def __init__(self, spark: SparkSession, folder: str, hour_samples: int = HOUR_SAMPLES):
+        super().__init__(spark, folder)
+        self.hour_samples = hour_samples
+        self.early_runs = AppendTable(spark, f"{folder}/early_runs", _RUN_SCHEMA)
+        self.features = KeyedTable(spark, f"{folder}/features", _HOUR_SCHEMA, FEATURE_KEY)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return rates.valid_runs(stream).select(*rates.RUN_COLUMNS).writeStream.foreachBatch(self.take_delivery)
+
+    def take_delivery(self, runs: DataFrame, batch_id: int) -> None:
+        """Recompute the hours of the patients for whom the delivery has early runs."""
+        scored_samples = HOURS[-1] * self.hour_samples
+        horizons = (
+            self.early_runs.read(before=batch_id)
+            .groupBy(*PATIENT)
+            .agg(F.when(F.sum("run_len") > scored_samples, F.max("start_i")).alias("horizon_i"))
+        )
+        is_relevant = F.col("horizon_i").isNull() | (F.col("start_i") < F.col("horizon_i"))
+        arrived = runs.join(horizons, list(PATIENT), "left").where(is_relevant).drop("horizon_i")
+        known = self.early_runs.read(before=batch_id, among=arrived.select(*PATIENT))
+        together = (
+            arrived.withColumn("is_new", F.lit(True))
+            .unionByName(known.withColumn("is_new", F.lit(False)))
+            .groupBy(*rates.RUN_COLUMNS)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        # The run that starts exactly on the last border stays: it proves that the hour was outlasted.
+        early = materialize(rates.place_runs(materialize(together)).where(F.col("series_i") <= scored_samples))
+        run_together(
+            self.spark,
+            [
+                lambda: self.early_runs.append(early.where("is_new"), batch_id),
+                lambda: self.features.upsert(filled_hourly_features(early, PATIENT, self.hour_samples), batch_id),
+            ],
+        )
+
+    def result(self) -> DataFrame:
+        return self.features.read()

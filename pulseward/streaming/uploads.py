@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from pulseward.domain import FOLDER, FOLDER_SEGMENT, TRAIN_BATCHES, TRAINING_KEY, TRAINING_SCHEMA
 from pulseward.functions.clock import whole_seconds
@@ -21,10 +21,11 @@ from pulseward.operators.waveforms import detected_beats
 from pulseward.plans.extraction import labelled_stays
 from pulseward.sources.patients import read_patients
 from pulseward.sources.storage import read_parquet
-from pulseward.sources.versioned import KeyedTable, SummedTable
+from pulseward.sources.versioned import KeyedTable, TotalsTable
 from pulseward.streaming.job import StreamJob
 
-PAIR_SCHEMA = (
+_HISTOGRAM_SCHEMA = "batch INT, patient_id BIGINT, hr FLOAT, run_len BIGINT"
+_PAIR_SCHEMA = (
     "batch INT, patient_id BIGINT, record_name STRING, "
     "ready_at TIMESTAMP_NTZ, wait_seconds BIGINT, signal_bytes BIGINT"
 )
@@ -34,29 +35,40 @@ def pair_uploads(uploads: DataFrame, **values: Column) -> DataFrame:
     """One row per segment as soon as both files are there, with ``header_<name>`` and ``signal_<name>``
     for each of the named values.
 
-    The first file waits in the stream's state, however long, and is removed when the second arrives. The
+    The first file waits in the stream's state, however long, and leaves it when the second arrives. The
     state therefore holds only files that stand alone, where a stream-stream join would keep every file.
+    The ten segments that differ only in their last digit share an entry, which spares calls to Python.
     """
-    files = segment_files(uploads).select(*FOLDER_SEGMENT, "kind", *(values[name].alias(name) for name in values))
-    held = StructType(files.schema.fields[len(FOLDER_SEGMENT) :])
-    paired = StructType(
-        files.schema.fields[: len(FOLDER_SEGMENT)]
-        + [StructField(f"{side}_{name}", held[name].dataType) for side in ("header", "signal") for name in values]
+    group = [*FOLDER, "neighbourhood"]
+    files = segment_files(uploads).select(
+        *FOLDER,
+        F.substring("record_name", 1, 11).alias("neighbourhood"),
+        "record_name",
+        "kind",
+        *(value.alias(name) for name, value in values.items()),
+    )
+    file_type = StructType(files.schema.fields[len(group) :])
+    pair_type = StructType(
+        [files.schema[name] for name in FOLDER_SEGMENT]
+        + [StructField(f"{side}_{name}", file_type[name].dataType) for side in ("header", "signal") for name in values]
     )
-    paired_names = paired.names
 
-    def pair(segment: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = [state.get] if state.exists else []
-        seen += [row[len(segment) :] for frame in arrivals for row in frame.to_numpy().tolist()]
-        by_kind = {kind: file_values for kind, *file_values in seen}
-        if len(by_kind) == 2:
-            state.remove()
-            yield pd.DataFrame([(*segment, *by_kind[HEADER], *by_kind[SIGNAL])], columns=paired_names)
+    def pair(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        waiting = list(state.get[0]) if state.exists else []
+        waiting += [row[len(key) :] for frame in arrivals for row in frame.to_numpy().tolist()]
+        present = {(name, kind): file_values for name, kind, *file_values in waiting}
+        complete = [name for name, kind in present if kind == HEADER and (name, SIGNAL) in present]
+        pairs = [(*key[:-1], name, *present.pop((name, HEADER)), *present.pop((name, SIGNAL))) for name in complete]
+        if present:
+            state.update(([(*file, *file_values) for file, file_values in present.items()],))
         else:
-            state.update(tuple(seen[-1]))
+            state.remove()
+        if pairs:
+            yield pd.DataFrame(pairs, columns=pair_type.names)
 
-    return files.groupBy(*FOLDER_SEGMENT).applyInPandasWithState(
-        pair, paired, held, "append", GroupStateTimeout.NoTimeout
+    state_type = StructType([StructField("waiting", ArrayType(file_type))])
+    return files.groupBy(*group).applyInPandasWithState(
+        pair, pair_type, state_type, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -78,7 +90,7 @@ class SegmentPairs(StreamJob):
         return announced.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
 
     def result(self) -> DataFrame:
-        return read_parquet(self.spark, PAIR_SCHEMA, f"{self.folder}/pairs")
+        return read_parquet(self.spark, _PAIR_SCHEMA, f"{self.folder}/pairs")
 
 
 class TrainingFeatures(StreamJob):
@@ -96,9 +108,7 @@ class TrainingFeatures(StreamJob):
         super().__init__(spark, folder)
         self.patients, self.detector = read_patients(spark, patients), detector
         self.features = KeyedTable(spark, f"{folder}/features", TRAINING_SCHEMA, TRAINING_KEY)
-        self.histograms = SummedTable(
-            spark, f"{folder}/histograms", "batch INT, patient_id BIGINT, hr FLOAT, run_len BIGINT", [*FOLDER, "hr"]
-        )
+        self.histograms = TotalsTable(spark, f"{folder}/histograms", _HISTOGRAM_SCHEMA, {"run_len": F.sum})
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         pairs = pair_uploads(stream.where(in_batches(F.col("object_key"), TRAIN_BATCHES)), body=F.col("body"))
