@@ -39,28 +39,31 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _header(lines: Column) -> Column:
-    def field(group: int, data_type: str) -> Column:
-        return F.regexp_extract(F.get(lines, 0), _RECORDING_LINE, group).try_cast(data_type)
-
-    return F.struct(
-        field(1, "int").alias("n_channels"),
-        field(2, "double").alias("fs"),
-        field(3, "bigint").alias("sig_len"),
+    line = F.get(lines, 0)
+    n_channels, fs, sig_len = _groups(line, _RECORDING_LINE, 3)
+    header = F.struct(
+        n_channels.cast("int").alias("n_channels"),
+        fs.cast("double").alias("fs"),
+        sig_len.cast("bigint").alias("sig_len"),
         F.transform(F.slice(lines, 2, F.size(lines)), _channel).alias("channels"),
     )
+    return F.when(line.rlike(_RECORDING_LINE), header)
 
 
 def _channel(line: Column) -> Column:
-    def field(group: int, data_type: str) -> Column:
-        return F.regexp_extract(line, _CHANNEL_LINE, group).try_cast(data_type)
-
-    return F.struct(
-        field(1, "int").alias("signal_format"),
-        field(2, "double").alias("gain"),
-        F.coalesce(field(3, "int"), field(5, "int")).alias("baseline"),
-        field(4, "string").alias("unit"),
-        field(6, "string").alias("signal_name"),
+    signal_format, gain, baseline, unit, zero, signal_name = _groups(line, _CHANNEL_LINE, 6)
+    channel = F.struct(
+        signal_format.cast("int").alias("signal_format"),
+        gain.cast("double").alias("gain"),
+        F.when(baseline == "", zero).otherwise(baseline).cast("int").alias("baseline"),
+        unit.alias("unit"),
+        signal_name.alias("signal_name"),
     )
+    return F.when(line.rlike(_CHANNEL_LINE), channel)
+
+
+def _groups(line: Column, pattern: str, n_groups: int) -> list[Column]:
+    return [F.regexp_extract(line, pattern, group) for group in range(1, n_groups + 1)]
 
 
 def _if_well_formed(header: Column) -> Column:

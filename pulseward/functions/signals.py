@@ -8,6 +8,7 @@ decoded in pieces.
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from pulseward.domain import BEAT_RADIUS, BEAT_THRESHOLD
@@ -20,12 +21,17 @@ CONTEXT_SECONDS = 30
 SIGNAL_FORMATS = {16: ("<i2", 0, -32768), 80: ("u1", 128, -128)}
 
 
-def decode_channel(signal: bytes, channels: list[dict], channel_no: int, start: int, stop: int) -> np.ndarray:
-    """One channel's amplitudes in the frames from ``start`` up to ``stop``; NaN where missing."""
-    channel = channels[channel_no]
-    stored_as, offset, missing = SIGNAL_FORMATS[channel["signal_format"]]
-    width = len(channels)
-    stored = np.frombuffer(signal, stored_as, count=stop * width)[start * width + channel_no :: width]
+def read_frames(signal: pa.NativeFile, channels: list[dict], start: int, stop: int) -> np.ndarray:
+    """The stored numbers of the frames from ``start`` up to ``stop``, a row per channel."""
+    stored_as = np.dtype(SIGNAL_FORMATS[channels[0]["signal_format"]][0])
+    frame_bytes = len(channels) * stored_as.itemsize
+    content = signal.read_at((stop - start) * frame_bytes, start * frame_bytes)
+    return np.frombuffer(content, stored_as).reshape(stop - start, len(channels)).T
+
+
+def to_amplitudes(stored: np.ndarray, channel: dict) -> np.ndarray:
+    """One channel's stored numbers in its physical unit; NaN where missing."""
+    _, offset, missing = SIGNAL_FORMATS[channel["signal_format"]]
     numbers = stored.astype(np.float64) - offset
     numbers[numbers == missing] = np.nan
     return (numbers - channel["baseline"]) / channel["gain"]

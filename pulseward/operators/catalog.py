@@ -115,7 +115,7 @@ def verdicts(catalog: DataFrame) -> DataFrame:
 
 def usable_segments(catalog: DataFrame) -> DataFrame:
     """The segments that can be decoded and are long enough."""
-    return catalog.where(F.col("status") == USABLE).drop("status", "expected_bytes", "signal_bytes")
+    return catalog.where(F.col("status") == USABLE).drop("status", "expected_bytes")
 
 
 def unusable_segments(catalog: DataFrame) -> DataFrame:

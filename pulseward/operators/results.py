@@ -1,11 +1,13 @@
 """The result table: one row per patient and load, with the probability of survival after each hour."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseward.domain import HOUR_COLUMNS, HOURS, LABEL, PLACEHOLDER_SERVICE
+from pulseward.functions.features import is_unfilled
 from pulseward.functions.numeric import hundredths
 from pulseward.operators.feature_store import hours_to_columns
 from pulseward.operators.labels import outcomes
@@ -15,12 +17,25 @@ ALARM_CUTOFFS_PCT = tuple(range(5, 100, 5))
 N_BANDS = 10
 
 
-def result_rows(
-    scored: DataFrame, keys: Sequence[str] = (), score: str = "survival", service: str = PLACEHOLDER_SERVICE
-) -> DataFrame:
+@dataclass(frozen=True)
+class ResultOptions:
+    """What result rows hold.
+
+    ``score`` is ``survival`` or ``mortality``. The hours that a recording does not outlast are scored like
+    any other, from their features of -1, unless ``score_unfilled`` is off; then they are null.
+    """
+
+    score: str = "survival"
+    service: str = PLACEHOLDER_SERVICE
+    score_unfilled: bool = True
+
+
+def result_rows(scored: DataFrame, keys: Sequence[str] = (), options: ResultOptions = ResultOptions()) -> DataFrame:
     """Result rows from scored hours: any further keys, ``id``, the hours in hundredths and the service."""
-    wide = hours_to_columns(scored, [*keys, F.col("patient_id").alias("id")], F.col(score))
-    return wide.withColumns({**{name: hundredths(name) for name in HOUR_COLUMNS}, "services": F.lit(service)})
+    score = F.col(options.score) if options.score_unfilled else F.when(~is_unfilled(), F.col(options.score))
+    rounded = scored.withColumn("score", hundredths(score))
+    wide = hours_to_columns(rounded, [*keys, F.col("patient_id").alias("id")], F.col("score"))
+    return wide.withColumn("services", F.lit(options.service))
 
 
 def latest_records(records: DataFrame) -> DataFrame:

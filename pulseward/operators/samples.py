@@ -1,7 +1,8 @@
 """Signal processing on a long table of decoded samples, one row per segment and position.
 
-The table may repeat rows and lack positions. Work that needs only positions is done on 64-bit words of
-them, and peak finding only on the few samples above the threshold, so neither shuffles the whole table.
+The table may repeat rows and lack positions, and is never shuffled row by row. Work that needs only
+positions is done on 64-bit *words* of them, work on amplitudes on *strips* of 32, and peak finding on the
+few samples above the threshold. Each of these merges copies before its shuffle.
 """
 
 import math
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pulseward.domain import BEAT_RADIUS, BEAT_THRESHOLD, MIN_SAMPLES, SAMPLES_PER_SECOND, SEGMENT
 from pulseward.functions.bitmaps import WORD_SIZE, count_below, position_bit, stretches, word_start
-from pulseward.functions.numeric import finite_or_zero, is_finite, sum_if
+from pulseward.functions.numeric import finite_or_null, is_finite, sum_if
 from pulseward.operators.ordered import (
     BLOCK,
     group_min,
@@ -28,21 +29,21 @@ from pulseward.session import spread
 
 # The moving energy spans this many samples, about 150 ms.
 ENERGY_WIDTH = 19
+STRIP_SIZE = 32
 
 
 def cleaned_samples(samples: DataFrame) -> DataFrame:
     """Each sample of the segments that are long enough, once, with a missing amplitude as 0.
 
-    Short segments are found from the words and name their own few rows for removal. That anti-join is on
-    the sample key, so it shares the one shuffle that removes the copies.
+    Short segments are found from the words and name their own few strips for removal. That anti-join is on
+    the strips' key, so it shares their one shuffle.
     """
-    key = [*SEGMENT, "sample_i"]
     words = _words(samples)
-    short = _segment_sizes(words).where(F.col("sig_len") < MIN_SAMPLES)
-    dropped = _positions(words.join(short, list(SEGMENT), "left_semi")).select(*key)
-    kept = samples.dropDuplicates(key).join(dropped.hint("shuffle_hash"), key, "left_anti")
-    return kept.select(
-        *key, finite_or_zero("amplitude").alias("amplitude"), (~is_finite("amplitude")).alias("was_missing")
+    short = words.join(_short_segments(words), list(SEGMENT), "left_semi")
+    dropped = _positions(short).select(*SEGMENT, _strip_start().alias("strip_i"))
+    kept = _strips(samples).join(dropped.hint("shuffle_hash"), dropped.columns, "left_anti")
+    return _unstrip(kept).select(
+        *SEGMENT, "sample_i", F.nanvl("value", F.lit(0.0)).alias("amplitude"), F.isnan("value").alias("was_missing")
     )
 
 
@@ -90,14 +91,25 @@ def slope_energy(samples: DataFrame, width: int = ENERGY_WIDTH) -> DataFrame:
 
     A slope is 0 after an absent position, and absent positions add nothing to the ``energy``.
     """
-    key = [*SEGMENT, "sample_i"]
-    distinct = samples.dropDuplicates(key).select(*key, finite_or_zero("amplitude").alias("amplitude"))
-    in_order = Window.partitionBy(*SEGMENT, BLOCK).orderBy("sample_i")
-    follows_directly = F.lag("sample_i").over(in_order) == F.col("sample_i") - 1
-    slope = F.when(follows_directly, F.col("amplitude") - F.lag("amplitude").over(in_order)).otherwise(0.0)
-    energy = F.sum(F.col("slope") * F.col("slope")).over(in_order.rangeBetween(1 - width, 0)) / width
-    blocks = with_margins(distinct, "sample_i", width).withColumn("slope", slope).withColumn("energy", energy)
-    return without_margins(blocks, "sample_i").drop("amplitude")
+    if not 0 < width <= STRIP_SIZE:
+        raise ValueError(f"the width must be from 1 to {STRIP_SIZE} samples")
+    in_order = Window.partitionBy(*SEGMENT, BLOCK).orderBy("strip_i")
+    follows_directly = F.lag("strip_i").over(in_order) == F.col("strip_i") - STRIP_SIZE
+    strips = with_margins(_strips(samples), "strip_i", STRIP_SIZE)
+    linked = strips.withColumn("earlier", F.when(follows_directly, F.lag("amplitudes").over(in_order)))
+
+    # The slopes reach back into the earlier strip just far enough for the energy of the first position.
+    earlier = F.coalesce("earlier", F.array_repeat(F.lit(None).cast("double"), STRIP_SIZE))
+    chain, n_slopes = F.concat(F.slice(earlier, -width, width), "amplitudes"), width - 1 + STRIP_SIZE
+    slopes = F.zip_with(
+        F.slice(chain, 1, n_slopes),
+        F.slice(chain, 2, n_slopes),
+        lambda before, value: F.coalesce(F.nanvl(value, F.lit(0.0)) - F.nanvl(before, F.lit(0.0)), F.lit(0.0)),
+    )
+    recent = [F.get("slopes", F.col("slot") + step) for step in range(width)]
+    return _unstrip(without_margins(linked, "strip_i").withColumn("slopes", slopes)).select(
+        *SEGMENT, "sample_i", recent[-1].alias("slope"), (sum(each * each for each in recent) / width).alias("energy")
+    )
 
 
 def peaks(samples: DataFrame, threshold: float = BEAT_THRESHOLD, radius: int = BEAT_RADIUS) -> DataFrame:
@@ -122,12 +134,11 @@ def peaks(samples: DataFrame, threshold: float = BEAT_THRESHOLD, radius: int = B
 
 def numbered_beats(samples: DataFrame) -> DataFrame:
     """The peaks of the segments that are long enough, with ``beat_no`` counting from 1 in each."""
-    short = _segment_sizes(_words(samples)).where(F.col("sig_len") < MIN_SAMPLES)
     numbered = with_running(
         peaks(samples), SEGMENT, ["beat_i"], position_block("beat_i"), n_before=sum_before(F.lit(1))
     )
     beats = numbered.select(*SEGMENT, "beat_i", "amplitude", (F.col("n_before") + 1).alias("beat_no"))
-    return beats.join(short, list(SEGMENT), "left_anti")
+    return beats.join(_short_segments(_words(samples)), list(SEGMENT), "left_anti")
 
 
 def heart_rate_series(samples: DataFrame, fs: float = SAMPLES_PER_SECOND) -> DataFrame:
@@ -183,6 +194,32 @@ def _positions(words: DataFrame) -> DataFrame:
     return words.select("*", F.inline(stretches(F.col("present")))).withColumn("sample_i", F.explode(positions))
 
 
+def _strip_start() -> Column:
+    return F.col("sample_i").bitwiseAND(-STRIP_SIZE)
+
+
+def _strips(samples: DataFrame) -> DataFrame:
+    """Per strip starting at ``strip_i``, its ``amplitudes``: NaN where missing and null where absent."""
+    slotted = samples.select(
+        *SEGMENT,
+        _strip_start().alias("strip_i"),
+        (F.col("sample_i") - _strip_start()).alias("slot"),
+        F.coalesce(finite_or_null("amplitude"), F.lit(math.nan)).alias("value"),
+    )
+    slots = [F.max(F.when(F.col("slot") == slot, F.col("value"))) for slot in range(STRIP_SIZE)]
+    return slotted.groupBy(*SEGMENT, "strip_i").agg(F.array(*slots).alias("amplitudes"))
+
+
+def _unstrip(strips: DataFrame) -> DataFrame:
+    """One row per present position of each strip: its ``slot`` in the strip, ``sample_i`` and ``value``."""
+    slots = strips.select("*", F.posexplode("amplitudes").alias("slot", "value"))
+    return slots.where(F.col("value").isNotNull()).withColumn("sample_i", F.col("strip_i") + F.col("slot"))
+
+
+def _short_segments(words: DataFrame) -> DataFrame:
+    return _segment_sizes(words).where(F.col("sig_len") < MIN_SAMPLES)
+
+
 def _segment_sizes(words: DataFrame) -> DataFrame:
     """Each segment's number of distinct rows, as ``sig_len``."""
     return words.groupBy(*SEGMENT).agg(F.sum(F.bit_count("present")).alias("sig_len"))

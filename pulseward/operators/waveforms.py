@@ -1,8 +1,8 @@
 """From binary signal files to samples, channel summaries and beats.
 
-Segments are spread over the cluster by their own key, so a patient with many of them occupies many tasks.
-A task decodes a segment in pieces of bounded size and passes on only what was asked for: beats take up
-about a hundredth of the samples they are found in.
+Work is divided by segment, so a patient with many segments occupies many tasks. A task reads and decodes a
+segment in pieces of bounded size and passes on only what was asked for: beats take up about a hundredth of
+the samples they are found in.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,35 +16,42 @@ from pyspark.sql.types import StructType
 
 from pulseward.domain import BEAT_RADIUS, FOLDER_SEGMENT
 from pulseward.functions.keys import SIGNAL
-from pulseward.functions.signals import CONTEXT_SECONDS, Detector, decode_channel, threshold_beats
+from pulseward.functions.signals import CONTEXT_SECONDS, Detector, read_frames, threshold_beats, to_amplitudes
 from pulseward.operators.beats import beat_rate, link_beats
 from pulseward.operators.catalog import segment_files
-from pulseward.session import spread
+from pulseward.session import MAX_BROADCAST_BYTES, spread
 from pulseward.sources.archive import is_tree
-from pulseward.sources.files import file_reader
+from pulseward.sources.files import file_opener
 
 PIECE_SAMPLES = 2**18
 OUTPUT_BATCH_VALUES = 2**20
+# Less signal than this fills too few scan tasks. Shuffling it costs little and puts more cores to work.
+SMALL_SIGNAL_BYTES = 2**28
+# Upper bounds on what a segment's row and each of its channels take in memory, apart from their names.
+_SEGMENT_BYTES, _CHANNEL_BYTES = 160, 80
 _SIGNAL_COLUMNS = ("body", "root_uri", "object_key", "channels")
 
 
 def with_signals(segments: DataFrame, objects: DataFrame) -> DataFrame:
-    """Usable segments with their signal file: its body from a table, its whereabouts from a tree."""
-    signals = segment_files(objects).where(F.col("kind") == SIGNAL)
+    """Usable segments with their signal file: its whereabouts from a tree, its body from a table.
+
+    Signals are nearly all of the archive's bytes, so they stay in the task that reads them whenever the
+    headers are measured to fit in a broadcast. The segments are read twice and should be stored ones.
+    """
+    key, signals = list(FOLDER_SEGMENT), segment_files(objects).where(F.col("kind") == SIGNAL)
     if is_tree(objects):
-        signals = spread(signals.select(*FOLDER_SEGMENT, "root_uri", "object_key"), *FOLDER_SEGMENT)
-    else:
-        signals = signals.select(*FOLDER_SEGMENT, "body")
-    # Bodies stream past a hash table of each partition's headers; they are neither sorted nor broadcast.
-    return signals.join(segments.hint("shuffle_hash"), list(FOLDER_SEGMENT))
+        return spread(signals.select(*key, "root_uri", "object_key"), *key).join(segments.hint("shuffle_hash"), key)
+    header_bytes, signal_bytes = _total_bytes(segments)
+    stay_in_place = header_bytes <= MAX_BROADCAST_BYTES and signal_bytes > SMALL_SIGNAL_BYTES
+    return signals.select(*key, "body").join(segments.hint("broadcast" if stay_in_place else "shuffle_hash"), key)
 
 
 def first_channel_samples(signals: DataFrame) -> DataFrame:
     """One row per frame: channel 0's ``amplitude``, which is 0 where it ``was_missing``."""
 
-    def decode(signal: bytes, segment: dict) -> Iterator[tuple]:
+    def decode(signal: pa.NativeFile, segment: dict) -> Iterator[tuple]:
         for start, stop in _pieces(segment):
-            yield start, decode_channel(signal, segment["channels"], 0, start, stop)
+            yield start, _first_channel(signal, segment, start, stop)
 
     pieces = _map_signals(signals, decode, "start_i BIGINT, amplitudes ARRAY<DOUBLE>")
     return pieces.select(*FOLDER_SEGMENT, "start_i", F.posexplode("amplitudes").alias("i", "value")).select(
@@ -58,17 +65,18 @@ def first_channel_samples(signals: DataFrame) -> DataFrame:
 def channel_summaries(signals: DataFrame) -> DataFrame:
     """One row per channel: how much of it is missing, its range and mean, and whether it is flat."""
 
-    def measure(signal: bytes, segment: dict) -> Iterator[tuple]:
-        for channel_no, channel in enumerate(segment["channels"]):
-            last_known = -1
-            for start, stop in _pieces(segment):
-                amplitudes = decode_channel(signal, segment["channels"], channel_no, start, stop)
+    def measure(signal: pa.NativeFile, segment: dict) -> Iterator[tuple]:
+        channels = segment["channels"]
+        last_known = [-1] * len(channels)
+        for start, stop in _pieces(segment):
+            for channel_no, stored in enumerate(read_frames(signal, channels, start, stop)):
+                amplitudes = to_amplitudes(stored, channels[channel_no])
                 positions = np.flatnonzero(~np.isnan(amplitudes))
-                borders = np.concatenate(([last_known], start + positions, [stop]))
-                last_known, longest_gap = borders[-2], np.diff(borders).max() - 1
+                borders = np.concatenate(([last_known[channel_no]], start + positions, [stop]))
+                last_known[channel_no], longest_gap = borders[-2], np.diff(borders).max() - 1
                 known = amplitudes[positions]
                 extent = (known.min(), known.max(), known.sum()) if len(known) else (None, None, None)
-                yield channel_no, channel["signal_name"], len(known), longest_gap, *extent
+                yield channel_no, channels[channel_no]["signal_name"], len(known), longest_gap, *extent
 
     fields = "channel_no INT, signal_name STRING, n BIGINT, gap BIGINT, low DOUBLE, high DOUBLE, total DOUBLE"
     return (
@@ -89,14 +97,10 @@ def channel_summaries(signals: DataFrame) -> DataFrame:
 def detected_beats(signals: DataFrame, detector: Detector = threshold_beats) -> DataFrame:
     """The beats of channel 0 as linked beats (see ``operators.beats``), with the segments' columns."""
 
-    def detect(signal: bytes, segment: dict) -> Iterator[tuple]:
-        fs, sig_len = segment["fs"], segment["sig_len"]
-        context = int(min(max(CONTEXT_SECONDS * fs, BEAT_RADIUS), sig_len))
+    def detect(signal: pa.NativeFile, segment: dict) -> Iterator[tuple]:
         before, held = None, []
         for start, stop in _pieces(segment):
-            first, end = max(start - context, 0), min(stop + context, sig_len)
-            beats = first + detector(decode_channel(signal, segment["channels"], 0, first, end), fs)
-            beats = beats[(beats >= start) & (beats < stop)]
+            beats = _beats_in_piece(signal, segment, detector, start, stop)
             if len(beats):
                 if len(held):
                     yield before, held, beats[0]
@@ -113,13 +117,33 @@ def beat_table(linked_beats: DataFrame) -> DataFrame:
     return beats.select(*FOLDER_SEGMENT, "beat_i", beat_rate().alias("hr"))
 
 
+def _total_bytes(segments: DataFrame) -> tuple[int, int]:
+    """What the segments' header values take in memory at most, and the length of their signals."""
+    names = F.concat_ws("", F.col("channels.unit"), F.col("channels.signal_name"))
+    header_bytes = _SEGMENT_BYTES + _CHANNEL_BYTES * F.col("n_channels") + F.octet_length(names)
+    return segments.agg(F.zeroifnull(F.sum(header_bytes)), F.zeroifnull(F.sum("signal_bytes"))).first()
+
+
 def _pieces(segment: dict) -> Iterator[tuple[int, int]]:
     for start in range(0, segment["sig_len"], PIECE_SAMPLES):
         yield start, min(start + PIECE_SAMPLES, segment["sig_len"])
 
 
+def _first_channel(signal: pa.NativeFile, segment: dict, start: int, stop: int) -> np.ndarray:
+    return to_amplitudes(read_frames(signal, segment["channels"], start, stop)[0], segment["channels"][0])
+
+
+def _beats_in_piece(signal: pa.NativeFile, segment: dict, detector: Detector, start: int, stop: int) -> np.ndarray:
+    """The detector sees the piece with its surroundings, so it judges the edges as it would in the whole."""
+    fs, sig_len = segment["fs"], segment["sig_len"]
+    context = int(min(max(CONTEXT_SECONDS * fs, BEAT_RADIUS), sig_len))
+    first, end = max(start - context, 0), min(stop + context, sig_len)
+    beats = first + detector(_first_channel(signal, segment, first, end), fs)
+    return beats[(beats >= start) & (beats < stop)]
+
+
 def _map_signals(
-    signals: DataFrame, function: Callable[[bytes, dict], Iterator[tuple]], fields: str
+    signals: DataFrame, function: Callable[[pa.NativeFile, dict], Iterator[tuple]], fields: str
 ) -> DataFrame:
     """One row per tuple of ``fields`` that the function yields for a segment, after the segment's columns."""
     kept = signals.drop(*_SIGNAL_COLUMNS).schema
@@ -134,17 +158,18 @@ def _map_signals(
         return combined
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_file = file_reader()
+        open_file = file_opener()
         for batch in batches:
             results, n_values = [], 0
             for row, segment in enumerate(batch.to_pylist()):
-                signal = segment.get("body") or read_file(segment["root_uri"], segment["object_key"])
-                for values in function(signal, segment):
-                    results.append((row, *values))
-                    n_values += sum(getattr(value, "size", 1) for value in values)
-                    if n_values >= OUTPUT_BATCH_VALUES:
-                        yield output(batch, results)
-                        results, n_values = [], 0
+                body = segment.get("body")
+                with pa.BufferReader(body) if body else open_file(segment["root_uri"], segment["object_key"]) as signal:
+                    for values in function(signal, segment):
+                        results.append((row, *values))
+                        n_values += sum(getattr(value, "size", 1) for value in values)
+                        if n_values >= OUTPUT_BATCH_VALUES:
+                            yield output(batch, results)
+                            results, n_values = [], 0
             if results:
                 yield output(batch, results)
 

@@ -13,7 +13,7 @@ from pulseward.sources.storage import materialize, store, write_report
 
 def usable_signals(objects: DataFrame) -> DataFrame:
     """Every usable segment of the archive with its signal, ready to be decoded."""
-    return with_signals(usable_segments(segment_catalog(objects)), objects)
+    return with_signals(materialize(usable_segments(segment_catalog(objects))), objects)
 
 
 def pack_archive(spark: SparkSession, root: str, table: str) -> DataFrame:

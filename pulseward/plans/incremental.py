@@ -8,16 +8,13 @@ from pulseward.functions.clock import moment
 from pulseward.functions.signals import Detector, threshold_beats
 from pulseward.operators.catalog import segment_catalog, segment_files
 from pulseward.plans.extraction import training_features
-from pulseward.session import literal_rows
+from pulseward.session import MAX_BROADCAST_KEYS, literal_rows
 from pulseward.sources.archive import read_archive
 from pulseward.sources.patients import read_patients
 from pulseward.sources.storage import materialize
 from pulseward.sources.versioned import KeyedTable
 
 RUN_SCHEMA = "run_no INT, seen_until TIMESTAMP_NTZ"
-# A folder key takes 12 bytes. Up to this many are sent to every task, which then drops the files of all
-# other folders as it reads them; more are joined by a shuffle.
-MAX_BROADCAST_FOLDERS = 2_000_000
 
 
 def stored_features(spark: SparkSession, output: str) -> KeyedTable:
@@ -49,10 +46,10 @@ def update_training_features(
         return 0
 
     folders = changed.select(*FOLDER)
-    folders = F.broadcast(folders) if n_changed <= MAX_BROADCAST_FOLDERS else folders
+    folders = F.broadcast(folders) if n_changed <= MAX_BROADCAST_KEYS else folders
     if seen_until is not None:
         files = files.join(folders, list(FOLDER), "left_semi")
-    rows = training_features(segment_catalog(files), files, read_patients(spark, patients), detector)
+    rows = training_features(materialize(segment_catalog(files)), files, read_patients(spark, patients), detector)
     outdated = features.read().join(folders, list(FOLDER), "left_semi")
     features.upsert(rows.withColumn("last_run", F.lit(run_no)), deleted=outdated)
     runs.upsert(literal_rows(spark, [(run_no, newest)], RUN_SCHEMA))

@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, IntegralType, StringType
 
 from pulseward.domain import HOUR_COLUMNS, RESULT_COLUMNS, RESULT_SCHEMA
 from pulseward.functions.numeric import finite_or_null
+from pulseward.session import is_local
 
 RESULT_TABLE = "patient_records"
 LOAD_ATTEMPTS = 3
@@ -41,8 +42,10 @@ class Database:
         return cls(settings.pop("url"), settings.pop("table", RESULT_TABLE), settings)
 
     @classmethod
-    def in_process(cls) -> "Database":
-        """A new database in the memory of Spark's own process. Only local sessions can use it."""
+    def in_process(cls, spark: SparkSession) -> "Database":
+        """A new database in the memory of Spark's own process, for trying things out on one machine."""
+        if not is_local(spark):
+            raise ValueError("executors cannot reach a database in another process's memory; name a shared one")
         return cls(f"jdbc:derby:memory:results_{uuid4().hex};create=true")
 
 

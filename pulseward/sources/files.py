@@ -8,6 +8,7 @@ empty files, and cannot choose the names of the files they write. Tasks reach th
 import posixpath
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from uuid import uuid4
 
 import pyarrow as pa
@@ -55,12 +56,13 @@ def with_contents(files: DataFrame, path: str, content: str) -> DataFrame:
     """Fill the binary column ``content``, where it is null, from the file at ``root_uri`` and ``path``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_file = file_reader()
+        open_file = file_opener()
         for batch in batches:
             rows, n_bytes = [], 0
             for row in batch.to_pylist():
                 if row[content] is None:
-                    row[content] = read_file(row["root_uri"], row[path])
+                    with open_file(row["root_uri"], row[path]) as file:
+                        row[content] = file.read()
                 rows.append(row)
                 n_bytes += len(row[content])
                 if n_bytes >= CONTENT_BATCH_BYTES:
@@ -71,17 +73,10 @@ def with_contents(files: DataFrame, path: str, content: str) -> DataFrame:
     return spread(files, path).mapInArrow(read, files.schema)
 
 
-def file_reader() -> Callable[[str, str], bytes]:
-    """A function from a root's URI and a path to the file's content, which connects once per root."""
-    roots = {}
-
-    def read_file(root_uri: str, path: str) -> bytes:
-        if root_uri not in roots:
-            roots[root_uri] = open_root(root_uri)
-        with roots[root_uri].open_input_file(path) as file:
-            return file.read()
-
-    return read_file
+def file_opener() -> Callable[[str, str], pa.NativeFile]:
+    """A function that opens the file at a root's URI and a path, and connects only once per root."""
+    connect = cache(open_root)
+    return lambda root_uri, path: connect(root_uri).open_input_file(path)
 
 
 def write_files(files: DataFrame, root: str) -> None:

@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseward.session import default_settings, literal_rows
+from pulseward.session import default_settings, is_local, literal_rows
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 STAGING, SUPERSEDED, REPORTS = "_staging", "_superseded", "reports"
@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="pulseward-")
     if context.getCheckpointDir() is None:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulseward.session import with_keys
 from pulseward.sources.storage import child_names, exists, read_parquet
 
 FOLDERS_PER_MERGE = 16
@@ -43,8 +44,8 @@ class VersionedTable:
         """
         folders = self._current_folders(before)
         changes = self._changes(folders)
-        if among is not None:
-            changes = changes.join(among.distinct(), among.columns, "left_semi")
+        if among is not None and folders:
+            changes = with_keys(changes, among)
         return self._rows(self._merge(changes))
 
     def next_version(self) -> int:

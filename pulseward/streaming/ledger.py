@@ -1,48 +1,36 @@
 """Recognising the runs of the heart-rate feed that have come before, however long ago.
 
 No row is too late, so Spark's streaming deduplication could never evict a key, and its state would grow
-with the whole feed. The keys are filed on shared storage instead, by the time of their first receipt. A
-copy bears that same time, so a delivery is compared only with the keys of the few days that it touches.
+with the whole feed. The keys go to a table on shared storage instead, with the time of their first receipt.
+A copy bears that same time, so a delivery is compared only with the keys from the times that it touches,
+and Parquet's statistics let the scan skip all others.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.functions.clock import epoch_seconds, moment
+from pulseward.functions.clock import epoch_seconds
 from pulseward.functions.numeric import quotient
 from pulseward.operators.rates import RUN_KEY
-from pulseward.sources.storage import child_names, read_parquet
+from pulseward.sources.versioned import AppendTable
 
+# The time is kept as a number because Spark does not push tests on zoneless timestamps into Parquet.
+RECEIPT_FIELD = "receipt_second BIGINT"
+LEDGER_SCHEMA = f"patient_id BIGINT, start_i BIGINT, {RECEIPT_FIELD}"
 PERIOD_SECONDS = 7 * 24 * 3600
-_SCHEMA = "patient_id BIGINT, start_i BIGINT, received_at TIMESTAMP_NTZ, batch_id BIGINT"
-
-
-class RunLedger:
-    """The keys of the runs that earlier micro-batches brought, in one folder per period."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-
-    def unseen(self, runs: DataFrame, batch_id: int) -> DataFrame:
-        """Each of the runs once, unless an earlier micro-batch recorded it."""
-        # One row per period of the calendar.
-        spans = runs.groupBy(_period()).agg(F.min("received_at"), F.max("received_at")).collect()
-        filed = set(child_names(self.spark, self.path))
-        touched = [(f"period={period}", first, last) for period, first, last in spans if f"period={period}" in filed]
-        distinct = runs.dropDuplicates(list(RUN_KEY))
-        if not touched:
-            return distinct
-        names, firsts, lasts = zip(*touched)
-        keys = read_parquet(self.spark, _SCHEMA, *(f"{self.path}/{name}" for name in names))
-        in_reach = F.col("received_at").between(moment(min(firsts)), moment(max(lasts)))
-        seen = keys.where(in_reach & (F.col("batch_id") < batch_id))
-        return distinct.join(seen.hint("merge"), list(RUN_KEY), "left_anti")
-
-    def record(self, runs: DataFrame, batch_id: int) -> None:
-        """File the runs' keys. Doing so again, or in part, for the same micro-batch does no harm."""
-        keys = runs.select(*RUN_KEY, "received_at", F.lit(batch_id).cast("bigint").alias("batch_id"), _period())
-        keys.write.parquet(self.path, mode="append", partitionBy="period")
 
 
-def _period() -> Column:
-    return quotient(epoch_seconds("received_at"), PERIOD_SECONDS).alias("period")
+def unseen_runs(runs: DataFrame, ledger: AppendTable, batch_id: int) -> DataFrame:
+    """Each of the runs once, with its ``receipt_second``, unless an earlier micro-batch recorded it."""
+    receipt = F.col("receipt_second")
+    runs = runs.withColumn("receipt_second", epoch_seconds("received_at"))
+    distinct = runs.dropDuplicates(list(RUN_KEY))
+    if batch_id == 0:
+        return distinct
+    # One row per week of the calendar.
+    spans = runs.groupBy(quotient(receipt, PERIOD_SECONDS)).agg(F.min(receipt), F.max(receipt)).collect()
+    is_touched = reduce(or_, (receipt.between(first, last) for _, first, last in spans), F.lit(False))
+    return distinct.join(ledger.read(before=batch_id).where(is_touched), list(RUN_KEY), "left_anti")

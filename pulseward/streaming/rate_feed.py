@@ -16,10 +16,11 @@ from pulseward.sources.storage import materialize
 from pulseward.sources.tables import TABLE_SCHEMAS
 from pulseward.sources.versioned import AppendTable, KeyedTable, TotalsTable
 from pulseward.streaming.job import StreamJob
-from pulseward.streaming.ledger import RunLedger
+from pulseward.streaming.ledger import LEDGER_SCHEMA, RECEIPT_FIELD, unseen_runs
 
 LATE_AFTER_SECONDS = 600
 
+_LANDED_SCHEMA = f"{TABLE_SCHEMAS['hr_runs']}, is_late BOOLEAN, {RECEIPT_FIELD}"
 _RUN_SCHEMA = "patient_id BIGINT, start_i BIGINT, run_len BIGINT, hr FLOAT"
 _HISTOGRAM_SCHEMA = "patient_id BIGINT, hr FLOAT, run_len BIGINT"
 _STAY_SCHEMA = f"patient_id BIGINT, n_samples BIGINT, {FEATURE_FIELDS}"
@@ -33,38 +34,48 @@ _EPISODE_SCHEMA = (
 )
 
 
-class NewRunsJob(StreamJob):
-    """A job that is handed each valid run of the feed exactly once, whenever it comes."""
+class RateIngest(StreamJob):
+    """Lands each run in a table once, marking those that were received over ten minutes after their end."""
 
     input_table = "hr_runs"
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.runs = AppendTable(spark, f"{folder}/runs", _LANDED_SCHEMA)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        ledger = RunLedger(self.spark, f"{self.folder}/seen_runs")
+        return rates.valid_runs(stream).writeStream.foreachBatch(self.take_delivery)
 
-        def take_delivery(runs: DataFrame, batch_id: int) -> None:
-            new = materialize(ledger.unseen(runs, batch_id))
-            run_together(self.spark, [lambda: ledger.record(new, batch_id), lambda: self.add_runs(new, batch_id)])
+    def take_delivery(self, runs: DataFrame, batch_id: int) -> None:
+        """Append the runs that the table, which is its own ledger, does not hold yet."""
+        due_at = after_samples("measured_at", "run_len") + seconds(LATE_AFTER_SECONDS)
+        new = unseen_runs(runs, self.runs, batch_id)
+        self.runs.append(new.withColumn("is_late", F.col("received_at") > due_at), batch_id)
 
-        return rates.valid_runs(stream).writeStream.foreachBatch(take_delivery)
+    def result(self) -> DataFrame:
+        return self.runs.read().drop("receipt_second")
 
-    @abstractmethod
-    def add_runs(self, runs: DataFrame, batch_id: int) -> None:
-        """Take in one delivery's new runs."""
 
+class NewRunsJob(StreamJob):
+    """A job that is handed each valid run of the feed exactly once, whenever it comes."""
 
-class RateIngest(NewRunsJob):
-    """Lands each run in a table, marking those that were received over ten minutes after their end."""
+    input_table = "hr_runs"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.runs = AppendTable(spark, f"{folder}/runs", f"{TABLE_SCHEMAS['hr_runs']}, is_late BOOLEAN")
+        self.ledger = AppendTable(spark, f"{folder}/seen_runs", LEDGER_SCHEMA)
 
-    def add_runs(self, runs: DataFrame, batch_id: int) -> None:
-        due_at = after_samples("measured_at", "run_len") + seconds(LATE_AFTER_SECONDS)
-        self.runs.append(runs.withColumn("is_late", F.col("received_at") > due_at), batch_id)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return rates.valid_runs(stream).writeStream.foreachBatch(self.take_delivery)
 
-    def result(self) -> DataFrame:
-        return self.runs.read()
+    def take_delivery(self, runs: DataFrame, batch_id: int) -> None:
+        """Record the runs that are new, and pass them to ``add_runs``."""
+        new = materialize(unseen_runs(runs, self.ledger, batch_id))
+        run_together(self.spark, [lambda: self.ledger.append(new, batch_id), lambda: self.add_runs(new, batch_id)])
+
+    @abstractmethod
+    def add_runs(self, runs: DataFrame, batch_id: int) -> None:
+        """Take in one delivery's new runs."""
 
 
 class StayStatistics(NewRunsJob):
@@ -140,14 +151,13 @@ class PrefixStatistics(StreamJob):
     def take_delivery(self, runs: DataFrame, batch_id: int) -> None:
         """Recompute the hours of the patients for whom the delivery has early runs."""
         scored_samples = HOURS[-1] * self.hour_samples
-        horizons = (
-            self.early_runs.read(before=batch_id)
-            .groupBy(*PATIENT)
-            .agg(F.when(F.sum("run_len") > scored_samples, F.max("start_i")).alias("horizon_i"))
+        stored = self.early_runs.read(before=batch_id, among=runs.select(*PATIENT))
+        horizons = stored.groupBy(*PATIENT).agg(
+            F.when(F.sum("run_len") > scored_samples, F.max("start_i")).alias("horizon_i")
         )
         is_relevant = F.col("horizon_i").isNull() | (F.col("start_i") < F.col("horizon_i"))
         arrived = runs.join(horizons, list(PATIENT), "left").where(is_relevant).drop("horizon_i")
-        known = self.early_runs.read(before=batch_id, among=arrived.select(*PATIENT))
+        known = stored.join(arrived.select(*PATIENT).distinct(), list(PATIENT), "left_semi")
         together = (
             arrived.withColumn("is_new", F.lit(True))
             .unionByName(known.withColumn("is_new", F.lit(False)))

@@ -2,21 +2,23 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pulseward.domain import RESULT_SCHEMA
+from pulseward.domain import HOUR_COLUMNS, RESULT_SCHEMA
 from pulseward.functions.features import has_finite_features
 from pulseward.models.forest import score_rows
 from pulseward.operators.feature_store import is_scored
 from pulseward.operators.results import result_rows
-from pulseward.sources.versioned import KeyedTable
+from pulseward.sources.versioned import TotalsTable
 from pulseward.streaming.job import StreamJob
 
 
 class RiskScores(StreamJob):
     """Fills in each patient's result row hour by hour, with a saved model that is loaded at every start.
 
-    The state is one row of twelve scores per patient. A copy gets the same score again and changes nothing.
+    A copy gets the same score again, so an hour's highest score is its only one. The table keeps that,
+    and the stream needs no state.
     """
 
     input_table = "feature_store"
@@ -24,11 +26,11 @@ class RiskScores(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
         self.model_path = model_path
-        self.records = KeyedTable(spark, f"{folder}/records", RESULT_SCHEMA, ["id"])
+        self.records = TotalsTable(spark, f"{folder}/records", RESULT_SCHEMA, dict.fromkeys(HOUR_COLUMNS, F.max))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         scored = score_rows(PipelineModel.load(self.model_path), stream.where(is_scored() & has_finite_features()))
-        return result_rows(scored).writeStream.outputMode("update").foreachBatch(self.records.upsert)
+        return scored.writeStream.foreachBatch(lambda hours, batch_id: self.records.add(result_rows(hours), batch_id))
 
     def result(self) -> DataFrame:
         return self.records.read()
