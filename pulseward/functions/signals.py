@@ -49,3 +49,9 @@ def local_peaks(values: np.ndarray, threshold: float, radius: int) -> np.ndarray
 def threshold_beats(amplitudes: np.ndarray, fs: float) -> np.ndarray:
     """The standard detector: local peaks above a fixed height, whatever the unit and sampling rate."""
     return local_peaks(np.where(np.isnan(amplitudes), 0.0, amplitudes), BEAT_THRESHOLD, BEAT_RADIUS)
+
+
+def count_alone(beats: np.ndarray, others: np.ndarray, reach: float) -> int:
+    """How many of the beats have none of the others, which are ascending, within reach."""
+    n_near = np.searchsorted(others, beats + reach, "right") - np.searchsorted(others, beats - reach, "left")
+    return np.count_nonzero(n_near == 0)

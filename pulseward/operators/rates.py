@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseward.domain import HOUR_SAMPLES, HOURS, LABEL, MIN_SAMPLES, PATIENT
-from pulseward.functions.clock import after_samples, epoch_seconds, seconds
 from pulseward.functions.numeric import finite_or_zero, quotient, sum_if
 from pulseward.operators.distributions import weighted_quantiles
 from pulseward.operators.labels import outcomes
@@ -26,7 +25,6 @@ from pulseward.operators.statistics import rate_histogram
 RUN_KEY = ("patient_id", "start_i")
 RUN_COLUMNS = (*RUN_KEY, "run_len", "hr")
 RANGE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
-EPISODE_GAP_SECONDS = 60
 
 
 def valid_runs(feed: DataFrame) -> DataFrame:
@@ -125,40 +123,5 @@ def window_totals(runs: DataFrame, length: str = "60 minutes", step: str = "30 m
     return totals.withColumn("window_start", F.col("window_start.start"))
 
 
-def loss_intervals(runs: DataFrame) -> DataFrame:
-    """Each run without a rate as an episode of its own."""
-    return runs.where(F.col("hr") == 0).select(
-        *PATIENT,
-        F.col("measured_at").alias("started_at"),
-        after_samples("measured_at", "run_len").alias("ended_at"),
-        F.lit(1).cast("bigint").alias("n_runs"),
-        F.col("run_len").alias("n_samples"),
-    )
-
-
-def merge_episodes(episodes: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
-    """Join a patient's episodes that overlap or lie at most the gap apart.
-
-    Merged episodes can be merged again with later ones, with the same result as merging all at once.
-    Episodes that start in the same gap-long slot of the clock always join, so they are summed first. The
-    window then sees one row per minute of a stay at most, however many runs there were.
-    """
-
-    def combine(rows: DataFrame, group: Column) -> DataFrame:
-        combined = rows.groupBy(*PATIENT, group.alias("group")).agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("n_runs").alias("n_runs"),
-            F.sum("n_samples").alias("n_samples"),
-        )
-        return combined.drop("group")
-
-    slots = combine(episodes, quotient(epoch_seconds("started_at"), gap_seconds))
-    by_time = Window.partitionBy(*PATIENT).orderBy("started_at")
-    reach = F.max("ended_at").over(by_time.rowsBetween(Window.unboundedPreceding, -1)) + seconds(gap_seconds)
-    marked = slots.withColumn("opens", F.col("started_at") > reach)
-    return combine(marked.withColumn("episode_no", F.count_if("opens").over(by_time)), F.col("episode_no"))
-
-
 def _run_block() -> Column:
     return position_block("start_i", RUN_BLOCK_BITS)

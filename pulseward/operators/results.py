@@ -11,6 +11,7 @@ from pulseward.functions.features import is_unfilled
 from pulseward.functions.numeric import hundredths
 from pulseward.operators.feature_store import hours_to_columns
 from pulseward.operators.labels import outcomes
+from pulseward.operators.ordered import last_before, time_block, with_running
 from pulseward.session import literal_rows
 
 ALARM_CUTOFFS_PCT = tuple(range(5, 100, 5))
@@ -102,6 +103,29 @@ def outlook_trends(records: DataFrame) -> DataFrame:
     return compared.withColumn("falling_streak", F.col("step") - F.max(steady_step).over(in_order)).drop("step")
 
 
+def revisions(records: DataFrame) -> DataFrame:
+    """Per month and hour, how far the loads moved patients' scores from those of their previous load.
+
+    Takes distinct records. ``n_reversed`` counts the scores that changed sides of one half.
+    """
+    scores = F.array(*map(valid_score, HOUR_COLUMNS))
+    linked = with_running(
+        records, ["id"], ["loaded_at"], time_block("loaded_at"), earlier=last_before(scores, "loaded_at")
+    )
+    new, old = F.col("survival"), F.get("earlier", F.col("hour_no") - 1)
+    return (
+        valid_scores(linked)
+        .where(old.isNotNull())
+        .groupBy(F.trunc(F.col("loaded_at").cast("date"), "month").alias("load_month"), "hour_no")
+        .agg(
+            F.count("*").alias("n_scores"),
+            F.avg(new - old).alias("mean_change"),
+            F.avg(F.abs(new - old)).alias("mean_distance"),
+            F.count_if((new < 0.5) != (old < 0.5)).alias("n_reversed"),
+        )
+    )
+
+
 def with_outcome(records: DataFrame, patients: DataFrame) -> DataFrame:
     """The records of patients whose outcome is known, with it."""
     return records.join(outcomes(patients).withColumnRenamed("patient_id", "id"), "id")

@@ -16,7 +16,14 @@ from pyspark.sql.types import StructType
 
 from pulseward.domain import BEAT_RADIUS, FOLDER_SEGMENT
 from pulseward.functions.keys import SIGNAL
-from pulseward.functions.signals import CONTEXT_SECONDS, Detector, read_frames, threshold_beats, to_amplitudes
+from pulseward.functions.signals import (
+    CONTEXT_SECONDS,
+    Detector,
+    count_alone,
+    read_frames,
+    threshold_beats,
+    to_amplitudes,
+)
 from pulseward.operators.beats import beat_rate, link_beats
 from pulseward.operators.catalog import segment_files
 from pulseward.session import MAX_BROADCAST_BYTES, spread
@@ -25,6 +32,8 @@ from pulseward.sources.files import file_opener
 
 PIECE_SAMPLES = 2**18
 OUTPUT_BATCH_VALUES = 2**20
+# Two marks this close together stand for the same beat.
+MATCH_SECONDS = 0.15
 # Less signal than this fills too few scan tasks. Shuffling it costs little and puts more cores to work.
 SMALL_SIGNAL_BYTES = 2**28
 # Upper bounds on what a segment's row and each of its channels take in memory, apart from their names.
@@ -100,7 +109,7 @@ def detected_beats(signals: DataFrame, detector: Detector = threshold_beats) ->
     def detect(signal: pa.NativeFile, segment: dict) -> Iterator[tuple]:
         before, held = None, []
         for start, stop in _pieces(segment):
-            beats = _beats_in_piece(signal, segment, detector, start, stop)
+            beats = _within(_beats_around(signal, segment, detector, start, stop), start, stop)
             if len(beats):
                 if len(held):
                     yield before, held, beats[0]
@@ -117,6 +126,26 @@ def beat_table(linked_beats: DataFrame) -> DataFrame:
     return beats.select(*FOLDER_SEGMENT, "beat_i", beat_rate().alias("hr"))
 
 
+def detector_agreement(signals: DataFrame, detector: Detector, yardstick: Detector) -> DataFrame:
+    """Per segment, how many beats the detector finds and the yardstick expects, and where they disagree.
+
+    Of the detector's beats, ``n_extra`` have none of the yardstick's within 150 ms. Of the yardstick's,
+    ``n_missed`` have none of the detector's.
+    """
+
+    def compare(signal: pa.NativeFile, segment: dict) -> Iterator[tuple]:
+        reach = MATCH_SECONDS * segment["fs"]
+        for start, stop in _pieces(segment):
+            found, expected = (_beats_around(signal, segment, each, start, stop) for each in (detector, yardstick))
+            own_found, own_expected = _within(found, start, stop), _within(expected, start, stop)
+            n_extra, n_missed = count_alone(own_found, expected, reach), count_alone(own_expected, found, reach)
+            yield len(own_found), len(own_expected), n_extra, n_missed
+
+    counts = ("n_found", "n_expected", "n_extra", "n_missed")
+    pieces = _map_signals(signals, compare, ", ".join(f"{name} BIGINT" for name in counts))
+    return pieces.groupBy(*FOLDER_SEGMENT).agg(*(F.sum(name).alias(name) for name in counts))
+
+
 def _total_bytes(segments: DataFrame) -> tuple[int, int]:
     """What the segments' header values take in memory at most, and the length of their signals."""
     names = F.concat_ws("", F.col("channels.unit"), F.col("channels.signal_name"))
@@ -133,12 +162,15 @@ def _first_channel(signal: pa.NativeFile, segment: dict, start: int, stop: int)
     return to_amplitudes(read_frames(signal, segment["channels"], start, stop)[0], segment["channels"][0])
 
 
-def _beats_in_piece(signal: pa.NativeFile, segment: dict, detector: Detector, start: int, stop: int) -> np.ndarray:
-    """The detector sees the piece with its surroundings, so it judges the edges as it would in the whole."""
+def _beats_around(signal: pa.NativeFile, segment: dict, detector: Detector, start: int, stop: int) -> np.ndarray:
+    """The beats in a piece and its surroundings, so that its edges are judged as they are in the whole."""
     fs, sig_len = segment["fs"], segment["sig_len"]
     context = int(min(max(CONTEXT_SECONDS * fs, BEAT_RADIUS), sig_len))
     first, end = max(start - context, 0), min(stop + context, sig_len)
-    beats = first + detector(_first_channel(signal, segment, first, end), fs)
+    return first + detector(_first_channel(signal, segment, first, end), fs)
+
+
+def _within(beats: np.ndarray, start: int, stop: int) -> np.ndarray:
     return beats[(beats >= start) & (beats < stop)]
 
 

@@ -11,6 +11,7 @@ An output root holds::
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from pulseward.sources.patients import read_patients
 from pulseward.sources.storage import child_names, create_marker, materialize, write_report
 
 ALL_BATCHES = (*TRAIN_BATCHES, *PREDICT_BATCHES)
+BATCHES_PER_PASS = 4
 COMPLETE = "_complete"
 
 log = logging.getLogger(__name__)
@@ -99,12 +101,12 @@ def extract_batches(
     objects, patients = read_archive(spark, archive, batches), read_patients(spark, patients)
     catalog = materialize(segment_catalog(objects))
 
-    def extract(role: Sequence[int], features: Callable[..., DataFrame], write: Callable, **options):
+    def extract(role: Sequence[int], features: Callable[..., DataFrame], write: Callable) -> DataFrame | None:
         chosen = [batch for batch in role if batch in batches]
         if not chosen:
             return None
         segments, files = catalog.where(F.col("batch").isin(chosen)), read_archive(spark, objects, chosen)
-        rows = materialize(features(segments, files, patients, detector=detector, **options))
+        rows = materialize(features(segments, files, patients, detector=detector))
         write(rows, output, chosen)
         return rows
 
@@ -113,11 +115,12 @@ def extract_batches(
         write_report(unusable_segments(catalog), output, "unusable_segments", batches)
         write_report(labels.where("n_rows != 1 OR n_labels != 1"), output, "label_problems", batches)
 
+    early_features = partial(prediction_features, hour_samples=hour_samples)
     stays, hours, _ = run_together(
         spark,
         [
             lambda: extract(TRAIN_BATCHES, training_features, replace_training_batches),
-            lambda: extract(PREDICT_BATCHES, prediction_features, replace_prediction_batches, hour_samples=hour_samples),
+            lambda: extract(PREDICT_BATCHES, early_features, replace_prediction_batches),
             report,
         ],
     )
@@ -132,7 +135,7 @@ def extract_features(
     batches: Sequence[int] = ALL_BATCHES,
     hour_samples: int = HOUR_SAMPLES,
     detector: Detector = threshold_beats,
-    batches_per_pass: int = 4,
+    batches_per_pass: int = BATCHES_PER_PASS,
     on_complete: Callable[[int], None] | None = None,
 ) -> list[int]:
     """Extract those of the batches that the output root does not record as complete; return them.

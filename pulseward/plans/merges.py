@@ -56,7 +56,8 @@ def merge_labels(table: KeyedTable, files: DataFrame, output: str) -> None:
     rank = F.struct(*_RECORD_ORDER)
     stored = table.read().select("subject_id", "starting_flag", rank.alias("stored_rank"))
     # A starting row has nulls for its rank, and those sort before any record.
-    winners = last.join(stored, "subject_id", "left").where(F.col("stored_rank").isNull() | (rank > F.col("stored_rank")))
+    outranks = F.col("stored_rank").isNull() | (rank > F.col("stored_rank"))
+    winners = last.join(stored, "subject_id", "left").where(outranks)
     run_together(
         table.spark,
         [

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulseward.domain import FOLDER, PREDICT_BATCHES, TRAIN_BATCHES
 from pulseward.functions.clock import moment
 from pulseward.functions.qrs import adaptive_beats
+from pulseward.functions.signals import threshold_beats
 from pulseward.operators import catalog, labels, waveforms
 from pulseward.plans import archive_tables, extraction, incremental
 from pulseward.sources.storage import scratch_folder
@@ -61,6 +62,12 @@ def detect_beats_adaptive(spark: SparkSession, sf_dir: str) -> DataFrame:
     return waveforms.beat_table(waveforms.detected_beats(signals, adaptive_beats))
 
 
+def compare_beat_detectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per usable segment, the beats that the standard detector misses or adds next to the adaptive one."""
+    signals = archive_tables.usable_signals(read_table(spark, sf_dir, "wave_files"))
+    return waveforms.detector_agreement(signals, threshold_beats, adaptive_beats)
+
+
 def label_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every patient folder, whether its label is missing, repeated or contradictory."""
     folders = catalog.folder_objects(read_table(spark, sf_dir, "wave_files")).select(*FOLDER).distinct()
@@ -79,6 +86,13 @@ def extract_train_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extraction.extract_batches(spark, objects, patients, output, TRAIN_BATCHES).stays
 
 
+def extract_adaptive_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training features from the adaptive detector, for which weak and inverted leads have a rate too."""
+    objects, patients = read_table(spark, sf_dir, "wave_files"), read_table(spark, sf_dir, "patients")
+    output = scratch_folder(spark, "features")
+    return extraction.extract_batches(spark, objects, patients, output, TRAIN_BATCHES, detector=adaptive_beats).stays
+
+
 def extract_predict_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of the first 1 to 12 hours in the prediction batches, also written as CSV."""
     objects, patients = read_table(spark, sf_dir, "wave_files"), read_table(spark, sf_dir, "patients")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.domain import PATIENT
-from pulseward.operators import census, clipping, rates, statistics
+from pulseward.operators import census, clipping, episodes, rates, statistics
 from pulseward.sources.storage import scratch_folder, store
 from pulseward.sources.tables import read_table
 
@@ -59,5 +59,10 @@ def clipped_baseline_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clipping.clipped_baseline(_runs(spark, sf_dir))
 
 
+def rate_alarm_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The episodes in which a heart beat under 50 or over 120 times a minute for five minutes or more."""
+    return episodes.alarm_episodes(rates.valid_runs(read_table(spark, sf_dir, "hr_runs")))
+
+
 def _runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rates.distinct_runs(read_table(spark, sf_dir, "hr_runs"))

@@ -1,6 +1,13 @@
 """What the queries on the heart-rate feed return, in DuckDB SQL."""
 
-from pulseward.queries.shared_sql import OUTCOMES, SEVEN_FEATURES, features_of, filled_hours_of, twelve_hours_of
+from pulseward.queries.shared_sql import (
+    OUTCOMES,
+    SEVEN_FEATURES,
+    episodes_of,
+    features_of,
+    filled_hours_of,
+    twelve_hours_of,
+)
 
 DISTINCT_RUNS = "SELECT DISTINCT * REPLACE (if(isfinite(hr), hr, 0) AS hr) FROM hr_runs WHERE run_len > 0"
 
@@ -86,3 +93,10 @@ SELECT patient_id, (max(sum(w)) OVER (PARTITION BY patient_id))::BIGINT AS n_sam
        pass AS n_rounds, sum(w * hr) / sum(w) AS baseline_hr, min(hr) AS low_hr, max(hr) AS high_hr
 FROM passes GROUP BY patient_id, pass QUALIFY pass = max(pass) OVER (PARTITION BY patient_id)
 """
+
+_ALARMING_RUNS = f"""
+SELECT *, if(hr < 50, 'bradycardia', 'tachycardia') AS alarm
+FROM ({DISTINCT_RUNS}) WHERE hr > 0 AND hr NOT BETWEEN 50 AND 120
+"""
+
+ALARM_EPISODES = f"FROM ({episodes_of(_ALARMING_RUNS, 'patient_id, alarm')}) WHERE n_samples >= 5 * 60 * 125"

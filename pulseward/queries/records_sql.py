@@ -44,6 +44,17 @@ SELECT * EXCLUDE (slope), (row_number() OVER (PARTITION BY id, slope ORDER BY ho
 FROM slopes
 """
 
+SCORE_REVISIONS = f"""
+SELECT date_trunc('month', loaded_at)::DATE AS load_month, hour_no, count(*) AS n_scores,
+       avg(survival - earlier) AS mean_change, avg(abs(survival - earlier)) AS mean_distance,
+       count(*) FILTER (least(survival, earlier) < 0.5 AND greatest(survival, earlier) >= 0.5) AS n_reversed
+FROM (
+    SELECT *, lag(survival) OVER (PARTITION BY id, hour_no ORDER BY loaded_at) AS earlier
+    FROM ({_scores_of(_DISTINCT)})
+)
+WHERE survival - earlier IS NOT NULL GROUP BY ALL
+"""
+
 RECORDS_WITH_SERVICES = f"""
 SELECT id, loaded_at, {TWELVE_HOURS}, coalesce((
     SELECT upper(trim(service_name, ' ')) AS name FROM patient_services

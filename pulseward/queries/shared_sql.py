@@ -76,3 +76,20 @@ def rate_runs_of(beats: str, segments: str, keys: str) -> str:
            coalesce(60 * fs / step, 0)::FLOAT AS hr
     FROM starts JOIN lined_up USING ({segment})
     """
+
+
+def episodes_of(runs: str, keys: str) -> str:
+    """Each key's runs, joined into episodes wherever at most a minute lies between them."""
+    return f"""
+    WITH timed AS (SELECT *, measured_at + to_milliseconds(run_len * 8) AS until FROM ({runs})),
+    marked AS (
+        SELECT *, measured_at - INTERVAL 60 SECOND > max(until) OVER (
+            PARTITION BY {keys} ORDER BY measured_at, start_i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS opens
+        FROM timed
+    )
+    SELECT {keys}, min(measured_at) AS started_at, max(until) AS ended_at, count(*) AS n_runs,
+           sum(run_len)::BIGINT AS n_samples
+    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY {keys} ORDER BY measured_at) AS episode FROM marked)
+    GROUP BY {keys}, episode
+    """

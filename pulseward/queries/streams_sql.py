@@ -1,7 +1,7 @@
 """What the streams over the heart-rate feed hold in the end, in DuckDB SQL."""
 
 from pulseward.queries.rates_sql import DISTINCT_RUNS, PLACED_RUNS, SIGNAL_MEASURES
-from pulseward.queries.shared_sql import SEVEN_FEATURES, filled_hours_of
+from pulseward.queries.shared_sql import SEVEN_FEATURES, episodes_of, filled_hours_of
 
 LANDED_RUNS = f"""
 SELECT *, received_at > measured_at + to_milliseconds(run_len * 8) + INTERVAL 10 MINUTE AS is_late
@@ -18,18 +18,4 @@ SELECT patient_id, time_bucket(INTERVAL 30 MINUTE, measured_at) - to_minutes(bac
 FROM ({DISTINCT_RUNS}), unnest([0, 30]) steps(back) GROUP BY ALL
 """
 
-LOSS_EPISODES = f"""
-WITH lost AS (
-    SELECT *, measured_at + to_milliseconds(run_len * 8) AS until FROM ({DISTINCT_RUNS}) WHERE hr = 0
-),
-marked AS (
-    SELECT *, measured_at - INTERVAL 60 SECOND > max(until) OVER (
-        PARTITION BY patient_id ORDER BY measured_at, start_i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) AS opens
-    FROM lost
-)
-SELECT patient_id, min(measured_at) AS started_at, max(until) AS ended_at, count(*) AS n_runs,
-       sum(run_len)::BIGINT AS n_samples
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY patient_id ORDER BY measured_at) AS episode FROM marked)
-GROUP BY patient_id, episode
-"""
+LOSS_EPISODES = episodes_of(f"FROM ({DISTINCT_RUNS}) WHERE hr = 0", "patient_id")

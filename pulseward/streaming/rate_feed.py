@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pulseward.domain import FEATURE_FIELDS, HOUR_SAMPLES, HOURS, PATIENT
 from pulseward.functions.clock import after_samples, seconds
 from pulseward.operators import rates
+from pulseward.operators.episodes import merge_episodes, run_episodes
 from pulseward.operators.feature_store import FEATURE_KEY
 from pulseward.operators.statistics import filled_hourly_features, rate_histogram, stay_features
 from pulseward.session import run_together
@@ -123,7 +124,7 @@ class SignalLoss(NewRunsJob):
 
     def add_runs(self, runs: DataFrame, batch_id: int) -> None:
         known = self.episodes.read(before=batch_id, among=runs.select(*PATIENT))
-        merged = rates.merge_episodes(rates.loss_intervals(runs).unionByName(known))
+        merged = merge_episodes(run_episodes(runs).unionByName(known))
         self.episodes.upsert(merged, batch_id, deleted=known)
 
     def result(self) -> DataFrame:
