@@ -41,18 +41,22 @@ _SEGMENT_BYTES, _CHANNEL_BYTES = 160, 80
 _SIGNAL_COLUMNS = ("body", "root_uri", "object_key", "channels")
 
 
-def with_signals(segments: DataFrame, objects: DataFrame) -> DataFrame:
+def with_signals(segments: DataFrame, objects: DataFrame, catalog: DataFrame) -> DataFrame:
     """Usable segments with their signal file: its whereabouts from a tree, its body from a table.
 
     Signals are nearly all of the archive's bytes, so they stay in the task that reads them whenever the
-    headers are measured to fit in a broadcast. The segments are read twice and should be stored ones.
+    headers fit in a broadcast. That is measured on the stored catalog from which the segments were chosen.
     """
     key, signals = list(FOLDER_SEGMENT), segment_files(objects).where(F.col("kind") == SIGNAL)
     if is_tree(objects):
-        return spread(signals.select(*key, "root_uri", "object_key"), *key).join(segments.hint("shuffle_hash"), key)
-    header_bytes, signal_bytes = _total_bytes(segments)
-    stay_in_place = header_bytes <= MAX_BROADCAST_BYTES and signal_bytes > SMALL_SIGNAL_BYTES
-    return signals.select(*key, "body").join(segments.hint("broadcast" if stay_in_place else "shuffle_hash"), key)
+        signals = signals.select(*key, "root_uri", "object_key")
+    else:
+        signals = signals.select(*key, "body")
+        header_bytes, signal_bytes = _total_bytes(catalog)
+        if header_bytes <= MAX_BROADCAST_BYTES and signal_bytes > SMALL_SIGNAL_BYTES:
+            return signals.join(F.broadcast(segments), key)
+    # Signals stream past a hash table of their partition's headers, so they are not sorted.
+    return spread(signals, *key).join(segments.hint("shuffle_hash"), key)
 
 
 def first_channel_samples(signals: DataFrame) -> DataFrame:
@@ -146,11 +150,11 @@ def detector_agreement(signals: DataFrame, detector: Detector, yardstick: Detect
     return pieces.groupBy(*FOLDER_SEGMENT).agg(*(F.sum(name).alias(name) for name in counts))
 
 
-def _total_bytes(segments: DataFrame) -> tuple[int, int]:
+def _total_bytes(catalog: DataFrame) -> tuple[int, int]:
     """What the segments' header values take in memory at most, and the length of their signals."""
     names = F.concat_ws("", F.col("channels.unit"), F.col("channels.signal_name"))
     header_bytes = _SEGMENT_BYTES + _CHANNEL_BYTES * F.col("n_channels") + F.octet_length(names)
-    return segments.agg(F.zeroifnull(F.sum(header_bytes)), F.zeroifnull(F.sum("signal_bytes"))).first()
+    return catalog.agg(F.zeroifnull(F.sum(header_bytes)), F.zeroifnull(F.sum("signal_bytes"))).first()
 
 
 def _pieces(segment: dict) -> Iterator[tuple[int, int]]:

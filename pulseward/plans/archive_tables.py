@@ -13,7 +13,8 @@ from pulseward.sources.storage import materialize, store, write_report
 
 def usable_signals(objects: DataFrame) -> DataFrame:
     """Every usable segment of the archive with its signal, ready to be decoded."""
-    return with_signals(materialize(usable_segments(segment_catalog(objects))), objects)
+    catalog = materialize(segment_catalog(objects))
+    return with_signals(usable_segments(catalog), objects, catalog)
 
 
 def pack_archive(spark: SparkSession, root: str, table: str) -> DataFrame:

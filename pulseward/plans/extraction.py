@@ -63,7 +63,7 @@ def training_features(
     catalog: DataFrame, objects: DataFrame, patients: DataFrame, detector: Detector = threshold_beats
 ) -> DataFrame:
     """The labelled whole-stay features of the catalog's folders."""
-    beats = detected_beats(with_signals(usable_segments(catalog), objects), detector)
+    beats = detected_beats(with_signals(usable_segments(catalog), objects, catalog), detector)
     return labelled_stays(rate_runs(beats), patients)
 
 
@@ -79,7 +79,7 @@ def prediction_features(
     The headers tell where each segment lies, so those after the twelfth hour are not decoded.
     """
     placed = place_segments(usable_segments(catalog).where(F.col("patient_id") > 0), FOLDER)
-    beats = detected_beats(with_signals(scored_segments(placed, hour_samples), objects), detector)
+    beats = detected_beats(with_signals(scored_segments(placed, hour_samples), objects, catalog), detector)
     hours = hourly_features(placed_rate_runs(beats), FOLDER, hour_samples)
     return hours.join(sole_labels(patients), "patient_id").select(*FOLDER, "hour_no", *FEATURES, LABEL)
 

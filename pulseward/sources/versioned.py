@@ -143,5 +143,6 @@ class TotalsTable(VersionedTable):
         return self._commit(rows, version)
 
     def _merge(self, changes: DataFrame) -> DataFrame:
-        key = [name for name in (*self.columns, "_deleted") if name not in self.totals]
-        return changes.groupBy(*key).agg(*(total(name).alias(name) for name, total in self.totals.items()))
+        key = [name for name in self.columns if name not in self.totals]
+        totals = [total(name).alias(name) for name, total in self.totals.items()]
+        return changes.groupBy(*key).agg(*totals, F.lit(False).alias("_deleted"))
