@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from pulseward.functions.signals import threshold_beats
 from pulseward.models.forest import ForestSettings
 from pulseward.operators.results import ResultOptions, patient_hours
 from pulseward.plans import archive_tables, extraction, incremental, prediction
+from pulseward.plans.extraction import ExtractionSettings
 from pulseward.queries import archive, features, files, mortality, rates, records, signals, streams
 from pulseward.session import build_session
 from pulseward.sources.database import Database, open_results
@@ -30,6 +32,7 @@ PLAIN_STREAMS = {
     "rate-windows": rate_feed.RateWindows,
     "signal-loss": rate_feed.SignalLoss,
 }
+SCORING_STREAMS = {"risk-scores": scoring.RiskScores, "feed-scores": scoring.FeedScores}
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -54,8 +57,7 @@ def extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.patients,
         options.output,
         options.batches,
-        options.hour_samples,
-        DETECTORS[options.detector],
+        _extraction_settings(options),
         options.batches_per_pass,
     )
     return extraction.summarize_output(spark, options.output, options.batches).orderBy("batch")
@@ -64,7 +66,7 @@ def extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a table of training features up to date, redoing only the folders with new uploads."""
     n_folders = incremental.update_training_features(
-        spark, options.archive, options.patients, options.output, DETECTORS[options.detector]
+        spark, options.archive, options.patients, options.output, _beat_settings(options)
     )
     log.info("%d folders were redone", n_folders)
 
@@ -95,8 +97,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.patients,
         _results(options),
         options.output,
-        options.hour_samples,
-        DETECTORS[options.detector],
+        _extraction_settings(options),
         _forest_settings(options),
         _result_options(options),
     )
@@ -111,6 +112,14 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("saved the model as %s", path)
 
 
+def score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score the hours of a typed feature table with a saved forest and append them to the result table."""
+    store = read_parquet(spark, TABLE_SCHEMAS["feature_store"], options.features)
+    return prediction.predict_with_saved_model(
+        store, options.model, _results(options), options.output, _result_options(options)
+    )
+
+
 def timeline(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show one patient's stored predictions hour by hour."""
     results = _results(options)
@@ -156,26 +165,28 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(subparser)
         return subparser
 
-    options = add(extract, _add_archive, _add_output, _add_hour)
+    options = add(extract, _add_archive, _add_output, _add_beats, _add_hours)
     options.add_argument("--batches", type=int, nargs="+", default=extraction.ALL_BATCHES)
     options.add_argument("--batches-per-pass", type=int, default=extraction.BATCHES_PER_PASS)
 
-    add(update, _add_archive, _add_output)
+    add(update, _add_archive, _add_output, _add_beats)
     add(pack, _add_output).add_argument("--archive", required=True, help="the folder that holds 1.0/")
 
     options = add(predict, _add_output, _add_results, _add_forest, _add_scores)
     options.add_argument("--training", required=True, help="the TrainFeatures folder")
     options.add_argument("--prediction", required=True, help="the PredictFeatures folder")
 
-    add(run, _add_archive, _add_output, _add_hour, _add_results, _add_forest, _add_scores)
-    add(train, _add_output, _add_forest).add_argument("--features", required=True, help="a typed feature table")
+    add(run, _add_archive, _add_output, _add_beats, _add_hours, _add_results, _add_forest, _add_scores)
+    add(train, _add_features, _add_output, _add_forest)
+    options = add(score, _add_features, _add_output, _add_results, _add_scores)
+    options.add_argument("--model", required=True, help="a model that train saved")
     add(timeline, _add_results).add_argument("patient", type=int, help="the patient's id")
 
-    options = add(stream, _add_output)
-    options.add_argument("job", choices=[*PLAIN_STREAMS, "train-features", "risk-scores"])
+    options = add(stream, _add_output, _add_beats)
+    options.add_argument("job", choices=[*PLAIN_STREAMS, "train-features", *SCORING_STREAMS])
     options.add_argument("--inbox", required=True, help="the folder in which files arrive")
     options.add_argument("--patients", help="the patient sheet, for train-features")
-    options.add_argument("--model", help="a saved model, for risk-scores")
+    options.add_argument("--model", help="a saved model, for risk-scores and feed-scores")
     options.add_argument("--every", default="1 minute", help="the time between deliveries")
     options.add_argument("--once", action="store_true", help="take what has arrived, then stop")
 
@@ -189,15 +200,24 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_archive(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--archive", required=True, help="the folder that holds 1.0/, or a Parquet table of objects")
     parser.add_argument("--patients", required=True, help="the patient sheet, as CSV or Parquet")
+
+
+def _add_beats(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--detector", choices=DETECTORS, default="threshold", help="how beats are found")
+    parser.add_argument("--prefer-ecg", action="store_true", help="use the first ECG lead rather than channel 0")
+
+
+def _add_features(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--features", required=True, help="a typed feature table")
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="the folder for what the job writes")
 
 
-def _add_hour(parser: argparse.ArgumentParser) -> None:
+def _add_hours(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--hour-samples", type=int, default=HOUR_SAMPLES, help="the samples in an hour")
+    parser.add_argument("--require-labels", action="store_true", help="stop if a patient to predict has no sole label")
 
 
 def _add_results(parser: argparse.ArgumentParser) -> None:
@@ -223,6 +243,14 @@ def _results(options: argparse.Namespace) -> Database | str:
     return Database.from_ini(options.database, options.section) if options.database else options.results
 
 
+def _beat_settings(options: argparse.Namespace) -> ExtractionSettings:
+    return ExtractionSettings(detector=DETECTORS[options.detector], prefer_ecg=options.prefer_ecg)
+
+
+def _extraction_settings(options: argparse.Namespace) -> ExtractionSettings:
+    return replace(_beat_settings(options), hour_samples=options.hour_samples, require_labels=options.require_labels)
+
+
 def _forest_settings(options: argparse.Namespace) -> ForestSettings:
     return ForestSettings(options.trees, options.depth, options.seed)
 
@@ -235,7 +263,7 @@ def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
     if options.job in PLAIN_STREAMS:
         return PLAIN_STREAMS[options.job](spark, options.output)
     if options.job == "train-features" and options.patients:
-        return uploads.TrainingFeatures(spark, options.output, options.patients)
-    if options.job == "risk-scores" and options.model:
-        return scoring.RiskScores(spark, options.output, options.model)
-    raise SystemExit("train-features needs --patients, and risk-scores needs --model")
+        return uploads.TrainingFeatures(spark, options.output, options.patients, _beat_settings(options))
+    if options.job in SCORING_STREAMS and options.model:
+        return SCORING_STREAMS[options.job](spark, options.output, options.model)
+    raise SystemExit("train-features needs --patients, and the jobs that score need --model")

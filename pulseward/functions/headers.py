@@ -39,31 +39,36 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _header(lines: Column) -> Column:
-    line = F.get(lines, 0)
-    n_channels, fs, sig_len = _groups(line, _RECORDING_LINE, 3)
-    header = F.struct(
-        n_channels.cast("int").alias("n_channels"),
-        fs.cast("double").alias("fs"),
-        sig_len.cast("bigint").alias("sig_len"),
-        F.transform(F.slice(lines, 2, F.size(lines)), _channel).alias("channels"),
-    )
-    return F.when(line.rlike(_RECORDING_LINE), header)
+    def values(n_channels: Column, fs: Column, sig_len: Column) -> Column:
+        channel_lines = F.slice(lines, 2, F.size(lines))
+        return F.struct(
+            n_channels.cast("int").alias("n_channels"),
+            fs.cast("double").alias("fs"),
+            sig_len.cast("bigint").alias("sig_len"),
+            F.transform(channel_lines, lambda line: _match(line, _CHANNEL_LINE, 6, _channel)).alias("channels"),
+        )
+
+    return _match(F.get(lines, 0), _RECORDING_LINE, 3, values)
 
 
-def _channel(line: Column) -> Column:
-    signal_format, gain, baseline, unit, zero, signal_name = _groups(line, _CHANNEL_LINE, 6)
-    channel = F.struct(
-        signal_format.cast("int").alias("signal_format"),
+def _channel(form: Column, gain: Column, baseline: Column, unit: Column, zero: Column, name: Column) -> Column:
+    return F.struct(
+        form.cast("int").alias("signal_format"),
         gain.cast("double").alias("gain"),
         F.when(baseline == "", zero).otherwise(baseline).cast("int").alias("baseline"),
         unit.alias("unit"),
-        signal_name.alias("signal_name"),
+        name.alias("signal_name"),
     )
-    return F.when(line.rlike(_CHANNEL_LINE), channel)
 
 
-def _groups(line: Column, pattern: str, n_groups: int) -> list[Column]:
-    return [F.regexp_extract(line, pattern, group) for group in range(1, n_groups + 1)]
+def _match(line: Column, pattern: str, n_groups: int, use: Callable[..., Column]) -> Column:
+    """``use(*groups)`` if the line matches, else null. It is matched only once, by rewriting it as its
+    groups with line breaks between them, which a line cannot hold otherwise."""
+    rewritten = F.regexp_replace(line, pattern, "\n".join(f"${group + 1}" for group in range(n_groups)))
+    return _once(
+        F.split(rewritten, "\n"),
+        lambda groups: F.when(F.size(groups) == n_groups, use(*(groups[group] for group in range(n_groups)))),
+    )
 
 
 def _if_well_formed(header: Column) -> Column:

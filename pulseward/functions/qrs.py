@@ -8,7 +8,6 @@ handled apart, and a single spike cannot blind the detector.
 """
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from pulseward.functions.signals import local_peaks
 
@@ -44,25 +43,34 @@ def adaptive_beats(amplitudes: np.ndarray, fs: float) -> np.ndarray:
     strength = _strength(energy, peaks, samples(LONGEST_INTERVAL / 2))
     strength[_is_t_wave(peaks, energy[peaks], samples(T_WAVE_REACH))] = 0
     complexes = peaks[_search_back(peaks, strength)]
-    reach = samples(QRS_WIDTH / 2)
-    return np.unique(complexes - reach + _around(np.abs(band), reach, "constant")[complexes].argmax(axis=1))
+    nearby = _around(complexes, samples(QRS_WIDTH / 2), len(band))
+    return np.unique(nearby[np.arange(len(complexes)), np.abs(band[nearby]).argmax(axis=1)])
 
 
-def _around(values: np.ndarray, reach: int, padding: str = "reflect") -> np.ndarray:
-    """For each position, the values from ``reach`` before to ``reach`` after it."""
-    return sliding_window_view(np.pad(values, reach, padding), 2 * reach + 1)
+def _around(centres: np.ndarray, reach: int, length: int) -> np.ndarray:
+    """For each centre, the positions from ``reach`` before to ``reach`` after it, mirrored at both ends."""
+    period = max(2 * length - 2, 1)
+    positions = (centres[:, None] + np.arange(-reach, reach + 1)) % period
+    return np.minimum(positions, period - positions)
+
+
+def _local_median(values: np.ndarray, reach: int) -> np.ndarray:
+    return np.sort(values[_around(np.arange(len(values)), reach, len(values))])[:, reach]
 
 
 def _average(values: np.ndarray, width: int) -> np.ndarray:
     reach = width // 2
-    return np.convolve(np.pad(values, reach, "edge"), np.full(2 * reach + 1, 1 / (2 * reach + 1)), "valid")
+    padded = np.concatenate((values[:1].repeat(reach), values, values[-1:].repeat(reach)))
+    return np.convolve(padded, np.full(2 * reach + 1, 1 / (2 * reach + 1)), "valid")
 
 
 def _strength(energy: np.ndarray, peaks: np.ndarray, reach: int) -> np.ndarray:
-    """Each peak's height as a multiple of its local threshold; 0 where there is only noise."""
-    nearby = _around(energy, reach)[peaks]
-    signal = np.median(_around(nearby.max(axis=1), LEVEL_NEIGHBOURS), axis=1)
-    noise = np.median(_around(np.quantile(nearby, 0.25, axis=1), LEVEL_NEIGHBOURS), axis=1)
+    """Each peak's height as a multiple of its local threshold; 0 where there is only noise.
+
+    Around a peak, the highest energy stands for the signal and the lower quartile for the noise.
+    """
+    nearby = np.sort(energy[_around(peaks, reach, len(energy))])
+    signal, noise = (_local_median(nearby[:, rank], LEVEL_NEIGHBOURS) for rank in (-1, reach // 2))
     return energy[peaks] / (noise + THRESHOLD_SHARE * (signal - noise)) * (signal >= MIN_CONTRAST * noise)
 
 
@@ -74,10 +82,10 @@ def _is_t_wave(peaks: np.ndarray, heights: np.ndarray, reach: int) -> np.ndarray
 def _search_back(peaks: np.ndarray, strength: np.ndarray) -> np.ndarray:
     """Which peaks are beats: those above the threshold, then in each long pause the best above half of it."""
     is_beat = strength > 1
-    while np.count_nonzero(is_beat) > 1:
+    while 1 < np.count_nonzero(is_beat) < np.count_nonzero(strength > 0.5):
         beats = np.flatnonzero(is_beat)
         intervals = np.diff(peaks[beats])
-        is_long = intervals > MISSED_BEAT_PAUSE * np.median(_around(intervals, INTERVAL_NEIGHBOURS), axis=1)
+        is_long = intervals > MISSED_BEAT_PAUSE * _local_median(intervals, INTERVAL_NEIGHBOURS)
         weak = np.flatnonzero(~is_beat & (strength > 0.5))
         weak = weak[np.argsort(-strength[weak], kind="stable")]
         pauses, best = np.unique(np.searchsorted(beats, weak), return_index=True)

@@ -9,7 +9,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from pulseward.domain import BEAT_RADIUS, BEAT_THRESHOLD
 
@@ -32,23 +31,26 @@ def read_frames(signal: pa.NativeFile, channels: list[dict], start: int, stop: i
 def to_amplitudes(stored: np.ndarray, channel: dict) -> np.ndarray:
     """One channel's stored numbers in its physical unit; NaN where missing."""
     _, offset, missing = SIGNAL_FORMATS[channel["signal_format"]]
-    numbers = stored.astype(np.float64) - offset
-    numbers[numbers == missing] = np.nan
-    return (numbers - channel["baseline"]) / channel["gain"]
+    amplitudes = (stored - float(offset + channel["baseline"])) / channel["gain"]
+    amplitudes[stored == offset + missing] = np.nan
+    return amplitudes
 
 
 def local_peaks(values: np.ndarray, threshold: float, radius: int) -> np.ndarray:
     """Positions above the threshold, higher than the ``radius`` before and no lower than those after."""
-    padded = np.full(len(values) + 2 * radius, -np.inf)
-    padded[radius:-radius] = values
-    before, after = padded[radius - 1 :][: len(values)], padded[radius + 1 :][: len(values)]
-    tops = np.flatnonzero((values > threshold) & (values > before) & (values >= after))
-    return tops[sliding_window_view(padded, 2 * radius + 1)[tops].argmax(axis=1) == radius]
+    edge = np.full(radius + 1, -np.inf)
+    padded = np.concatenate((edge[1:], values, edge))
+    before, after = padded[radius - 1 : -radius - 2], padded[radius + 1 : -radius]
+    (tops,) = ((values > threshold) & (values > before) & (values >= after)).nonzero()
+    # Per top, the highest value before it, the highest from it on, and one between it and the next top.
+    highest = np.maximum.reduceat(padded, (tops[:, None] + (0, radius, 2 * radius + 1)).ravel())
+    heights = values[tops]
+    return tops[(heights > highest[0::3]) & (heights == highest[1::3])]
 
 
 def threshold_beats(amplitudes: np.ndarray, fs: float) -> np.ndarray:
     """The standard detector: local peaks above a fixed height, whatever the unit and sampling rate."""
-    return local_peaks(np.where(np.isnan(amplitudes), 0.0, amplitudes), BEAT_THRESHOLD, BEAT_RADIUS)
+    return local_peaks(np.fmax(amplitudes, 0.0), BEAT_THRESHOLD, BEAT_RADIUS)
 
 
 def count_alone(beats: np.ndarray, others: np.ndarray, reach: float) -> int:

@@ -19,7 +19,7 @@ from pulseward.models.forest import ForestSettings, fit_forest, score_rows, with
 from pulseward.operators.distributions import score_quality
 from pulseward.operators.feature_store import measured_rows, training_rows
 from pulseward.session import literal_rows, run_together
-from pulseward.sources.storage import materialize
+from pulseward.sources.storage import materialize, scratch_folder, store
 
 CANDIDATES = tuple(ForestSettings(n_trees, depth) for n_trees in (20, 50) for depth in (3, 5, 8))
 
@@ -40,10 +40,10 @@ class HourlyForests:
     models: Mapping[int, PipelineModel]
 
 
-def quality_by_hour(store: DataFrame) -> DataFrame:
+def quality_by_hour(feature_store: DataFrame) -> DataFrame:
     """How well a forest fitted on whole stays foretells the outcome of other patients after each hour."""
-    stays = materialize(training_rows(store))
-    hours = measured_rows(store.where(is_early_hour() & is_labelled()))
+    stays = materialize(training_rows(feature_store))
+    hours = measured_rows(feature_store.where(is_early_hour() & is_labelled()))
     unseen = hours.join(stays.select("patient_id"), "patient_id", "left_anti")
     scored = score_rows(fit_forest(stays), unseen).select("hour_no", "survival", LABEL)
     return score_quality(materialize(scored), ["hour_no"])
@@ -51,7 +51,7 @@ def quality_by_hour(store: DataFrame) -> DataFrame:
 
 def out_of_fold_scores(rows: DataFrame, n_folds: int = 5) -> DataFrame:
     """Each training row's ``mortality`` from a forest fitted on the ``n_train`` rows of the other folds."""
-    folded = _with_folds(rows, n_folds)
+    folded = materialize(_with_folds(rows, n_folds))
     sizes = dict(folded.groupBy("fold").count().collect())
     n_train = {fold: sum(sizes.values()) - size for fold, size in sizes.items()}
     fits = [partial(fit_forest, folded.where(F.col("fold") != fold), n_rows=n) for fold, n in n_train.items()]
@@ -65,7 +65,7 @@ def tune(rows: DataFrame, candidates: Sequence[ForestSettings] = CANDIDATES, n_f
 
     A fold counts only if both it and the rest hold both outcomes.
     """
-    spark, folded = rows.sparkSession, _with_folds(rows, n_folds)
+    spark, folded = rows.sparkSession, materialize(_with_folds(rows, n_folds))
     counts = folded.groupBy("fold").agg(F.count("*"), F.sum(LABEL)).collect()
     n_rows, n_died = sum(n for _, n, _ in counts), sum(died for _, _, died in counts)
     n_train = {fold: n_rows - n for fold, n, died in counts if 0 < died < n and 0 < n_died - died < n_rows - n}
@@ -84,19 +84,21 @@ def tune(rows: DataFrame, candidates: Sequence[ForestSettings] = CANDIDATES, n_f
     return Tuning(literal_rows(spark, table, schema), fit_forest(folded, best, n_rows))
 
 
-def fit_per_hour(store: DataFrame, n_folds: int = 5) -> HourlyForests:
+def fit_per_hour(feature_store: DataFrame, n_folds: int = 5) -> HourlyForests:
     """Fit a forest per hour on that hour's features, and score the patients of fold 0, who are held out.
 
     Unlike a forest fitted on whole stays, each sees the same length of recording that it later scores.
     """
-    folded = _with_folds(measured_rows(store.where(is_early_hour())), n_folds)
+    spark, hours = feature_store.sparkSession, measured_rows(feature_store.where(is_early_hour()))
+    # Stored by hour, so that each forest reads only its own rows.
+    folded = store(_with_folds(hours, n_folds), scratch_folder(spark, "hours"), partition_by="hour_no")
     is_example = (F.col("fold") != 0) & is_labelled()
     n_train = dict(folded.groupBy("hour_no").agg(F.count_if(is_example)).collect())
     fits = [
         partial(fit_forest, folded.where(is_example & (F.col("hour_no") == hour)), n_rows=n)
         for hour, n in n_train.items()
     ]
-    models = dict(zip(n_train, run_together(store.sparkSession, fits)))
+    models = dict(zip(n_train, run_together(spark, fits)))
     scored = _score_groups(folded.where(F.col("fold") == 0), "hour_no", models, n_train)
     return HourlyForests(
         scored.select("patient_id", "hour_no", "n_train", "survival"),
@@ -106,7 +108,7 @@ def fit_per_hour(store: DataFrame, n_folds: int = 5) -> HourlyForests:
 
 def _with_folds(rows: DataFrame, n_folds: int) -> DataFrame:
     """A patient's fold follows from the id, so it is the same for all their rows and in every run."""
-    return materialize(rows.withColumn("fold", F.pmod("patient_id", n_folds).cast("int")))
+    return rows.withColumn("fold", F.pmod("patient_id", n_folds).cast("int"))
 
 
 def _score_groups(

@@ -78,13 +78,14 @@ def placed_rate_runs(linked_beats: DataFrame) -> DataFrame:
     return rate_runs(linked_beats).withColumn("series_i", F.col("segment_start") + F.col("run_start"))
 
 
-def interval_variability(linked_beats: DataFrame, keys: Sequence[str] = PATIENT) -> DataFrame:
-    """Mean, deviation (SDNN) and successive differences (RMSSD) of the plausible beat intervals."""
+def plausible_interval(earlier: str, later: str) -> Column:
+    """The milliseconds between two positions of a linked beat; null unless a heart could beat like that."""
+    interval = (F.col(later) - F.col(earlier)) * 1000.0 / F.col("fs")
+    return F.when(interval.between(*PLAUSIBLE_INTERVAL_MS), interval)
 
-    def plausible_interval(earlier: str, later: str) -> Column:
-        interval = (F.col(later) - F.col(earlier)) * 1000.0 / F.col("fs")
-        return F.when(interval.between(*PLAUSIBLE_INTERVAL_MS), interval)
 
+def interval_variability(linked_beats: DataFrame, keys: Sequence[str] = PATIENT) -> DataFrame:
+    """Mean, deviation (SDNN) and successive differences (RMSSD) of the plausible beat intervals."""
     intervals = linked_beats.select(
         *keys,
         plausible_interval("previous_i", "beat_i").alias("interval"),

@@ -4,16 +4,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.domain import PATIENT
 from pulseward.operators.statistics import rate_histogram
+from pulseward.session import broadcast_if_small
+from pulseward.sources.storage import materialize
 
 BASELINE_SCHEMA = (
     "patient_id BIGINT, n_samples BIGINT, n_kept BIGINT, n_rounds INT, "
     "baseline_hr DOUBLE, low_hr DOUBLE, high_hr DOUBLE"
 )
+# A monitor shows a few hundred different rates. A histogram of up to this many is clipped within one task.
+MAX_CELLS_IN_TASK = 2**16
 # A rate exactly on the limit stays. This margin keeps floating-point noise from deciding otherwise.
 _MARGIN = 1 + 1e-12
 
@@ -22,21 +26,54 @@ def clipped_baseline(runs: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per patient, mean and range of the measured samples that survive repeated clipping.
 
     Each pass discards the samples more than so many standard deviations from the mean. The passes work on
-    the patient's histogram, which has one cell per distinct rate however long the stay is, so any number
-    of them costs no further shuffle.
+    the patient's histogram, which has one cell per distinct rate however long the stay is. For a histogram
+    of usual size they cost no further shuffle; for a larger one, each pass is a distributed aggregation.
     """
     if deviations < 1:
         raise ValueError("clipping closer than one deviation could discard every sample")
+    cells = materialize(rate_histogram(runs.where(F.col("hr") > 0), PATIENT))
+    large = cells.groupBy(*PATIENT).count().where(F.col("count") > MAX_CELLS_IN_TASK).select(*PATIENT)
+    if large.isEmpty():
+        return _clip_in_tasks(cells, deviations)
+    large = broadcast_if_small(materialize(large))
+    usual_cells, large_cells = (cells.join(large, list(PATIENT), how) for how in ("left_anti", "left_semi"))
+    return _clip_in_tasks(usual_cells, deviations).unionByName(_clip_by_jobs(materialize(large_cells), deviations))
 
+
+def _clip_by_jobs(cells: DataFrame, deviations: float) -> DataFrame:
+    """The cells stay where they are. Each pass leaves one row per patient, which tells the next what to keep."""
+    rate, weight, n_kept = F.col("hr").cast("double"), F.col("run_len"), F.sum("run_len")
+
+    def square(value: Column) -> Column:
+        return (value - F.col("baseline_hr")) ** 2
+
+    kept = cells.withColumns({"n_samples": F.lit(0), "n_kept": F.lit(0), "n_rounds": F.lit(0)})
+    while True:
+        means = kept.groupBy(*PATIENT).agg(
+            F.greatest(F.max("n_samples"), n_kept).alias("n_samples"),
+            n_kept.alias("n_kept"),
+            (F.max("n_rounds") + (n_kept < F.max("n_kept")).cast("int")).alias("n_rounds"),
+            (F.sum(weight * rate) / n_kept).alias("baseline_hr"),
+            F.min(rate).alias("low_hr"),
+            F.max(rate).alias("high_hr"),
+        )
+        means = materialize(means)
+        low, high = F.col("low_hr"), F.col("high_hr")
+        in_range = cells.join(broadcast_if_small(means), list(PATIENT)).where(rate.between(low, high))
+        limit = deviations**2 * _MARGIN * F.sum(weight * square(rate)) / n_kept
+        limits = materialize(in_range.groupBy(*means.columns).agg(limit.alias("limit")))
+        if limits.where(F.greatest(square(low), square(high)) > F.col("limit")).isEmpty():
+            return means
+        stays = rate.between(low, high) & (square(rate) <= F.col("limit"))
+        kept = cells.join(broadcast_if_small(limits), list(PATIENT)).where(stays)
+
+
+def _clip_in_tasks(cells: DataFrame, deviations: float) -> DataFrame:
     def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _clip_histograms(batch, deviations)
 
-    histograms = (
-        rate_histogram(runs.where(F.col("hr") > 0), PATIENT)
-        .groupBy(*PATIENT)
-        .agg(F.sort_array(F.collect_list(F.struct("hr", "run_len"))).alias("cells"))
-    )
+    histograms = cells.groupBy(*PATIENT).agg(F.sort_array(F.collect_list(F.struct("hr", "run_len"))).alias("cells"))
     return histograms.mapInArrow(clip, BASELINE_SCHEMA)
 
 

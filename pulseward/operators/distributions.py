@@ -52,16 +52,34 @@ def score_quality(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``auc`` is the exact share of pairs of a dead and a surviving patient in which the dead one has the
     lower score, ties counting half; it is null without such pairs. No pairs are formed to find it.
     """
+    return score_quality_with_error(rows, keys).drop("auc_error")
+
+
+def score_quality_with_error(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``score_quality`` and ``auc_error``, the standard error after DeLong, DeLong and Clarke-Pearson (1988).
+
+    It is null unless each outcome occurs twice.
+    """
     error = 1 - F.col("survival") - F.col(LABEL)
     counts = rows.groupBy(*keys, "survival").agg(
         F.sum(LABEL).alias("died"), F.sum(1 - F.col(LABEL)).alias("lived"), F.sum(error * error).alias("loss")
     )
-    ranked = with_running(counts, keys, ["survival"], value_block("survival"), died_below=sum_before("died"))
-    ordered_pairs = F.sum(F.col("lived") * (F.col("died_below") + F.col("died") / 2))
-    n_patients = F.sum(F.col("died") + F.col("lived"))
+    below = {"died_below": sum_before("died"), "lived_below": sum_before("lived")}
+    ranked = with_running(counts, keys, ["survival"], value_block("survival"), **below)
+
+    def outscored(own: str, other: str, power: int = 1) -> Column:
+        """Summed over the patients of one outcome, a power of how many of the other outcome score lower."""
+        return F.sum(F.col(own) * (F.col(f"{other}_below") + F.col(other) / 2) ** power)
+
+    def scatter(own: str, other: str) -> Column:
+        squares = F.sum(own) * outscored(own, other, 2) - outscored(own, other) ** 2
+        return F.try_divide(F.greatest(squares, F.lit(0.0)), F.sum(own) - 1)
+
+    n_patients, n_pairs = F.sum(F.col("died") + F.col("lived")), F.sum("died").cast("double") * F.sum("lived")
     return ranked.groupBy(*keys).agg(
         n_patients.alias("n_patients"),
         F.sum("died").alias("n_died"),
-        F.try_divide(ordered_pairs, F.sum("died").cast("double") * F.sum("lived")).alias("auc"),
+        F.try_divide(outscored("lived", "died"), n_pairs).alias("auc"),
+        F.try_divide(F.sqrt(scatter("lived", "died") + scatter("died", "lived")), n_pairs).alias("auc_error"),
         (F.sum("loss") / n_patients).alias("brier"),
     )

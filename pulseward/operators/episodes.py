@@ -52,6 +52,16 @@ def merge_episodes(
     return combine(marked.withColumn("episode_no", F.count_if("opens").over(by_time)), F.col("episode_no"))
 
 
+def episodes_within_reach(episodes: DataFrame, others: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
+    """The episodes that come within the gap of the time that their patient's other episodes span."""
+    spans = others.groupBy(*PATIENT).agg(
+        (F.min("started_at") - seconds(gap_seconds)).alias("reach_from"),
+        (F.max("ended_at") + seconds(gap_seconds)).alias("reach_until"),
+    )
+    is_near = (F.col("ended_at") >= F.col("reach_from")) & (F.col("started_at") <= F.col("reach_until"))
+    return episodes.join(spans, list(PATIENT)).where(is_near).select(*episodes.columns)
+
+
 def alarm_episodes(
     runs: DataFrame, slow: float = SLOW_LIMIT, fast: float = FAST_LIMIT, min_seconds: int = SUSTAINED_SECONDS
 ) -> DataFrame:

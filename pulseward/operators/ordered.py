@@ -91,12 +91,18 @@ def group_min(value: Column | str) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    only_blocks: Column | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates per key, as a window would, but without a whole group in one task.
 
     ``block`` must never fall as ``order`` rises. Keys and blocks must not be null, and the names of the
-    added columns must be new.
+    added columns must be new. ``only_blocks`` tests the added columns as they stand before a block (null
+    before the first); the rows of blocks that fail it are dropped before they are sorted.
     """
     blocked = rows.withColumn(BLOCK, block)
     earlier_rows = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -113,8 +119,11 @@ def with_running(
             combined[name] = running.combine(F.col(f"_local_{name}"), F.col(name))
 
     other_blocks = blocked.groupBy(*keys, BLOCK).agg(*summaries).withColumns(carried)
-    # The window leaves the rows partitioned and sorted by block, so a merge join moves only the summaries.
-    joined = blocked.withColumns(local).join(other_blocks.hint("merge"), [*keys, BLOCK])
+    if only_blocks is None:
+        # The window leaves the rows partitioned and sorted by block, so a merge join moves only the summaries.
+        joined = blocked.withColumns(local).join(other_blocks.hint("merge"), [*keys, BLOCK])
+    else:
+        joined = blocked.join(other_blocks.where(only_blocks).hint("shuffle_hash"), [*keys, BLOCK]).withColumns(local)
     return joined.withColumns(combined).select(*rows.columns, *columns)
 
 

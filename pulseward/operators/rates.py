@@ -37,11 +37,21 @@ def distinct_runs(feed: DataFrame) -> DataFrame:
     return valid_runs(feed).select(*RUN_COLUMNS).distinct()
 
 
-def place_runs(runs: DataFrame) -> DataFrame:
-    """Join each patient's runs without gaps: adds their start ``series_i`` and the ``series_len``."""
-    return with_running(
-        runs, PATIENT, ["start_i"], _run_block(), series_i=sum_before("run_len"), series_len=group_sum("run_len")
-    )
+def place_runs(runs: DataFrame, until: int | None = None) -> DataFrame:
+    """Join each patient's runs without gaps: adds their start ``series_i`` and the ``series_len``.
+
+    With ``until``, runs that start after that place in the series are only counted and not returned.
+    """
+    places = {"series_i": sum_before("run_len"), "series_len": group_sum("run_len")}
+    if until is None:
+        return with_running(runs, PATIENT, ["start_i"], _run_block(), **places)
+    is_early = F.zeroifnull("series_i") <= until
+    return with_running(runs, PATIENT, ["start_i"], _run_block(), only_blocks=is_early, **places).where(is_early)
+
+
+def scored_runs(runs: DataFrame, hour_samples: int = HOUR_SAMPLES) -> DataFrame:
+    """The placed runs of the scored hours, and one that starts exactly at their end and so outlasts them."""
+    return place_runs(runs, until=HOURS[-1] * hour_samples)
 
 
 def ranked_rates(runs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulseward.domain import HOUR_SAMPLES, HOURS, MIN_SAMPLES, PATIENT, READ_LIMIT_HOURS, SEGMENT
 from pulseward.functions.numeric import is_finite, quotient, sum_if
 from pulseward.operators.ordered import group_sum, record_block, sum_before, with_running
+from pulseward.session import fits_broadcast
 
 
 def used_segments(segments: DataFrame) -> DataFrame:
@@ -37,6 +38,23 @@ def scored_segments(placed: DataFrame, hour_samples: int = HOUR_SAMPLES) -> Data
     return placed.where(F.col("segment_start") < HOURS[-1] * hour_samples).drop("n_before")
 
 
+def scored_beats(beats: DataFrame, scored: DataFrame, hour_samples: int = HOUR_SAMPLES) -> DataFrame:
+    """Drop the beats after the scored hours as they are read, which for a stay of days is most of them.
+
+    That takes one row per long stay in every task. If there are too many for that, all beats are returned,
+    and the late ones drop out when they are joined to the scored segments.
+    """
+    end_i = HOURS[-1] * hour_samples - F.col("segment_start")
+    ends = scored.where(end_i <= F.col("sig_len")).select(
+        F.col("patient_id").alias("stay"), F.col("record_name").alias("last_record"), end_i.alias("end_i")
+    )
+    if not fits_broadcast(ends):
+        return beats
+    name, last = F.col("record_name"), F.col("last_record")
+    is_late = (name > last) | ((name == last) & (F.col("beat_i") >= F.col("end_i")))
+    return beats.join(F.broadcast(ends), (F.col("patient_id") == F.col("stay")) & is_late, "left_anti")
+
+
 def segment_spans(placed: DataFrame, hour_samples: int = HOUR_SAMPLES) -> DataFrame:
     """Where each segment lies in its patient's series, in samples and in hours."""
     start, end = F.col("segment_start"), F.col("segment_start") + F.col("sig_len")

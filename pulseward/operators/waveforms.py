@@ -38,7 +38,9 @@ MATCH_SECONDS = 0.15
 SMALL_SIGNAL_BYTES = 2**28
 # Upper bounds on what a segment's row and each of its channels take in memory, apart from their names.
 _SEGMENT_BYTES, _CHANNEL_BYTES = 160, 80
-_SIGNAL_COLUMNS = ("body", "root_uri", "object_key", "channels")
+# Of a monitor's channels, only the ECG leads are measured in this unit.
+ECG_UNIT = "mV"
+_SIGNAL_COLUMNS = ("body", "root_uri", "object_key", "channels", "lead")
 
 
 def with_signals(segments: DataFrame, objects: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -48,15 +50,20 @@ def with_signals(segments: DataFrame, objects: DataFrame, catalog: DataFrame) ->
     headers fit in a broadcast. That is measured on the stored catalog from which the segments were chosen.
     """
     key, signals = list(FOLDER_SEGMENT), segment_files(objects).where(F.col("kind") == SIGNAL)
+    header_bytes, signal_bytes = _total_bytes(catalog)
     if is_tree(objects):
         signals = signals.select(*key, "root_uri", "object_key")
     else:
         signals = signals.select(*key, "body")
-        header_bytes, signal_bytes = _total_bytes(catalog)
         if header_bytes <= MAX_BROADCAST_BYTES and signal_bytes > SMALL_SIGNAL_BYTES:
             return signals.join(F.broadcast(segments), key)
     # Signals stream past a hash table of their partition's headers, so they are not sorted.
-    return spread(signals, *key).join(segments.hint("shuffle_hash"), key)
+    return spread(signals, *key, n_bytes=signal_bytes).join(segments.hint("shuffle_hash"), key)
+
+
+def with_ecg_lead(signals: DataFrame) -> DataFrame:
+    """Have beats sought in each segment's first ECG ``lead``, where channel 0 is a pulse or a pressure."""
+    return signals.withColumn("lead", F.greatest(F.array_position("channels.unit", ECG_UNIT) - 1, F.lit(0)))
 
 
 def first_channel_samples(signals: DataFrame) -> DataFrame:
@@ -64,7 +71,7 @@ def first_channel_samples(signals: DataFrame) -> DataFrame:
 
     def decode(signal: pa.NativeFile, segment: dict) -> Iterator[tuple]:
         for start, stop in _pieces(segment):
-            yield start, _first_channel(signal, segment, start, stop)
+            yield start, _amplitudes(signal, segment["channels"], 0, start, stop)
 
     pieces = _map_signals(signals, decode, "start_i BIGINT, amplitudes ARRAY<DOUBLE>")
     return pieces.select(*FOLDER_SEGMENT, "start_i", F.posexplode("amplitudes").alias("i", "value")).select(
@@ -108,7 +115,7 @@ def channel_summaries(signals: DataFrame) -> DataFrame:
 
 
 def detected_beats(signals: DataFrame, detector: Detector = threshold_beats) -> DataFrame:
-    """The beats of channel 0 as linked beats (see ``operators.beats``), with the segments' columns."""
+    """The beats of channel 0, or of a chosen ``lead``, as linked beats (see ``operators.beats``)."""
 
     def detect(signal: pa.NativeFile, segment: dict) -> Iterator[tuple]:
         before, held = None, []
@@ -162,8 +169,8 @@ def _pieces(segment: dict) -> Iterator[tuple[int, int]]:
         yield start, min(start + PIECE_SAMPLES, segment["sig_len"])
 
 
-def _first_channel(signal: pa.NativeFile, segment: dict, start: int, stop: int) -> np.ndarray:
-    return to_amplitudes(read_frames(signal, segment["channels"], start, stop)[0], segment["channels"][0])
+def _amplitudes(signal: pa.NativeFile, channels: list[dict], channel_no: int, start: int, stop: int) -> np.ndarray:
+    return to_amplitudes(read_frames(signal, channels, start, stop)[channel_no], channels[channel_no])
 
 
 def _beats_around(signal: pa.NativeFile, segment: dict, detector: Detector, start: int, stop: int) -> np.ndarray:
@@ -171,11 +178,11 @@ def _beats_around(signal: pa.NativeFile, segment: dict, detector: Detector, star
     fs, sig_len = segment["fs"], segment["sig_len"]
     context = int(min(max(CONTEXT_SECONDS * fs, BEAT_RADIUS), sig_len))
     first, end = max(start - context, 0), min(stop + context, sig_len)
-    return first + detector(_first_channel(signal, segment, first, end), fs)
+    return first + detector(_amplitudes(signal, segment["channels"], segment.get("lead", 0), first, end), fs)
 
 
 def _within(beats: np.ndarray, start: int, stop: int) -> np.ndarray:
-    return beats[(beats >= start) & (beats < stop)]
+    return beats[beats.searchsorted(start) : beats.searchsorted(stop)]
 
 
 def _map_signals(
@@ -185,6 +192,7 @@ def _map_signals(
     kept = signals.drop(*_SIGNAL_COLUMNS).schema
     kept_names, added = kept.names, StructType.fromDDL(fields)
     added_fields = list(to_arrow_schema(added))
+    needed = [name for name in signals.columns if name in (*_SIGNAL_COLUMNS, "fs", "sig_len")]
 
     def output(batch: pa.RecordBatch, results: list[tuple]) -> pa.RecordBatch:
         rows, *columns = zip(*results)
@@ -197,7 +205,7 @@ def _map_signals(
         open_file = file_opener()
         for batch in batches:
             results, n_values = [], 0
-            for row, segment in enumerate(batch.to_pylist()):
+            for row, segment in enumerate(batch.select(needed).to_pylist()):
                 body = segment.get("body")
                 with pa.BufferReader(body) if body else open_file(segment["root_uri"], segment["object_key"]) as signal:
                     for values in function(signal, segment):

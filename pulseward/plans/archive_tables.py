@@ -10,6 +10,9 @@ from pulseward.operators.waveforms import beat_table, detected_beats, first_chan
 from pulseward.sources.archive import list_tree, with_bodies
 from pulseward.sources.storage import materialize, store, write_report
 
+# Parquet would otherwise buffer at least a hundred bodies of any size before it looks at a page's length.
+LARGE_VALUE_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "16"}
+
 
 def usable_signals(objects: DataFrame) -> DataFrame:
     """Every usable segment of the archive with its signal, ready to be decoded."""
@@ -22,8 +25,9 @@ def pack_archive(spark: SparkSession, root: str, table: str) -> DataFrame:
 
     No other file is opened. Returns the stored files' keys, lengths and SHA-256 digests.
     """
-    files = with_bodies(segment_files(list_tree(spark, root))).drop("root_uri")
-    return store(files, table, partition_by="batch").select(
+    listed = materialize(segment_files(list_tree(spark, root)))
+    files = with_bodies(listed, listed.agg(F.zeroifnull(F.sum("size_bytes"))).first()[0]).drop("root_uri")
+    return store(files, table, partition_by="batch", **LARGE_VALUE_OPTIONS).select(
         "object_key",
         *FOLDER_SEGMENT,
         "kind",

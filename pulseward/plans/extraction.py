@@ -11,7 +11,6 @@ An output root holds::
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from pulseward.operators.catalog import segment_catalog, unusable_segments, usab
 from pulseward.operators.labels import audit_labels, label_rows, sole_labels
 from pulseward.operators.segments import place_segments, scored_segments
 from pulseward.operators.statistics import hourly_features, stay_features
-from pulseward.operators.waveforms import detected_beats, with_signals
+from pulseward.operators.waveforms import detected_beats, with_ecg_lead, with_signals
 from pulseward.session import literal_rows, run_together
 from pulseward.sources.archive import read_archive
 from pulseward.sources.feature_csv import (
@@ -45,6 +44,24 @@ COMPLETE = "_complete"
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class ExtractionSettings:
+    """How signals become features.
+
+    Beats are sought in channel 0 whatever it carries, or with ``prefer_ecg`` in the first ECG lead. A patient
+    to be predicted who has no label or several is reported, or with ``require_labels`` stops the job.
+    """
+
+    hour_samples: int = HOUR_SAMPLES
+    detector: Detector = threshold_beats
+    prefer_ecg: bool = False
+    require_labels: bool = False
+
+    def find_beats(self, signals: DataFrame) -> DataFrame:
+        """The linked beats of segments that have their signals."""
+        return detected_beats(with_ecg_lead(signals) if self.prefer_ecg else signals, self.detector)
+
+
 @dataclass(frozen=True)
 class Extracted:
     """The rows that a pass wrote; None for a role of which it had no batch."""
@@ -60,27 +77,23 @@ def labelled_stays(runs: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def training_features(
-    catalog: DataFrame, objects: DataFrame, patients: DataFrame, detector: Detector = threshold_beats
+    catalog: DataFrame, objects: DataFrame, patients: DataFrame, settings: ExtractionSettings = ExtractionSettings()
 ) -> DataFrame:
     """The labelled whole-stay features of the catalog's folders."""
-    beats = detected_beats(with_signals(usable_segments(catalog), objects, catalog), detector)
+    beats = settings.find_beats(with_signals(usable_segments(catalog), objects, catalog))
     return labelled_stays(rate_runs(beats), patients)
 
 
 def prediction_features(
-    catalog: DataFrame,
-    objects: DataFrame,
-    patients: DataFrame,
-    hour_samples: int = HOUR_SAMPLES,
-    detector: Detector = threshold_beats,
+    catalog: DataFrame, objects: DataFrame, patients: DataFrame, settings: ExtractionSettings = ExtractionSettings()
 ) -> DataFrame:
     """Twelve hourly rows for each of the catalog's folders whose patient has exactly one label.
 
     The headers tell where each segment lies, so those after the twelfth hour are not decoded.
     """
     placed = place_segments(usable_segments(catalog).where(F.col("patient_id") > 0), FOLDER)
-    beats = detected_beats(with_signals(scored_segments(placed, hour_samples), objects, catalog), detector)
-    hours = hourly_features(placed_rate_runs(beats), FOLDER, hour_samples)
+    beats = settings.find_beats(with_signals(scored_segments(placed, settings.hour_samples), objects, catalog))
+    hours = hourly_features(placed_rate_runs(beats), FOLDER, settings.hour_samples)
     return hours.join(sole_labels(patients), "patient_id").select(*FOLDER, "hour_no", *FEATURES, LABEL)
 
 
@@ -90,37 +103,37 @@ def extract_batches(
     patients: DataFrame | str,
     output: str,
     batches: Sequence[int] = ALL_BATCHES,
-    hour_samples: int = HOUR_SAMPLES,
-    detector: Detector = threshold_beats,
+    settings: ExtractionSettings = ExtractionSettings(),
 ) -> Extracted:
     """Extract the batches in one pass, replacing whatever the output root holds of them.
 
-    Segments that cannot be used and patients without exactly one label are reported and stop nothing.
+    Segments that cannot be used and patients without exactly one label are reported.
     """
     _check_batches(batches)
     objects, patients = read_archive(spark, archive, batches), read_patients(spark, patients)
     catalog = materialize(segment_catalog(objects))
+    labels = audit_labels(catalog.select(*FOLDER).distinct(), patients)
+    if settings.require_labels:
+        _check_prediction_labels(labels)
 
     def extract(role: Sequence[int], features: Callable[..., DataFrame], write: Callable) -> DataFrame | None:
         chosen = [batch for batch in role if batch in batches]
         if not chosen:
             return None
         segments, files = catalog.where(F.col("batch").isin(chosen)), read_archive(spark, objects, chosen)
-        rows = materialize(features(segments, files, patients, detector=detector))
+        rows = materialize(features(segments, files, patients, settings))
         write(rows, output, chosen)
         return rows
 
     def report() -> None:
-        labels = audit_labels(catalog.select(*FOLDER).distinct(), patients)
         write_report(unusable_segments(catalog), output, "unusable_segments", batches)
         write_report(labels.where("n_rows != 1 OR n_labels != 1"), output, "label_problems", batches)
 
-    early_features = partial(prediction_features, hour_samples=hour_samples)
     stays, hours, _ = run_together(
         spark,
         [
             lambda: extract(TRAIN_BATCHES, training_features, replace_training_batches),
-            lambda: extract(PREDICT_BATCHES, early_features, replace_prediction_batches),
+            lambda: extract(PREDICT_BATCHES, prediction_features, replace_prediction_batches),
             report,
         ],
     )
@@ -133,8 +146,7 @@ def extract_features(
     patients: DataFrame | str,
     output: str,
     batches: Sequence[int] = ALL_BATCHES,
-    hour_samples: int = HOUR_SAMPLES,
-    detector: Detector = threshold_beats,
+    settings: ExtractionSettings = ExtractionSettings(),
     batches_per_pass: int = BATCHES_PER_PASS,
     on_complete: Callable[[int], None] | None = None,
 ) -> list[int]:
@@ -148,7 +160,7 @@ def extract_features(
     pending = sorted(set(batches) - set(complete_batches(spark, output)))
     for start in range(0, len(pending), batches_per_pass):
         group = pending[start : start + batches_per_pass]
-        extract_batches(spark, archive, patients, output, group, hour_samples, detector)
+        extract_batches(spark, archive, patients, output, group, settings)
         for batch in group:
             create_marker(spark, f"{output}/{COMPLETE}/{batch}")
             log.info("batch %d is complete in %s", batch, output)
@@ -183,3 +195,10 @@ def summarize_output(spark: SparkSession, output: str, batches: Sequence[int] =
 def _check_batches(batches: Sequence[int]) -> None:
     if len(set(batches)) < len(batches) or not set(batches) <= set(ALL_BATCHES):
         raise ValueError(f"batches must be different ones out of {ALL_BATCHES}, not {tuple(batches)}")
+
+
+def _check_prediction_labels(labels: DataFrame) -> None:
+    faulty = labels.where(F.col("batch").isin(*PREDICT_BATCHES) & (F.col("n_labels") != 1))
+    n_faulty, example = faulty.agg(F.count("*"), F.min("patient_id")).first()
+    if n_faulty:
+        raise ValueError(f"{n_faulty} prediction folders lack a single label, such as that of patient {example}")

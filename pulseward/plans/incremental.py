@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.domain import FOLDER, TRAIN_BATCHES, TRAINING_KEY, TRAINING_SCHEMA
-from pulseward.functions.clock import moment
-from pulseward.functions.signals import Detector, threshold_beats
 from pulseward.operators.catalog import segment_catalog, segment_files
-from pulseward.plans.extraction import training_features
-from pulseward.session import MAX_BROADCAST_KEYS, literal_rows
+from pulseward.plans.extraction import ExtractionSettings, training_features
+from pulseward.session import broadcast_if_small
 from pulseward.sources.archive import read_archive
 from pulseward.sources.patients import read_patients
 from pulseward.sources.storage import materialize
 from pulseward.sources.versioned import KeyedTable
 
-RUN_SCHEMA = "run_no INT, seen_until TIMESTAMP_NTZ"
+SEEN_SCHEMA = "batch INT, patient_id BIGINT, n_files BIGINT, n_bytes BIGINT, seen_until TIMESTAMP_NTZ"
 
 
 def stored_features(spark: SparkSession, output: str) -> KeyedTable:
@@ -27,30 +25,30 @@ def update_training_features(
     archive: DataFrame | str,
     patients: DataFrame | str,
     output: str,
-    detector: Detector = threshold_beats,
+    settings: ExtractionSettings = ExtractionSettings(),
 ) -> int:
-    """Redo the folders with a segment file newer than any that earlier runs saw; return how many.
+    """Redo the folders whose segment files are not as the last run saw them; return how many.
 
-    A folder is redone from all its files, and its stored rows are replaced. The run is recorded only after
-    that, so one that fails in between is repeated by the next.
+    Each folder's files are remembered by their number, size and latest upload. One time for the whole archive
+    would miss a slow upload, which appears after newer ones. A folder is redone from all its files and its
+    stored rows are replaced. The run is recorded only after that, so one that fails in between is repeated.
     """
-    features, runs = stored_features(spark, output), KeyedTable(spark, f"{output}/runs", RUN_SCHEMA, ["run_no"])
-    run_no = runs.next_version() + 1
-    seen_until = runs.read().agg(F.max("seen_until")).first()[0] if run_no > 1 else None
-
+    features, seen = stored_features(spark, output), KeyedTable(spark, f"{output}/seen", SEEN_SCHEMA, FOLDER)
+    run_no = seen.next_version() + 1
     files = segment_files(read_archive(spark, archive, TRAIN_BATCHES))
-    uploads = files if seen_until is None else files.where(F.col("modified_at") > moment(seen_until))
-    changed = materialize(uploads.groupBy(*FOLDER).agg(F.max("modified_at").alias("modified_at")))
-    n_changed, newest = changed.agg(F.count("*"), F.max("modified_at").cast("string")).first()
+    listed = files.groupBy(*FOLDER).agg(
+        F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes"), F.max("modified_at").alias("seen_until")
+    )
+    changed = materialize(listed.join(seen.read(), seen.columns, "left_anti"))
+    n_changed = changed.count()
     if n_changed == 0 and run_no > 1:
         return 0
 
-    folders = changed.select(*FOLDER)
-    folders = F.broadcast(folders) if n_changed <= MAX_BROADCAST_KEYS else folders
-    if seen_until is not None:
+    folders = broadcast_if_small(changed.select(*FOLDER))
+    if run_no > 1:
         files = files.join(folders, list(FOLDER), "left_semi")
-    rows = training_features(materialize(segment_catalog(files)), files, read_patients(spark, patients), detector)
+    rows = training_features(materialize(segment_catalog(files)), files, read_patients(spark, patients), settings)
     outdated = features.read().join(folders, list(FOLDER), "left_semi")
     features.upsert(rows.withColumn("last_run", F.lit(run_no)), deleted=outdated)
-    runs.upsert(literal_rows(spark, [(run_no, newest)], RUN_SCHEMA))
+    seen.upsert(changed)
     return n_changed

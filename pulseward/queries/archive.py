@@ -1,5 +1,6 @@
 """Queries on the waveform archive, from its listing to features."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from pulseward.functions.qrs import adaptive_beats
 from pulseward.functions.signals import threshold_beats
 from pulseward.operators import catalog, labels, waveforms
 from pulseward.plans import archive_tables, extraction, incremental
+from pulseward.plans.extraction import Extracted, ExtractionSettings
 from pulseward.sources.storage import scratch_folder
 from pulseward.sources.tables import read_table
 
 # The archived recordings last seconds and not days, so the queries on them count this short an "hour".
-SHORT_HOUR_SAMPLES = 450
+SHORT_HOURS = ExtractionSettings(hour_samples=450)
 # Where a query works in two steps, the first covers the time before this.
 MIDYEAR = datetime(2024, 7, 1)
 
@@ -81,23 +83,22 @@ def cohort_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def extract_train_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The labelled whole-stay features of the training batches, also written as CSV."""
-    objects, patients = read_table(spark, sf_dir, "wave_files"), read_table(spark, sf_dir, "patients")
-    output = scratch_folder(spark, "features")
-    return extraction.extract_batches(spark, objects, patients, output, TRAIN_BATCHES).stays
+    return _extract(spark, sf_dir, TRAIN_BATCHES, ExtractionSettings()).stays
 
 
 def extract_adaptive_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training features from the adaptive detector, for which weak and inverted leads have a rate too."""
-    objects, patients = read_table(spark, sf_dir, "wave_files"), read_table(spark, sf_dir, "patients")
-    output = scratch_folder(spark, "features")
-    return extraction.extract_batches(spark, objects, patients, output, TRAIN_BATCHES, detector=adaptive_beats).stays
+    return _extract(spark, sf_dir, TRAIN_BATCHES, ExtractionSettings(detector=adaptive_beats)).stays
+
+
+def extract_ecg_lead_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training features from each segment's ECG lead, also where channel 0 is a pulse or a pressure."""
+    return _extract(spark, sf_dir, TRAIN_BATCHES, ExtractionSettings(prefer_ecg=True)).stays
 
 
 def extract_predict_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of the first 1 to 12 hours in the prediction batches, also written as CSV."""
-    objects, patients = read_table(spark, sf_dir, "wave_files"), read_table(spark, sf_dir, "patients")
-    output = scratch_folder(spark, "features")
-    return extraction.extract_batches(spark, objects, patients, output, PREDICT_BATCHES, SHORT_HOUR_SAMPLES).hours
+    return _extract(spark, sf_dir, PREDICT_BATCHES, SHORT_HOURS).hours
 
 
 def extract_features_incremental(spark: SparkSession, sf_dir: str, first_run_at: datetime = MIDYEAR) -> DataFrame:
@@ -107,3 +108,8 @@ def extract_features_incremental(spark: SparkSession, sf_dir: str, first_run_at:
     for visible in (objects.where(F.col("modified_at") < moment(first_run_at)), objects):
         incremental.update_training_features(spark, visible, patients, output)
     return incremental.stored_features(spark, output).read()
+
+
+def _extract(spark: SparkSession, sf_dir: str, batches: Sequence[int], settings: ExtractionSettings) -> Extracted:
+    objects, patients = read_table(spark, sf_dir, "wave_files"), read_table(spark, sf_dir, "patients")
+    return extraction.extract_batches(spark, objects, patients, scratch_folder(spark, "features"), batches, settings)

@@ -122,18 +122,34 @@ SELECT {_SEGMENT}, channel_no, signal_name, count(*) AS n_samples, count(*) - co
 FROM gaps GROUP BY ALL
 """
 
-BEATS = f"""
-WITH peaks AS (
-    SELECT {_SEGMENT}, fs, sample_i AS beat_i
-    FROM (SELECT *, coalesce(amplitude, 0) AS height FROM ({_AMPLITUDES}) WHERE channel_no = 0)
-    WINDOW along AS (PARTITION BY {_SEGMENT} ORDER BY sample_i)
-    QUALIFY height > greatest(0.5, max(height) OVER (along ROWS BETWEEN 25 PRECEDING AND 1 PRECEDING))
-        AND height = max(height) OVER (along ROWS BETWEEN CURRENT ROW AND 25 FOLLOWING)
-)
-SELECT {_SEGMENT}, beat_i,
-       (60 * fs / (beat_i - lag(beat_i) OVER (PARTITION BY {_SEGMENT} ORDER BY beat_i)))::FLOAT AS hr
-FROM peaks
-"""
+
+def _beats_in(leads: str) -> str:
+    """The beats of the one ``channel_no`` that the rows name per segment."""
+    return f"""
+    WITH leads AS ({leads}),
+    peaks AS (
+        SELECT {_SEGMENT}, fs, sample_i AS beat_i
+        FROM (SELECT *, coalesce(amplitude, 0) AS height FROM ({_AMPLITUDES}))
+        SEMI JOIN leads USING ({_SEGMENT}, channel_no)
+        WINDOW along AS (PARTITION BY {_SEGMENT} ORDER BY sample_i)
+        QUALIFY height > greatest(0.5, max(height) OVER (along ROWS BETWEEN 25 PRECEDING AND 1 PRECEDING))
+            AND height = max(height) OVER (along ROWS BETWEEN CURRENT ROW AND 25 FOLLOWING)
+    )
+    SELECT {_SEGMENT}, beat_i,
+           (60 * fs / (beat_i - lag(beat_i) OVER (PARTITION BY {_SEGMENT} ORDER BY beat_i)))::FLOAT AS hr
+    FROM peaks
+    """
+
+
+def _training_features_of(beats: str) -> str:
+    return f"""
+    SELECT {_FOLDER}, row_id, {SEVEN_FEATURES}, mortality_flag
+    FROM ({features_of(rate_runs_of(beats, _USABLE, _FOLDER), _FOLDER)}) JOIN ({LABEL_ROWS}) USING (patient_id)
+    WHERE batch <= 5 AND patient_id > 0 AND n_samples > 200
+    """
+
+
+BEATS = _beats_in(f"FROM ({HEADER_CHANNELS}) WHERE channel_no = 0")
 
 LABEL_AUDIT = f"""
 WITH counted AS (
@@ -165,12 +181,14 @@ FROM folders GROUP BY batch
 
 _RUNS = rate_runs_of(BEATS, _USABLE, _FOLDER)
 
-TRAINING_FEATURES = f"""
-SELECT {_FOLDER}, row_id, {SEVEN_FEATURES}, mortality_flag
-FROM ({features_of(_RUNS, _FOLDER)}) JOIN ({LABEL_ROWS}) USING (patient_id)
-WHERE batch <= 5 AND patient_id > 0 AND n_samples > 200
+TRAINING_FEATURES = _training_features_of(BEATS)
+
+_ECG_LEADS = f"""
+SELECT {_SEGMENT}, coalesce(min(channel_no) FILTER (unit = 'mV'), 0) AS channel_no FROM ({HEADER_CHANNELS}) GROUP BY ALL
 """
 
+ECG_LEAD_FEATURES = _training_features_of(_beats_in(_ECG_LEADS))
+
 PREDICTION_FEATURES = f"""
 SELECT {_FOLDER}, hour_no, {SEVEN_FEATURES}, mortality_flag
 FROM ({twelve_hours_of(_RUNS, _FOLDER, 450)})

@@ -15,7 +15,7 @@ def stay_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hourly_prefix_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seven features of each patient's first 1 to 12 hours; -1 for hours that a stay does not outlast."""
-    return statistics.hourly_features(rates.place_runs(_runs(spark, sf_dir)), PATIENT)
+    return statistics.hourly_features(rates.scored_runs(_runs(spark, sf_dir)), PATIENT)
 
 
 def rate_frequency_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def approx_stay_median(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_prefix_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The median rate of each patient's first 1 to 12 hours, also without rank error."""
-    return statistics.hourly_medians(rates.place_runs(_runs(spark, sf_dir)), PATIENT)
+    return statistics.hourly_medians(rates.scored_runs(_runs(spark, sf_dir)), PATIENT)
 
 
 def approx_rate_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

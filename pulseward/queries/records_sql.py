@@ -91,6 +91,38 @@ SELECT hour_no, count(*) AS n_patients, sum(mortality_flag)::BIGINT AS n_died, a
 FROM scores LEFT JOIN pairs USING (hour_no) GROUP BY hour_no, auc
 """
 
+SUBGROUP_QUALITY = f"""
+WITH traits AS (
+    SELECT subject_id AS id, arg_min(nullif(upper(trim(gender, ' ')), ''), row_id) AS gender, arg_min(dob, row_id) AS dob
+    FROM patients GROUP BY ALL
+),
+aged AS (
+    SELECT *, year(loaded_at) - year(dob) - (strftime(loaded_at, '%m%d') < strftime(dob, '%m%d'))::INT AS age
+    FROM ({_CURRENT_SCORES}) {_WITH_OUTCOME} JOIN traits USING (id)
+),
+scores AS (
+    SELECT id, hour_no, survival, mortality_flag, unnest(['gender', 'age']) AS trait,
+           unnest([coalesce(gender, 'unknown'),
+                   CASE WHEN age >= 80 THEN '80 and over' WHEN age >= 65 THEN '65 to 79' WHEN age >= 45 THEN '45 to 64'
+                        WHEN age >= 0 THEN 'under 45' ELSE 'unknown' END]) AS subgroup
+    FROM aged
+),
+placed AS (
+    SELECT *, (
+        SELECT avg((sign(other.survival - own.survival) * (own.mortality_flag - other.mortality_flag) + 1) / 2)
+        FROM scores other
+        WHERE other.trait = own.trait AND other.subgroup = own.subgroup AND other.hour_no = own.hour_no
+          AND other.mortality_flag != own.mortality_flag
+    ) AS share
+    FROM scores own
+)
+SELECT trait, subgroup, hour_no, count(*) AS n_patients, sum(mortality_flag)::BIGINT AS n_died, avg(share) AS auc,
+       sqrt(var_samp(share) FILTER (mortality_flag = 1) / n_died
+            + var_samp(share) FILTER (mortality_flag = 0) / (n_patients - n_died)) AS auc_error,
+       avg((1 - survival - mortality_flag) ^ 2) AS brier
+FROM placed GROUP BY trait, subgroup, hour_no
+"""
+
 CALIBRATION = f"""
 SELECT hour_no, least(floor(10 * survival), 9)::INT AS band, count(*) AS n_patients,
        avg(survival) AS mean_survival, avg(1 - mortality_flag) AS observed_survival

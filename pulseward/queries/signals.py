@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.domain import FEATURES, LABEL, PATIENT, SEGMENT
-from pulseward.operators import beats, labels, samples, segments, statistics
+from pulseward.operators import beats, labels, samples, segments, spectrum, statistics
+from pulseward.sources.storage import materialize
 from pulseward.sources.tables import read_table
 
 
@@ -56,6 +57,11 @@ def beat_variability(spark: SparkSession, sf_dir: str) -> DataFrame:
     return beats.interval_variability(linked)
 
 
+def beat_spectrum(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each patient's beat-to-beat variability in the standard low and high frequency bands."""
+    return spectrum.band_powers(beats.marked_beats(read_table(spark, sf_dir, "beats"), _used_segments(spark, sf_dir)))
+
+
 def stay_features_from_beats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole-stay training features from marked beats, once per labelled row of the patient sheet."""
     linked = beats.marked_beats(read_table(spark, sf_dir, "beats"), _used_segments(spark, sf_dir))
@@ -66,9 +72,9 @@ def stay_features_from_beats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hourly_features_from_beats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of each patient's first 1 to 12 hours, from marked beats."""
-    early = segments.scored_segments(segments.place_segments(_used_segments(spark, sf_dir)))
-    runs = beats.placed_rate_runs(beats.marked_beats(read_table(spark, sf_dir, "beats"), early))
-    return statistics.hourly_features(runs, PATIENT)
+    early = materialize(segments.scored_segments(segments.place_segments(_used_segments(spark, sf_dir))))
+    marks = segments.scored_beats(read_table(spark, sf_dir, "beats"), early)
+    return statistics.hourly_features(beats.placed_rate_runs(beats.marked_beats(marks, early)), PATIENT)
 
 
 def _used_segments(spark: SparkSession, sf_dir: str) -> DataFrame:

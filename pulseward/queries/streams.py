@@ -60,5 +60,14 @@ def stream_risk_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replay(scoring.RiskScores(spark, folder, model_path), store, F.col("hour_no"))
 
 
+def stream_feed_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each patient's result row, filled in straight from the heart-rate feed as the hours go by."""
+    folder = scratch_folder(spark, "feed-scores")
+    model_path = train_and_save(read_table(spark, sf_dir, "feature_store"), folder)
+    if model_path is None:
+        return literal_rows(spark, [], RESULT_SCHEMA)
+    return _replay_feed(scoring.FeedScores(spark, folder, model_path), sf_dir)
+
+
 def _replay_feed(job: StreamJob, sf_dir: str) -> DataFrame:
     return replay(job, read_table(job.spark, sf_dir, "hr_runs"), epoch_seconds("received_at"))

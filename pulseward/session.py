@@ -1,5 +1,6 @@
 """Creating a Spark session and working with one that the caller owns."""
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,9 +27,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
-# Whatever grows with the data is measured against these before it is broadcast, and shuffled beyond them.
+BYTES_PER_TASK = 2**28
+# Whatever grows with the data is measured against this before it is broadcast, and shuffled beyond it.
 MAX_BROADCAST_BYTES = 2**28
-MAX_BROADCAST_KEYS = 2_000_000
+# Upper bounds on what a row and each of its fields take in a join's hash table, apart from any text.
+_ROW_BYTES, _FIELD_BYTES = 96, 16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -62,26 +65,39 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return table if rows else table.limit(0)
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks into which the session divides a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
+    """Enough tasks to occupy every core, and to give none more than ``BYTES_PER_TASK`` of the bytes.
+
+    A cluster may not have all its executors yet, so there the session's shuffle width counts as well.
+    """
+    shuffle_width = 0 if is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_width, math.ceil(n_bytes / BYTES_PER_TASK))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, n_bytes: int = 0) -> DataFrame:
     """Partition by the keys into a fixed number of tasks, for small rows that each stand for much work.
 
     Adaptive execution sizes tasks by shuffled bytes and would give such rows to too few of them.
+    ``n_bytes`` is how much data the rows stand for, if that is known.
     """
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession, n_bytes), *keys)
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of the keys, which are a few numeric columns.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether rows of numbers, times and texts are small enough to be sent to every task."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, data_type in rows.dtypes if data_type == "string"]
+    row_bytes = sum(texts, F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)))
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
 
-    The keys are counted. If they are few, every task gets them and drops other rows as it reads them.
-    """
-    keys = keys.distinct()
-    return rows.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, keys.columns, "left_semi")
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows as a side of a join that is broadcast if it is measured to fit, and shuffled otherwise."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys. If those are few, each task drops other rows as it reads them."""
+    return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

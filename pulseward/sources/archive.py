@@ -51,9 +51,9 @@ def is_tree(objects: DataFrame) -> bool:
     return "root_uri" in objects.columns
 
 
-def with_bodies(objects: DataFrame) -> DataFrame:
+def with_bodies(objects: DataFrame, total_bytes: int = 0) -> DataFrame:
     """The objects, each with its body."""
-    return with_contents(objects, "object_key", "body") if is_tree(objects) else objects
+    return with_contents(objects, "object_key", "body", total_bytes) if is_tree(objects) else objects
 
 
 def write_tree(objects: DataFrame, root: str) -> None:

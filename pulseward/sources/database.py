@@ -16,6 +16,7 @@ from pulseward.functions.numeric import finite_or_null
 from pulseward.session import is_local
 
 RESULT_TABLE = "patient_records"
+DATABASE_SETTING = "spark.pulseward.database"
 LOAD_ATTEMPTS = 3
 _COLUMN_TYPES = {"id": IntegralType, **dict.fromkeys(HOUR_COLUMNS, DoubleType), "services": StringType}
 
@@ -41,11 +42,17 @@ class Database:
         settings = dict(parser[section])
         return cls(settings.pop("url"), settings.pop("table", RESULT_TABLE), settings)
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database whose ini file the session names in ``spark.pulseward.database``, else one in-process."""
+        path = spark.conf.get(DATABASE_SETTING, None)
+        return cls.from_ini(path) if path else cls.in_process(spark)
+
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
         """A new database in the memory of Spark's own process, for trying things out on one machine."""
         if not is_local(spark):
-            raise ValueError("executors cannot reach a database in another process's memory; name a shared one")
+            raise ValueError(f"executors cannot reach an in-process database; name a shared one in {DATABASE_SETTING}")
         return cls(f"jdbc:derby:memory:results_{uuid4().hex};create=true")
 
 

@@ -9,6 +9,7 @@ import posixpath
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
+from itertools import islice
 from uuid import uuid4
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pulseward.session import literal_rows, spread
 from pulseward.sources.storage import absolute_uri
 
 LISTING_SCHEMA = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
+LISTING_BATCH_ROWS = 10_000
 CONTENT_BATCH_BYTES = 32 * 2**20
 
 
@@ -30,8 +32,8 @@ def open_root(root_uri: str) -> arrow_fs.FileSystem:
     return arrow_fs.SubTreeFileSystem(root, filesystem)
 
 
-def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """All files below the given folders of the root: ``path``, ``size_bytes`` and ``modified_at``.
+def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
+    """All files below the root, or below some of its folders: ``path``, ``size_bytes`` and ``modified_at``.
 
     The folders' children are spread over the cluster, and each is then listed to its full depth.
     """
@@ -42,9 +44,13 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFr
             filesystem = open_root(root_uri)
             for batch in batches:
                 yield batch.filter(pc.invert(batch["is_folder"]))
-                for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
-                    found = filesystem.get_file_info(arrow_fs.FileSelector(folder, True, recursive))
-                    yield pa.RecordBatch.from_pylist([_entry(info) for info in found], batch.schema)
+                found = (
+                    _entry(info)
+                    for folder in batch["path"].filter(batch["is_folder"]).to_pylist()
+                    for info in filesystem.get_file_info(arrow_fs.FileSelector(folder, True, recursive))
+                )
+                while rows := list(islice(found, LISTING_BATCH_ROWS)):
+                    yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
         return spread(entries, "path").mapInArrow(list_folders, LISTING_SCHEMA)
 
@@ -52,8 +58,11 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFr
     return descend(descend(starts, False), True).where(~F.col("is_folder")).drop("is_folder")
 
 
-def with_contents(files: DataFrame, path: str, content: str) -> DataFrame:
-    """Fill the binary column ``content``, where it is null, from the file at ``root_uri`` and ``path``."""
+def with_contents(files: DataFrame, path: str, content: str, total_bytes: int = 0) -> DataFrame:
+    """Fill the binary column ``content``, where it is null, from the file at ``root_uri`` and ``path``.
+
+    The files' ``total_bytes``, if known, keep the tasks from growing with them.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_file = file_opener()
@@ -70,7 +79,7 @@ def with_contents(files: DataFrame, path: str, content: str) -> DataFrame:
                     rows, n_bytes = [], 0
             yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
-    return spread(files, path).mapInArrow(read, files.schema)
+    return spread(files, path, n_bytes=total_bytes).mapInArrow(read, files.schema)
 
 
 def file_opener() -> Callable[[str, str], pa.NativeFile]:

@@ -67,10 +67,10 @@ def unsorted_partitions(spark: SparkSession) -> AbstractContextManager:
     return default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES_PER_TASK)})
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write the rows as a new Parquet table and return it as read back."""
+def store(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:
+    """Write the rows as a new Parquet table, with any options for the writer, and return it as read back."""
     with unsorted_partitions(rows.sparkSession):
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).select(*rows.columns)
 
 

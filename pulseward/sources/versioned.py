@@ -120,9 +120,9 @@ class KeyedTable(VersionedTable):
         super().__init__(spark, path, schema)
         self.key = key
 
-    def upsert(self, rows: DataFrame, version: int | None = None, deleted: DataFrame | None = None) -> None:
-        """In one step, remove the keys of ``deleted`` and then store the rows, at most one per key."""
-        self._commit(rows, version, None if deleted is None else deleted.select(*self.key))
+    def upsert(self, rows: DataFrame, version: int | None = None, deleted: DataFrame | None = None) -> DataFrame:
+        """In one step, remove the keys of ``deleted`` and store the rows, one per key; return them as stored."""
+        return self._commit(rows, version, None if deleted is None else deleted.select(*self.key))
 
     def _merge(self, changes: DataFrame) -> DataFrame:
         recency = F.col("_version") * 2 - F.col("_deleted").cast("int")

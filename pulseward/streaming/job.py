@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pulseward.session import default_settings
+from pulseward.session import default_settings, task_count
 from pulseward.sources.storage import literal_path
 from pulseward.sources.tables import TABLE_SCHEMAS
 
@@ -40,7 +40,8 @@ class StreamJob(ABC):
             reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.input_table])
             source = reader.option("recursiveFileLookup", True).parquet(literal_path(source))
         writer = self.writer(source).option("checkpointLocation", f"{self.folder}/progress")
-        with default_settings(self.spark, STATE_SETTINGS):
+        width = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with default_settings(self.spark, STATE_SETTINGS | width):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     @abstractmethod

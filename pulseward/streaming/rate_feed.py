@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pulseward.domain import FEATURE_FIELDS, HOUR_SAMPLES, HOURS, PATIENT
 from pulseward.functions.clock import after_samples, seconds
 from pulseward.operators import rates
-from pulseward.operators.episodes import merge_episodes, run_episodes
+from pulseward.operators.episodes import episodes_within_reach, merge_episodes, run_episodes
 from pulseward.operators.feature_store import FEATURE_KEY
 from pulseward.operators.statistics import filled_hourly_features, rate_histogram, stay_features
 from pulseward.session import run_together
@@ -123,9 +123,9 @@ class SignalLoss(NewRunsJob):
         return super().writer(rates.valid_runs(stream).where(F.col("hr") == 0))
 
     def add_runs(self, runs: DataFrame, batch_id: int) -> None:
-        known = self.episodes.read(before=batch_id, among=runs.select(*PATIENT))
-        merged = merge_episodes(run_episodes(runs).unionByName(known))
-        self.episodes.upsert(merged, batch_id, deleted=known)
+        new = run_episodes(runs)
+        near = episodes_within_reach(self.episodes.read(before=batch_id, among=runs.select(*PATIENT)), new)
+        self.episodes.upsert(merge_episodes(new.unionByName(near)), batch_id, deleted=near)
 
     def result(self) -> DataFrame:
         return self.episodes.read()
@@ -165,15 +165,18 @@ class PrefixStatistics(StreamJob):
             .groupBy(*rates.RUN_COLUMNS)
             .agg(F.bool_and("is_new").alias("is_new"))
         )
-        # The run that starts exactly on the last border stays: it proves that the hour was outlasted.
-        early = materialize(rates.place_runs(materialize(together)).where(F.col("series_i") <= scored_samples))
+        early = materialize(rates.scored_runs(materialize(together), self.hour_samples))
         run_together(
             self.spark,
             [
                 lambda: self.early_runs.append(early.where("is_new"), batch_id),
-                lambda: self.features.upsert(filled_hourly_features(early, PATIENT, self.hour_samples), batch_id),
+                lambda: self.publish(filled_hourly_features(early, PATIENT, self.hour_samples), batch_id),
             ],
         )
 
+    def publish(self, hours: DataFrame, batch_id: int) -> None:
+        """Store the new and corrected hours."""
+        self.features.upsert(hours, batch_id)
+
     def result(self) -> DataFrame:
         return self.features.read()

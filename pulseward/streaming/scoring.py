@@ -1,17 +1,18 @@
-"""Scoring hourly features as they arrive."""
+"""Scoring patients hour by hour, from features as they arrive or straight from the heart-rate feed."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pulseward.domain import HOUR_COLUMNS, RESULT_SCHEMA
+from pulseward.domain import HOUR_COLUMNS, HOUR_SAMPLES, RESULT_SCHEMA
 from pulseward.functions.features import has_finite_features
 from pulseward.models.forest import score_rows
 from pulseward.operators.feature_store import is_scored
 from pulseward.operators.results import result_rows
-from pulseward.sources.versioned import TotalsTable
+from pulseward.sources.versioned import KeyedTable, TotalsTable
 from pulseward.streaming.job import StreamJob
+from pulseward.streaming.rate_feed import PrefixStatistics
 
 
 class RiskScores(StreamJob):
@@ -34,3 +35,20 @@ class RiskScores(StreamJob):
 
     def result(self) -> DataFrame:
         return self.records.read()
+
+
+class FeedScores(PrefixStatistics):
+    """Scores each early hour as soon as the monitor's feed has filled it, and again if a late run changes it."""
+
+    def __init__(self, spark: SparkSession, folder: str, model_path: str, hour_samples: int = HOUR_SAMPLES):
+        super().__init__(spark, folder, hour_samples)
+        self.model = PipelineModel.load(model_path)
+        self.records = KeyedTable(spark, f"{folder}/records", RESULT_SCHEMA, ["id"])
+
+    def publish(self, hours: DataFrame, batch_id: int) -> None:
+        """A patient's filled hours are always recomputed together, so they make a whole result row."""
+        stored = self.features.upsert(hours, batch_id)
+        self.records.upsert(result_rows(score_rows(self.model, stored)), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.records.read()

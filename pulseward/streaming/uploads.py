@@ -12,18 +12,19 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from pulseward.domain import FOLDER, FOLDER_SEGMENT, TRAIN_BATCHES, TRAINING_KEY, TRAINING_SCHEMA
 from pulseward.functions.clock import whole_seconds
 from pulseward.functions.headers import parse_header
-from pulseward.functions.keys import HEADER, SIGNAL, in_batches
-from pulseward.functions.signals import Detector, threshold_beats
+from pulseward.functions.keys import HEADER, in_batches
 from pulseward.operators.beats import rate_runs
 from pulseward.operators.catalog import segment_files, usable_segments, with_status
 from pulseward.operators.statistics import rate_histogram
-from pulseward.operators.waveforms import detected_beats
-from pulseward.plans.extraction import labelled_stays
+from pulseward.plans.extraction import ExtractionSettings, labelled_stays
 from pulseward.sources.patients import read_patients
 from pulseward.sources.storage import read_parquet
 from pulseward.sources.versioned import KeyedTable, TotalsTable
 from pulseward.streaming.job import StreamJob
 
+# Files that wait without their body are hashed to this many entries. It must not change once a job has state.
+LISTING_ENTRIES = 256
+
 _HISTOGRAM_SCHEMA = "batch INT, patient_id BIGINT, hr FLOAT, run_len BIGINT"
 _PAIR_SCHEMA = (
     "batch INT, patient_id BIGINT, record_name STRING, "
@@ -31,43 +32,48 @@ _PAIR_SCHEMA = (
 )
 
 
-def pair_uploads(uploads: DataFrame, **values: Column) -> DataFrame:
+def pair_uploads(uploads: DataFrame, entry: Column, **values: Column) -> DataFrame:
     """One row per segment as soon as both files are there, with ``header_<name>`` and ``signal_<name>``
     for each of the named values.
 
     The first file waits in the stream's state, however long, and leaves it when the second arrives. The
     state therefore holds only files that stand alone, where a stream-stream join would keep every file.
-    The ten segments that differ only in their last digit share an entry, which spares calls to Python.
+    Segments with the same ``entry`` wait together, which spares calls to Python.
     """
-    group = [*FOLDER, "neighbourhood"]
     files = segment_files(uploads).select(
+        entry.alias("entry"),
         *FOLDER,
-        F.substring("record_name", 1, 11).alias("neighbourhood"),
         "record_name",
         "kind",
         *(value.alias(name) for name, value in values.items()),
     )
-    file_type = StructType(files.schema.fields[len(group) :])
+    file_type = files.drop("entry").schema
     pair_type = StructType(
-        [files.schema[name] for name in FOLDER_SEGMENT]
+        [file_type[name] for name in FOLDER_SEGMENT]
         + [StructField(f"{side}_{name}", file_type[name].dataType) for side in ("header", "signal") for name in values]
     )
 
-    def pair(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        waiting = list(state.get[0]) if state.exists else []
-        waiting += [row[len(key) :] for frame in arrivals for row in frame.to_numpy().tolist()]
-        present = {(name, kind): file_values for name, kind, *file_values in waiting}
-        complete = [name for name, kind in present if kind == HEADER and (name, SIGNAL) in present]
-        pairs = [(*key[:-1], name, *present.pop((name, HEADER)), *present.pop((name, SIGNAL))) for name in complete]
-        if present:
-            state.update(([(*file, *file_values) for file, file_values in present.items()],))
+    def pair(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        n_key = len(FOLDER_SEGMENT)
+        waiting = {file[:n_key]: file[n_key:] for file in (state.get[0] if state.exists else ())}
+        for frame in arrivals:
+            pairs = []
+            for _, *file in frame.to_numpy().tolist():
+                segment, (kind, *own) = tuple(file[:n_key]), file[n_key:]
+                other_kind, *other = waiting.pop(segment, (kind,))
+                if other_kind == kind:
+                    waiting[segment] = (kind, *own)
+                else:
+                    pairs.append((*segment, *own, *other) if kind == HEADER else (*segment, *other, *own))
+            if pairs:
+                yield pd.DataFrame(pairs, columns=pair_type.names)
+        if waiting:
+            state.update(([(*segment, *file) for segment, file in waiting.items()],))
         else:
             state.remove()
-        if pairs:
-            yield pd.DataFrame(pairs, columns=pair_type.names)
 
     state_type = StructType([StructField("waiting", ArrayType(file_type))])
-    return files.groupBy(*group).applyInPandasWithState(
+    return files.groupBy("entry").applyInPandasWithState(
         pair, pair_type, state_type, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -78,8 +84,9 @@ class SegmentPairs(StreamJob):
     input_table = "wave_files"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        entry = F.pmod(F.xxhash64(*FOLDER_SEGMENT), LISTING_ENTRIES)
         # Times pass through pandas as text, which no time zone can shift.
-        pairs = pair_uploads(stream, at=F.col("modified_at").cast("string"), bytes=F.col("size_bytes"))
+        pairs = pair_uploads(stream, entry, at=F.col("modified_at").cast("string"), bytes=F.col("size_bytes"))
         times = [F.col(name).cast("timestamp_ntz") for name in ("header_at", "signal_at")]
         announced = pairs.select(
             *FOLDER_SEGMENT,
@@ -103,15 +110,21 @@ class TrainingFeatures(StreamJob):
     input_table = "wave_files"
 
     def __init__(
-        self, spark: SparkSession, folder: str, patients: DataFrame | str, detector: Detector = threshold_beats
+        self,
+        spark: SparkSession,
+        folder: str,
+        patients: DataFrame | str,
+        settings: ExtractionSettings = ExtractionSettings(),
     ):
         super().__init__(spark, folder)
-        self.patients, self.detector = read_patients(spark, patients), detector
+        self.patients, self.settings = read_patients(spark, patients), settings
         self.features = KeyedTable(spark, f"{folder}/features", TRAINING_SCHEMA, TRAINING_KEY)
         self.histograms = TotalsTable(spark, f"{folder}/histograms", _HISTOGRAM_SCHEMA, {"run_len": F.sum})
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        pairs = pair_uploads(stream.where(in_batches(F.col("object_key"), TRAIN_BATCHES)), body=F.col("body"))
+        # Bodies are large, so only the ten segments that differ in their last digit share an entry.
+        entry = F.xxhash64(*FOLDER, F.substring("record_name", 1, 11))
+        pairs = pair_uploads(stream.where(in_batches(F.col("object_key"), TRAIN_BATCHES)), entry, body=F.col("body"))
         return pairs.writeStream.foreachBatch(self.add_segments)
 
     def add_segments(self, pairs: DataFrame, batch_id: int) -> None:
@@ -123,7 +136,7 @@ class TrainingFeatures(StreamJob):
             F.length("signal_body").alias("signal_bytes"),
             F.col("signal_body").alias("body"),
         )
-        runs = rate_runs(detected_beats(usable_segments(with_status(segments)), self.detector))
+        runs = rate_runs(self.settings.find_beats(usable_segments(with_status(segments))))
         added = self.histograms.add(rate_histogram(runs, FOLDER), batch_id)
         whole_stays = self.histograms.read(among=added.select(*FOLDER))
         self.features.upsert(labelled_stays(whole_stays, self.patients), batch_id)

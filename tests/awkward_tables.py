@@ -4,7 +4,8 @@ Their rows lie on the borders that the jobs care about (200 samples, whole hours
 and blocks), repeat each other, and hold null, NaN and infinite values wherever the tables may.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from itertools import cycle
 from math import inf, nan
 from pathlib import Path
 from random import Random
@@ -53,7 +54,10 @@ def _with_copies(random: Random, rows: list[tuple]) -> list[tuple]:
 
 def _patients() -> list[tuple]:
     doubtful = [(2, 1), (2, 1), (3, 0), (3, 1), (4, None), (5, 9), (6, 1), (6, None), (0, 1)]
-    return sheet([(1, 0), *doubtful, *((subject, subject % 2) for subject in range(8, 40))])
+    rows = sheet([(1, 0), *doubtful, *((subject, subject % 2) for subject in range(8, 40))])
+    genders = cycle(["F", " m", "", "M", None, "F", "F"])
+    births = cycle([date(1959, 11, 3), date(1959, 11, 4), None, date(1940, 2, 29), date(2030, 1, 1)])
+    return [(row_id, subject, next(genders), next(births), flag) for row_id, subject, _, _, flag in rows]
 
 
 def _wave_files() -> list[tuple]:
@@ -74,6 +78,7 @@ def _wave_files() -> list[tuple]:
     headers = [
         b"# note\r\n\r\n  r  1 125.0  300  12:00:00 \r\n# more\r\nr.dat  16  2.5(-40)/mm/s 12 7 x y z  two  words \r\n",
         b"r 1 125 300\nr.dat 80 50/mV 8 -3 0 0 0 II",
+        b"r 3 125 300\nr 16 1/NU 8 0 0 0 0 PLETH\nr 16 1/mV 8 0 0 0 0 II\nr 16 900/mV 8 0 0 0 0 V\n",
         b"r 1 125 0\nr.dat 16 1/mV 8 0 0 0 0 II\n",
         b"r 1 125 999999999\nr.dat 16 1/mV 8 0 0 0 0 II\n",
         b"r 2 125 300\nr.dat 16 1/mV 8 0 0 0 0 II\nr.dat 80 1/mV 8 0 0 0 0 V\n",

@@ -65,6 +65,15 @@ def test_one_run_from_the_archive_to_a_result_table(spark, ward, tmp_path):
     assert (dying.h3, dying.services) == (None, "MICU")
 
 
+def test_a_saved_forest_scores_a_feature_table(spark, awkward_tables, tmp_path):
+    features = f"--features {awkward_tables}/feature_store.parquet --output {tmp_path}"
+    command(f"train {features} --trees 5")
+    command(f"score {features} --model {tmp_path}/model --results {tmp_path}/results --skip-unfilled")
+
+    row = result_table(spark, f"{tmp_path}/results").read().where("id = 120").first()
+    assert [row[name] is not None for name in HOUR_COLUMNS] == [True] * 4 + [False] * 8
+
+
 def test_a_stream_takes_what_has_arrived(awkward_tables, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox/0.parquet").write_bytes(Path(awkward_tables, "hr_runs.parquet").read_bytes())

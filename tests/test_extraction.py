@@ -11,7 +11,7 @@ from pulseward.sources.archive import read_archive
 from tests.building import AUTUMN, frame, header_bytes, pulses, segment, segment_key, sheet, upload
 from tests.comparing import assert_same_rows
 
-HOUR = 300
+SETTINGS = extraction.ExtractionSettings(hour_samples=300)
 # 200 samples without a rate, then 800 at 75 beats a minute.
 STEADY = pulses(1000, range(100, 1000, 100))
 UPLOADS = [
@@ -51,7 +51,7 @@ def tree(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def finished(spark, objects, patients, tmp_path_factory) -> tuple[Path, extraction.Extracted]:
     output = tmp_path_factory.mktemp("features")
-    return output, extraction.extract_batches(spark, objects, patients, str(output), hour_samples=HOUR)
+    return output, extraction.extract_batches(spark, objects, patients, str(output), settings=SETTINGS)
 
 
 def lines_by_folder(output: Path) -> dict[str, list[str]]:
@@ -92,7 +92,7 @@ def test_a_tree_and_a_csv_sheet_give_what_the_tables_give(spark, tree, finished,
     records = [f'{row_id},"a, ""note""\nin two lines",{flag}, {subject}' for row_id, subject, _, _, flag in LABELS]
     (tmp_path / "sheet.csv").write_text("\n".join(['"ROW_ID",NOTE,EXPIRE_FLAG,SUBJECT_ID', *records, "9,,1,x"]))
 
-    extracted = extraction.extract_batches(spark, tree, f"{tmp_path}/sheet.csv", f"{tmp_path}/out", hour_samples=HOUR)
+    extracted = extraction.extract_batches(spark, tree, f"{tmp_path}/sheet.csv", f"{tmp_path}/out", settings=SETTINGS)
 
     assert_same_rows(extracted.stays, finished[1].stays)
     assert_same_rows(extracted.hours, finished[1].hours)
@@ -117,15 +117,15 @@ def test_a_restart_finishes_the_work_and_repeats_none(spark, objects, patients,
 
     job = (spark, objects, patients, str(tmp_path))
     with pytest.raises(ConnectionError):
-        extraction.extract_features(*job, hour_samples=HOUR, batches_per_pass=8, on_complete=crash)
+        extraction.extract_features(*job, settings=SETTINGS, batches_per_pass=8, on_complete=crash)
     (tmp_path / "TrainFeatures/3/half-written.csv").write_text("0.0,75")
     complete = file_times("TrainFeatures/0/*")
 
-    assert extraction.extract_features(*job, hour_samples=HOUR, batches_per_pass=8) == [3, 4, 5, 6, 7]
+    assert extraction.extract_features(*job, settings=SETTINGS, batches_per_pass=8) == [3, 4, 5, 6, 7]
     assert file_times("TrainFeatures/0/*") == complete
     assert lines_by_folder(tmp_path) == lines_by_folder(finished[0])
     everything = file_times("**/*")
-    assert extraction.extract_features(*job, hour_samples=HOUR) == []
+    assert extraction.extract_features(*job, settings=SETTINGS) == []
     assert file_times("**/*") == everything
 
 
@@ -152,3 +152,19 @@ def test_an_update_redoes_only_the_folders_with_new_files(spark, objects, patien
     assert sorted(map(tuple, stored.select("patient_id", "f_mean", "last_run").collect())) == [(1, 30, 2), (3, 60, 1)]
     columns = ["patient_id", *FEATURES, LABEL]
     assert_same_rows(*(rows.where("patient_id = 3").select(*columns) for rows in (stored, finished[1].stays)))
+
+
+def test_an_update_notices_a_slow_upload_that_is_older_than_others(spark, patients, tmp_path):
+    newer, slow = segment(segment_key(0, 1, 5), STEADY, at=AUTUMN), segment(segment_key(0, 1, 6), pulses(1000, []))
+    for uploads in (newer, newer + slow):
+        assert incremental.update_training_features(spark, frame(spark, uploads, "wave_files"), patients, str(tmp_path))
+
+    stored = incremental.stored_features(spark, str(tmp_path)).read()
+    assert stored.select("f_mean", "last_run").collect() == [(30, 2)]
+
+
+def test_required_labels_stop_the_job_before_it_writes(spark, objects, patients, tmp_path):
+    strict = extraction.ExtractionSettings(require_labels=True)
+    with pytest.raises(ValueError, match="1 prediction folders .* patient 5"):
+        extraction.extract_batches(spark, objects, patients, str(tmp_path), settings=strict)
+    assert not any(tmp_path.iterdir())

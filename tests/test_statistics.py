@@ -62,8 +62,9 @@ def test_whole_stays_equal_the_samples(runs, samples):
         assert [row[name] for name in FEATURES] == pytest.approx(describe(samples[key]), abs=1e-9)
 
 
-def test_early_hours_equal_the_first_samples(runs, samples):
-    rows = statistics.hourly_features(rates.place_runs(runs), PATIENT, HOUR).collect()
+@pytest.mark.parametrize("until", [None, 12 * HOUR])
+def test_early_hours_equal_the_first_samples(runs, samples, until):
+    rows = statistics.hourly_features(rates.place_runs(runs, until), PATIENT, HOUR).collect()
 
     expected_keys = [(key, hour) for key, values in samples.items() if len(values) > 200 for hour in range(1, 13)]
     assert sorted((row.patient_id, row.hour_no) for row in rows) == expected_keys
@@ -83,12 +84,15 @@ def test_rounding_is_half_even(spark):
     assert [x for (x,) in values.select(hundredths("x")).collect()] == [0.12, 0.14, -0.12, 2.62, 93.04, 0.13]
 
 
-def test_clipping_equals_clipping_the_samples(runs, samples):
+@pytest.mark.parametrize("max_cells", [6, 100], ids=["some distributed", "all in tasks"])
+def test_clipping_equals_clipping_the_samples(runs, samples, monkeypatch, max_cells):
+    monkeypatch.setattr(clipping, "MAX_CELLS_IN_TASK", max_cells)
     rows = clipping.clipped_baseline(runs, deviations=2).collect()
 
     assert len(rows) == len(samples) and max(row.n_rounds for row in rows) > 1
     for row in rows:
         kept, n_passes = samples[row.patient_id][samples[row.patient_id] > 0], 0
+        assert row.n_samples == len(kept)
         while (outlying := np.abs(kept - kept.mean()) > 2 * kept.std()).any():
             kept, n_passes = kept[~outlying], n_passes + 1
         assert (row.n_kept, row.n_rounds, row.low_hr, row.high_hr) == (len(kept), n_passes, kept.min(), kept.max())

@@ -1,39 +1,17 @@
 """Streams give the same result when rows come late, twice or out of order, and when a delivery is redone."""
 
 from datetime import timedelta
-from itertools import count
-from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from pulseward.functions.signals import threshold_beats
+from pulseward.plans.extraction import ExtractionSettings
 from pulseward.queries import rates_sql, streams_sql
 from pulseward.streaming import rate_feed, uploads
-from pulseward.streaming.job import StreamJob
 from tests.building import AUTUMN, SPRING, arrow_rows, frame, pulses, run, segment, segment_key, sheet
 from tests.comparing import assert_same_rows, run_sql
-
-_file_numbers = count()
-
-
-def deliver(job: StreamJob, rows: pa.Table | None = None) -> None:
-    """Put the rows in the job's inbox, start it, and stop it when it has taken them."""
-    inbox = Path(job.folder, "inbox")
-    inbox.mkdir(exist_ok=True)
-    if rows is not None:
-        pq.write_table(rows, inbox / f"{next(_file_numbers)}.parquet")
-    job.start(str(inbox), availableNow=True).awaitTermination()
-
-
-def forget_last_delivery(job: StreamJob) -> None:
-    """Leave the job as after a crash between writing its tables and saving its progress."""
-    commits = Path(job.folder, "progress/commits")
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for path in commits.iterdir():
-        if path.name.strip(".").partition(".")[0] == str(last):
-            path.unlink()
+from tests.delivering import deliver, forget_last_delivery
 
 
 @pytest.mark.parametrize(
@@ -92,7 +70,8 @@ def test_a_segment_waits_for_its_other_file_and_is_decoded_once(spark, tmp_path)
 
     first = segment(segment_key(0, 1, 1), pulses(1000, range(100, 1000, 100)))
     header, signal = segment(segment_key(0, 1, 2), pulses(1000, []), at=AUTUMN)
-    job = uploads.TrainingFeatures(spark, str(tmp_path), frame(spark, sheet([(1, 1)]), "patients"), counting_detector)
+    patients = frame(spark, sheet([(1, 1)]), "patients")
+    job = uploads.TrainingFeatures(spark, str(tmp_path), patients, ExtractionSettings(detector=counting_detector))
 
     deliver(job, arrow_rows([*first, signal], "wave_files"))
     assert [row.f_mean for row in job.result().collect()] == [60]
