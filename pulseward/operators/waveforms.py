@@ -31,6 +31,8 @@ from pulseward.sources.archive import is_tree
 from pulseward.sources.files import file_opener
 
 PIECE_SAMPLES = 2**18
+STRIP_SAMPLES = 2**9
+STRIP_FIELDS = "start_i BIGINT, amplitudes ARRAY<DOUBLE>"
 OUTPUT_BATCH_VALUES = 2**20
 # Two marks this close together stand for the same beat.
 MATCH_SECONDS = 0.15
@@ -49,16 +51,15 @@ def with_signals(segments: DataFrame, objects: DataFrame, catalog: DataFrame) ->
     Signals are nearly all of the archive's bytes, so they stay in the task that reads them whenever the
     headers fit in a broadcast. That is measured on the stored catalog from which the segments were chosen.
     """
-    key, signals = list(FOLDER_SEGMENT), segment_files(objects).where(F.col("kind") == SIGNAL)
+    key, source = list(FOLDER_SEGMENT), ["root_uri", "object_key"] if is_tree(objects) else ["body"]
+    signals = segment_files(objects).where(F.col("kind") == SIGNAL).select(*key, *source)
     header_bytes, signal_bytes = _total_bytes(catalog)
-    if is_tree(objects):
-        signals = signals.select(*key, "root_uri", "object_key")
-    else:
-        signals = signals.select(*key, "body")
-        if header_bytes <= MAX_BROADCAST_BYTES and signal_bytes > SMALL_SIGNAL_BYTES:
-            return signals.join(F.broadcast(segments), key)
-    # Signals stream past a hash table of their partition's headers, so they are not sorted.
-    return spread(signals, *key, n_bytes=signal_bytes).join(segments.hint("shuffle_hash"), key)
+    if header_bytes > MAX_BROADCAST_BYTES:
+        # Signals stream past a hash table of their partition's headers, so they are not sorted.
+        return spread(signals, *key, n_bytes=signal_bytes).join(segments.hint("shuffle_hash"), key)
+    if is_tree(objects) or signal_bytes <= SMALL_SIGNAL_BYTES:
+        signals = spread(signals, *key, n_bytes=signal_bytes)
+    return signals.join(F.broadcast(segments), key)
 
 
 def with_ecg_lead(signals: DataFrame) -> DataFrame:
@@ -66,15 +67,21 @@ def with_ecg_lead(signals: DataFrame) -> DataFrame:
     return signals.withColumn("lead", F.greatest(F.array_position("channels.unit", ECG_UNIT) - 1, F.lit(0)))
 
 
-def first_channel_samples(signals: DataFrame) -> DataFrame:
-    """One row per frame: channel 0's ``amplitude``, which is 0 where it ``was_missing``."""
+def first_channel_strips(signals: DataFrame) -> DataFrame:
+    """Channel 0 as rows of up to ``STRIP_SAMPLES`` ``amplitudes`` from ``start_i`` on, NaN where missing."""
 
     def decode(signal: pa.NativeFile, segment: dict) -> Iterator[tuple]:
         for start, stop in _pieces(segment):
-            yield start, _amplitudes(signal, segment["channels"], 0, start, stop)
+            amplitudes = _amplitudes(signal, segment["channels"], 0, start, stop)
+            for offset in range(0, stop - start, STRIP_SAMPLES):
+                yield start + offset, amplitudes[offset : offset + STRIP_SAMPLES]
 
-    pieces = _map_signals(signals, decode, "start_i BIGINT, amplitudes ARRAY<DOUBLE>")
-    return pieces.select(*FOLDER_SEGMENT, "start_i", F.posexplode("amplitudes").alias("i", "value")).select(
+    return _map_signals(signals, decode, STRIP_FIELDS).select(*FOLDER_SEGMENT, "start_i", "amplitudes")
+
+
+def strip_samples(strips: DataFrame) -> DataFrame:
+    """One row per sample of the strips: its ``amplitude``, which is 0 where it ``was_missing``."""
+    return strips.select(*FOLDER_SEGMENT, "start_i", F.posexplode("amplitudes").alias("i", "value")).select(
         *FOLDER_SEGMENT,
         (F.col("start_i") + F.col("i")).alias("sample_i"),
         F.nanvl("value", F.lit(0.0)).alias("amplitude"),

@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from pulseward.domain import FOLDER_SEGMENT
 from pulseward.functions.signals import Detector, threshold_beats
 from pulseward.operators.catalog import segment_catalog, segment_files, unusable_segments, usable_segments, verdicts
-from pulseward.operators.waveforms import beat_table, detected_beats, first_channel_samples, with_signals
+from pulseward.operators.waveforms import (
+    STRIP_FIELDS,
+    beat_table,
+    detected_beats,
+    first_channel_strips,
+    strip_samples,
+    with_signals,
+)
 from pulseward.sources.archive import list_tree, with_bodies
-from pulseward.sources.storage import materialize, store, write_report
+from pulseward.sources.storage import materialize, read_parquet, store, write_report
 
 # Parquet would otherwise buffer at least a hundred bodies of any size before it looks at a page's length.
 LARGE_VALUE_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "16"}
@@ -44,8 +51,17 @@ def quarantine_segments(objects: DataFrame, output: str) -> DataFrame:
 
 
 def store_samples(objects: DataFrame, table: str) -> DataFrame:
-    """Decode channel 0 of the usable segments into a new table partitioned by batch, and return it."""
-    return store(first_channel_samples(usable_signals(objects)), table, partition_by="batch")
+    """Decode channel 0 of the usable segments into a new table partitioned by batch, and return its samples.
+
+    The table holds them in strips, so a sample's key and position are not written again with each of them.
+    """
+    return strip_samples(store(first_channel_strips(usable_signals(objects)), table, partition_by="batch"))
+
+
+def read_samples(spark: SparkSession, table: str) -> DataFrame:
+    """One row per sample of a table from ``store_samples``. A filter on the batch reads only its folder."""
+    schema = f"batch INT, patient_id BIGINT, record_name STRING, {STRIP_FIELDS}"
+    return strip_samples(read_parquet(spark, schema, table))
 
 
 def store_beats(objects: DataFrame, table: str, detector: Detector = threshold_beats) -> DataFrame:

@@ -20,13 +20,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream checkpoints every delivery's rows, which would otherwise pile up for as long as it runs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Tracking each expression's source line would more than double the calls that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs with many steps, and each delivery of a stream, then find their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 24
 BYTES_PER_TASK = 2**28
 # Whatever grows with the data is measured against this before it is broadcast, and shuffled beyond it.
 MAX_BROADCAST_BYTES = 2**28

@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, IntegralType, StringType
 
 from pulseward.domain import HOUR_COLUMNS, RESULT_COLUMNS, RESULT_SCHEMA
 from pulseward.functions.numeric import finite_or_null
-from pulseward.session import is_local
+from pulseward.session import is_local, literal_rows
 
 RESULT_TABLE = "patient_records"
 DATABASE_SETTING = "spark.pulseward.database"
@@ -68,6 +68,15 @@ def check_result_columns(rows: DataFrame) -> None:
         raise ValueError(f"result rows must have the columns {RESULT_SCHEMA}, but {', '.join(faults)}")
 
 
+def prepare_table(spark: SparkSession, database: Database) -> list[str]:
+    """Create the result table if it is absent, and return its 14 columns as it spells them.
+
+    Raises if the database cannot be reached or the table has another shape.
+    """
+    literal_rows(spark, [], RESULT_SCHEMA).write.jdbc(database.url, database.table, "ignore", dict(database.properties))
+    return _stored_names(spark, database)
+
+
 def append_results(rows: DataFrame, database: Database) -> None:
     """Append result rows to the table, all or none and each once. The table is created if it is absent.
 
@@ -79,8 +88,7 @@ def append_results(rows: DataFrame, database: Database) -> None:
     spark, properties = rows.sparkSession, dict(database.properties)
     scores = [finite_or_null(name).alias(name) for name in HOUR_COLUMNS]
     records = rows.select(F.col("id").cast("bigint"), *scores, "services")
-    records.limit(0).write.jdbc(database.url, database.table, "ignore", properties)
-    target_columns = _stored_names(spark, database)
+    target_columns = prepare_table(spark, database)
     n_records = records.count()
 
     with _connect(spark, database) as connection:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pulseward.domain import RESULT_COLUMNS, RESULT_SCHEMA
 from pulseward.operators.results import patient_hours
+from pulseward.plans.prediction import predict_from_archive
 from pulseward.session import default_settings
 from pulseward.sources import database as jdbc
 from pulseward.sources.database import Database, append_results, open_results, read_results
@@ -47,6 +48,12 @@ def test_a_table_of_another_shape_is_refused(spark, database):
         append_results(results(spark, [2]), database)
 
 
+def test_the_whole_job_tries_the_database_before_it_reads_anything(spark, database, tmp_path):
+    results(spark, [1]).drop("h1").write.jdbc(database.url, database.table)
+    with pytest.raises(ValueError, match="lacks the columns h1"):
+        predict_from_archive(spark, f"{tmp_path}/no archive", f"{tmp_path}/no sheet", database, str(tmp_path))
+
+
 def test_a_task_that_is_run_again_adds_no_row_twice(spark, database):
     def fail_first_attempt(batches):
         yield from batches

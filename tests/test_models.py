@@ -13,6 +13,7 @@ from pulseward.operators.feature_store import training_rows
 from pulseward.plans import prediction
 from pulseward.queries import mortality, streams
 from tests.building import feature_rows, frame, write_tables
+from tests.plain_forest import forest_mortality
 
 STAYS = feature_rows(400, [0])
 HOURS = feature_rows(300, [1, 2], first_id=1001, seed=1)
@@ -50,6 +51,14 @@ def test_a_saved_forest_scores_unseen_patients_well(scores):
     assert scores.query("patient_id == 2004").survival.nunique() == 1
 
 
+def test_scores_are_close_to_those_of_a_large_forest_that_tries_every_split(scores):
+    stays, hours = np.array(STAYS), np.array(HOURS)
+    expected = forest_mortality(stays[:, 2:9], stays[:, 9], hours[:, 2:9], n_trees=200)
+
+    actual = scores.query("patient_id < 2000").sort_values(["patient_id", "hour_no"]).mortality
+    assert np.abs(actual - expected).mean() < 0.05
+
+
 def test_a_saved_forest_keeps_its_settings_and_finds_the_telling_feature(spark, saved_model):
     model = PipelineModel.load(saved_model)
     assembler, trees = model.stages

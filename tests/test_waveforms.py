@@ -6,7 +6,7 @@ import pytest
 from pulseward.functions.qrs import adaptive_beats
 from pulseward.functions.signals import threshold_beats
 from pulseward.operators import catalog, waveforms
-from pulseward.plans.archive_tables import usable_signals
+from pulseward.plans.archive_tables import read_samples, store_samples, usable_signals
 from pulseward.queries import archive, archive_sql
 from pulseward.sources.tables import read_table
 from tests.building import ecg, frame, pulses, segment, segment_key, sheet, upload, write_tables
@@ -24,13 +24,14 @@ def test_a_header_is_read_field_by_field(spark):
 
 
 @pytest.mark.parametrize("signal_format", [16, 80])
-def test_samples_come_back_as_they_were_encoded(spark, signal_format):
-    amplitudes = np.arange(-127, 128) / 100
+def test_samples_come_back_as_they_were_encoded(spark, tmp_path, signal_format):
+    amplitudes = np.tile(np.arange(-127, 128), 5) / 100
     amplitudes[5] = np.nan
     files = segment(segment_key(0, 1, 1), amplitudes, -amplitudes, signal_format=signal_format)
+    files += segment(segment_key(1, 2, 1), amplitudes)
 
-    signals = usable_signals(frame(spark, files, "wave_files"))
-    samples = waveforms.first_channel_samples(signals).orderBy("sample_i").toPandas()
+    store_samples(frame(spark, files, "wave_files"), f"{tmp_path}/samples")
+    samples = read_samples(spark, f"{tmp_path}/samples").where("batch = 0").orderBy("sample_i").toPandas()
     assert samples.amplitude.tolist() == np.nan_to_num(amplitudes).tolist()
     assert samples.sample_i[samples.was_missing].tolist() == [5]
 
