@@ -64,7 +64,7 @@ def extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def update(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring a table of training features up to date, redoing only the folders with new uploads."""
+    """Bring a table of training features up to date, redoing only the folders with new uploads or outcomes."""
     n_folders = incremental.update_training_features(
         spark, options.archive, options.patients, options.output, _beat_settings(options)
     )

@@ -32,7 +32,7 @@ def hundredths(value: Column | str) -> Column:
     Noise below 1e-11 is removed first. Otherwise a mean that lies exactly on a tie would go up or down
     with the order in which its terms were summed.
     """
-    return F.rint(F.round(as_column(value) * 100, 9)) / 100
+    return F.rint(F.rint(as_column(value) * 1e11) / 1e9) / 100
 
 
 def quotient(dividend: Column | str, divisor: Column | int) -> Column:

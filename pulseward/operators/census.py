@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 # 2**14 buckets give a standard error below one percent, in at most 16 KB per sketch.
 SKETCH_BITS = 14
-DAILY_SKETCH_SCHEMA = "day DATE, patients BINARY, last_measured_at TIMESTAMP_NTZ"
 
 
 def daily_sketches(feed: DataFrame) -> DataFrame:

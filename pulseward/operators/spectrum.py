@@ -31,7 +31,9 @@ def band_powers(linked_beats: DataFrame) -> DataFrame:
     windows = (
         intervals.groupBy(*SEGMENT, F.floor(second / WINDOW_SECONDS))
         .agg(
-            F.collect_list(F.struct((second % WINDOW_SECONDS).alias("second"), "ms")).alias("beats"),
+            # One aggregation fills both lists in step, at a quarter of the size of a list of pairs.
+            F.collect_list((second % WINDOW_SECONDS).cast("float")).alias("seconds"),
+            F.collect_list(F.col("ms").cast("float")).alias("intervals_ms"),
             F.sum("ms").alias("covered_ms"),
         )
         .where(F.col("covered_ms") >= MIN_COVERAGE * WINDOW_SECONDS * 1000)
@@ -41,7 +43,7 @@ def band_powers(linked_beats: DataFrame) -> DataFrame:
     def powers(seconds: pd.Series, lengths: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(window_powers, seconds, lengths), columns=["low", "high"])
 
-    measured = windows.select(*PATIENT, powers("beats.second", "beats.ms").alias("power"))
+    measured = windows.select(*PATIENT, powers("seconds", "intervals_ms").alias("power"))
     return measured.groupBy(*PATIENT).agg(
         F.count("*").alias("n_windows"),
         F.avg("power.low").alias("low_power"),

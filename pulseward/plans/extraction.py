@@ -6,6 +6,7 @@ An output root holds::
     PredictFeatures/<patient>/batch-<batch>.csv  twelve lines, for hours 1 to 12
     reports/unusable_segments, reports/label_problems
     _complete/<batch>                            present once the batch is fully written
+    _settings/<settings>                         what the complete batches were extracted with
 """
 
 import logging
@@ -39,7 +40,7 @@ from pulseward.sources.storage import child_names, create_marker, materialize, w
 
 ALL_BATCHES = (*TRAIN_BATCHES, *PREDICT_BATCHES)
 BATCHES_PER_PASS = 4
-COMPLETE = "_complete"
+COMPLETE, SETTINGS = "_complete", "_settings"
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,10 @@ class ExtractionSettings:
     prefer_ecg: bool = False
     require_labels: bool = False
 
+    def describe(self) -> str:
+        """The settings that shape the features, as a file name."""
+        return f"hour-{self.hour_samples}.{self.detector.__name__}.{'ecg-lead' if self.prefer_ecg else 'channel-0'}"
+
     def find_beats(self, signals: DataFrame) -> DataFrame:
         """The linked beats of segments that have their signals."""
         return detected_beats(with_ecg_lead(signals) if self.prefer_ecg else signals, self.detector)
@@ -157,10 +162,13 @@ def extract_features(
     large cluster busier. ``on_complete`` is told each batch as soon as it is recorded.
     """
     _check_batches(batches)
+    if others := set(child_names(spark, f"{output}/{SETTINGS}")) - {settings.describe()}:
+        raise ValueError(f"{output} holds features made with {others.pop()}, not {settings.describe()}")
     pending = sorted(set(batches) - set(complete_batches(spark, output)))
     for start in range(0, len(pending), batches_per_pass):
         group = pending[start : start + batches_per_pass]
         extract_batches(spark, archive, patients, output, group, settings)
+        create_marker(spark, f"{output}/{SETTINGS}/{settings.describe()}")
         for batch in group:
             create_marker(spark, f"{output}/{COMPLETE}/{batch}")
             log.info("batch %d is complete in %s", batch, output)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseward.domain import FOLDER, TRAIN_BATCHES, TRAINING_KEY, TRAINING_SCHEMA
+from pulseward.domain import FOLDER, LABEL, TRAIN_BATCHES, TRAINING_KEY, TRAINING_SCHEMA
 from pulseward.operators.catalog import segment_catalog, segment_files
+from pulseward.operators.labels import label_rows
 from pulseward.plans.extraction import ExtractionSettings, training_features
 from pulseward.session import broadcast_if_small
 from pulseward.sources.archive import read_archive
@@ -12,7 +13,9 @@ from pulseward.sources.patients import read_patients
 from pulseward.sources.storage import materialize
 from pulseward.sources.versioned import KeyedTable
 
-SEEN_SCHEMA = "batch INT, patient_id BIGINT, n_files BIGINT, n_bytes BIGINT, seen_until TIMESTAMP_NTZ"
+SEEN_SCHEMA = (
+    "batch INT, patient_id BIGINT, n_files BIGINT, n_bytes BIGINT, seen_until TIMESTAMP_NTZ, label_digest BIGINT"
+)
 
 
 def stored_features(spark: SparkSession, output: str) -> KeyedTable:
@@ -27,7 +30,7 @@ def update_training_features(
     output: str,
     settings: ExtractionSettings = ExtractionSettings(),
 ) -> int:
-    """Redo the folders whose segment files are not as the last run saw them; return how many.
+    """Redo the folders whose segment files or labels are not as the last run saw them; return how many.
 
     Each folder's files are remembered by their number, size and latest upload. One time for the whole archive
     would miss a slow upload, which appears after newer ones. A folder is redone from all its files and its
@@ -35,11 +38,8 @@ def update_training_features(
     """
     features, seen = stored_features(spark, output), KeyedTable(spark, f"{output}/seen", SEEN_SCHEMA, FOLDER)
     run_no = seen.next_version() + 1
-    files = segment_files(read_archive(spark, archive, TRAIN_BATCHES))
-    listed = files.groupBy(*FOLDER).agg(
-        F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes"), F.max("modified_at").alias("seen_until")
-    )
-    changed = materialize(listed.join(seen.read(), seen.columns, "left_anti"))
+    files, patients = segment_files(read_archive(spark, archive, TRAIN_BATCHES)), read_patients(spark, patients)
+    changed = materialize(_folder_states(files, patients).join(seen.read(), seen.columns, "left_anti"))
     n_changed = changed.count()
     if n_changed == 0 and run_no > 1:
         return 0
@@ -47,8 +47,18 @@ def update_training_features(
     folders = broadcast_if_small(changed.select(*FOLDER))
     if run_no > 1:
         files = files.join(folders, list(FOLDER), "left_semi")
-    rows = training_features(materialize(segment_catalog(files)), files, read_patients(spark, patients), settings)
+    rows = training_features(materialize(segment_catalog(files)), files, patients, settings)
     outdated = features.read().join(folders, list(FOLDER), "left_semi")
     features.upsert(rows.withColumn("last_run", F.lit(run_no)), deleted=outdated)
     seen.upsert(changed)
     return n_changed
+
+
+def _folder_states(files: DataFrame, patients: DataFrame) -> DataFrame:
+    """What each folder's rows depend on. That includes its labels: an outcome is known only after the stay."""
+    listed = files.groupBy(*FOLDER).agg(
+        F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes"), F.max("modified_at").alias("seen_until")
+    )
+    digest = F.bit_xor(F.xxhash64("row_id", LABEL)).alias("label_digest")
+    labels = label_rows(patients).groupBy("patient_id").agg(digest)
+    return listed.join(labels, "patient_id", "left").fillna({"label_digest": 0})

@@ -1,6 +1,7 @@
 """Queries on the waveform archive, from its listing to features."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +102,22 @@ def extract_predict_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _extract(spark, sf_dir, PREDICT_BATCHES, SHORT_HOURS).hours
 
 
+def extract_features_restart(spark: SparkSession, sf_dir: str, stop_after: int = 2) -> DataFrame:
+    """Control totals per batch, after the extraction was stopped with a batch unfinished and started again."""
+
+    def stop(batch: int) -> None:
+        if batch == stop_after:
+            raise InterruptedError
+
+    objects, patients = read_table(spark, sf_dir, "wave_files"), read_table(spark, sf_dir, "patients")
+    output = scratch_folder(spark, "features")
+    job = (spark, objects, patients, output, extraction.ALL_BATCHES, SHORT_HOURS)
+    with suppress(InterruptedError):
+        extraction.extract_features(*job, on_complete=stop)
+    extraction.extract_features(*job, batches_per_pass=len(extraction.ALL_BATCHES))
+    return extraction.summarize_output(spark, output)
+
+
 def extract_features_incremental(spark: SparkSession, sf_dir: str, first_run_at: datetime = MIDYEAR) -> DataFrame:
     """The stored training features after a run on the archive as it once was and a run that catches up."""
     objects, patients = read_table(spark, sf_dir, "wave_files"), read_table(spark, sf_dir, "patients")

@@ -203,3 +203,16 @@ JOIN (
     FROM ({SEGMENT_FILES}) GROUP BY ALL
 ) USING ({_FOLDER})
 """
+
+OUTPUT_TOTALS = f"""
+WITH lines AS (
+    SELECT *, list_unique([f_min, f_max, f_mean, f_median, f_mode, f_std, f_kurtosis, -1]) = 1 AS is_short
+    FROM (({TRAINING_FEATURES}) UNION ALL BY NAME ({PREDICTION_FEATURES}))
+)
+SELECT batch::INT AS batch, if(batch < 6, 'train', 'predict') AS role,
+       count(DISTINCT patient_id) AS n_patients, count(patient_id) AS n_lines,
+       count(*) FILTER (mortality_flag = 1) AS n_died_lines, count(*) FILTER (is_short) AS n_short_lines,
+       coalesce(sum(f_mean) FILTER (NOT is_short), 0) AS sum_mean
+FROM range(8) batches(batch) LEFT JOIN lines USING (batch)
+GROUP BY batch
+"""

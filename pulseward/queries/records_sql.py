@@ -93,7 +93,8 @@ FROM scores LEFT JOIN pairs USING (hour_no) GROUP BY hour_no, auc
 
 SUBGROUP_QUALITY = f"""
 WITH traits AS (
-    SELECT subject_id AS id, arg_min(nullif(upper(trim(gender, ' ')), ''), row_id) AS gender, arg_min(dob, row_id) AS dob
+    SELECT subject_id AS id, arg_min(nullif(upper(trim(gender, ' ')), ''), row_id) AS gender,
+           arg_min(dob, row_id) AS dob
     FROM patients GROUP BY ALL
 ),
 aged AS (

@@ -46,7 +46,7 @@ class VersionedTable:
         changes = self._changes(folders)
         if among is not None and folders:
             changes = with_keys(changes, among)
-        return self._rows(self._merge(changes))
+        return self._rows(self._merge(changes) if len(folders) > 1 else changes)
 
     def next_version(self) -> int:
         """One more than the latest version; 0 for a table that was never written."""
@@ -139,7 +139,7 @@ class TotalsTable(VersionedTable):
         self.totals = totals
 
     def add(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Take the rows into the totals, and return them as stored."""
+        """Take the rows, one per key, into the totals, and return them as stored."""
         return self._commit(rows, version)
 
     def _merge(self, changes: DataFrame) -> DataFrame:

@@ -9,6 +9,13 @@ from pulseward.session import default_settings, task_count
 from pulseward.sources.storage import literal_path
 from pulseward.sources.tables import TABLE_SCHEMAS
 
+INBOX_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # A backlog is worked off in deliveries of bounded size.
+    "maxBytesPerTrigger": str(2**36),
+    # Spark would otherwise skip a file that was written a week before the newest one but arrives after it.
+    "maxFileAge": "36500d",
+}
 # State lives on the executors' disks and not on their heaps, and only its changes go to the checkpoint.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,7 +45,7 @@ class StreamJob(ABC):
         """
         if isinstance(source, str):
             reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.input_table])
-            source = reader.option("recursiveFileLookup", True).parquet(literal_path(source))
+            source = reader.options(**INBOX_OPTIONS).parquet(literal_path(source))
         writer = self.writer(source).option("checkpointLocation", f"{self.folder}/progress")
         width = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
         with default_settings(self.spark, STATE_SETTINGS | width):

@@ -1,5 +1,6 @@
 """Feeding a streaming job by hand, one delivery at a time."""
 
+import os
 from itertools import count
 from pathlib import Path
 
@@ -11,12 +12,15 @@ from pulseward.streaming.job import StreamJob
 _file_numbers = count()
 
 
-def deliver(job: StreamJob, rows: pa.Table | None = None) -> None:
+def deliver(job: StreamJob, rows: pa.Table | None = None, written_at: float | None = None) -> None:
     """Put the rows in the job's inbox, start it, and stop it when it has taken them."""
     inbox = Path(job.folder, "inbox")
     inbox.mkdir(exist_ok=True)
     if rows is not None:
-        pq.write_table(rows, inbox / f"{next(_file_numbers)}.parquet")
+        file = inbox / f"{next(_file_numbers)}.parquet"
+        pq.write_table(rows, file)
+        if written_at is not None:
+            os.utime(file, (written_at, written_at))
     job.start(str(inbox), availableNow=True).awaitTermination()
 
 

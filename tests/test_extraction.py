@@ -126,6 +126,8 @@ def test_a_restart_finishes_the_work_and_repeats_none(spark, objects, patients,
     assert lines_by_folder(tmp_path) == lines_by_folder(finished[0])
     everything = file_times("**/*")
     assert extraction.extract_features(*job, settings=SETTINGS) == []
+    with pytest.raises(ValueError, match="made with hour-300.* not hour-450000"):
+        extraction.extract_features(*job)
     assert file_times("**/*") == everything
 
 
@@ -163,6 +165,16 @@ def test_an_update_notices_a_slow_upload_that_is_older_than_others(spark, patien
     assert stored.select("f_mean", "last_run").collect() == [(30, 2)]
 
 
+def test_an_update_takes_in_outcomes_that_become_known_or_are_withdrawn(spark, objects, tmp_path):
+    def update(labels: list[tuple]) -> int:
+        patients = frame(spark, sheet(labels), "patients")
+        return incremental.update_training_features(spark, objects, patients, str(tmp_path))
+
+    assert [update([(1, 1), (2, None), (3, 0)]), update([(1, 1), (2, 1), (3, 9)])] == [3, 2]
+    stored = incremental.stored_features(spark, str(tmp_path)).read()
+    assert sorted(stored.select("patient_id", LABEL, "last_run").collect()) == [(1, 1, 1), (2, 1, 2)]
+
+
 def test_required_labels_stop_the_job_before_it_writes(spark, objects, patients, tmp_path):
     strict = extraction.ExtractionSettings(require_labels=True)
     with pytest.raises(ValueError, match="1 prediction folders .* patient 5"):

@@ -37,6 +37,14 @@ def test_overlapping_deliveries_in_no_order(spark, awkward_tables, tmp_path, job
     assert_same_rows(job.result(), run_sql(sql, awkward_tables))
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken(spark, tmp_path):
+    job = rate_feed.RateIngest(spark, str(tmp_path))
+    deliver(job, arrow_rows([run(1, 100, 100, 70.0)], "hr_runs"))
+    deliver(job, arrow_rows([run(1, 0, 100, 70.0)], "hr_runs"), written_at=SPRING.timestamp())
+
+    assert job.result().count() == 2
+
+
 def test_a_late_run_joins_two_episodes(spark, tmp_path):
     def lost(second: int) -> tuple:
         return run(1, second * 125, 125, None, SPRING + timedelta(seconds=second))
