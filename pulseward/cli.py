@@ -33,6 +33,7 @@ PLAIN_STREAMS = {
     "signal-loss": rate_feed.SignalLoss,
 }
 SCORING_STREAMS = {"risk-scores": scoring.RiskScores, "feed-scores": scoring.FeedScores}
+_ARCHIVE_HELP = "the folder that holds 1.0/, or a Parquet table of objects"
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -72,7 +73,7 @@ def update(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def pack(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Pack the segment files of a folder tree into a Parquet table, which is quicker to read again."""
+    """Pack the archive's segment files into the Parquet table that other commands read most cheaply."""
     return archive_tables.pack_archive(spark, options.archive, options.output).groupBy("batch").count().orderBy("batch")
 
 
@@ -170,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--batches-per-pass", type=int, default=extraction.BATCHES_PER_PASS)
 
     add(update, _add_archive, _add_output, _add_beats)
-    add(pack, _add_output).add_argument("--archive", required=True, help="the folder that holds 1.0/")
+    add(pack, _add_output).add_argument("--archive", required=True, help=_ARCHIVE_HELP)
 
     options = add(predict, _add_output, _add_results, _add_forest, _add_scores)
     options.add_argument("--training", required=True, help="the TrainFeatures folder")
@@ -198,7 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_archive(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--archive", required=True, help="the folder that holds 1.0/, or a Parquet table of objects")
+    parser.add_argument("--archive", required=True, help=_ARCHIVE_HELP)
     parser.add_argument("--patients", required=True, help="the patient sheet, as CSV or Parquet")
 
 

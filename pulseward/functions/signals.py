@@ -1,7 +1,7 @@
 """Decoding one stretch of one signal and finding the beats in it. These run inside tasks.
 
 A *detector* takes amplitudes (missing as NaN) and their sampling rate and returns the ascending positions
-of the beats. It must judge a position by the ``CONTEXT_SECONDS`` around it, because long segments are
+of the beats. It must assess a position by the ``CONTEXT_SECONDS`` around it, because long segments are
 decoded in pieces.
 """
 

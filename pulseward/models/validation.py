@@ -1,4 +1,4 @@
-"""Judging and choosing forests on patients that they were not fitted on.
+"""Assessing and choosing forests on patients that they were not fitted on.
 
 Every fit is a distributed job. Independent fits are submitted together, on rows that are computed once.
 """

@@ -16,6 +16,7 @@ from pulseward.functions.keys import (
 )
 from pulseward.functions.numeric import sum_if
 from pulseward.operators.labels import label_counts
+from pulseward.sources.archive import is_packed
 
 USABLE = "ok"
 
@@ -76,36 +77,19 @@ def segment_catalog(objects: DataFrame) -> DataFrame:
     Each file is reduced to a few numbers where it is read, so no body is shuffled.
     """
     is_header = F.col("kind") == HEADER
+    if is_packed(objects):
+        text, n_bytes = F.col("header_body"), F.col("size_bytes")
+    else:
+        text, n_bytes = F.col("body"), F.coalesce(F.length("body"), F.col("size_bytes"))
     files = segment_files(objects).select(
-        *FOLDER_SEGMENT,
-        "kind",
-        F.when(is_header, parse_header(F.col("body"))).alias("header"),
-        F.coalesce(F.length("body"), F.col("size_bytes")).alias("n_bytes"),
+        *FOLDER_SEGMENT, "kind", F.when(is_header, parse_header(text)).alias("header"), n_bytes.alias("n_bytes")
     )
     segments = files.groupBy(*FOLDER_SEGMENT).agg(
         F.bool_or(is_header).alias("has_header"),
         F.max("header").alias("header"),
         _of_file(SIGNAL, F.col("n_bytes")).alias("signal_bytes"),
     )
-    return with_status(segments.select(*FOLDER_SEGMENT, "has_header", "header.*", "signal_bytes"))
-
-
-def with_status(segments: DataFrame) -> DataFrame:
-    """Judge segments by ``has_header``, the header's values and ``signal_bytes``; the first fault counts."""
-    sample_bytes = F.when(F.get("channels", 0)["signal_format"] == 16, 2).otherwise(1)
-    status = (
-        F.when(~F.col("has_header"), "no_header")
-        .when(F.col("signal_bytes").isNull(), "no_signal")
-        .when(F.col("sig_len").isNull(), "bad_header")
-        .when(F.col("signal_bytes") < F.col("expected_bytes"), "cut_signal")
-        .when(F.col("sig_len") < MIN_SAMPLES, "short")
-        .otherwise(USABLE)
-    )
-    return (
-        segments.withColumn("expected_bytes", F.col("sig_len") * F.col("n_channels") * sample_bytes)
-        .withColumn("status", status)
-        .drop("has_header")
-    )
+    return _with_status(segments.select(*FOLDER_SEGMENT, "has_header", "header.*", "signal_bytes"))
 
 
 def verdicts(catalog: DataFrame) -> DataFrame:
@@ -115,7 +99,19 @@ def verdicts(catalog: DataFrame) -> DataFrame:
 
 def usable_segments(catalog: DataFrame) -> DataFrame:
     """The segments that can be decoded and are long enough."""
-    return catalog.where(F.col("status") == USABLE).drop("status", "expected_bytes", "signal_bytes")
+    return catalog.where(F.col("status") == USABLE).drop("status", "expected_bytes")
+
+
+def usable_pairs(pairs: DataFrame) -> DataFrame:
+    """The usable segments, ready to be decoded, among rows of a ``header_body`` and its signal's ``body``."""
+    segments = pairs.select(
+        *FOLDER_SEGMENT,
+        F.col("header_body").isNotNull().alias("has_header"),
+        F.inline(F.array(parse_header(F.col("header_body")))),
+        F.length("body").alias("signal_bytes"),
+        "body",
+    )
+    return usable_segments(_with_status(segments))
 
 
 def unusable_segments(catalog: DataFrame) -> DataFrame:
@@ -149,6 +145,24 @@ def cohort_counts(objects: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
+def _with_status(segments: DataFrame) -> DataFrame:
+    """Add a ``status`` from ``has_header``, the header's values and ``signal_bytes``; the first fault counts."""
+    sample_bytes = F.when(F.get("channels", 0)["signal_format"] == 16, 2).otherwise(1)
+    status = (
+        F.when(~F.col("has_header"), "no_header")
+        .when(F.col("signal_bytes").isNull(), "no_signal")
+        .when(F.col("sig_len").isNull(), "bad_header")
+        .when(F.col("signal_bytes") < F.col("expected_bytes"), "cut_signal")
+        .when(F.col("sig_len") < MIN_SAMPLES, "short")
+        .otherwise(USABLE)
+    )
+    return (
+        segments.withColumn("expected_bytes", F.col("sig_len") * F.col("n_channels") * sample_bytes)
+        .withColumn("status", status)
+        .drop("has_header")
+    )
+
+
 def _of_file(kind: str, value: Column) -> Column:
     """The aggregate that picks a value from a segment's one file of that kind."""
     return F.max(F.when(F.col("kind") == kind, value))

@@ -128,8 +128,8 @@ def peaks(samples: DataFrame, threshold: float = BEAT_THRESHOLD, radius: int = B
         return F.coalesce(F.max(amplitude).over(in_order.rangeBetween(first, last)), F.lit(threshold))
 
     is_peak = (amplitude > highest(-radius, -1)) & (amplitude >= highest(1, radius))
-    judged = with_margins(high, "beat_i", radius, radius).withColumn("is_peak", is_peak)
-    return without_margins(judged, "beat_i").where("is_peak").drop("is_peak")
+    assessed = with_margins(high, "beat_i", radius, radius).withColumn("is_peak", is_peak)
+    return without_margins(assessed, "beat_i").where("is_peak").drop("is_peak")
 
 
 def numbered_beats(samples: DataFrame) -> DataFrame:

@@ -25,10 +25,11 @@ from pulseward.functions.signals import (
     to_amplitudes,
 )
 from pulseward.operators.beats import beat_rate, link_beats
-from pulseward.operators.catalog import segment_files
+from pulseward.operators.catalog import segment_catalog, segment_files, usable_pairs, usable_segments
 from pulseward.session import MAX_BROADCAST_BYTES, spread
-from pulseward.sources.archive import is_tree
+from pulseward.sources.archive import is_packed, is_tree
 from pulseward.sources.files import file_opener
+from pulseward.sources.storage import materialize
 
 PIECE_SAMPLES = 2**18
 STRIP_SAMPLES = 2**9
@@ -45,21 +46,29 @@ ECG_UNIT = "mV"
 _SIGNAL_COLUMNS = ("body", "root_uri", "object_key", "channels", "lead")
 
 
-def with_signals(segments: DataFrame, objects: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Usable segments with their signal file: its whereabouts from a tree, its body from a table.
+def usable_signals(objects: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """Every usable segment of the objects with its signal. Pass their stored ``catalog`` if there is one."""
+    if is_packed(objects):
+        return usable_pairs(_signal_files(objects))
+    catalog = materialize(segment_catalog(objects)) if catalog is None else catalog
+    return with_signals(usable_segments(catalog), objects)
+
+
+def with_signals(segments: DataFrame, objects: DataFrame) -> DataFrame:
+    """Stored usable segments with their signal file: its whereabouts from a tree, its body from a table.
 
     Signals are nearly all of the archive's bytes, so they stay in the task that reads them whenever the
-    headers fit in a broadcast. That is measured on the stored catalog from which the segments were chosen.
+    segments' headers are measured to fit in a broadcast.
     """
     key, source = list(FOLDER_SEGMENT), ["root_uri", "object_key"] if is_tree(objects) else ["body"]
-    signals = segment_files(objects).where(F.col("kind") == SIGNAL).select(*key, *source)
-    header_bytes, signal_bytes = _total_bytes(catalog)
+    signals = _signal_files(objects).select(*key, *source)
+    header_bytes, signal_bytes = _total_bytes(segments)
     if header_bytes > MAX_BROADCAST_BYTES:
         # Signals stream past a hash table of their partition's headers, so they are not sorted.
         return spread(signals, *key, n_bytes=signal_bytes).join(segments.hint("shuffle_hash"), key)
-    if is_tree(objects) or signal_bytes <= SMALL_SIGNAL_BYTES:
-        signals = spread(signals, *key, n_bytes=signal_bytes)
-    return signals.join(F.broadcast(segments), key)
+    joined = signals.join(F.broadcast(segments), key)
+    is_light = is_tree(objects) or signal_bytes <= SMALL_SIGNAL_BYTES
+    return spread(joined, *key, n_bytes=signal_bytes) if is_light else joined
 
 
 def with_ecg_lead(signals: DataFrame) -> DataFrame:
@@ -164,11 +173,15 @@ def detector_agreement(signals: DataFrame, detector: Detector, yardstick: Detect
     return pieces.groupBy(*FOLDER_SEGMENT).agg(*(F.sum(name).alias(name) for name in counts))
 
 
-def _total_bytes(catalog: DataFrame) -> tuple[int, int]:
+def _signal_files(objects: DataFrame) -> DataFrame:
+    return segment_files(objects).where(F.col("kind") == SIGNAL)
+
+
+def _total_bytes(segments: DataFrame) -> tuple[int, int]:
     """What the segments' header values take in memory at most, and the length of their signals."""
     names = F.concat_ws("", F.col("channels.unit"), F.col("channels.signal_name"))
     header_bytes = _SEGMENT_BYTES + _CHANNEL_BYTES * F.col("n_channels") + F.octet_length(names)
-    return catalog.agg(F.zeroifnull(F.sum(header_bytes)), F.zeroifnull(F.sum("signal_bytes"))).first()
+    return segments.agg(F.zeroifnull(F.sum(header_bytes)), F.zeroifnull(F.sum("signal_bytes"))).first()
 
 
 def _pieces(segment: dict) -> Iterator[tuple[int, int]]:
@@ -181,7 +194,7 @@ def _amplitudes(signal: pa.NativeFile, channels: list[dict], channel_no: int, st
 
 
 def _beats_around(signal: pa.NativeFile, segment: dict, detector: Detector, start: int, stop: int) -> np.ndarray:
-    """The beats in a piece and its surroundings, so that its edges are judged as they are in the whole."""
+    """The beats in a piece and its surroundings, so that its edges are assessed as they are in the whole."""
     fs, sig_len = segment["fs"], segment["sig_len"]
     context = int(min(max(CONTEXT_SECONDS * fs, BEAT_RADIUS), sig_len))
     first, end = max(start - context, 0), min(stop + context, sig_len)

@@ -4,50 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.domain import FOLDER_SEGMENT
+from pulseward.functions.keys import HEADER
 from pulseward.functions.signals import Detector, threshold_beats
-from pulseward.operators.catalog import segment_catalog, segment_files, unusable_segments, usable_segments, verdicts
+from pulseward.operators.catalog import segment_catalog, segment_files, unusable_segments, verdicts
 from pulseward.operators.waveforms import (
     STRIP_FIELDS,
     beat_table,
     detected_beats,
     first_channel_strips,
     strip_samples,
-    with_signals,
+    usable_signals,
 )
-from pulseward.sources.archive import list_tree, with_bodies
-from pulseward.sources.storage import materialize, read_parquet, store, write_report
+from pulseward.session import broadcast_if_small
+from pulseward.sources.archive import PACKED_MARKER, is_tree, read_archive, with_bodies
+from pulseward.sources.storage import create_marker, materialize, read_parquet, store, write_report
 
 # Parquet would otherwise buffer at least a hundred bodies of any size before it looks at a page's length.
 LARGE_VALUE_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "16"}
 
 
-def usable_signals(objects: DataFrame) -> DataFrame:
-    """Every usable segment of the archive with its signal, ready to be decoded."""
-    catalog = materialize(segment_catalog(objects))
-    return with_signals(usable_segments(catalog), objects, catalog)
-
-
-def pack_archive(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Pack a tree's segment files into a table partitioned by batch, which jobs accept as the archive.
+def pack_archive(spark: SparkSession, archive: DataFrame | str, table: str) -> DataFrame:
+    """Pack the segment files into a table partitioned by batch, the form that other jobs read most cheaply.
 
     No other file is opened. Returns the stored files' keys, lengths and SHA-256 digests.
     """
-    listed = materialize(segment_files(list_tree(spark, root)))
-    files = with_bodies(listed, listed.agg(F.zeroifnull(F.sum("size_bytes"))).first()[0]).drop("root_uri")
-    return store(files, table, partition_by="batch", **LARGE_VALUE_OPTIONS).select(
+    files = segment_files(read_archive(spark, archive)).drop("header_body")
+    sized = _with_headers_and_bodies(files).withColumn("size_bytes", F.length("body").cast("bigint"))
+    stored = store(sized, table, partition_by="batch", **LARGE_VALUE_OPTIONS)
+    create_marker(spark, f"{table}/{PACKED_MARKER}")
+    return stored.select(
         "object_key",
         *FOLDER_SEGMENT,
         "kind",
-        F.length("body").cast("bigint").alias("n_bytes"),
+        F.col("size_bytes").alias("n_bytes"),
         F.sha2("body", 256).alias("sha256"),
     )
 
 
 def quarantine_segments(objects: DataFrame, output: str) -> DataFrame:
     """Return the verdict on every segment, and store the unusable ones as ``reports/unusable_segments``."""
-    judged = materialize(verdicts(segment_catalog(objects)))
-    write_report(unusable_segments(judged), output, "unusable_segments")
-    return judged
+    assessed = materialize(verdicts(segment_catalog(objects)))
+    write_report(unusable_segments(assessed), output, "unusable_segments")
+    return assessed
 
 
 def store_samples(objects: DataFrame, table: str) -> DataFrame:
@@ -67,3 +65,16 @@ def read_samples(spark: SparkSession, table: str) -> DataFrame:
 def store_beats(objects: DataFrame, table: str, detector: Detector = threshold_beats) -> DataFrame:
     """Find the beats of the usable segments, store them in a new table partitioned by batch, and return it."""
     return store(beat_table(detected_beats(usable_signals(objects), detector)), table, partition_by="batch")
+
+
+def _with_headers_and_bodies(files: DataFrame) -> DataFrame:
+    """Give each file its segment's header. A tree's signals are fetched only after that join."""
+
+    def headers_of(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("kind") == HEADER).select(*FOLDER_SEGMENT, F.col("body").alias("header_body"))
+
+    if not is_tree(files):
+        return files.join(broadcast_if_small(materialize(headers_of(files))), list(FOLDER_SEGMENT), "left")
+    listed = materialize(files)
+    total_bytes = listed.agg(F.zeroifnull(F.sum("size_bytes"))).first()[0]
+    return with_bodies(listed.join(headers_of(listed), list(FOLDER_SEGMENT), "left"), total_bytes).drop("root_uri")

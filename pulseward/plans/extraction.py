@@ -26,7 +26,7 @@ from pulseward.operators.catalog import segment_catalog, unusable_segments, usab
 from pulseward.operators.labels import audit_labels, label_rows, sole_labels
 from pulseward.operators.segments import place_segments, scored_segments
 from pulseward.operators.statistics import hourly_features, stay_features
-from pulseward.operators.waveforms import detected_beats, with_ecg_lead, with_signals
+from pulseward.operators.waveforms import detected_beats, usable_signals, with_ecg_lead, with_signals
 from pulseward.session import literal_rows, run_together
 from pulseward.sources.archive import read_archive
 from pulseward.sources.feature_csv import (
@@ -60,7 +60,8 @@ class ExtractionSettings:
 
     def describe(self) -> str:
         """The settings that shape the features, as a file name."""
-        return f"hour-{self.hour_samples}.{self.detector.__name__}.{'ecg-lead' if self.prefer_ecg else 'channel-0'}"
+        detector = getattr(self.detector, "__name__", "unnamed")
+        return f"hour-{self.hour_samples}.{detector}.{'ecg-lead' if self.prefer_ecg else 'channel-0'}"
 
     def find_beats(self, signals: DataFrame) -> DataFrame:
         """The linked beats of segments that have their signals."""
@@ -84,9 +85,8 @@ def labelled_stays(runs: DataFrame, patients: DataFrame) -> DataFrame:
 def training_features(
     catalog: DataFrame, objects: DataFrame, patients: DataFrame, settings: ExtractionSettings = ExtractionSettings()
 ) -> DataFrame:
-    """The labelled whole-stay features of the catalog's folders."""
-    beats = settings.find_beats(with_signals(usable_segments(catalog), objects, catalog))
-    return labelled_stays(rate_runs(beats), patients)
+    """The labelled whole-stay features of the objects' folders."""
+    return labelled_stays(rate_runs(settings.find_beats(usable_signals(objects, catalog))), patients)
 
 
 def prediction_features(
@@ -97,7 +97,7 @@ def prediction_features(
     The headers tell where each segment lies, so those after the twelfth hour are not decoded.
     """
     placed = place_segments(usable_segments(catalog).where(F.col("patient_id") > 0), FOLDER)
-    beats = settings.find_beats(with_signals(scored_segments(placed, settings.hour_samples), objects, catalog))
+    beats = settings.find_beats(with_signals(materialize(scored_segments(placed, settings.hour_samples)), objects))
     hours = hourly_features(placed_rate_runs(beats), FOLDER, settings.hour_samples)
     return hours.join(sole_labels(patients), "patient_id").select(*FOLDER, "hour_no", *FEATURES, LABEL)
 

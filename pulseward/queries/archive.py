@@ -97,6 +97,13 @@ def extract_ecg_lead_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _extract(spark, sf_dir, TRAIN_BATCHES, ExtractionSettings(prefer_ecg=True)).stays
 
 
+def extract_packed_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training features after packing the archive, so that no join has to bring headers to signals."""
+    folder, patients = scratch_folder(spark, "packed"), read_table(spark, sf_dir, "patients")
+    archive_tables.pack_archive(spark, read_table(spark, sf_dir, "wave_files"), f"{folder}/archive")
+    return extraction.extract_batches(spark, f"{folder}/archive", patients, folder, TRAIN_BATCHES).stays
+
+
 def extract_predict_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of the first 1 to 12 hours in the prediction batches, also written as CSV."""
     return _extract(spark, sf_dir, PREDICT_BATCHES, SHORT_HOURS).hours

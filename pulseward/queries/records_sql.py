@@ -131,7 +131,7 @@ FROM ({_CURRENT_SCORES}) {_WITH_OUTCOME} GROUP BY ALL
 """
 
 ALARM_COUNTS = f"""
-WITH judged AS (
+WITH assessed AS (
     SELECT cutoff_pct::INT AS cutoff_pct, hour_no::INT AS hour_no, mortality_flag,
            len([x FOR x IN scores[:hour_no] IF x BETWEEN 0 AND cutoff_pct / 100]) > 0 AS is_flagged
     FROM (FROM range(5, 100, 5) cutoffs(cutoff_pct), range(1, 13) hours(hour_no))
@@ -142,5 +142,5 @@ SELECT cutoff_pct, hour_no,
        count(*) FILTER (mortality_flag = 1 AND NOT is_flagged) AS died_unflagged,
        count(*) FILTER (mortality_flag = 0 AND is_flagged) AS lived_flagged,
        count(*) FILTER (mortality_flag = 0 AND NOT is_flagged) AS lived_unflagged
-FROM judged GROUP BY ALL
+FROM assessed GROUP BY ALL
 """

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Words, arrays and histogram cells stand for many samples, so few bytes of them are worth a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A stream checkpoints every delivery's rows, which would otherwise pile up for as long as it runs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Tracking each expression's source line would more than double the calls that building a plan takes.
@@ -86,9 +88,9 @@ def spread(rows: DataFrame, *keys: str, n_bytes: int = 0) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether rows of numbers, times and texts are small enough to be sent to every task."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, data_type in rows.dtypes if data_type == "string"]
-    row_bytes = sum(texts, F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)))
+    """Measure whether rows without nested columns are small enough to be sent to every task."""
+    lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(lengths, F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)))
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
 
 

@@ -1,8 +1,10 @@
-"""The waveform archive, as a folder tree of files or as a table of objects.
+"""The waveform archive: a folder tree of files, a table of objects, or a packed table.
 
-Both forms are read into rows of ``object_key``, ``modified_at``, ``size_bytes`` and ``body``. In a tree's
-rows only segment headers have a body. The other files stay where they are, under the row's ``root_uri``,
-until the task that decodes them opens them: their bytes are never shuffled, and unused ones never read.
+All are read into rows of ``object_key``, ``modified_at``, ``size_bytes`` and ``body``. In a tree's rows only
+segment headers have a body. The other files stay where they are, under the row's ``root_uri``, until the
+task that decodes them opens them: their bytes are never shuffled, and unused ones never read. A packed
+table's rows also have their segment's ``header_body``, so headers can be read without the signals, and
+signals decoded without a join.
 """
 
 from collections.abc import Sequence
@@ -15,6 +17,8 @@ from pulseward.sources.files import list_files, with_contents, write_files
 from pulseward.sources.storage import absolute_uri, child_names, exists, materialize, read_parquet
 from pulseward.sources.tables import TABLE_SCHEMAS
 
+PACKED_MARKER = "_packed"
+
 
 def read_archive(
     spark: SparkSession, source: DataFrame | str, batches: Sequence[int] | None = None
@@ -27,30 +31,21 @@ def read_archive(
     if isinstance(source, str):
         if exists(spark, f"{source}/{ARCHIVE_VERSION}"):
             return _read_tree(spark, source, batches)
-        source = read_parquet(spark, TABLE_SCHEMAS["wave_files"], source)
+        header_field = ", header_body BINARY" if exists(spark, f"{source}/{PACKED_MARKER}") else ""
+        source = read_parquet(spark, TABLE_SCHEMAS["wave_files"] + header_field, source)
     return source if batches is None else source.where(in_batches(F.col("object_key"), batches))
 
 
-def list_tree(spark: SparkSession, root: str, batches: Sequence[int] | None = None) -> DataFrame:
-    """A tree's objects without any body."""
-    if batches is None:
-        folders = [f"{ARCHIVE_VERSION}/{name}" for name in child_names(spark, f"{root}/{ARCHIVE_VERSION}")]
-    else:
-        folders = sorted({batch_folder(batch) for batch in batches})
-    return list_files(spark, root, folders).select(
-        F.col("path").alias("object_key"),
-        "modified_at",
-        "size_bytes",
-        F.lit(None).cast("binary").alias("body"),
-        F.lit(absolute_uri(spark, root)).alias("root_uri"),
-    )
-
-
 def is_tree(objects: DataFrame) -> bool:
     """Whether the objects were listed from a tree, so that bodies may still have to be fetched."""
     return "root_uri" in objects.columns
 
 
+def is_packed(objects: DataFrame) -> bool:
+    """Whether every object comes with its segment's header."""
+    return "header_body" in objects.columns
+
+
 def with_bodies(objects: DataFrame, total_bytes: int = 0) -> DataFrame:
     """The objects, each with its body."""
     return with_contents(objects, "object_key", "body", total_bytes) if is_tree(objects) else objects
@@ -64,7 +59,22 @@ def write_tree(objects: DataFrame, root: str) -> None:
 
 def _read_tree(spark: SparkSession, root: str, batches: Sequence[int] | None) -> DataFrame:
     """The listing is taken once, so every step of a job sees the same files while uploads go on."""
-    objects = materialize(list_tree(spark, root, batches))
+    objects = materialize(_list_tree(spark, root, batches))
     key = F.col("object_key")
     is_header = key.rlike(SEGMENT_FILE_PATTERN) & key.endswith(HEADER)
     return with_bodies(objects.where(is_header)).where(is_header).unionByName(objects.where(~is_header))
+
+
+def _list_tree(spark: SparkSession, root: str, batches: Sequence[int] | None) -> DataFrame:
+    """A tree's objects without any body."""
+    if batches is None:
+        folders = [f"{ARCHIVE_VERSION}/{name}" for name in child_names(spark, f"{root}/{ARCHIVE_VERSION}")]
+    else:
+        folders = sorted({batch_folder(batch) for batch in batches})
+    return list_files(spark, root, folders).select(
+        F.col("path").alias("object_key"),
+        "modified_at",
+        "size_bytes",
+        F.lit(None).cast("binary").alias("body"),
+        F.lit(absolute_uri(spark, root)).alias("root_uri"),
+    )

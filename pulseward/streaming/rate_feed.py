@@ -88,9 +88,12 @@ class StayStatistics(NewRunsJob):
         self.features = KeyedTable(spark, f"{folder}/features", _STAY_SCHEMA, PATIENT)
 
     def add_runs(self, runs: DataFrame, batch_id: int) -> None:
-        added = self.histograms.add(rate_histogram(runs, PATIENT), batch_id)
-        whole_stays = self.histograms.read(among=added.select(*PATIENT))
-        self.features.upsert(stay_features(whole_stays, PATIENT), batch_id)
+        def update_features() -> None:
+            earlier = self.histograms.read(before=batch_id, among=runs.select(*PATIENT))
+            self.features.upsert(stay_features(earlier.unionByName(runs.select(earlier.columns)), PATIENT), batch_id)
+
+        added = rate_histogram(runs, PATIENT)
+        run_together(self.spark, [update_features, lambda: self.histograms.add(added, batch_id)])
 
     def result(self) -> DataFrame:
         return self.features.read()

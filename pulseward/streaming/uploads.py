@@ -11,10 +11,9 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from pulseward.domain import FOLDER, FOLDER_SEGMENT, TRAIN_BATCHES, TRAINING_KEY, TRAINING_SCHEMA
 from pulseward.functions.clock import whole_seconds
-from pulseward.functions.headers import parse_header
 from pulseward.functions.keys import HEADER, in_batches
 from pulseward.operators.beats import rate_runs
-from pulseward.operators.catalog import segment_files, usable_segments, with_status
+from pulseward.operators.catalog import segment_files, usable_pairs
 from pulseward.operators.statistics import rate_histogram
 from pulseward.plans.extraction import ExtractionSettings, labelled_stays
 from pulseward.sources.patients import read_patients
@@ -129,14 +128,7 @@ class TrainingFeatures(StreamJob):
 
     def add_segments(self, pairs: DataFrame, batch_id: int) -> None:
         """Take in the segments that one delivery completed."""
-        segments = pairs.select(
-            *FOLDER_SEGMENT,
-            F.lit(True).alias("has_header"),
-            F.inline(F.array(parse_header(F.col("header_body")))),
-            F.length("signal_body").alias("signal_bytes"),
-            F.col("signal_body").alias("body"),
-        )
-        runs = rate_runs(self.settings.find_beats(usable_segments(with_status(segments))))
+        runs = rate_runs(self.settings.find_beats(usable_pairs(pairs.withColumnRenamed("signal_body", "body"))))
         added = self.histograms.add(rate_histogram(runs, FOLDER), batch_id)
         whole_stays = self.histograms.read(among=added.select(*FOLDER))
         self.features.upsert(labelled_stays(whole_stays, self.patients), batch_id)

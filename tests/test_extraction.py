@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from pulseward.domain import FEATURES, LABEL
+from pulseward.operators.catalog import segment_catalog, verdicts
+from pulseward.operators.waveforms import usable_signals
 from pulseward.plans import archive_tables, extraction, incremental
 from pulseward.sources.archive import read_archive
 from tests.building import AUTUMN, frame, header_bytes, pulses, segment, segment_key, sheet, upload
@@ -107,6 +109,22 @@ def test_a_packed_tree_holds_the_segment_files_and_serves_as_the_archive(spark,
     assert_same_rows(from_table, archive_tables.store_beats(objects, f"{tmp_path}/b"))
 
 
+def test_a_packed_table_is_listed_without_its_signals_and_decoded_without_a_join(
+    spark, objects, patients, finished, tmp_path, capsys
+):
+    archive_tables.pack_archive(spark, objects, f"{tmp_path}/table")
+    packed = read_archive(spark, f"{tmp_path}/table")
+
+    segment_catalog(packed).explain("formatted")
+    assert ",body:" not in capsys.readouterr().out
+    usable_signals(packed).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(verdicts(segment_catalog(packed)), verdicts(segment_catalog(objects)))
+    extracted = extraction.extract_batches(spark, packed, patients, f"{tmp_path}/out", settings=SETTINGS)
+    assert_same_rows(extracted.stays, finished[1].stays)
+    assert_same_rows(extracted.hours, finished[1].hours)
+
+
 def test_a_restart_finishes_the_work_and_repeats_none(spark, objects, patients, finished, tmp_path):
     def crash(batch: int) -> None:
         if batch == 2:

@@ -6,7 +6,8 @@ import pytest
 from pulseward.functions.qrs import adaptive_beats
 from pulseward.functions.signals import threshold_beats
 from pulseward.operators import catalog, waveforms
-from pulseward.plans.archive_tables import read_samples, store_samples, usable_signals
+from pulseward.operators.waveforms import usable_signals
+from pulseward.plans.archive_tables import read_samples, store_samples
 from pulseward.queries import archive, archive_sql
 from pulseward.sources.tables import read_table
 from tests.building import ecg, frame, pulses, segment, segment_key, sheet, upload, write_tables
