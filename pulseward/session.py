@@ -62,6 +62,16 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def adopt_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a session those of the SQL settings that its owner has not chosen.
+
+    They are never taken back, since a job in another thread may have planned with them.
+    """
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A handful of rows as part of the plan. Unlike ``createDataFrame`` this starts no Python worker."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(ArrayType(StructType.fromDDL(schema)))
@@ -88,8 +98,10 @@ def spread(rows: DataFrame, *keys: str, n_bytes: int = 0) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether rows without nested columns are small enough to be sent to every task."""
-    lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    """Measure whether rows are small enough to be sent to every task. Nested columns count as their JSON."""
+    texts = [F.col(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    nested = [F.to_json(name) for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
+    lengths = [F.zeroifnull(F.octet_length(column)) for column in texts + nested]
     row_bytes = sum(lengths, F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)))
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
 
