@@ -61,7 +61,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
-    """The mix itself: each document once for every epoch that takes it, with a column ``epoch`` from 0.
+    """The mix itself: each document, with all its columns, once for every epoch that takes it.
 
     In its last epoch, the document on which a source's budget ends has only the words that still fit.
     """
@@ -76,8 +76,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, settings: MixSettings = M
         rows.where(F.col("text").rlike(WORD))
         .withColumn(epoch, F.explode(F.when(n_epochs > 0, F.sequence(F.lit(0), n_epochs - 1))))
         .withColumn("text", F.when(is_cut, head).otherwise(F.col("text")))
-        .drop(cut, *({"epoch"} - {epoch}))
-        .withColumnRenamed(epoch, "epoch")
+        .drop(cut, epoch)
     )
 
 

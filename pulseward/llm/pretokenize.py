@@ -15,7 +15,9 @@ import pyarrow.compute as pc
 # The endings that form a piece with an apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # The code points with Unicode's White_Space property.
-WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+)
 SURROGATES = range(0xD800, 0xE000)
 # One past Unicode; it stands behind every text.
 END_MARK = sys.maxunicode + 1

@@ -4,10 +4,22 @@ import math
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseward.llm import bpe, exact_search, hamming_search, mixing, sharding
+from pulseward.llm import (
+    bpe,
+    exact_search,
+    hamming_search,
+    language_id,
+    mixing,
+    near_duplicates,
+    personal_data,
+    secret_scan,
+    sharding,
+    spans,
+    toxicity,
+)
 from pulseward.sources.storage import literal_path
 
 NEIGHBOURS = 20
@@ -66,5 +78,55 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the third of them that is marked ``held_out``."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, 3)
+    model = language_id.fit_language_model(docs.where(~held_out))
+    return language_id.with_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
+    """A model that has learned the folder's labels of the documents, except those of a fifth that is held out."""
+    return toxicity.fit_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~_in_fold(0, 5)))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was ``held_out`` from training."""
+    docs = read_table(spark, sf_dir, "documents")
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    scored = toxicity.with_toxicity(docs, toxicity_model(spark, docs, sf_dir))
+    return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: counts and a digest of what the rules find, and all spans with those of the network."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = secret_scan.fit_secret_model(secret_scan.rule_labelled_findings(docs))
+    return _span_summary(secret_scan.with_secrets(docs, model), secret_scan.RULE_KINDS)
+
+
+def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the seeds, and all spans with the discovered identifiers."""
+    docs = read_table(spark, sf_dir, "documents")
+    return _span_summary(personal_data.with_personal_data(docs), personal_data.SEED_KINDS)
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the smallest id among its exact and near copies."""
+    return near_duplicates.duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def _in_fold(number: int, n_folds: int) -> Column:
+    """Whether the checksum of a document's id leaves the remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(number)
+
+
+def _span_summary(marked: DataFrame, rule_kinds: tuple[str, ...]) -> DataFrame:
+    found = F.col("spans")
+    counts = (F.size(spans.of_kinds(found, kind)).cast("long").alias(f"n_{kind}") for kind in rule_kinds)
+    digest = F.sha2(spans.listed(spans.of_kinds(found, *rule_kinds)), 256)
+    return marked.select("doc_id", *counts, digest.alias("base_sha256"), spans.listed(found).alias("spans"))
+
+
 def _searched_for(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)

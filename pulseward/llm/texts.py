@@ -21,6 +21,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def text_digest() -> Column:
+    """Sixteen bytes that stand for the text in joins. Null has those of the empty text."""
+    return F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+
+
 def batch_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that passes strings or lists without nulls through ``function``, a few MB at a time."""
 
