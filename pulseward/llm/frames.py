@@ -14,7 +14,7 @@ from pulseward.sources.storage import scratch_folder, store
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows as a Parquet table in the shared folder, where they outlive any executor.
 
-    Unlike a checkpoint, this computes its last stage only once, and later steps read only the columns they need.
+    Unlike a checkpoint, a table is compressed, and later steps read only the columns they need.
     """
     return store(rows, scratch_folder(rows.sparkSession, purpose))
 

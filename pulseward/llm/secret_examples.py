@@ -21,6 +21,7 @@ PLACEHOLDERS = ("${{{}}}", "<{}>", "your_{}_here", "os.environ[{}]", "get_{}()",
 ASSIGNMENTS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{}='{}'")
 ALPHANUMERIC = string.ascii_letters + string.digits
 ALPHABETS = (ALPHANUMERIC, ALPHANUMERIC + "+/", ALPHANUMERIC + "-_", ALPHANUMERIC.lower(), ALPHANUMERIC.upper())
+N_INVENTED_WORDS = 2000
 
 
 class Example(NamedTuple):
@@ -31,13 +32,15 @@ class Example(NamedTuple):
 
 
 def varied_examples(contexts: Sequence[tuple[str, str]], count: int, seed: int) -> list[Example]:
-    """Secrets and harmless lookalikes in equal numbers, each set into one of the contexts or on a line of its own."""
+    """Secrets and harmless lookalikes in equal numbers, set into the contexts, among other words or alone."""
     chance = random.Random(seed)
     prose = [tuple(re.sub(r"\S*[\d_:=/]\S*", "", side) for side in context) for context in contexts]
     words = [*PLAIN_NAMES, *(word for side, _ in prose for word in re.findall(r"\b[a-z]{3,}\b", side))]
+    words += [_drawn(chance, string.ascii_lowercase + "aeiou" * 3, 3, 9) for _ in range(N_INVENTED_WORDS)]
     examples = []
     for number in range(count):
-        before, after = chance.choice(prose) if prose and chance.random() < 0.8 else (chance.choice(["", "\n"]),) * 2
+        invented = tuple(" ".join(chance.choices(words, k=4)) for _ in range(2))
+        before, after = chance.choice([*chance.choices(prose or [invented], k=5), invented, ("", ""), ("\n", "\n")])
         text, secret = _secret(chance, words) if number % 2 else (_lookalike(chance, words), None)
         examples.append(Example(f"{before.rstrip(' ')} {text} {after.lstrip(' ')}".strip(" "), secret))
     return examples
@@ -45,14 +48,12 @@ def varied_examples(contexts: Sequence[tuple[str, str]], count: int, seed: int)
 
 def _secret(chance: random.Random, words: Sequence[str]) -> Example:
     key = chance.choice(KEY_PREFIXES) + _drawn(chance, chance.choice(ALPHABETS), 20, 64)
-    password = chance.choice([_drawn(chance, ALPHANUMERIC, 4, 12), chance.choice(words).title()])
-    password += _drawn(chance, string.digits, 2, 4) + _drawn(chance, "!#$%&*", 0, 2)
-    return chance.choice([
-        Example(key, key),
-        Example(chance.choice([key, f"Authorization: Bearer {key}"]), key),
-        Example(_assigned(chance, SECRET_NAMES, key), key),
-        Example(_assigned(chance, SECRET_NAMES, password), password),
-    ])
+    word = chance.choice(words)
+    password = chance.choice([_drawn(chance, ALPHANUMERIC, 4, 12), word, word.title()])
+    password += _drawn(chance, string.digits, 1, 4) + _drawn(chance, chance.choice(["!#$%&*", ALPHANUMERIC]), 0, 3)
+    if chance.random() < 0.4:
+        return Example(_assigned(chance, SECRET_NAMES, password), password)
+    return Example(chance.choice([key, key, f"Authorization: Bearer {key}", _assigned(chance, SECRET_NAMES, key)]), key)
 
 
 def _lookalike(chance: random.Random, words: Sequence[str]) -> str:
