@@ -3,8 +3,10 @@
 It follows Pan and Tompkins, "A Real-Time QRS Detection Algorithm" (1985): band-pass, slope, square and
 average, then compare the peaks with thresholds between a noise level and a signal level, and search back
 through long pauses at half the threshold. Their levels are running averages, which tie every decision to
-all earlier ones. Here they are medians over the surrounding seconds, so that pieces of a recording can be
-handled apart, and a single spike cannot blind the detector.
+all earlier ones. Here they are medians over the surrounding seconds, so a single spike cannot blind the detector.
+
+Every neighbourhood is bounded in seconds, and the detector starts afresh after a long gap. Together they reach
+27 seconds, within ``signals.CONTEXT_SECONDS``, so a recording gives the same beats in pieces as in one.
 """
 
 import numpy as np
@@ -13,36 +15,45 @@ from pulseward.functions.signals import local_peaks
 
 # Durations in seconds.
 SMOOTHING, BASELINE, QRS_WIDTH, REFRACTORY, T_WAVE_REACH, LONGEST_INTERVAL = 0.03, 0.16, 0.15, 0.2, 0.36, 2.0
-# How many peaks and intervals to each side make up a local median.
+LONGEST_BRIDGE, MEDIAN_REACH, LONGEST_SEARCHED_PAUSE = 2.0, 5.0, 4.0
+# At most so many peaks and intervals to each side make up a local median.
 LEVEL_NEIGHBOURS, INTERVAL_NEIGHBOURS = 8, 4
 # The threshold's place from the noise level (0) to the signal level (1).
 THRESHOLD_SHARE = 0.25
-# A pause of this many usual intervals has probably hidden a beat.
-MISSED_BEAT_PAUSE = 1.66
+# A pause of this many usual intervals has probably hidden a beat. Its two parts are then searched once more.
+MISSED_BEAT_PAUSE, N_SEARCHES = 1.66, 2
 # Where the signal level is less than this many times the noise level, a lead shows only noise.
 MIN_CONTRAST = 5.0
+# Slopes below this share of the amplitude are rounding errors.
+ROUNDING_SHARE = 1e-9
 
 
 def adaptive_beats(amplitudes: np.ndarray, fs: float) -> np.ndarray:
     """The positions of the QRS complexes. Scale, offset and sign of the amplitudes do not matter."""
-    known = np.flatnonzero(~np.isnan(amplitudes))
-    if len(known) < 2 or np.ptp(amplitudes[known]) == 0:
-        return np.empty(0, np.int64)
+    known, beats = np.flatnonzero(~np.isnan(amplitudes)), [np.empty(0, np.int64)]
+    for stretch in np.split(known, np.flatnonzero(np.diff(known) > max(LONGEST_BRIDGE * fs, 1)) + 1):
+        if len(stretch) > 1:
+            # Short gaps are bridged, because a jump to zero would look like a beat.
+            bridged = np.interp(np.arange(stretch[0], stretch[-1] + 1), stretch, amplitudes[stretch])
+            beats.append(stretch[0] + _unbroken_beats(bridged, fs))
+    return np.concatenate(beats)
+
 
+def _unbroken_beats(amplitudes: np.ndarray, fs: float) -> np.ndarray:
     def samples(duration: float) -> int:
-        return int(np.clip(np.rint(duration * fs), 1, len(amplitudes)))
+        return min(max(round(duration * fs), 1), len(amplitudes))
 
-    # Missing stretches are bridged, because a jump to zero would look like a beat.
-    smooth = _average(np.interp(np.arange(len(amplitudes)), known, amplitudes[known]), samples(SMOOTHING))
+    smooth = _average(amplitudes, samples(SMOOTHING))
     band = smooth - _average(smooth, samples(BASELINE))
     energy = _average(np.gradient(band) ** 2, samples(QRS_WIDTH))
-    peaks = local_peaks(energy, energy.max() * 1e-12, samples(REFRACTORY))
+    energy[energy <= _average((ROUNDING_SHARE * smooth) ** 2, samples(QRS_WIDTH))] = 0
+    peaks = local_peaks(energy, 0, samples(REFRACTORY))
     if len(peaks) == 0:
         return peaks
 
-    strength = _strength(energy, peaks, samples(LONGEST_INTERVAL / 2))
+    strength = _strength(energy, peaks, samples(LONGEST_INTERVAL / 2), samples(MEDIAN_REACH))
     strength[_is_t_wave(peaks, energy[peaks], samples(T_WAVE_REACH))] = 0
-    complexes = peaks[_search_back(peaks, strength)]
+    complexes = peaks[_search_back(peaks, strength, samples(LONGEST_SEARCHED_PAUSE), samples(MEDIAN_REACH))]
     nearby = _around(complexes, samples(QRS_WIDTH / 2), len(band))
     return np.unique(nearby[np.arange(len(complexes)), np.abs(band[nearby]).argmax(axis=1)])
 
@@ -54,8 +65,13 @@ def _around(centres: np.ndarray, reach: int, length: int) -> np.ndarray:
     return np.minimum(positions, period - positions)
 
 
-def _local_median(values: np.ndarray, reach: int) -> np.ndarray:
-    return np.sort(values[_around(np.arange(len(values)), reach, len(values))])[:, reach]
+def _local_median(values: np.ndarray, positions: np.ndarray, n_neighbours: int, reach: int) -> np.ndarray:
+    """The lower median of each value and those of its neighbours whose positions are within reach."""
+    nearby = np.arange(len(values))[:, None] + np.arange(-n_neighbours, n_neighbours + 1)
+    existing = nearby.clip(0, len(values) - 1)
+    counts = (nearby == existing) & (np.abs(positions[existing] - positions[:, None]) <= reach)
+    ordered = np.sort(np.where(counts, values[existing], np.inf))
+    return ordered[np.arange(len(values)), (counts.sum(axis=1) - 1) // 2]
 
 
 def _average(values: np.ndarray, width: int) -> np.ndarray:
@@ -64,13 +80,13 @@ def _average(values: np.ndarray, width: int) -> np.ndarray:
     return np.convolve(padded, np.full(2 * reach + 1, 1 / (2 * reach + 1)), "valid")
 
 
-def _strength(energy: np.ndarray, peaks: np.ndarray, reach: int) -> np.ndarray:
+def _strength(energy: np.ndarray, peaks: np.ndarray, reach: int, median_reach: int) -> np.ndarray:
     """Each peak's height as a multiple of its local threshold; 0 where there is only noise.
 
     Around a peak, the highest energy stands for the signal and the lower quartile for the noise.
     """
     nearby = np.sort(energy[_around(peaks, reach, len(energy))])
-    signal, noise = (_local_median(nearby[:, rank], LEVEL_NEIGHBOURS) for rank in (-1, reach // 2))
+    signal, noise = (_local_median(nearby[:, rank], peaks, LEVEL_NEIGHBOURS, median_reach) for rank in (-1, reach // 2))
     return energy[peaks] / (noise + THRESHOLD_SHARE * (signal - noise)) * (signal >= MIN_CONTRAST * noise)
 
 
@@ -79,18 +95,17 @@ def _is_t_wave(peaks: np.ndarray, heights: np.ndarray, reach: int) -> np.ndarray
     return np.append(False, (np.diff(peaks) < reach) & (heights[1:] < heights[:-1] / 2))
 
 
-def _search_back(peaks: np.ndarray, strength: np.ndarray) -> np.ndarray:
+def _search_back(peaks: np.ndarray, strength: np.ndarray, longest: int, median_reach: int) -> np.ndarray:
     """Which peaks are beats: those above the threshold, then in each long pause the best above half of it."""
     is_beat = strength > 1
-    while 1 < np.count_nonzero(is_beat) < np.count_nonzero(strength > 0.5):
-        beats = np.flatnonzero(is_beat)
-        intervals = np.diff(peaks[beats])
-        is_long = intervals > MISSED_BEAT_PAUSE * _local_median(intervals, INTERVAL_NEIGHBOURS)
-        weak = np.flatnonzero(~is_beat & (strength > 0.5))
+    for _ in range(N_SEARCHES):
+        beats, weak = np.flatnonzero(is_beat), np.flatnonzero(~is_beat & (strength > 0.5))
+        if len(beats) < 2 or len(weak) == 0:
+            break
+        intervals = np.minimum(np.diff(peaks[beats], append=np.inf), longest)
+        usual = _local_median(intervals, peaks[beats], INTERVAL_NEIGHBOURS, median_reach)
+        is_searched = (intervals > MISSED_BEAT_PAUSE * usual) & (intervals < longest)
         weak = weak[np.argsort(-strength[weak], kind="stable")]
         pauses, best = np.unique(np.searchsorted(beats, weak), return_index=True)
-        found = weak[best][np.pad(is_long, 1)[pauses]]
-        if len(found) == 0:
-            break
-        is_beat[found] = True
+        is_beat[weak[best][np.append(False, is_searched)[pauses]]] = True
     return is_beat

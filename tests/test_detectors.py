@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pulseward.functions.qrs import adaptive_beats
-from pulseward.functions.signals import count_alone, local_peaks, threshold_beats
+from pulseward.functions.signals import CONTEXT_SECONDS, count_alone, local_peaks, threshold_beats
 from tests.building import ecg
 
 DURATION = 60
@@ -71,6 +71,28 @@ def test_a_missing_stretch_adds_no_beats():
     assert_finds(amplitudes, times[(times < start) | (times > stop)])
 
 
+@pytest.mark.parametrize("fs", [62.5, 125])
+@pytest.mark.parametrize("seed", range(10))
+def test_pieces_with_their_context_give_the_beats_of_the_whole(seed, fs):
+    random, parts = np.random.default_rng(seed), []
+    for _ in range(30):
+        times = beat_times(random.uniform(30, 140), seed)[:20]
+        lead = sum(random.choice([1, 1, 1, 0.42, 0]) * ecg([time], 15, fs) for time in times)
+        noisy = random.choice([0.03, 1]) * lead + random.normal(0, random.choice([0, 0.005]), len(lead))
+        pause = np.full(int(random.choice([0, 1, 3, 47]) * fs), random.choice([np.nan, np.nan, 0.2]))
+        parts += [noisy[: random.integers(100, len(lead))], pause]
+    amplitudes, context = np.concatenate(parts), int(CONTEXT_SECONDS * fs)
+
+    whole = adaptive_beats(amplitudes, fs).tolist()
+    for size in (700, 5000, 20_000):
+        pieces = []
+        for start in range(0, len(amplitudes), size):
+            first = max(start - context, 0)
+            found = first + adaptive_beats(amplitudes[first : start + size + context], fs)
+            pieces += found[(found >= start) & (found < start + size)].tolist()
+        assert pieces == whole and len(whole) > 50
+
+
 @pytest.mark.parametrize(
     "amplitudes",
     [np.zeros(500), np.full(500, np.nan), np.ones(1), np.random.default_rng(2).normal(0, 1, 5000)],
