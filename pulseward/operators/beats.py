@@ -22,14 +22,15 @@ BEAT_BLOCK_BITS = 20
 def marked_beats(beats: DataFrame, segments: DataFrame) -> DataFrame:
     """Link the beats that monitors marked in the given segments; repeats and strays are ignored.
 
-    Beats cross the network once, as a sorted array per block of positions. Only the first and last beat
-    of each block pass through the window over a whole segment.
+    Beats are read once and cross the network once, as a set per block of positions. Only the first and
+    last beat of each block pass through the window over a whole segment.
     """
     marks = beats.where(F.col("beat_i") >= 0).groupBy(
         *SEGMENT, position_block("beat_i", BEAT_BLOCK_BITS).alias(BLOCK)
     )
-    blocks = marks.agg(F.sort_array(F.collect_set("beat_i")).alias("beats"))
-    ends = marks.agg(F.min("beat_i").alias("first_i"), F.max("beat_i").alias("last_i"))
+    sets = marks.agg(F.collect_set("beat_i").alias("beats"))
+    blocks = sets.withColumn("beats", F.sort_array("beats"))
+    ends = sets.select(*SEGMENT, BLOCK, F.array_min("beats").alias("first_i"), F.array_max("beats").alias("last_i"))
     in_order = Window.partitionBy(*SEGMENT).orderBy(BLOCK)
     frames = (
         segments.join(ends.hint("merge"), list(SEGMENT), "left")

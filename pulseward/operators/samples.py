@@ -6,42 +6,48 @@ few samples above the threshold. Each of these merges copies before its shuffle.
 """
 
 import math
+from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulseward.domain import BEAT_RADIUS, BEAT_THRESHOLD, MIN_SAMPLES, SAMPLES_PER_SECOND, SEGMENT
+from pulseward.domain import BEAT_RADIUS, BEAT_THRESHOLD, MIN_SAMPLES, PATIENT, SAMPLES_PER_SECOND, SEGMENT
 from pulseward.functions.bitmaps import WORD_SIZE, count_below, position_bit, stretches, word_start
 from pulseward.functions.numeric import finite_or_null, is_finite, sum_if
 from pulseward.operators.ordered import (
     BLOCK,
     group_min,
-    last_before,
     max_before,
     position_block,
+    record_block,
     sum_before,
     with_margins,
     with_running,
     without_margins,
 )
-from pulseward.operators.segments import place_segments
 from pulseward.session import spread
+from pulseward.sources.storage import materialize
 
 # The moving energy spans this many samples, about 150 ms.
 ENERGY_WIDTH = 19
 STRIP_SIZE = 32
+_BLOCK_KEY = (*SEGMENT, BLOCK)
 
 
 def cleaned_samples(samples: DataFrame) -> DataFrame:
     """Each sample of the segments that are long enough, once, with a missing amplitude as 0.
 
-    Short segments are found from the words and name their own few strips for removal. That anti-join is on
-    the strips' key, so it shares their one shuffle.
+    The blocks of short segments name their own few strips for removal. That anti-join is on the strips' key,
+    so it shares their one scan and shuffle.
     """
-    words = _words(samples)
-    short = words.join(_short_segments(words), list(SEGMENT), "left_semi")
-    dropped = _positions(short).select(*SEGMENT, _strip_start().alias("strip_i"))
-    kept = _strips(samples).join(dropped.hint("shuffle_hash"), dropped.columns, "left_anti")
+    strips, n_rows = _strips(_keyed(samples)), F.sum(F.size(F.array_compact("amplitudes")))
+    blocks = strips.groupBy(*SEGMENT, position_block("strip_i")).agg(
+        n_rows.alias("n_rows"), F.when(n_rows < MIN_SAMPLES, F.collect_list("strip_i")).alias("strips")
+    )
+    short = _with_sig_len(blocks, SEGMENT).where(F.col("sig_len") < MIN_SAMPLES)
+    dropped = short.select(*SEGMENT, F.explode("strips").alias("strip_i"))
+    kept = strips.join(dropped.hint("shuffle_hash"), dropped.columns, "left_anti")
     return _unstrip(kept).select(
         *SEGMENT, "sample_i", F.nanvl("value", F.lit(0.0)).alias("amplitude"), F.isnan("value").alias("was_missing")
     )
@@ -112,78 +118,118 @@ def slope_energy(samples: DataFrame, width: int = ENERGY_WIDTH) -> DataFrame:
     )
 
 
-def peaks(samples: DataFrame, threshold: float = BEAT_THRESHOLD, radius: int = BEAT_RADIUS) -> DataFrame:
-    """Samples above the threshold, higher than those up to ``radius`` before and no lower than those after.
-
-    Only a sample that is above the threshold itself can outdo one, so all others are dropped in the scan.
-    """
-    if threshold < 0:
-        raise ValueError("the threshold must not be negative, because missing samples count as 0")
-    amplitude = F.col("amplitude")
-    high = samples.where((amplitude > threshold) & (amplitude < math.inf))
-    high = high.select(*SEGMENT, F.col("sample_i").alias("beat_i"), "amplitude").distinct()
-    in_order = Window.partitionBy(*SEGMENT, BLOCK).orderBy("beat_i")
-
-    def highest(first: int, last: int) -> Column:
-        return F.coalesce(F.max(amplitude).over(in_order.rangeBetween(first, last)), F.lit(threshold))
-
-    is_peak = (amplitude > highest(-radius, -1)) & (amplitude >= highest(1, radius))
-    assessed = with_margins(high, "beat_i", radius, radius).withColumn("is_peak", is_peak)
-    return without_margins(assessed, "beat_i").where("is_peak").drop("is_peak")
-
-
 def numbered_beats(samples: DataFrame) -> DataFrame:
-    """The peaks of the segments that are long enough, with ``beat_no`` counting from 1 in each."""
-    numbered = with_running(
-        peaks(samples), SEGMENT, ["beat_i"], position_block("beat_i"), n_before=sum_before(F.lit(1))
-    )
-    beats = numbered.select(*SEGMENT, "beat_i", "amplitude", (F.col("n_before") + 1).alias("beat_no"))
-    return beats.join(_short_segments(_words(samples)), list(SEGMENT), "left_anti")
+    """The beats of the segments that are long enough, with ``beat_no`` counting from 1 in each."""
+    beats = F.sort_array(F.collect_list(F.when(F.col("beat_i").isNotNull(), F.struct("beat_i", "amplitude"))))
+    by_block = _marked_words(samples).groupBy(*_BLOCK_KEY)
+    blocks = materialize(by_block.agg(_row_count().alias("n_rows"), beats.alias("beats")))
+    n_before = F.zeroifnull(F.sum("n_beats").over(_earlier(SEGMENT, BLOCK))).alias("n_before")
+    starts = _long_enough(blocks.withColumn("n_beats", F.size("beats")), SEGMENT).select(*_BLOCK_KEY, n_before)
+    placed = blocks.join(starts.hint("shuffle_hash"), list(_BLOCK_KEY))
+    numbered = placed.select(*SEGMENT, "n_before", F.posexplode("beats").alias("place", "beat"))
+    return numbered.select(*SEGMENT, "beat.*", (F.col("n_before") + F.col("place") + 1).alias("beat_no"))
 
 
 def heart_rate_series(samples: DataFrame, fs: float = SAMPLES_PER_SECOND) -> DataFrame:
     """The heart rate at every sample of the long enough segments, and its place in the patient's series.
 
-    A sample has the rate set by its segment's last two beats up to it, and 0 until there are two. Places
-    and rates are worked out per word; rows per sample appear only after the last shuffle.
+    A sample has the rate set by its segment's last two beats up to it, and 0 until there are two. A block
+    learns its place and the two beats before it from one summary row; rows per sample appear only after that.
     """
-    beats = with_running(
-        peaks(samples), SEGMENT, ["beat_i"], position_block("beat_i"), previous_i=max_before("beat_i")
-    )
-    rate = (60 * fs / (F.col("beat_i") - F.col("previous_i"))).cast("float")
-    changes = beats.groupBy(*SEGMENT, word_start(F.col("beat_i")).alias("word_i")).agg(
-        F.sort_array(F.collect_list(F.struct("beat_i", rate.alias("hr"))), asc=False).alias("changes")
+    words = (
+        _marked_words(samples)
+        .groupBy(*_BLOCK_KEY, "word_i")
+        .agg(F.bit_or("present").alias("present"), F.sort_array(F.collect_list("beat_i"), asc=False).alias("beats"))
     )
-    words = _words(samples)
-    counted = with_running(
-        words.join(changes, [*SEGMENT, "word_i"], "left"),
-        SEGMENT,
-        ["word_i"],
-        position_block("word_i"),
-        rows_before=sum_before(F.bit_count("present")),
-        rate_before=last_before(F.get("changes", 0)["hr"], "word_i"),
+    last_two = F.slice(F.sort_array(F.flatten(F.collect_list("beats")), asc=False), 1, 2)
+    blocks = words.groupBy(*_BLOCK_KEY).agg(_row_count().alias("n_rows"), last_two.alias("beats"))
+    earlier_words = _earlier(_BLOCK_KEY, "word_i")
+    counted = _with_beats_before(words.withColumn("rows_before", _row_count().over(earlier_words)), earlier_words)
+    placed = counted.join(_block_starts(blocks).hint("shuffle_hash"), list(_BLOCK_KEY)).select(
+        *SEGMENT,
+        "word_i",
+        "present",
+        (F.col("block_start") + F.zeroifnull("rows_before")).alias("word_start"),
+        F.array_compact(F.concat("beats", "beats_before", "beats_outside")).alias("beats"),
     )
-    segments = place_segments(_segment_sizes(words).where(F.col("sig_len") >= MIN_SAMPLES))
-    placed = counted.join(segments.select(*SEGMENT, "segment_start"), list(SEGMENT))
-
     position = F.col("sample_i")
-    latest_first = [F.get("changes", n) for n in range(math.ceil(WORD_SIZE / (BEAT_RADIUS + 1)))]
-    rates = [F.when(change["beat_i"] <= position, change["hr"]) for change in latest_first]
-    series_i = F.col("segment_start") + F.col("rows_before") + count_below(F.col("present"), position)
-    return _positions(spread(placed, *SEGMENT, "word_i")).select(
+    latest_first = [F.get("beats", n) for n in range(math.ceil(WORD_SIZE / (BEAT_RADIUS + 1)) + 2)]
+    rates = [F.when(beat <= position, 60 * fs / (beat - previous)) for beat, previous in pairwise(latest_first)]
+    return _positions(placed).select(
         *SEGMENT,
         "sample_i",
-        series_i.alias("series_i"),
-        F.coalesce(*rates, F.col("rate_before"), F.lit(0).cast("float")).alias("hr"),
+        (F.col("word_start") + count_below(F.col("present"), position)).alias("series_i"),
+        F.coalesce(*rates, F.lit(0.0)).cast("float").alias("hr"),
     )
 
 
+def _marked_words(samples: DataFrame) -> DataFrame:
+    """The ``present`` positions by block and word, from one scan. A sample above the threshold is a row of its own.
+
+    It has a ``beat_i`` if it is higher than those up to the radius before and no lower than those after. Only a
+    sample that is above the threshold itself can outdo it, so the amplitudes of all others are dropped in the scan.
+    """
+    amplitude, position = F.col("amplitude"), F.col("sample_i")
+    is_high = (amplitude > BEAT_THRESHOLD) & (amplitude < math.inf)
+    high = F.when(is_high, position).alias("high_i"), F.when(is_high, amplitude).alias("amplitude")
+    by_word = _keyed(samples).groupBy(*SEGMENT, word_start(position).alias("word_i"), *high)
+    words = by_word.agg(F.bit_or(position_bit(position)).alias("present"))
+    bordered = with_margins(words.withColumn("at_i", F.coalesce("high_i", "word_i")), "at_i", BEAT_RADIUS, BEAT_RADIUS)
+    in_order = Window.partitionBy(*_BLOCK_KEY).orderBy("at_i")
+
+    def highest(first: int, last: int) -> Column:
+        return F.coalesce(F.max(amplitude).over(in_order.rangeBetween(first, last)), F.lit(BEAT_THRESHOLD))
+
+    is_peak = (amplitude > highest(-BEAT_RADIUS, -1)) & (amplitude >= highest(1, BEAT_RADIUS))
+    marked = spread(bordered.drop("high_i"), *_BLOCK_KEY).withColumn("beat_i", F.when(is_peak, F.col("at_i")))
+    return marked.where(F.col(BLOCK) == position_block("at_i"))
+
+
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """For each block of a long enough segment: its ``block_start`` in the series, and the two ``beats_outside``."""
+    # Neighbouring segments are lined up together, so one shuffle serves the windows over both.
+    neighbours = blocks.withColumn("records", record_block("record_name")).repartition(*PATIENT, "records")
+    segment, order = [*PATIENT, "records", "record_name"], ["record_name", "block_no"]
+    carried = _with_beats_before(_long_enough(neighbours, segment), _earlier(segment, BLOCK))
+    renamed = carried.withColumnsRenamed({BLOCK: "block_no", "beats_before": "beats_outside"})
+    starts = with_running(renamed, PATIENT, order, F.col("records"), block_start=sum_before("n_rows"))
+    return starts.select(*SEGMENT, F.col("block_no").alias(BLOCK), "block_start", "beats_outside")
+
+
+def _with_beats_before(rows: DataFrame, earlier: WindowSpec) -> DataFrame:
+    """Add ``beats_before``, the last two of the earlier rows' ``beats``. Both have the latest first."""
+    last = F.max(F.get("beats", 0)).over(earlier)
+    one_before_own_last = F.when(F.size("beats") > 0, F.coalesce(F.get("beats", 1), "last_i"))
+    both = F.array("last_i", F.max(one_before_own_last).over(earlier))
+    return rows.withColumn("last_i", last).withColumn("beats_before", both).drop("last_i")
+
+
+def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _row_count() -> Column:
+    return F.sum(F.bit_count("present"))
+
+
+def _with_sig_len(blocks: DataFrame, segment: Sequence[str]) -> DataFrame:
+    """Add each segment's number of distinct samples to the summaries of its blocks."""
+    return blocks.withColumn("sig_len", F.sum("n_rows").over(Window.partitionBy(*segment)))
+
+
+def _long_enough(blocks: DataFrame, segment: Sequence[str]) -> DataFrame:
+    return _with_sig_len(blocks, segment).where(F.col("sig_len") >= MIN_SAMPLES)
+
+
+def _keyed(samples: DataFrame) -> DataFrame:
+    """With the null tests that joins imply already in place, all uses of the samples share one scan."""
+    return samples.where(F.col("patient_id").isNotNull() & F.col("record_name").isNotNull())
+
+
 def _words(samples: DataFrame) -> DataFrame:
     """Per word starting at ``word_i``, the positions that are ``present`` and whose amplitude is ``known``."""
     bit = position_bit(F.col("sample_i"))
-    # With the null tests that joins imply already in place, all uses of the words share one scan.
-    keyed = samples.where(F.col("patient_id").isNotNull() & F.col("record_name").isNotNull())
-    return keyed.groupBy(*SEGMENT, word_start(F.col("sample_i")).alias("word_i")).agg(
+    return _keyed(samples).groupBy(*SEGMENT, word_start(F.col("sample_i")).alias("word_i")).agg(
         F.bit_or(bit).alias("present"), F.bit_or(F.when(is_finite("amplitude"), bit).otherwise(0)).alias("known")
     )
 
@@ -214,12 +260,3 @@ def _unstrip(strips: DataFrame) -> DataFrame:
     """One row per present position of each strip: its ``slot`` in the strip, ``sample_i`` and ``value``."""
     slots = strips.select("*", F.posexplode("amplitudes").alias("slot", "value"))
     return slots.where(F.col("value").isNotNull()).withColumn("sample_i", F.col("strip_i") + F.col("slot"))
-
-
-def _short_segments(words: DataFrame) -> DataFrame:
-    return _segment_sizes(words).where(F.col("sig_len") < MIN_SAMPLES)
-
-
-def _segment_sizes(words: DataFrame) -> DataFrame:
-    """Each segment's number of distinct rows, as ``sig_len``."""
-    return words.groupBy(*SEGMENT).agg(F.sum(F.bit_count("present")).alias("sig_len"))

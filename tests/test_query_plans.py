@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from pulseward.operators import samples
 from pulseward.queries import archive, features, rates, records, signals
 from pulseward.sources.archive import read_archive
+from pulseward.sources.storage import materialize
 from pulseward.sources.tables import read_table
 
 
@@ -46,15 +48,42 @@ def test_listings_read_no_file_content(spark, sample_tables, plan, query):
 
 @pytest.mark.parametrize(
     ("query", "position"),
-    [(signals.beat_energy, "strip_i"), (signals.detect_beats, "beat_i"), (rates.recording_coverage, "start_i")],
+    [(signals.beat_energy, "strip_i"), (signals.samples_to_heart_rate, "at_i"), (rates.recording_coverage, "start_i")],
 )
 def test_windows_over_positions_see_one_block_at_a_time(spark, sample_tables, plan, query, position):
     windows = re.findall(rf"windowspecdefinition\(([^()]*){position}#\d+L ASC", plan(query(spark, sample_tables)))
     assert windows and all("_block" in partitioning for partitioning in windows)
 
 
+@pytest.fixture
+def executed(capsys, set_option):
+    """The plan by which rows were computed without broadcasts."""
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def explain(rows) -> str:
+        rows.toArrow()
+        rows.explain()
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    return explain
+
+
+@pytest.mark.parametrize("query", [signals.clean_samples, signals.detect_beats, signals.samples_to_heart_rate])
+def test_samples_are_read_once_and_joined_by_block(spark, sample_tables, executed, monkeypatch, query):
+    steps = []
+    monkeypatch.setattr(samples, "materialize", lambda rows: steps.append(executed(rows)) or materialize(rows))
+    final = executed(query(spark, sample_tables)) + "".join(steps)
+    join_keys = re.findall(r"Join(?:\(skew=true\))? \[([^]]*)]", final)
+    assert final.count("FileScan") == 1 and final.count("- Exchange") <= 8
+    assert join_keys and all("_block" in keys or "strip_i" in keys for keys in join_keys)
+
+
+@pytest.mark.parametrize("query", [signals.beats_to_rate_runs, signals.stay_features_from_beats])
+def test_marked_beats_are_read_once(spark, sample_tables, executed, query):
+    assert len(re.findall(r"FileScan.*beat_i", executed(query(spark, sample_tables)))) == 1
+
+
 def test_filters_reach_the_scans(spark, sample_tables, plan):
-    assert "GreaterThan(amplitude,0.5)" in plan(signals.detect_beats(spark, sample_tables))
     assert "EqualTo(id,7)" in plan(records.patient_timeline(spark, sample_tables, 7))
     one_batch = read_archive(spark, read_table(spark, sample_tables, "wave_files"), [6])
     assert "StringStartsWith(object_key,1.0/p06/)" in plan(one_batch)
