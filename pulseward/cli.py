@@ -13,7 +13,7 @@ from pulseward.functions.qrs import adaptive_beats
 from pulseward.functions.signals import threshold_beats
 from pulseward.models.forest import ForestSettings
 from pulseward.operators.results import ResultOptions, patient_hours
-from pulseward.plans import archive_tables, extraction, incremental, prediction
+from pulseward.plans import archive_tables, extraction, feature_files, incremental, prediction
 from pulseward.plans.extraction import ExtractionSettings
 from pulseward.queries import archive, features, files, mortality, rates, records, signals, streams
 from pulseward.session import build_session
@@ -90,6 +90,12 @@ def predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def relabel(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rewrite training files with the outcomes that the patient sheet now states."""
+    rows = feature_files.relabel_training_files(spark, options.training, options.patients, options.output)
+    return rows.groupBy("action").count().orderBy("action")
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Do everything in one go, from the archive to the result table."""
     return prediction.predict_from_archive(
@@ -173,9 +179,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(update, _add_archive, _add_output, _add_beats)
     add(pack, _add_output).add_argument("--archive", required=True, help=_ARCHIVE_HELP)
 
-    options = add(predict, _add_output, _add_results, _add_forest, _add_scores)
-    options.add_argument("--training", required=True, help="the TrainFeatures folder")
-    options.add_argument("--prediction", required=True, help="the PredictFeatures folder")
+    options = add(predict, _add_training, _add_output, _add_results, _add_forest, _add_scores)
+    options.add_argument("--prediction", required=True, help="the PredictFeatures folder, or a glob of its folders")
+    add(relabel, _add_training, _add_patients, _add_output)
 
     add(run, _add_archive, _add_output, _add_beats, _add_hours, _add_results, _add_forest, _add_scores)
     add(train, _add_features, _add_output, _add_forest)
@@ -200,9 +206,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_archive(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--archive", required=True, help=_ARCHIVE_HELP)
+    _add_patients(parser)
+
+
+def _add_patients(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--patients", required=True, help="the patient sheet, as CSV or Parquet")
 
 
+def _add_training(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--training", required=True, help="a folder of training files or batch folders, or a glob")
+
+
 def _add_beats(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--detector", choices=DETECTORS, default="threshold", help="how beats are found")
     parser.add_argument("--prefer-ecg", action="store_true", help="use the first ECG lead rather than channel 0")

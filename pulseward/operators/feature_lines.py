@@ -27,12 +27,21 @@ def in_folder(folder: str) -> Column:
     return F.col("file_path").startswith(f"{folder}/")
 
 
+def folder_number(path: Column | str = "file_path") -> Column:
+    """The batch or patient that a file's folder is named after; null for a file that lies anywhere else."""
+    return F.regexp_extract(path, _PATH, 1).try_cast("bigint")
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's typed fields, its ``folder_no``, and the first ``reason`` to reject it, if any."""
+    """Add each line's typed fields, and the first ``reason`` to reject it, if any.
+
+    Lines that do not come with a ``folder_no`` get that of their path.
+    """
+    if "folder_no" not in lines.columns:
+        lines = lines.withColumn("folder_no", folder_number())
     fields = F.col("fields")
     features = [F.get(fields, place).try_cast("double").alias(name) for place, name in enumerate(FEATURES)]
     values = F.struct(
-        F.regexp_extract("file_path", _PATH, 1).try_cast("bigint").alias("folder_no"),
         F.size(fields).alias("n_fields"),
         F.col("line_text").rlike(rf"\A(?:{_NUMBER},){{{len(FEATURES)}}}").alias("has_numbers"),
         *features,

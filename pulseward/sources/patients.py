@@ -12,16 +12,31 @@ def read_patients(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """``row_id``, ``subject_id`` and ``expire_flag`` of every row of the sheet.
 
     ``source`` is a DataFrame, a path ending in ``.csv`` or ``.csv.gz``, or the path of a Parquet table.
-    CSV columns are found by name. A flag other than 0 or 1 becomes null there, and a row without a
-    readable subject is left out.
+    CSV columns are found by name, and only ``SUBJECT_ID`` and ``EXPIRE_FLAG`` are needed. A flag other than
+    0 or 1 becomes null there, and a row without a readable subject is left out.
     """
-    if isinstance(source, str) and source.lower().endswith((".csv", ".csv.gz")):
-        sheet = spark.read.csv(literal_path(source), header=True, multiLine=True, escape='"')
-        return sheet.select(
-            parse_id(F.trim("ROW_ID")).alias("row_id"),
-            parse_id(F.trim("SUBJECT_ID")).alias("subject_id"),
-            parse_flag(F.trim("EXPIRE_FLAG")).alias("expire_flag"),
-        ).where(F.col("subject_id").isNotNull())
     if isinstance(source, str):
-        source = read_parquet(spark, TABLE_SCHEMAS["patients"], source)
+        is_csv = source.lower().endswith((".csv", ".csv.gz"))
+        source = _read_sheet(spark, source) if is_csv else read_parquet(spark, TABLE_SCHEMAS["patients"], source)
+    if "row_id" not in map(str.lower, source.columns):
+        source = _with_row_ids(source)
     return source.select("row_id", "subject_id", "expire_flag")
+
+
+def _read_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """A file is split among tasks, unless a line ends inside quotes: then only its start tells where records begin."""
+    ends_in_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    has_broken_lines = not spark.read.text(literal_path(path)).where(ends_in_quotes).isEmpty()
+    sheet = spark.read.csv(literal_path(path), header=True, multiLine=has_broken_lines, escape='"')
+    parsers = {"subject_id": parse_id, "expire_flag": parse_flag}
+    if "row_id" in map(str.lower, sheet.columns):
+        parsers["row_id"] = parse_id
+    typed = sheet.select(*(parse(F.trim(name)).alias(name) for name, parse in parsers.items()))
+    return typed.where(F.col("subject_id").isNotNull())
+
+
+def _with_row_ids(sheet: DataFrame) -> DataFrame:
+    """Ids that tell a subject's rows apart, and that stay the same when the sheet is reordered or extended."""
+    counted = sheet.groupBy("subject_id", "expire_flag").count()
+    copies = counted.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "count")))
+    return copies.withColumn("row_id", F.xxhash64("subject_id", "copy_no", "expire_flag"))

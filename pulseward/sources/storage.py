@@ -5,19 +5,19 @@ which Spark's readers skip because of the underscore.
 """
 
 import logging
+import posixpath
 import re
 import tempfile
 from collections.abc import Iterable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseward.session import default_settings, is_local, literal_rows
+from pulseward.session import is_local, literal_rows
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 STAGING, SUPERSEDED, REPORTS = "_staging", "_superseded", "reports"
-MAX_OPEN_FILES_PER_TASK = 12
 
 log = logging.getLogger(__name__)
 
@@ -61,16 +61,9 @@ def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
-def unsorted_partitions(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, a task that writes a few partitions keeps a file open for each. Otherwise it would
-    first sort all its rows by partition."""
-    return default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES_PER_TASK)})
-
-
 def store(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:
     """Write the rows as a new Parquet table, with any options for the writer, and return it as read back."""
-    with unsorted_partitions(rows.sparkSession):
-        rows.write.options(**options).parquet(path, partitionBy=partition_by)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).select(*rows.columns)
 
 
@@ -86,6 +79,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -100,6 +99,22 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which gets its name only when it is complete."""
+    unfinished = f"{posixpath.dirname(path)}/_{uuid4().hex}"
+    filesystem, location = _locate(spark, unfinished)
+    with closing(filesystem.create(location)) as file:
+        file.write(text.encode())
+    move(spark, unfinished, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
     filesystem, origin = _locate(spark, source)

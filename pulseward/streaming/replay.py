@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.sources.storage import create_folder, exists, move, unsorted_partitions
+from pulseward.sources.storage import create_folder, exists, move
 from pulseward.streaming.job import StreamJob
 
 
@@ -17,8 +17,7 @@ def replay(job: StreamJob, history: DataFrame, arrival: Column, n_deliveries: in
     shares = [delivery / n_deliveries for delivery in range(1, n_deliveries)]
     borders = history.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     delivery = sum(((arrival > border).cast("int") for border in borders), F.lit(0))
-    with unsorted_partitions(spark):
-        history.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
+    history.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
 
     deliveries = [f"delivery={n}" for n in range(n_deliveries) if exists(spark, f"{waiting}/delivery={n}")]
     midway = (len(deliveries) + 1) // 2

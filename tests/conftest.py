@@ -28,6 +28,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def set_option(spark):
+    """A function that changes a setting of the session until the test ends."""
+    changed = []
+
+    def change(key: str, value: object) -> None:
+        changed.append(key)
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """The folder of generated tables that look like a hospital's."""

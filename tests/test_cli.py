@@ -54,6 +54,24 @@ def test_extract_predict_and_look_up(spark, ward, tmp_path, capsys):
     assert capsys.readouterr().out.count("|31 |Test") == 12
 
 
+def test_a_two_column_sheet_and_training_files_in_any_layout(spark, ward, tmp_path, capsys):
+    sheet = tmp_path / "sheet.csv"
+    pd.read_csv(ward / "PATIENTS.csv").drop(columns="ROW_ID").to_csv(sheet, index=False)
+    command(f"extract --archive {ward} --patients {sheet} --output {tmp_path} --hour-samples 2000 --batches-per-pass 8")
+    command(f"relabel --training {tmp_path}/TrainFeatures/*/*.csv --patients {sheet} --output {tmp_path}/flat")
+    assert "|confirmed|30 " in capsys.readouterr().out
+
+    results = []
+    for training, prediction in (("TrainFeatures", ""), ("flat/TrainFeatures", ""), ("flat/TrainFeatures/*.csv", "/*")):
+        table = f"{tmp_path}/results-{len(results)}"
+        command(
+            f"predict --training {tmp_path}/{training} --prediction {tmp_path}/PredictFeatures{prediction} "
+            f"--results {table} --output {tmp_path}"
+        )
+        results.append(sorted(result_table(spark, table).read().collect()))
+    assert len(results[0]) == 2 and results[0] == results[1] == results[2]
+
+
 def test_one_run_from_the_archive_to_a_result_table(spark, ward, tmp_path):
     command(
         f"run --archive {ward} --patients {ward}/PATIENTS.csv --output {tmp_path} --results {tmp_path}/results "

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pulseward.domain import RESULT_COLUMNS, RESULT_SCHEMA
 from pulseward.operators.results import patient_hours
 from pulseward.plans.prediction import predict_from_archive
-from pulseward.session import default_settings
 from pulseward.sources import database as jdbc
 from pulseward.sources.database import Database, append_results, open_results, read_results
 from tests.building import frame
@@ -95,8 +94,8 @@ def test_settings_come_from_an_ini_file_and_keep_the_password_out_of_logs(tmp_pa
     assert "50%x" not in repr(database)
 
 
-def test_a_session_can_name_the_database_for_the_queries(spark, database, tmp_path):
+def test_a_session_can_name_the_database_for_the_queries(spark, database, tmp_path, set_option):
     (tmp_path / "db.ini").write_text(f"[postgresql]\nurl = {database.url}\n")
-    with default_settings(spark, {jdbc.DATABASE_SETTING: f"{tmp_path}/db.ini"}):
-        assert Database.of_session(spark) == database
     assert Database.of_session(spark) != database
+    set_option(jdbc.DATABASE_SETTING, f"{tmp_path}/db.ini")
+    assert Database.of_session(spark) == database
