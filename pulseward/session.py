@@ -2,9 +2,8 @@
 
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +28,10 @@ DEFAULT_SETTINGS = {
     # Jobs with many steps, and each delivery of a stream, then find their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A task that writes a few partitions keeps a file open for each, instead of first sorting all its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # There is a folder per patient, and listing them would otherwise take a task each, up to 10,000.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
 }
 MAX_CONCURRENT_ACTIONS = 24
 BYTES_PER_TASK = 2**28
@@ -49,19 +52,6 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of the SQL settings that the session has not chosen."""
-    missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in missing.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
-
-
 def adopt_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Give a session those of the SQL settings that its owner has not chosen.
 

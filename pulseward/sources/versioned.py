@@ -1,13 +1,13 @@
 """Parquet tables that take one delivery of changes after another.
 
-Each delivery is written to a new folder named after its *version*, and counts once Spark has put its
-``_SUCCESS`` marker there. A write that stops midway therefore leaves the table as it was, a version written
+Each delivery is written to a new folder named after its *version*, and counts once that version's
+manifest names it. A write that stops midway therefore leaves the table as it was, a version written
 twice counts once, and a write costs what its changes cost, not what the table does. Every 16 versions are
 merged into one folder, as are every 16 of those, so a reader opens few folders and a row is rewritten only
-a few times. A table has one writer at a time.
+a few times. Files are ordered by a whole-number column, usually the patient, so that reading a few of its values
+skips the others. A table has one writer at a time.
 """
 
-import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -18,23 +18,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulseward.session import with_keys
-from pulseward.sources.storage import child_names, exists, read_parquet
+from pulseward.sources.key_ranges import covering_ranges, in_ranges
+from pulseward.sources.manifests import latest_manifest, record_manifest
+from pulseward.sources.storage import child_names, read_parquet
 
 FOLDERS_PER_MERGE = 16
+MANIFESTS = "_manifests"
 _FOLDER_NAME = re.compile(r"([0-9]{12})-([0-9]{12})-[0-9a-f]{32}")
 
 
 class _Folder(NamedTuple):
     first_version: int
     last_version: int
-    path: str
+    name: str
 
 
 class VersionedTable:
     """The folders of a table. Subclasses say how it is written and how its changes add up to rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, order: str = "patient_id"):
+        self.spark, self.path, self.schema, self.order = spark, path, schema, order
         self.columns = StructType.fromDDL(schema).names
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
@@ -45,6 +48,8 @@ class VersionedTable:
         folders = self._current_folders(before)
         changes = self._changes(folders)
         if among is not None and folders:
+            if self.order in among.columns:
+                changes = changes.where(in_ranges(self.order, covering_ranges(among, F.col(self.order))))
             changes = with_keys(changes, among)
         return self._rows(self._merge(changes) if len(folders) > 1 else changes)
 
@@ -56,7 +61,8 @@ class VersionedTable:
         """The folders that neither the latest version nor the one before needs, for a retention job."""
         latest = self.next_version() - 1
         needed = {*self._current_folders(), *self._current_folders(before=latest)}
-        return [each.path for each in self._all_folders() if each not in needed and each.last_version < latest]
+        folders = _parse_folders(child_names(self.spark, self.path))
+        return [f"{self.path}/{each.name}" for each in folders if each not in needed and each.last_version < latest]
 
     def _merge(self, changes: DataFrame) -> DataFrame:
         """The net effect of changes, which carry their ``_version`` and whether they are ``_deleted``."""
@@ -68,41 +74,44 @@ class VersionedTable:
         if deleted is not None:
             changes = changes.unionByName(deleted.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
         written = self._write(changes, version, version)
+        folders = self._compacted([written, *self._current_folders(before=version)], version)
+        record_manifest(self.spark, f"{self.path}/{MANIFESTS}", version, [folder.name for folder in folders])
+        return self._rows(self._changes([written]))
 
+    def _compacted(self, folders: list[_Folder], version: int) -> list[_Folder]:
+        """The folders, with the latest ones merged into one if the version completes a group."""
         span = 1
         while (version + 1) % (span * FOLDERS_PER_MERGE) == 0:
             span *= FOLDERS_PER_MERGE
-        if span > 1:
-            first = version + 1 - span
-            recent = [each for each in self._current_folders(version + 1) if each.first_version >= first]
-            self._write(self._merge(self._changes(recent)), first, version)
-        return self._rows(self._changes([written]))
+        if span == 1:
+            return folders
+        first = version + 1 - span
+        merged = self._merge(self._changes([each for each in folders if each.first_version >= first]))
+        if self.order in self.columns:
+            # The hash lets the rows of a long stay fill several files.
+            merged = merged.repartitionByRange(self.order, F.xxhash64(*self.columns))
+        return [self._write(merged, first, version), *(each for each in folders if each.first_version < first)]
 
     def _write(self, changes: DataFrame, first: int, last: int) -> _Folder:
-        folder = _Folder(first, last, f"{self.path}/{first:012d}-{last:012d}-{uuid4().hex}")
-        writer = changes.withColumn("_version", F.lit(last).cast("bigint")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.path)
+        folder = _Folder(first, last, f"{first:012d}-{last:012d}-{uuid4().hex}")
+        ordered = changes.sortWithinPartitions(self.order) if self.order in self.columns else changes
+        ordered.withColumn("_version", F.lit(last).cast("bigint")).write.parquet(f"{self.path}/{folder.name}")
         return folder
 
     def _changes(self, folders: Sequence[_Folder]) -> DataFrame:
         schema = f"{self.schema}, _deleted BOOLEAN, _version BIGINT"
-        return read_parquet(self.spark, schema, *(folder.path for folder in folders))
+        return read_parquet(self.spark, schema, *(f"{self.path}/{folder.name}" for folder in folders))
 
     def _rows(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_deleted")).select(*self.columns)
 
-    def _all_folders(self) -> list[_Folder]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path)))
-        return [_Folder(int(name[1]), int(name[2]), f"{self.path}/{name[0]}") for name in names]
-
     def _current_folders(self, before: int | None = None) -> list[_Folder]:
-        """The fewest finished folders that hold each version once."""
-        current, end = [], math.inf if before is None else before
-        for folder in sorted(self._all_folders(), key=lambda each: (-each.last_version, each.first_version)):
-            if folder.last_version < end and exists(self.spark, f"{folder.path}/_SUCCESS"):
-                current.append(folder)
-                end = folder.first_version
-        return current
+        """The folders that together hold each version once."""
+        return _parse_folders(latest_manifest(self.spark, f"{self.path}/{MANIFESTS}", before))
+
+
+def _parse_folders(names: Sequence[str]) -> list[_Folder]:
+    return [_Folder(int(name[1]), int(name[2]), name[0]) for name in filter(None, map(_FOLDER_NAME.fullmatch, names))]
 
 
 class AppendTable(VersionedTable):

@@ -5,7 +5,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pulseward.session import default_settings, task_count
 from pulseward.sources.storage import literal_path
 from pulseward.sources.tables import TABLE_SCHEMAS
 
@@ -16,21 +15,13 @@ INBOX_OPTIONS = {
     # Spark would otherwise skip a file that was written a week before the newest one but arrives after it.
     "maxFileAge": "36500d",
 }
-# State lives on the executors' disks and not on their heaps, and only its changes go to the checkpoint.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 class StreamJob(ABC):
     """A stream that keeps its progress and tables in ``folder``, and resumes from there when started again.
 
     Tables are written with the micro-batch's id as their version, and read as they were before it, so a
-    micro-batch that Spark runs again after a failure has no second effect.
+    micro-batch that Spark runs again after a failure has no second effect. No job uses Spark's state store.
     """
 
     input_table: str
@@ -47,9 +38,7 @@ class StreamJob(ABC):
             reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.input_table])
             source = reader.options(**INBOX_OPTIONS).parquet(literal_path(source))
         writer = self.writer(source).option("checkpointLocation", f"{self.folder}/progress")
-        width = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with default_settings(self.spark, STATE_SETTINGS | width):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -6,15 +6,13 @@ A copy bears that same time, so a delivery is compared only with the keys from t
 and Parquet's statistics let the scan skip all others.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.functions.clock import epoch_seconds
 from pulseward.functions.numeric import quotient
 from pulseward.operators.rates import RUN_KEY
+from pulseward.sources.key_ranges import in_ranges
 from pulseward.sources.versioned import AppendTable
 
 # The time is kept as a number because Spark does not push tests on zoneless timestamps into Parquet.
@@ -32,5 +30,5 @@ def unseen_runs(runs: DataFrame, ledger: AppendTable, batch_id: int) -> DataFram
         return distinct
     # One row per week of the calendar.
     spans = runs.groupBy(quotient(receipt, PERIOD_SECONDS)).agg(F.min(receipt), F.max(receipt)).collect()
-    is_touched = reduce(or_, (receipt.between(first, last) for _, first, last in spans), F.lit(False))
+    is_touched = in_ranges("receipt_second", [span[1:] for span in spans])
     return distinct.join(ledger.read(before=batch_id).where(is_touched), list(RUN_KEY), "left_anti")

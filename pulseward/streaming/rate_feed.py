@@ -42,7 +42,7 @@ class RateIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.runs = AppendTable(spark, f"{folder}/runs", _LANDED_SCHEMA)
+        self.runs = AppendTable(spark, f"{folder}/runs", _LANDED_SCHEMA, order="receipt_second")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return rates.valid_runs(stream).writeStream.foreachBatch(self.take_delivery)
@@ -64,7 +64,7 @@ class NewRunsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = AppendTable(spark, f"{folder}/seen_runs", LEDGER_SCHEMA)
+        self.ledger = AppendTable(spark, f"{folder}/seen_runs", LEDGER_SCHEMA, order="receipt_second")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return rates.valid_runs(stream).writeStream.foreachBatch(self.take_delivery)

@@ -1,112 +1,91 @@
 """Streams over the archive's uploads, in which a segment's header and signal may arrive far apart."""
 
-from collections.abc import Iterable, Iterator
+from abc import abstractmethod
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from pulseward.domain import FOLDER, FOLDER_SEGMENT, TRAIN_BATCHES, TRAINING_KEY, TRAINING_SCHEMA
 from pulseward.functions.clock import whole_seconds
-from pulseward.functions.keys import HEADER, in_batches
+from pulseward.functions.keys import SIGNAL, in_batches
 from pulseward.operators.beats import rate_runs
-from pulseward.operators.catalog import segment_files, usable_pairs
+from pulseward.operators.catalog import segment_files
 from pulseward.operators.statistics import rate_histogram
+from pulseward.operators.waveforms import usable_signals
 from pulseward.plans.extraction import ExtractionSettings, labelled_stays
+from pulseward.session import broadcast_if_small, run_together
 from pulseward.sources.patients import read_patients
-from pulseward.sources.storage import read_parquet
-from pulseward.sources.versioned import KeyedTable, TotalsTable
+from pulseward.sources.storage import materialize
+from pulseward.sources.versioned import AppendTable, KeyedTable, TotalsTable
 from pulseward.streaming.job import StreamJob
 
-# Files that wait without their body are hashed to this many entries. It must not change once a job has state.
-LISTING_ENTRIES = 256
-
+_SEGMENT_FIELDS = "batch INT, patient_id BIGINT, record_name STRING"
+_LISTING_SCHEMA = f"{_SEGMENT_FIELDS}, kind STRING, modified_at TIMESTAMP_NTZ, size_bytes BIGINT"
+_PAIR_SCHEMA = f"{_SEGMENT_FIELDS}, ready_at TIMESTAMP_NTZ, wait_seconds BIGINT, signal_bytes BIGINT"
 _HISTOGRAM_SCHEMA = "batch INT, patient_id BIGINT, hr FLOAT, run_len BIGINT"
-_PAIR_SCHEMA = (
-    "batch INT, patient_id BIGINT, record_name STRING, "
-    "ready_at TIMESTAMP_NTZ, wait_seconds BIGINT, signal_bytes BIGINT"
-)
 
 
-def pair_uploads(uploads: DataFrame, entry: Column, **values: Column) -> DataFrame:
-    """One row per segment as soon as both files are there, with ``header_<name>`` and ``signal_<name>``
-    for each of the named values.
+class PairingJob(StreamJob):
+    """A job that is handed each segment once, with the delivery that brings its second file.
 
-    The first file waits in the stream's state, however long, and leaves it when the second arrives. The
-    state therefore holds only files that stand alone, where a stream-stream join would keep every file.
-    Segments with the same ``entry`` wait together, which spares calls to Python.
+    The first file waits in a stored table, however long, and leaves it when the second arrives. A stream-stream
+    join would have to keep every file for ever, because none is too late.
     """
-    files = segment_files(uploads).select(
-        entry.alias("entry"),
-        *FOLDER,
-        "record_name",
-        "kind",
-        *(value.alias(name) for name, value in values.items()),
-    )
-    file_type = files.drop("entry").schema
-    pair_type = StructType(
-        [file_type[name] for name in FOLDER_SEGMENT]
-        + [StructField(f"{side}_{name}", file_type[name].dataType) for side in ("header", "signal") for name in values]
-    )
 
-    def pair(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n_key = len(FOLDER_SEGMENT)
-        waiting = {file[:n_key]: file[n_key:] for file in (state.get[0] if state.exists else ())}
-        for frame in arrivals:
-            pairs = []
-            for _, *file in frame.to_numpy().tolist():
-                segment, (kind, *own) = tuple(file[:n_key]), file[n_key:]
-                other_kind, *other = waiting.pop(segment, (kind,))
-                if other_kind == kind:
-                    waiting[segment] = (kind, *own)
-                else:
-                    pairs.append((*segment, *own, *other) if kind == HEADER else (*segment, *other, *own))
-            if pairs:
-                yield pd.DataFrame(pairs, columns=pair_type.names)
-        if waiting:
-            state.update(([(*segment, *file) for segment, file in waiting.items()],))
-        else:
-            state.remove()
-
-    state_type = StructType([StructField("waiting", ArrayType(file_type))])
-    return files.groupBy("entry").applyInPandasWithState(
-        pair, pair_type, state_type, "append", GroupStateTimeout.NoTimeout
-    )
+    input_table = "wave_files"
+    file_schema = _LISTING_SCHEMA
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.waiting = KeyedTable(spark, f"{folder}/waiting", self.file_schema, FOLDER_SEGMENT)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return segment_files(stream).select(*self.waiting.columns).writeStream.foreachBatch(self.take_delivery)
+
+    def take_delivery(self, arrived: DataFrame, batch_id: int) -> None:
+        """Pair the files among themselves and with those that wait. Only keys, times and sizes are grouped."""
+        key, listing = list(FOLDER_SEGMENT), materialize(arrived.drop("body"))
+        waited = materialize(self.waiting.read(before=batch_id, among=listing.select(*key)))
+        pairs = materialize(_complete_segments(listing.unionByName(waited.drop("body"))))
+        complete = broadcast_if_small(pairs.select(*key))
+        alone, released = arrived.join(complete, key, "left_anti"), waited.join(complete, key, "left_semi")
+        files = arrived.join(complete, key, "left_semi").unionByName(released)
+        run_together(
+            self.spark,
+            [
+                lambda: self.waiting.upsert(alone, batch_id, deleted=released),
+                lambda: self.add_segments(pairs, files, batch_id),
+            ],
+        )
 
+    @abstractmethod
+    def add_segments(self, pairs: DataFrame, files: DataFrame, batch_id: int) -> None:
+        """Take in the segments that one delivery completed, given as one row each and as their files."""
 
-class SegmentPairs(StreamJob):
+
+class SegmentPairs(PairingJob):
     """Appends a row for each segment once its header and its signal have both been uploaded."""
 
-    input_table = "wave_files"
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.pairs = AppendTable(spark, f"{folder}/pairs", _PAIR_SCHEMA)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        entry = F.pmod(F.xxhash64(*FOLDER_SEGMENT), LISTING_ENTRIES)
-        # Times pass through pandas as text, which no time zone can shift.
-        pairs = pair_uploads(stream, entry, at=F.col("modified_at").cast("string"), bytes=F.col("size_bytes"))
-        times = [F.col(name).cast("timestamp_ntz") for name in ("header_at", "signal_at")]
-        announced = pairs.select(
-            *FOLDER_SEGMENT,
-            F.greatest(*times).alias("ready_at"),
-            whole_seconds(F.least(*times), F.greatest(*times)).alias("wait_seconds"),
-            "signal_bytes",
-        )
-        return announced.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
+    def add_segments(self, pairs: DataFrame, files: DataFrame, batch_id: int) -> None:
+        self.pairs.append(pairs, batch_id)
 
     def result(self) -> DataFrame:
-        return read_parquet(self.spark, _PAIR_SCHEMA, f"{self.folder}/pairs")
+        return self.pairs.read()
 
 
-class TrainingFeatures(StreamJob):
+class TrainingFeatures(PairingJob):
     """Keeps the labelled whole-stay features of the training batches current.
 
     A segment is decoded once, when its second file arrives, and added to its folder's stored rate
     histogram. The features of the folders that changed are then derived from their histograms.
     """
 
-    input_table = "wave_files"
+    file_schema = f"{_LISTING_SCHEMA}, object_key STRING, body BINARY"
 
     def __init__(
         self,
@@ -121,17 +100,24 @@ class TrainingFeatures(StreamJob):
         self.histograms = TotalsTable(spark, f"{folder}/histograms", _HISTOGRAM_SCHEMA, {"run_len": F.sum})
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Bodies are large, so only the ten segments that differ in their last digit share an entry.
-        entry = F.xxhash64(*FOLDER, F.substring("record_name", 1, 11))
-        pairs = pair_uploads(stream.where(in_batches(F.col("object_key"), TRAIN_BATCHES)), entry, body=F.col("body"))
-        return pairs.writeStream.foreachBatch(self.add_segments)
-
-    def add_segments(self, pairs: DataFrame, batch_id: int) -> None:
-        """Take in the segments that one delivery completed."""
-        runs = rate_runs(self.settings.find_beats(usable_pairs(pairs.withColumnRenamed("signal_body", "body"))))
+        return super().writer(stream.where(in_batches(F.col("object_key"), TRAIN_BATCHES)))
+
+    def add_segments(self, pairs: DataFrame, files: DataFrame, batch_id: int) -> None:
+        runs = rate_runs(self.settings.find_beats(usable_signals(files)))
         added = self.histograms.add(rate_histogram(runs, FOLDER), batch_id)
-        whole_stays = self.histograms.read(among=added.select(*FOLDER))
+        whole_stays = self.histograms.read(before=batch_id + 1, among=added.select(*FOLDER))
         self.features.upsert(labelled_stays(whole_stays, self.patients), batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read()
+
+
+def _complete_segments(files: DataFrame) -> DataFrame:
+    first, last = F.min("modified_at"), F.max("modified_at")
+    segments = files.groupBy(*FOLDER_SEGMENT).agg(
+        last.alias("ready_at"),
+        whole_seconds(first, last).alias("wait_seconds"),
+        F.max(F.when(F.col("kind") == SIGNAL, F.col("size_bytes"))).alias("signal_bytes"),
+        F.bool_or(F.col("kind") != SIGNAL).alias("has_header"),
+    )
+    return segments.where(F.col("has_header") & F.col("signal_bytes").isNotNull()).drop("has_header")

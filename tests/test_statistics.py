@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pulseward.domain import FEATURES, PATIENT
 from pulseward.functions.numeric import hundredths
 from pulseward.operators import census, clipping, rates, statistics
+from pulseward.queries.rates import approx_monitored_patients
 from pulseward.sources.tables import read_table
 from tests.building import frame, run
-from tests.comparing import run_sql
+from tests.comparing import assert_same_rows, run_sql
 
 HOUR = 100
 
@@ -99,6 +100,15 @@ def test_clipping_equals_clipping_the_samples(runs, samples, monkeypatch, max_ce
         assert row.baseline_hr == pytest.approx(kept.mean())
 
 
+def test_longer_periods_are_counted_from_stored_days_without_the_feed(spark, sample_tables):
+    counts = approx_monitored_patients(spark, sample_tables)
+    days = spark.read.parquet(*counts.inputFiles())
+
+    monitored_days = run_sql("SELECT DISTINCT measured_at::DATE AS day FROM hr_runs", sample_tables)
+    assert_same_rows(days.select("day"), monitored_days)
+    assert_same_rows(counts, census.period_counts(census.daily_sketches(read_table(spark, sample_tables, "hr_runs"))))
+
+
 def test_patient_counts_follow_from_sketches_of_separate_loads(spark, sample_tables):
     feed, is_even = read_table(spark, sample_tables, "hr_runs"), F.col("start_i") % 2 == 0
     sketches = census.daily_sketches(feed.where(is_even)).union(census.daily_sketches(feed.where(~is_even)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseward.plans import merges
 from pulseward.queries import files_sql
-from pulseward.sources import storage, versioned
+from pulseward.sources import key_ranges, manifests, storage, versioned
 from pulseward.sources.tables import read_table
 from pulseward.sources.versioned import AppendTable, KeyedTable, TotalsTable
 from tests.building import frame
@@ -65,6 +65,48 @@ def test_merging_versions_changes_no_row(spark, keyed, tmp_path, monkeypatch):
     assert (len(read_from), len(superseded), read_from & superseded) == (2, 5, set())
 
 
+def test_reading_some_patients_pushes_them_to_the_scan(spark, tmp_path, capsys):
+    table = AppendTable(spark, str(tmp_path), "patient_id BIGINT")
+    table.append(spark.range(1000).toDF("patient_id"))
+
+    rows = table.read(among=frame(spark, [(7,), (8,), (900,)], "patient_id BIGINT"))
+    rows.explain("formatted")
+    assert "And(GreaterThanOrEqual(patient_id,7),LessThanOrEqual(patient_id,8))" in capsys.readouterr().out
+    assert sorted(rows.collect()) == [(7,), (8,), (900,)]
+
+
+@pytest.mark.parametrize("keys", [[], [None, 5], [-(2**63), 0, 2**63 - 1], [n**3 for n in range(-300, 300)]])
+def test_a_few_ranges_cover_any_keys(spark, keys):
+    rows = frame(spark, [(key,) for key in keys], "key BIGINT")
+    ranges = key_ranges.covering_ranges(rows, F.col("key"))
+
+    assert len(ranges) == min(len(set(keys) - {None}), key_ranges.MAX_RANGES)
+    assert {row.key for row in rows.where(key_ranges.in_ranges("key", ranges)).collect()} == set(keys) - {None}
+
+
+def test_finding_the_latest_version_costs_no_more_among_a_thousand(spark, tmp_path, monkeypatch):
+    listings, costs = [], []
+
+    def listed(*arguments) -> list[str]:
+        listings.append(storage.child_names(*arguments))
+        return listings[-1]
+
+    monkeypatch.setattr(manifests, "child_names", listed)
+    for version in range(1000):
+        path = tmp_path.joinpath(*manifests._levels(version))
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(str(version))
+        if version in (99, 999):
+            listings.clear()
+            assert manifests.latest_manifest(spark, str(tmp_path)) == [str(version)]
+            costs.append((len(listings), max(map(len, listings))))
+
+    assert costs[0] == costs[1]
+    tmp_path.joinpath(*manifests._levels(1000)[:-1], "_unfinished").mkdir(parents=True)
+    found = [manifests.latest_manifest(spark, str(tmp_path), before) for before in (0, 500, 1005)]
+    assert found == [[], ["499"], ["999"]]
+
+
 def test_labels_do_not_depend_on_the_order_or_repetition_of_deliveries(spark, awkward_tables, tmp_path):
     table, files = merges.label_table(spark, f"{tmp_path}/labels"), read_table(spark, awkward_tables, "patient_files")
     merges.start_labels(table, read_table(spark, awkward_tables, "patients"))

@@ -1,14 +1,21 @@
 """Streams give the same result when rows come late, twice or out of order, and when a delivery is redone."""
 
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from pulseward.functions.clock import epoch_seconds
 from pulseward.functions.signals import threshold_beats
 from pulseward.plans.extraction import ExtractionSettings
-from pulseward.queries import rates_sql, streams_sql
+from pulseward.queries import archive_sql, rates_sql, streams_sql
+from pulseward.session import run_together
+from pulseward.sources.storage import store
+from pulseward.sources.tables import read_table
 from pulseward.streaming import rate_feed, uploads
+from pulseward.streaming.replay import replay
 from tests.building import AUTUMN, SPRING, arrow_rows, frame, pulses, run, segment, segment_key, sheet
 from tests.comparing import assert_same_rows, run_sql
 from tests.delivering import deliver, forget_last_delivery
@@ -37,6 +44,33 @@ def test_overlapping_deliveries_in_no_order(spark, awkward_tables, tmp_path, job
     assert_same_rows(job.result(), run_sql(sql, awkward_tables))
 
 
+def test_uploads_pair_once_and_only_lone_files_keep_waiting(spark, awkward_tables, tmp_path):
+    files, job = pq.read_table(f"{awkward_tables}/wave_files.parquet"), uploads.SegmentPairs(spark, str(tmp_path))
+
+    deliver(job, files[::2])
+    deliver(job, files[1::2])
+    forget_last_delivery(job)
+    deliver(job)
+
+    assert_same_rows(job.result(), run_sql(archive_sql.READY_SEGMENTS, awkward_tables))
+    alone = run_sql(f"FROM ({archive_sql.SEGMENT_PAIRS}) WHERE status != 'paired'", awkward_tables)
+    assert job.waiting.read().count() == alone.num_rows and not (tmp_path / "progress/state").exists()
+
+
+def test_a_replay_and_partitioned_writes_share_a_session(spark, awkward_tables, tmp_path, monkeypatch):
+    for change in ("set", "unset"):
+        monkeypatch.delattr(type(spark.conf), change)
+    rows, feed = spark.range(600).withColumn("part", F.col("id") % 3), read_table(spark, awkward_tables, "hr_runs")
+
+    def write(thread: int) -> list[int]:
+        return [store(rows, f"{tmp_path}/{thread}-{turn}", partition_by="part").count() for turn in range(5)]
+
+    losses = partial(replay, rate_feed.SignalLoss(spark, f"{tmp_path}/job"), feed, epoch_seconds("received_at"))
+    episodes, *counts = run_together(spark, [losses, *(partial(write, thread) for thread in range(3))])
+    assert counts == [[600] * 5] * 3
+    assert_same_rows(episodes, run_sql(streams_sql.LOSS_EPISODES, awkward_tables))
+
+
 def test_a_file_that_was_written_long_ago_is_still_taken(spark, tmp_path):
     job = rate_feed.RateIngest(spark, str(tmp_path))
     deliver(job, arrow_rows([run(1, 100, 100, 70.0)], "hr_runs"))
