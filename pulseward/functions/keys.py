@@ -13,6 +13,7 @@ ARCHIVE_VERSION = "1.0"
 HEADER, SIGNAL = "hea", "dat"
 PATIENT_FOLDER_PATTERN = r"\A1\.0/p[0-9]{2}/p[0-9]{6}/"
 SEGMENT_FILE_PATTERN = PATIENT_FOLDER_PATTERN + r"[0-9]{7}_[0-9]{4}\.(?:hea|dat)\z"
+_IDS_PER_BATCH = 10**6
 
 
 def batch_folder(batch: int) -> str:
@@ -25,6 +26,19 @@ def in_batches(key: Column, batches: Iterable[int]) -> Column:
     return reduce(or_, (key.startswith(f"{batch_folder(batch)}/") for batch in batches), F.lit(False))
 
 
+def folder_rank() -> Column:
+    """One number for a row's ``batch`` and ``patient_id``, which orders folders as their keys are ordered."""
+    return F.col("batch") * _IDS_PER_BATCH + F.col("patient_id")
+
+
+def key_range(first_rank: int, last_rank: int) -> tuple[str, str]:
+    """Bounds for the keys of the segment files in the folders from one rank to another."""
+    first, last = (
+        f"{batch_folder(rank // _IDS_PER_BATCH)}/p{rank % _IDS_PER_BATCH:06d}/" for rank in (first_rank, last_rank)
+    )
+    return first, f"{last}~"
+
+
 def folder_fields(key: Column) -> dict[str, Column]:
     """Batch and patient of a key that lies in a patient folder."""
     return {"batch": key.substr(6, 2).try_cast("int"), "patient_id": key.substr(10, 6).try_cast("bigint")}

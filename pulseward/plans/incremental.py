@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.domain import FOLDER, LABEL, TRAIN_BATCHES, TRAINING_KEY, TRAINING_SCHEMA
+from pulseward.functions.keys import folder_rank, key_range
 from pulseward.operators.catalog import segment_catalog, segment_files
 from pulseward.operators.labels import label_rows
 from pulseward.plans.extraction import ExtractionSettings, training_features
 from pulseward.session import broadcast_if_small
 from pulseward.sources.archive import read_archive
+from pulseward.sources.key_ranges import covering_ranges, in_ranges
 from pulseward.sources.patients import read_patients
 from pulseward.sources.storage import materialize
 from pulseward.sources.versioned import KeyedTable
@@ -35,6 +37,7 @@ def update_training_features(
     Each folder's files are remembered by their number, size and latest upload. One time for the whole archive
     would miss a slow upload, which appears after newer ones. A folder is redone from all its files and its
     stored rows are replaced. The run is recorded only after that, so one that fails in between is repeated.
+    Of a table that is ordered by key, only the parts around the changed folders have their signals read.
     """
     features, seen = stored_features(spark, output), KeyedTable(spark, f"{output}/seen", SEEN_SCHEMA, FOLDER)
     run_no = seen.next_version() + 1
@@ -46,7 +49,8 @@ def update_training_features(
 
     folders = broadcast_if_small(changed.select(*FOLDER))
     if run_no > 1:
-        files = files.join(folders, list(FOLDER), "left_semi")
+        keys = [key_range(*ranks) for ranks in covering_ranges(changed, folder_rank())]
+        files = files.where(in_ranges("object_key", keys)).join(folders, list(FOLDER), "left_semi")
     rows = training_features(materialize(segment_catalog(files)), files, patients, settings)
     outdated = features.read().join(folders, list(FOLDER), "left_semi")
     features.upsert(rows.withColumn("last_run", F.lit(run_no)), deleted=outdated)

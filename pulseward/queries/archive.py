@@ -1,7 +1,6 @@
 """Queries on the waveform archive, from its listing to features."""
 
 from collections.abc import Sequence
-from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,19 +108,18 @@ def extract_predict_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _extract(spark, sf_dir, PREDICT_BATCHES, SHORT_HOURS).hours
 
 
-def extract_features_restart(spark: SparkSession, sf_dir: str, stop_after: int = 2) -> DataFrame:
-    """Control totals per batch, after the extraction was stopped with a batch unfinished and started again."""
-
-    def stop(batch: int) -> None:
-        if batch == stop_after:
-            raise InterruptedError
+def extract_features_restart(spark: SparkSession, sf_dir: str, unfinished_batch: int = 3) -> DataFrame:
+    """Control totals per batch, after the extraction was stopped with a batch half written and started again.
 
+    The first run completes the earlier batches. Of the unfinished one it writes only what the uploads of the first
+    half-year give, and does not record it. The second run must replace those lines.
+    """
     objects, patients = read_table(spark, sf_dir, "wave_files"), read_table(spark, sf_dir, "patients")
-    output = scratch_folder(spark, "features")
-    job = (spark, objects, patients, output, extraction.ALL_BATCHES, SHORT_HOURS)
-    with suppress(InterruptedError):
-        extraction.extract_features(*job, on_complete=stop)
-    extraction.extract_features(*job, batches_per_pass=len(extraction.ALL_BATCHES))
+    output, batches = scratch_folder(spark, "features"), extraction.ALL_BATCHES
+    earlier, early_uploads = batches[:unfinished_batch], objects.where(F.col("modified_at") < moment(MIDYEAR))
+    extraction.extract_features(spark, objects, patients, output, earlier, SHORT_HOURS)
+    extraction.extract_batches(spark, early_uploads, patients, output, [unfinished_batch], SHORT_HOURS)
+    extraction.extract_features(spark, objects, patients, output, batches, SHORT_HOURS, batches_per_pass=len(batches))
     return extraction.summarize_output(spark, output)
 
 

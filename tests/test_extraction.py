@@ -3,6 +3,7 @@
 import hashlib
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pulseward.domain import FEATURES, LABEL
@@ -10,7 +11,7 @@ from pulseward.operators.catalog import segment_catalog, verdicts
 from pulseward.operators.waveforms import usable_signals
 from pulseward.plans import archive_tables, extraction, incremental
 from pulseward.sources.archive import read_archive
-from tests.building import AUTUMN, frame, header_bytes, pulses, segment, segment_key, sheet, upload
+from tests.building import AUTUMN, arrow_rows, frame, header_bytes, pulses, segment, segment_key, sheet, upload
 from tests.comparing import assert_same_rows
 
 SETTINGS = extraction.ExtractionSettings(hour_samples=300)
@@ -174,6 +175,26 @@ def test_an_update_redoes_only_the_folders_with_new_files(spark, objects, patien
     assert_same_rows(*(rows.where("patient_id = 3").select(*columns) for rows in (stored, finished[1].stays)))
 
 
+def test_an_update_of_an_ordered_table_reads_only_the_signals_near_its_changes(spark, patients, tmp_path):
+    files = [file for patient_id in range(1, 41) for file in segment(segment_key(0, patient_id, 1), STEADY)]
+    table, late = tmp_path / "archive.parquet", segment(segment_key(0, 3, 2), pulses(1000, []))
+    job = (spark, str(table), patients, f"{tmp_path}/out")
+    pq.write_table(arrow_rows(files, "wave_files"), table)
+    incremental.update_training_features(*job)
+
+    # The bodies of all other folders are damaged on purpose, so that reading any of them fails.
+    pq.write_table(arrow_rows(sorted(files + late), "wave_files"), table, row_group_size=2, use_dictionary=False)
+    metadata = pq.read_metadata(table)
+    with table.open("r+b") as content:
+        for group in set(range(metadata.num_row_groups)) - {2, 3}:
+            content.seek(metadata.row_group(group).column(3).data_page_offset)
+            content.write(b"\xff" * 16)
+
+    assert incremental.update_training_features(*job) == 1
+    stored = incremental.stored_features(spark, f"{tmp_path}/out").read()
+    assert stored.where("last_run = 2").select("patient_id", "f_mean").collect() == [(3, 30)]
+
+
 def test_an_update_notices_a_slow_upload_that_is_older_than_others(spark, patients, tmp_path):
     newer, slow = segment(segment_key(0, 1, 5), STEADY, at=AUTUMN), segment(segment_key(0, 1, 6), pulses(1000, []))
     for uploads in (newer, newer + slow):
