@@ -4,9 +4,17 @@ import numpy as np
 
 
 def forest_mortality(
-    features: np.ndarray, died: np.ndarray, asked: np.ndarray, n_trees: int, max_depth: int = 5
+    features: np.ndarray,
+    died: np.ndarray,
+    asked: np.ndarray,
+    n_trees: int,
+    max_depth: int = 5,
+    importances: list | None = None,
 ) -> np.ndarray:
-    """The probability of death of the ``asked`` rows, from trees that choose among three features by Gini."""
+    """The probability of death of the ``asked`` rows, from trees that choose among three features by Gini.
+
+    A list of ``importances`` receives each tree's shares of its decrease in impurity, by feature.
+    """
     random, total = np.random.default_rng(0), np.zeros(len(asked))
 
     def grow(rows: np.ndarray, waiting: np.ndarray, depth: int) -> None:
@@ -17,14 +25,29 @@ def forest_mortality(
             return
         place, border = _best_split(candidates, flags)
         goes_left, asks_left = candidates[:, place] <= border, asked[waiting, columns[place]] <= border
+        gains[columns[place]] += _impurity(flags) - _impurity(flags[goes_left]) - _impurity(flags[~goes_left])
         grow(rows[goes_left], waiting[asks_left], depth + 1)
         grow(rows[~goes_left], waiting[~asks_left], depth + 1)
 
     for _ in range(n_trees):
+        gains = np.zeros(features.shape[1])
         grow(random.integers(len(died), size=len(died)), np.arange(len(asked)), 0)
+        if importances is not None:
+            importances.append(gains / gains.sum())
     return total / n_trees
 
 
+def auc(risk, died) -> float:
+    """The share of pairs of a dead and a surviving patient that the risks order rightly; ties count half."""
+    risk, died = np.asarray(risk), np.asarray(died)
+    return (np.sign(risk[died == 1][:, None] - risk[died == 0]).mean() + 1) / 2
+
+
+def _impurity(flags: np.ndarray) -> float:
+    n_died = np.count_nonzero(flags)
+    return n_died * (1 - n_died / len(flags))
+
+
 def _best_split(candidates: np.ndarray, flags: np.ndarray) -> tuple[int, float]:
     values, died_left = np.sort(candidates, axis=0), flags[candidates.argsort(axis=0)].cumsum(axis=0)[:-1]
     n_left = np.arange(1, len(flags))[:, None]

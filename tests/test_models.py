@@ -13,7 +13,8 @@ from pulseward.operators.feature_store import training_rows
 from pulseward.plans import prediction
 from pulseward.queries import mortality, streams
 from tests.building import feature_rows, frame, write_tables
-from tests.plain_forest import forest_mortality
+from tests.comparing import assert_same_rows
+from tests.plain_forest import auc, forest_mortality
 
 STAYS = feature_rows(400, [0])
 HOURS = feature_rows(300, [1, 2], first_id=1001, seed=1)
@@ -39,10 +40,6 @@ def scores(store, saved_model, tmp_path_factory) -> pd.DataFrame:
     return scored.merge(store.distinct().select("patient_id", "hour_no", LABEL).toPandas())
 
 
-def auc(risk: pd.Series, died: pd.Series) -> float:
-    return (np.sign(risk[died == 1].to_numpy()[:, None] - risk[died == 0].to_numpy()).mean() + 1) / 2
-
-
 def test_a_saved_forest_scores_unseen_patients_well(scores):
     assert len(scores) == len(HOURS) + len(UNFILLED)
     assert np.allclose(scores.survival + scores.mortality, 1)
@@ -70,6 +67,18 @@ def test_a_saved_forest_keeps_its_settings_and_finds_the_telling_feature(spark,
     assert ranking.importance.sum() == pytest.approx(1)
 
 
+def test_a_forest_depends_neither_on_the_cores_nor_on_the_layout_of_its_rows(spark, monkeypatch):
+    rows = feature_rows(30_000, [0]) + STAYS[:1] * 15_000
+    asked, scores = frame(spark, HOURS, "feature_store"), []
+    for n_cores, ordered in ((2, rows), (4, rows[::-1])):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        stays = frame(spark, ordered, "feature_store").repartition(n_cores)
+        scores.append(forest.score_rows(forest.fit_forest(stays), asked).collect())
+
+    assert scores[0] == scores[1]
+    assert_same_rows(forest._in_fixed_places(stays, len(rows)).select(stays.columns), stays)
+
+
 def test_quality_by_hour_equals_counting_pairs(store, scores):
     rows = validation.quality_by_hour(store).collect()
 
@@ -177,6 +186,7 @@ def test_streamed_scores_equal_those_of_the_saved_forest(spark, store, scores, t
         (mortality.tune_forest, 6),
         (mortality.forest_feature_importance, 7),
         (mortality.hour_matched_forests, 0),
+        (mortality.explain_risk_scores, 0),
         (mortality.logistic_baseline, 0),
         (mortality.cluster_rate_courses, 0),
         (streams.stream_risk_scores, 0),
