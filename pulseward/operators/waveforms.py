@@ -26,7 +26,7 @@ from pulseward.functions.signals import (
 )
 from pulseward.operators.beats import beat_rate, link_beats
 from pulseward.operators.catalog import segment_catalog, segment_files, usable_pairs, usable_segments
-from pulseward.session import MAX_BROADCAST_BYTES, spread
+from pulseward.session import broadcast_limit, spread
 from pulseward.sources.archive import is_packed, is_tree
 from pulseward.sources.files import file_opener
 from pulseward.sources.storage import materialize
@@ -63,7 +63,7 @@ def with_signals(segments: DataFrame, objects: DataFrame) -> DataFrame:
     key, source = list(FOLDER_SEGMENT), ["root_uri", "object_key"] if is_tree(objects) else ["body"]
     signals = _signal_files(objects).select(*key, *source)
     header_bytes, signal_bytes = _total_bytes(segments)
-    if header_bytes > MAX_BROADCAST_BYTES:
+    if header_bytes > broadcast_limit(objects.sparkSession):
         # Signals stream past a hash table of their partition's headers, so they are not sorted.
         return spread(signals, *key, n_bytes=signal_bytes).join(segments.hint("shuffle_hash"), key)
     joined = signals.join(F.broadcast(segments), key)

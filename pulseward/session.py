@@ -87,13 +87,18 @@ def spread(rows: DataFrame, *keys: str, n_bytes: int = 0) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession, n_bytes), *keys)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that may be broadcast. The session's own heap must hold such a table several times."""
+    return min(MAX_BROADCAST_BYTES, getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory() // 8)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows are small enough to be sent to every task. Nested columns count as their JSON."""
     texts = [F.col(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
     nested = [F.to_json(name) for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
     lengths = [F.zeroifnull(F.octet_length(column)) for column in texts + nested]
     row_bytes = sum(lengths, F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)))
-    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

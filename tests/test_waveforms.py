@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from pulseward import session
 from pulseward.functions.qrs import adaptive_beats
 from pulseward.functions.signals import threshold_beats
 from pulseward.operators import catalog, waveforms
@@ -55,7 +56,7 @@ def test_small_pieces_change_nothing(spark, awkward_tables, monkeypatch, query,
 @pytest.mark.parametrize(("limit", "join"), [(2**20, "BroadcastHashJoin"), (100, "ShuffledHashJoin")])
 def test_headers_are_broadcast_only_if_they_fit(spark, awkward_tables, monkeypatch, capsys, limit, join):
     monkeypatch.setattr(waveforms, "SMALL_SIGNAL_BYTES", 0)
-    monkeypatch.setattr(waveforms, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", limit)
     signals = usable_signals(read_table(spark, awkward_tables, "wave_files"))
     beats = waveforms.beat_table(waveforms.detected_beats(signals))
 
