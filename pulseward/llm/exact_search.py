@@ -50,7 +50,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, grid:
         raise ValueError("k must be at least 1")
     queries, candidates = usable_vectors(queries), usable_vectors(candidates)
     n_candidates, width = shape_of(candidates)
-    shards = in_shards(candidates, n_candidates * width, grid)
+    shards = in_shards(candidates, n_candidates, width, grid)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(in_memory(block, width), block["floor"].to_numpy(), in_memory(shard, width), k).table()

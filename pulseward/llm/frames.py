@@ -46,16 +46,24 @@ def with_prefix_sum(rows: DataFrame, group: Sequence[str], order: str, value: Co
     Each range is sorted and summed on its own, and learns about earlier ranges from one total each.
     """
     ranges = [*group, "range_no"]
-    earlier_ranges = Window.partitionBy(*group).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*ranges).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy(*ranges).agg(F.sum(value).alias("total"))
-    starts = totals.select(*ranges, F.zeroifnull(F.sum("total").over(earlier_ranges)).alias("range_start"))
+    starts = totals.select(*ranges, _earlier_total(group).alias("range_start"))
     before = F.col("range_start") + F.zeroifnull(F.sum(value).over(earlier_rows))
     return rows.join(starts, ranges).withColumn("before", before).drop("range_start")
 
 
 def numbered(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Add ``row_no``, which counts each group's rows from 0 in their present order, without gathering a group."""
-    placed = rows.withColumns({"range_no": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-    counted = with_prefix_sum(stored(placed, "numbered"), group, "place", F.lit(1))
-    return counted.withColumnRenamed("before", "row_no").drop("range_no", "place")
+    """Add ``row_no``, which counts each group's rows from 0, or all rows in their present order. No row moves."""
+    together = rows.sortWithinPartitions(*group) if group else rows
+    places = {"range_no": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
+    placed, ranges = stored(together.withColumns(places), "numbered"), [*group, "range_no"]
+    sizes = placed.groupBy(*ranges).agg(F.count("*").alias("total"), F.min("row_no").alias("first"))
+    shifts = stored(sizes.select(*ranges, (_earlier_total(group) - F.col("first")).alias("shift")), "shifts")
+    shifted = placed.join(broadcast_if_small(shifts), ranges).withColumn("row_no", F.col("row_no") + F.col("shift"))
+    return shifted.drop("range_no", "shift")
+
+
+def _earlier_total(group: Sequence[str]) -> Column:
+    earlier_ranges = Window.partitionBy(*group).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum("total").over(earlier_ranges))

@@ -113,7 +113,7 @@ def build_index(candidates: DataFrame, settings: CodeSettings = CodeSettings(),
     sample = vectors.where(draw < 2 * settings.sample_size).orderBy(draw, "vec_id").limit(settings.sample_size)
     coder = learn_coder(as_matrix(sample.toArrow()["embedding"], width), settings)
     coded = vectors.withColumn("code", coder.column(vectors.sparkSession))
-    return HammingIndex(coder, in_shards(coded, n_vectors * width, grid), grid)
+    return HammingIndex(coder, in_shards(coded, n_vectors, width, grid), grid)
 
 
 def learn_coder(sample: np.ndarray, settings: CodeSettings) -> Coder:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseward.llm.frames import stored
+from pulseward.llm.frames import numbered, stored
 from pulseward.llm.texts import unroll
 
 NO_ID = np.iinfo(np.int64).max
@@ -108,11 +108,15 @@ def in_memory(table: pa.Table, width: int) -> Vectors:
     return Vectors(table["vec_id"].to_numpy(), as_matrix(table["embedding"], width), table["length"].to_numpy())
 
 
-def in_shards(vectors: DataFrame, n_components: int, grid: Grid) -> DataFrame:
-    """The vectors, stored, with a ``shard`` number that rises as their length falls. Ids divide equal lengths."""
-    n_shards = max(1, math.ceil(n_components / grid.shard_components))
-    ranged = vectors.repartitionByRange(n_shards, F.desc("length"), "vec_id")
-    return stored(ranged.withColumn("shard", F.spark_partition_id()), "vector-shards")
+def in_shards(vectors: DataFrame, n_vectors: int, width: int, grid: Grid) -> DataFrame:
+    """The vectors, stored, with a ``shard`` number that rises as their length falls. Ids divide equal lengths.
+
+    Shards are cut by rank, so they are equally large and do not depend on how Spark partitions the rows.
+    """
+    n_shards = math.ceil(n_vectors * width / grid.shard_components)
+    size = math.ceil(n_vectors / n_shards) if n_shards else 1
+    ranked = numbered(vectors.orderBy(F.desc("length"), "vec_id"))
+    return ranked.withColumn("shard", (F.col("row_no") / size).cast("int")).drop("row_no")
 
 
 def search_grid(
