@@ -164,7 +164,8 @@ def test_probabilities_are_calibrated_and_the_threshold_keeps_its_recall():
     scores = model.probabilities(findings[9000:])
     assert model.threshold < 0.5 and (scores[labels[9000:]] >= model.threshold).mean() >= 0.93
     for context, share in shares.items():
-        assert scores[[finding.before == context for finding in findings[9000:]]].mean() == pytest.approx(share, abs=0.06)
+        in_context = [finding.before == context for finding in findings[9000:]]
+        assert scores[in_context].mean() == pytest.approx(share, abs=0.06)
 
 
 def test_too_few_secrets_promise_no_recall():
