@@ -1,5 +1,5 @@
 """Operators that prepare text corpora and their embeddings for training language models.
 
-Text operators take a DataFrame with the columns ``doc_id`` and ``text``. Those named ``with_...`` return every
+Text operators take a DataFrame with a whole-number ``doc_id`` and a ``text``. Those named ``with_...`` return every
 input row with further columns, which replace any input columns of the same names.
 """

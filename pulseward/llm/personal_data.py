@@ -54,7 +54,7 @@ SEED_KINDS = tuple(rule.kind for rule in SEED_RULES)
 
 _TOKEN = re.compile(
     r"""(?:[^\W\d_]++[ ,]++)+                                              # plain words, passed over in one step
-        | ( (?>\(?[0-9](?:[ ().-]{0,2}[0-9])+) (?![\w@]|[.+/-]\w)          # digits in groups
+        | ( (?>\(?[0-9](?:[ ().-]{0,2}[0-9]){1,33}) (?![\w@]|[.+/-]\w)     # digits in groups
           | [\w@]++ (?:[.+/\[\]-]++[\w@]++)* )                             # a word, or several tied by punctuation
     """,
     re.VERBOSE,

@@ -77,6 +77,7 @@ def test_the_rules_equal_plain_expressions(personal, secret):
 def test_long_runs_that_fail_take_linear_time():
     texts = pa.array(["a" * 10**6 + "@ " + "1" * 10**6 + ".1.1.1 me@x.org"])
     assert [span.kind for span in find_spans(texts, personal_data.SEED_RULES)[0]] == ["email"]
+    assert find_spans(pa.array(["123 " * 10**5 + "4a"]), [personal_data._CANDIDATES]) == [[]]
 
 
 @pytest.mark.parametrize(
