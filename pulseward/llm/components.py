@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.llm.frames import stored
+from pulseward.session import broadcast_if_small
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -22,11 +23,21 @@ def connect(links: DataFrame) -> DataFrame:
 
 def with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
     """Add ``component``, the smallest node that the row's ``node`` is connected with."""
-    return rows.join(stars, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
+    rooted = rows.join(broadcast_if_small(stars), "node", "left")
+    return rooted.withColumn("component", F.coalesce("root", "node")).drop("root")
+
+
+def for_hot_keys(totals: DataFrame) -> DataFrame:
+    """One row per key, ready to be joined back to rows of which a large share may have the same key.
+
+    They are broadcast if they fit. Otherwise adaptive execution splits the oversized partitions of the join,
+    which it can do only because this side is stored and does not come straight out of its aggregation.
+    """
+    return broadcast_if_small(stored(totals, "totals"))
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+    return for_hot_keys(links.groupBy("node").agg(F.min("root").alias("smallest")))
 
 
 def _large_stars(links: DataFrame) -> DataFrame:

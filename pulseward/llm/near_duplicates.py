@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseward.llm.components import connect, with_component
+from pulseward.llm.components import connect, for_hot_keys, with_component
 from pulseward.llm.frames import look_up, stored
 from pulseward.llm.shingles import WORD_TYPE, OrderMinHash, hashed_words, labelled, shingles_of, within_edits
 from pulseward.llm.texts import batch_udf, costly_udf, text_digest, whole_text
@@ -92,7 +92,7 @@ def _with_class(texts: DataFrame) -> DataFrame:
     """The texts of components with several rows. ``is_kept`` marks one that has the smallest id, the ``class_id``."""
     kept = F.min(F.struct(_id_with_null_last(), "digest"))["digest"].alias("kept")
     classes = texts.groupBy("component").agg(kept, F.min("doc_id").alias("class_id"), F.sum("n_rows").alias("size"))
-    placed = texts.join(classes.where(F.col("size") > 1), "component")
+    placed = texts.join(for_hot_keys(classes.where(F.col("size") > 1)), "component")
     is_kept = (F.col("digest") == F.col("kept")).alias("is_kept")
     return stored(placed.select("digest", "class_id", is_kept, "n_first"), "duplicate-texts")
 
@@ -105,8 +105,8 @@ def _followers(sketched: DataFrame) -> DataFrame:
     """Each ``node`` of a ``bucket`` but the smallest, which is its ``root``."""
     members = sketched.select("node", F.explode("sketch").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("root"), F.count("*").alias("size"))
-    shared = stored(buckets.where(F.col("size") > 1).drop("size"), "buckets")
-    return stored(members.join(broadcast_if_small(shared), "bucket").where(F.col("node") != F.col("root")), "followers")
+    shared = for_hot_keys(buckets.where(F.col("size") > 1).drop("size"))
+    return stored(members.join(shared, "bucket").where(F.col("node") != F.col("root")), "followers")
 
 
 def _words_of(docs: DataFrame, texts: DataFrame, followers: DataFrame) -> DataFrame:
@@ -136,7 +136,8 @@ def _connected(followers: DataFrame, words: DataFrame, settings: DuplicateSettin
 def _with_several_components(rows: DataFrame, key: str) -> DataFrame:
     """The keys that occur in more than one component, with their number of rows as ``frequency``."""
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-    return rows.groupBy(key).agg(F.count("*").alias("frequency"), is_mixed).where("is_mixed").drop("is_mixed")
+    keys = rows.groupBy(key).agg(F.count("*").alias("frequency"), is_mixed)
+    return for_hot_keys(keys.where("is_mixed").drop("is_mixed"))
 
 
 def _prefixes(texts: DataFrame, settings: DuplicateSettings) -> DataFrame:
@@ -164,14 +165,14 @@ def _pairs_with_likeliest(prefixes: DataFrame) -> DataFrame:
     """Pair the holders of each shingle with the one that has most to spare. Close groups merge in linear time."""
     spare = (F.col("reach") - F.col("need")).alias("spare")
     best = F.max(F.struct(spare, "node", "component", "need", "reach")).alias("best")
-    return _feasible_pairs(prefixes.groupBy("shingle").agg(best).select("shingle", "best.*"), prefixes)
+    return _feasible_pairs(for_hot_keys(prefixes.groupBy("shingle").agg(best).select("shingle", "best.*")), prefixes)
 
 
 def _pairs_of_outsiders(prefixes: DataFrame) -> DataFrame:
     """All pairs that remain possible. Of each, at least one is outside the largest component of their shingle."""
     sizes = prefixes.groupBy("shingle", "component").count()
     largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-    return _feasible_pairs(prefixes.join(largest, ["shingle", "component"], "left_anti"), prefixes)
+    return _feasible_pairs(prefixes.join(for_hot_keys(largest), ["shingle", "component"], "left_anti"), prefixes)
 
 
 def _feasible_pairs(chosen: DataFrame, prefixes: DataFrame) -> DataFrame:
