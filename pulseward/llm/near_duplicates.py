@@ -7,8 +7,9 @@ distance of those sequences over the longer one's length, is 0.8 or more. A clas
 2. Every member of a bucket is aligned with the bucket's first. This settles groups of near copies of any size
    with work in proportion to that size.
 3. Buckets whose other members still lie in several classes may hide links, and none is given up. Those texts are
-   joined exactly by prefix filtering: linked texts share one of their rarest shingles. Texts that have only a
-   passage in common never become a pair there, and neither do texts that are connected already.
+   joined exactly by prefix filtering: linked texts share one of their rarest shingles. No pair is formed there
+   of texts that are connected already, or that have only a passage in common, or that a bitmap of their shingles
+   shows to differ too much.
 
 With the default sketch, two texts that share 80 percent of their shingles in order meet in no bucket 2 times in
 10,000, and at a Jaccard similarity of 0.8 fewer than once in 10 million. Null counts as the empty text. A text without
@@ -22,12 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseward.functions.bitmaps import position_bit
 from pulseward.llm.components import connect, for_hot_keys, with_component
 from pulseward.llm.frames import look_up, stored
 from pulseward.llm.shingles import WORD_TYPE, OrderMinHash, hashed_words, labelled, shingles_of, within_edits
 from pulseward.llm.texts import batch_udf, costly_udf, text_digest, whole_text
 from pulseward.session import broadcast_if_small
 
+PARITY_WORDS = 8
+
 
 @dataclass(frozen=True)
 class DuplicateSettings:
@@ -143,7 +147,8 @@ def _with_several_components(rows: DataFrame, key: str) -> DataFrame:
 def _prefixes(texts: DataFrame, settings: DuplicateSettings) -> DataFrame:
     """The shingles that could be the rarest which a text has in common with a linked text of another component.
 
-    ``reach`` is how many shingles the two could then share, and ``need`` how many the text must share.
+    ``reach`` is how many shingles the two could then share, and ``need`` how many the text must share. Of its
+    ``n_shared`` shingles that other components have too, each flips one bit of its ``parities``.
     """
 
     def labels(words: pa.Array) -> pa.Array:
@@ -156,15 +161,22 @@ def _prefixes(texts: DataFrame, settings: DuplicateSettings) -> DataFrame:
     listed = texts.select("node", "component", need, all_labels.alias("all"))
     shingles = stored(listed.withColumn("shingle", F.explode("all")).drop("all"), "shingles")
     shared = shingles.join(_with_several_components(shingles, "shingle"), "shingle")
-    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle"))
-    ranked = shared.select("shingle", "node", "need", reach.alias("reach"))
-    return stored(ranked.where(F.col("reach") >= F.col("need")), "prefixes")
+    own, shingle = Window.partitionBy("node"), F.col("shingle")
+    word_no = F.pmod(F.shiftright(shingle, 32), PARITY_WORDS)
+    flips = (F.when(word_no == number, position_bit(shingle)).otherwise(0) for number in range(PARITY_WORDS))
+    ranked = (
+        shared.withColumn("n_shared", F.count("*").over(own))
+        .where(F.col("n_shared") >= F.col("need"))
+        .withColumn("parities", F.array(*(F.bit_xor(flip).over(own) for flip in flips)))
+        .withColumn("reach", F.row_number().over(own.orderBy(F.desc("frequency"), shingle)))
+    )
+    return stored(ranked.where(F.col("reach") >= F.col("need")).drop("component", "frequency"), "prefixes")
 
 
 def _pairs_with_likeliest(prefixes: DataFrame) -> DataFrame:
     """Pair the holders of each shingle with the one that has most to spare. Close groups merge in linear time."""
     spare = (F.col("reach") - F.col("need")).alias("spare")
-    best = F.max(F.struct(spare, "node", "component", "need", "reach")).alias("best")
+    best = F.max(F.struct(spare, *prefixes.drop("shingle").columns)).alias("best")
     return _feasible_pairs(for_hot_keys(prefixes.groupBy("shingle").agg(best).select("shingle", "best.*")), prefixes)
 
 
@@ -176,9 +188,12 @@ def _pairs_of_outsiders(prefixes: DataFrame) -> DataFrame:
 
 
 def _feasible_pairs(chosen: DataFrame, prefixes: DataFrame) -> DataFrame:
-    could_link = (F.col("a.reach") >= F.col("b.need")) & (F.col("b.reach") >= F.col("a.need"))
+    """Each bit in which their parities differ stands for a shingle that only one of two texts has."""
+    n_unmatched = sum(F.expr(f"bit_count(a.parities[{n}] ^ b.parities[{n}])") for n in range(PARITY_WORDS))
+    most_in_common = F.least("a.reach", "b.reach", (F.col("a.n_shared") + F.col("b.n_shared") - n_unmatched) / 2)
+    could_link = most_in_common >= F.greatest("a.need", "b.need")
     pairs = chosen.alias("a").join(prefixes.alias("b"), "shingle")
-    return pairs.where(could_link & (F.col("a.component") != F.col("b.component"))).select(
+    return pairs.where((F.col("a.component") != F.col("b.component")) & could_link).select(
         F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("root")
     )
 

@@ -92,14 +92,31 @@ def test_no_link_is_lost_in_a_bucket_whose_first_text_is_unlike_all_others(spark
     assert [roots.get(node, node) for node in range(len(texts))] == plain_classes(texts)
 
 
-def test_large_groups_cost_alignments_in_proportion_to_their_size(spark, monkeypatch):
-    chance, n_pairs, aligned = random.Random(9), [], near_duplicates._aligned
+@pytest.fixture
+def n_pairs(monkeypatch):
+    """How many pairs each step has aligned."""
+    counts, aligned = [], near_duplicates._aligned
 
     def counted(pairs, *rest):
-        n_pairs.append(pairs.select("node", "root").distinct().count())
+        counts.append(pairs.select("node", "root").distinct().count())
         return aligned(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_aligned", counted)
+    return counts
+
+
+def test_copies_that_are_just_too_far_apart_are_not_all_aligned(spark, n_pairs):
+    chance = random.Random(13)
+    original, texts = prose(chance, 404), []
+    for number in range(600):
+        changed = chance.sample(range(4, 400, 5), 15)
+        texts.append(" ".join(f"own{number}" if at in changed else word for at, word in enumerate(original)))
+    found = duplicate_classes(documents(spark, texts)).collect()
+    assert all(row.class_id == row.doc_id for row in found) and sum(n_pairs) < 15 * len(texts)
+
+
+def test_large_groups_cost_alignments_in_proportion_to_their_size(spark, n_pairs):
+    chance = random.Random(9)
     original, passage = prose(chance, 150), prose(chance, 100)
     texts = [edited(chance, original, 3) for _ in range(1500)] + [passage + prose(chance, 50) for _ in range(1500)]
     sizes = Counter(row.class_id for row in duplicate_classes(documents(spark, map(" ".join, texts))).collect())
