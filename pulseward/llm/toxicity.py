@@ -13,6 +13,7 @@ id, a text or a label teach nothing, and a document with several labels counts a
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pulseward.llm.texts import batch_udf, bounds_of, flat_bytes, scramble, spli
 THRESHOLD = 0.5
 WINDOW_WORDS, WINDOW_STRIDE = 40, 32
 GRAM_BYTES = (4, 6)
+WORDS_AT_ONCE = 2**14
 # Words and n-grams are each hashed to a table with 2 to the power of this many embeddings.
 SLOT_BITS = 19
 EMBEDDING_SIZE = 4
@@ -61,7 +63,9 @@ class _Texts:
         self.padding = len(self.words.vocabulary)
         self.word_slots = _slots(np.append(self.words.vocabulary_hashes(), np.uint64(0)))
         marked = pc.binary_join_element_wise("<", pa.concat_arrays([self.words.vocabulary, pa.array([""])]), ">", "")
-        self.gram_slots, self.gram_bounds = _character_grams(*flat_bytes(marked))
+        parts = (marked[start : start + WORDS_AT_ONCE] for start in range(0, len(marked), WORDS_AT_ONCE))
+        self.gram_slots, counts = map(np.concatenate, zip(*map(_character_grams, parts)))
+        self.gram_bounds = bounds_of(counts)
 
     def read(self, chosen: np.ndarray | slice) -> np.ndarray:
         return self.windows.read(self.words.codes, chosen, self.padding)
@@ -128,6 +132,7 @@ def train_toxicity_model(
         return ToxicityModel(None, float(is_toxic.any()))
     random, size = np.random.default_rng(settings.seed), settings.texts_per_label
     batch, weights = _Texts(texts), _first_weights(random, settings.units)
+    pa.default_memory_pool().release_unused()
     evidence, bounds = _Evidence(batch, is_toxic), batch.windows.bounds
     optimiser = neural.Adam(weights, settings.rate, settings.passes * settings.steps, settings.weight_decay)
     for number in range(settings.passes):
@@ -173,11 +178,11 @@ class _Evidence:
 
 def _distinct_uses(batch: _Texts) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a text and a word in it. A word counts once between the same neighbours, so copies add nothing."""
-    codes = batch.words.codes.astype(np.uint64)
-    firsts = np.unique(scramble(np.roll(codes, 1) << 32 | np.roll(codes, -1)) + codes, return_index=True)[1]
-    firsts.sort()
-    texts = np.searchsorted(batch.words.bounds, firsts, side="right") - 1
-    return np.divmod(pc.unique(texts << 32 | batch.words.codes[firsts]).to_numpy(), 2**32)
+    codes, n_words = batch.words.codes, np.int64(batch.padding + 1)
+    is_first = np.zeros(len(codes), bool)
+    is_first[np.unique((np.roll(codes, 1) * n_words + codes) * n_words + np.roll(codes, -1), True)[1]] = True
+    by_text = [np.unique(codes[start:end][is_first[start:end]]) for start, end in pairwise(batch.words.bounds)]
+    return np.repeat(np.arange(len(by_text), dtype=np.int32), list(map(len, by_text))), np.concatenate(by_text)
 
 
 def _leanings(batch: _Texts, codes: np.ndarray, in_toxic: np.ndarray) -> Weights:
@@ -212,15 +217,16 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - SLOT_BITS)).astype(np.int32)
 
 
-def _character_grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of the n-grams that start at each byte of the words, cut at the word's end, and their bounds."""
+def _character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of the n-grams that start at each byte of the words, cut at the word's end, and their counts."""
+    data, bounds = flat_bytes(words)
     lengths = np.diff(bounds)
     counts = np.maximum(lengths - min(GRAM_BYTES) + 1, 1)
     owners, places = unroll(counts)
     eight_bytes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
     ahead, left = eight_bytes[bounds[owners] + places], lengths[owners] - places
     slots = [_slots(scramble(ahead << (64 - 8 * np.minimum(left, size)).astype(np.uint8))) for size in GRAM_BYTES]
-    return np.column_stack(slots).ravel(), bounds_of(counts * len(GRAM_BYTES))
+    return np.column_stack(slots).ravel(), counts * len(GRAM_BYTES)
 
 
 def _embed(tables: Weights, word_slots: np.ndarray, gram_slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
