@@ -7,7 +7,8 @@ bytes. There are no special tokens. Repeated rows are encoded alike, and texts o
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,7 @@ from pulseward.llm.texts import batch_udf, bounds_of, byte_slices, flat_bytes, l
 MAX_CACHED_PIECES = 2**19
 MAX_CACHED_PIECE_BYTES = 64
 ID_TYPE = np.dtype("<i4")
+FIELD_TYPES = {"ids": "array<int>", "offsets": "array<int>", "packed": "binary", "decoded": "binary"}
 
 Ranks = Mapping[bytes, int]
 
@@ -35,49 +37,40 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return ranks
 
 
-def with_tokens(docs: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add ``tokens``: the ``ids`` of the text, and the byte ``offsets`` in it at which each of them starts.
+def with_tokens(docs: DataFrame, ranks: Ranks, fields: Sequence[str] = ("ids", "offsets")) -> DataFrame:
+    """Add ``tokens``, a struct of any of these fields:
 
-    Any stretch of the ids decodes to the bytes between the offsets at its ends.
+    ``ids``: the text's tokens.
+    ``offsets``: the byte at which each starts. Any stretch of ids decodes to the bytes between its offsets.
+    ``packed``: the ids as little-endian 32-bit integers, the form in which trainers map them into memory.
+    ``decoded``: the bytes that the ids decode to, for a check without a second pass.
     """
     spark, scanner = docs.sparkSession, PieceScanner()
-    token_lengths = pc.binary_length(_tokens_by_id(ranks)).fill_null(0).to_numpy()
     # A worker keeps a broadcast's value from task to task, and with it the cache that starts out empty here.
-    shared = spark.sparkContext.broadcast((dict(ranks), {}))
+    shared = spark.sparkContext.broadcast((dict(ranks), _tokens_by_id(ranks), {}))
 
     def encode(texts: pa.Array) -> pa.Array:
-        data, text_bounds = flat_bytes(texts)
+        (data, text_bounds), (known, tokens, cache) = flat_bytes(texts), shared.value
         piece_bounds = np.append(scanner.piece_starts(data, text_bounds), len(data))
-        ids = _piece_ids(byte_slices(data, piece_bounds), *shared.value)
-        starts = bounds_of(token_lengths[ids])
+        ids = _piece_ids(byte_slices(data, piece_bounds), known, cache)
+        starts = bounds_of(pc.binary_length(tokens).fill_null(0).to_numpy()[ids])
         bounds = np.searchsorted(starts, text_bounds)
-        offsets = (starts[:-1] - np.repeat(text_bounds[:-1], np.diff(bounds))).astype(np.int32)
-        return pa.StructArray.from_arrays([lists_of(ids, bounds), lists_of(offsets, bounds)], ["ids", "offsets"])
+        forms = {
+            "ids": lambda: lists_of(ids, bounds),
+            "offsets": lambda: lists_of(np.int32(starts[:-1] - np.repeat(text_bounds[:-1], np.diff(bounds))), bounds),
+            "packed": lambda: byte_slices(ids, bounds * ID_TYPE.itemsize),
+            "decoded": lambda: _decode(tokens, lists_of(ids, bounds)),
+        }
+        return pa.StructArray.from_arrays([forms[name]() for name in fields], fields)
 
-    return docs.withColumn("tokens", batch_udf(spark, encode, "ids array<int>, offsets array<int>")(whole_text()))
+    returns = ", ".join(f"{name} {FIELD_TYPES[name]}" for name in fields)
+    return docs.withColumn("tokens", batch_udf(spark, encode, returns)(whole_text()))
 
 
 def decoded(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
     """The bytes that an array of ids stands for. An id outside the vocabulary is an error."""
-    tokens = _tokens_by_id(ranks)
-
-    def decode(lists: pa.Array) -> pa.Array:
-        found = tokens.take(lists.flatten())
-        if found.null_count:
-            raise ValueError("an id is null or not in the vocabulary")
-        data, token_bounds = flat_bytes(found)
-        return byte_slices(data, token_bounds[_list_bounds(lists)])
-
-    return batch_udf(spark, decode, "binary")(_or_no_ids(ids))
-
-
-def packed(spark: SparkSession, ids: Column) -> Column:
-    """An array of ids as little-endian 32-bit integers, the form in which trainers map them into memory."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        return byte_slices(lists.flatten().to_numpy().astype(ID_TYPE), _list_bounds(lists) * ID_TYPE.itemsize)
-
-    return batch_udf(spark, pack, "binary")(_or_no_ids(ids))
+    decode = batch_udf(spark, partial(_decode, _tokens_by_id(ranks)), "binary")
+    return decode(F.coalesce(ids, F.array()).cast(FIELD_TYPES["ids"]))
 
 
 def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
@@ -126,9 +119,9 @@ def _tokens_by_id(ranks: Ranks) -> pa.Array:
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
-def _list_bounds(lists: pa.Array) -> np.ndarray:
-    return bounds_of(pc.list_value_length(lists).to_numpy())
-
-
-def _or_no_ids(ids: Column) -> Column:
-    return F.coalesce(ids.cast("array<int>"), F.array().cast("array<int>"))
+def _decode(tokens: pa.Array, id_lists: pa.Array) -> pa.Array:
+    found = tokens.take(id_lists.flatten())
+    if found.null_count:
+        raise ValueError("an id is null or not in the vocabulary")
+    data, token_bounds = flat_bytes(found)
+    return byte_slices(data, token_bounds[bounds_of(pc.list_value_length(id_lists).to_numpy())])

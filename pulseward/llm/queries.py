@@ -69,12 +69,12 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the number of its tokens, and SHA-256 digests of their ids and of what those decode to."""
-    ranks, ids = multilingual_ranks(), F.col("tokens.ids")
-    return bpe.with_tokens(read_table(spark, sf_dir, "documents"), ranks).select(
+    encoded = bpe.with_tokens(read_table(spark, sf_dir, "documents"), multilingual_ranks(), ["packed", "decoded"])
+    return encoded.select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed(spark, ids), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(spark, ids, ranks), 256).alias("decoded_sha256"),
+        (F.length("tokens.packed") / bpe.ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
