@@ -39,9 +39,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: its token ``ids``, their number, and whether they decode to its text, which is empty if null."""
-    ranks, ids = multilingual_ranks(), F.col("tokens.ids")
-    decodes_back = bpe.decoded(spark, ids, ranks) == whole_text().cast("binary")
-    return bpe.with_tokens(docs, ranks).select(
+    encoded, ids = bpe.with_tokens(docs, multilingual_ranks(), ["ids", "decoded"]), F.col("tokens.ids")
+    decodes_back = F.col("tokens.decoded") == whole_text().cast("binary")
+    return encoded.select(
         "doc_id", "source", F.size(ids).cast("long").alias("n_tokens"), ids, decodes_back.alias("decodes_back")
     )
 
