@@ -150,13 +150,12 @@ class SubstringTables:
     """
 
     def __init__(self, codes: np.ndarray) -> None:
-        self._words = np.ascontiguousarray(codes.T)
         bits, substring_bits = 64 * codes.shape[1], max(4, len(codes).bit_length() - 3)
         self._substrings = np.array_split(np.arange(bits), math.ceil(bits / substring_bits))
-        self._members, self._bounds = [], []
+        self._tables = []
         for substring, keys in zip(self._substrings, self.keys(codes)):
-            self._members.append(np.argsort(keys))
-            self._bounds.append(bounds_of(np.bincount(keys, minlength=2 ** len(substring))))
+            members, sizes = np.argsort(keys), np.bincount(keys, minlength=2 ** len(substring))
+            self._tables.append((bounds_of(sizes), sizes, members, np.ascontiguousarray(codes[members].T)))
 
     def __len__(self) -> int:
         return len(self._substrings)
@@ -169,32 +168,35 @@ class SubstringTables:
     def probe(self, step: int, keys: np.ndarray, codes: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a query and a code within its radius that the step meets."""
         distance, table = divmod(step, len(self))
-        active, bounds = np.flatnonzero(radii >= step), self._bounds[table]
-        flips = np.flatnonzero(np.bitwise_count(np.arange(len(bounds) - 1)) == distance)
-        probed = keys[table, active, None] ^ flips
-        sizes = bounds[probed + 1] - bounds[probed]
+        bucket_starts, bucket_sizes, members, member_words = self._tables[table]
+        active = np.flatnonzero(radii >= step)
+        probed = keys[table, active, None] ^ np.flatnonzero(np.bitwise_count(np.arange(len(bucket_sizes))) == distance)
+        sizes = bucket_sizes.take(probed)
         per_query, sizes = sizes.sum(axis=1), sizes.ravel()
-        places = np.repeat(bounds[probed].ravel() - bounds_of(sizes)[:-1], sizes)
-        rows, queries = self._members[table].take(places + np.arange(len(places))), np.repeat(active, per_query)
-        distances = np.zeros(len(rows), np.int32)
-        for own, others in zip(codes.T, self._words):
-            distances += np.bitwise_count(own.take(queries) ^ others.take(rows))
-        within = np.flatnonzero(distances <= radii.take(queries))
-        return queries[within], rows[within]
+        places = np.repeat(bucket_starts.take(probed.ravel()) - bounds_of(sizes)[:-1], sizes)
+        places += np.arange(len(places))
+        bits_to_spare = np.repeat(radii[active], per_query)
+        for own, others in zip(codes[active].T, member_words):
+            bits_to_spare -= np.bitwise_count(np.repeat(own, per_query) ^ others.take(places))
+        within = np.flatnonzero(bits_to_spare >= 0)
+        return np.repeat(active, np.diff(np.searchsorted(within, bounds_of(per_query)))), members.take(places[within])
 
 
 def _nearest(block: pa.Table, tables: SubstringTables, candidates: Vectors, coder: Coder, k: int) -> pa.Table:
+    """After each visit to all tables, the new codes are ranked and the radii narrowed."""
     queries, codes = in_memory(block, len(coder.projection)), _codes_of(block)
-    best, keys = Best(queries, k), tables.keys(codes)
-    is_ranked = np.zeros((len(queries.ids), len(candidates.ids)), bool)
-    for step in range(coder.projection.shape[1] + 1):
+    best, keys, n_candidates = Best(queries, k), tables.keys(codes), len(candidates.ids)
+    is_met = np.zeros(len(codes) * n_candidates, bool)
+    for first_step in range(0, coder.projection.shape[1] + 1, len(tables)):
         radii = coder.radius(best.scores[:, -1] / queries.lengths / candidates.lengths[0])
-        if step > radii.max():
+        if first_step > radii.max():
             break
-        query_rows, rows = tables.probe(step, keys, codes, radii)
-        is_new = ~is_ranked[query_rows, rows]
-        is_ranked[query_rows, rows] = True
-        best.verify(query_rows[is_new], candidates, rows[is_new])
+        was_met = is_met.copy()
+        for step in range(first_step, first_step + len(tables)):
+            query_rows, rows = tables.probe(step, keys, codes, radii)
+            is_met[query_rows * n_candidates + rows] = True
+        query_rows, rows = np.divmod(np.flatnonzero(is_met != was_met), n_candidates)
+        best.verify(query_rows, candidates, rows)
     return best.table()
 
 
