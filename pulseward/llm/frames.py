@@ -19,6 +19,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """A stored table that is read by fewer tasks than there are cores, spread over all; a larger one as it is."""
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(n_cores) if table.rdd.getNumPartitions() < n_cores else table
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that the rows do not have."""
     taken = {column.lower() for column in rows.columns}

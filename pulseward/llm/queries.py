@@ -20,6 +20,7 @@ from pulseward.llm import (
     spans,
     toxicity,
 )
+from pulseward.llm.frames import on_all_cores
 from pulseward.sources.storage import literal_path
 
 NEIGHBOURS = 20
@@ -69,8 +70,8 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the number of its tokens, and SHA-256 digests of their ids and of what those decode to."""
-    encoded = bpe.with_tokens(read_table(spark, sf_dir, "documents"), multilingual_ranks(), ["packed", "decoded"])
-    return encoded.select(
+    docs = on_all_cores(read_table(spark, sf_dir, "documents"))
+    return bpe.with_tokens(docs, multilingual_ranks(), ["packed", "decoded"]).select(
         "doc_id",
         (F.length("tokens.packed") / bpe.ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("tokens.packed", 256).alias("ids_sha256"),
@@ -81,8 +82,8 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the third of them that is marked ``held_out``."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, 3)
-    model = language_id.fit_language_model(docs.where(~held_out))
-    return language_id.with_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    labelled = language_id.with_language(on_all_cores(docs), language_id.fit_language_model(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
@@ -94,7 +95,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was ``held_out`` from training."""
     docs = read_table(spark, sf_dir, "documents")
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
-    scored = toxicity.with_toxicity(docs, toxicity_model(spark, docs, sf_dir))
+    scored = toxicity.with_toxicity(on_all_cores(docs), toxicity_model(spark, docs, sf_dir))
     return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", predicted.alias("predicted"))
 
 
