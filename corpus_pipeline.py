@@ -1,21 +1,25 @@
 """From raw documents to training tokens: filter, deduplicate, redact, mix and encode.
 
-Every stage takes the session, all documents that the one before it kept, and the folder of tables.
+Every stage takes the session, all documents that the one before it kept, and the folder of tables. From the
+command line: ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.llm import bpe, mixing, near_duplicates, personal_data, toxicity
-from pulseward.llm.frames import free_name, stored
+from pulseward.llm.frames import free_name, on_all_cores, stored
 from pulseward.llm.queries import multilingual_ranks, read_table, toxicity_model
 from pulseward.llm.texts import whole_text
+from pulseward.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model trained on the folder's labels does not reject. Null and empty texts stay."""
     score = free_name(docs, "score")
-    scored = toxicity.with_toxicity(docs, toxicity_model(spark, docs, sf_dir), score)
+    scored = toxicity.with_toxicity(on_all_cores(docs), toxicity_model(spark, docs, sf_dir), score)
     return scored.where(F.col(score) < toxicity.THRESHOLD).drop(score)
 
 
@@ -63,6 +67,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run all stages and write the tokens as a Parquet table."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """The documents with ``n_chars``, if they have that column, true to their changed texts."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
