@@ -1,21 +1,31 @@
 """Connected components by alternating large and small stars (Kiveris and others, 2014).
 
-Each step is a minimum per node, which is aggregated before it is shuffled, and a join. No task sees a whole
-component, and the number of steps grows only with the logarithm of its size.
+First, tasks shorten the paths within bounded portions of the links. Each further step is a minimum per node, which
+is aggregated before it is shuffled, and a join. No task needs to hold a whole component, and the number of steps
+grows only with the logarithm of its size.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.llm.frames import stored
 from pulseward.session import broadcast_if_small
 
+LINKS_AT_ONCE = 2**19
+
 
 def connect(links: DataFrame) -> DataFrame:
     """From stored links between a ``node`` and a smaller ``root`` to each node's link with the smallest it reaches.
 
     The smallest node of a component has no row of its own.
     """
+    n_tasks = max(1, math.ceil(links.count() / LINKS_AT_ONCE))
+    links = stored(links.coalesce(n_tasks).mapInArrow(_shortened, "node long, root long"), "components")
     while not _are_stars(links):
         links = stored(_small_stars(_large_stars(links)), "components")
     return links
@@ -36,6 +46,28 @@ def for_hot_keys(totals: DataFrame) -> DataFrame:
     return broadcast_if_small(stored(totals, "totals"))
 
 
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    portion = np.empty((2, 0), np.int64)
+    for batch in batches:
+        portion = np.hstack((portion, [batch["node"].to_numpy(), batch["root"].to_numpy()]))
+        if portion.shape[1] >= LINKS_AT_ONCE:
+            yield _as_stars(portion)
+            portion = portion[:, :0]
+    yield _as_stars(portion)
+
+
+def _as_stars(links: np.ndarray) -> pa.RecordBatch:
+    """Hang the larger root of each link's two ends under the smaller, and flatten the trees, until they agree."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    parents = np.arange(len(nodes))
+    while np.ptp(roots := parents[ends], axis=0).any():
+        np.minimum.at(parents, roots.max(axis=0), roots.min(axis=0))
+        while (parents[parents] != parents).any():
+            parents = parents[parents]
+    has_root = nodes[parents] != nodes
+    return pa.record_batch({"node": nodes[has_root], "root": nodes[parents[has_root]]})
+
+
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
     return for_hot_keys(links.groupBy("node").agg(F.min("root").alias("smallest")))
 

@@ -66,7 +66,9 @@ def _classified(docs: DataFrame, settings: DuplicateSettings) -> tuple[DataFrame
     """Every row's ``digest``, and by digest the class of each text that is not alone in it."""
     rows = _sketched(docs, settings)
     texts = _distinct_texts(rows)
-    followers = _followers(rows.join(texts, "node", "left_semi"))
+    copied = texts.where(F.col("n_rows") > 1).select("digest", "node")
+    marked, first_copy = look_up(rows, copied, digest=F.col("digest"))
+    followers = _followers(marked.where(F.coalesce(first_copy["node"], "node") == F.col("node")))
     stars = _connected(followers, _words_of(docs, texts, followers), settings)
     return rows, _with_class(with_component(texts, stars))
 

@@ -10,8 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pulseward.llm import near_duplicates, shingles
-from pulseward.llm.components import connect
+from pulseward.llm import components, near_duplicates, shingles
 from pulseward.llm.near_duplicates import DuplicateSettings, drop_near_duplicates, duplicate_classes
 from tests.llm.corpus import documents, has_clashing_columns, odd_documents, prose, table
 
@@ -123,11 +122,14 @@ def test_large_groups_cost_alignments_in_proportion_to_their_size(spark, n_pairs
     assert sizes[0] == 1500 and len(sizes) == 1501 and sum(n_pairs) < 8 * len(texts)
 
 
-def test_components_of_a_shuffled_path_and_a_star(spark):
+@pytest.mark.parametrize("links_at_once", [10, 1000])
+def test_components_of_a_shuffled_path_and_a_star(spark, monkeypatch, links_at_once):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", links_at_once)
     path = random.Random(10).sample(range(60), 60)
     links = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(200, node) for node in range(100, 200)]
     expected = dict.fromkeys(range(1, 60), 0) | dict.fromkeys(range(101, 201), 100)
-    assert sorted(connect(table(spark, links, "node long, root long")).collect()) == sorted(expected.items())
+    stars = components.connect(table(spark, links, "node long, root long").repartition(8))
+    assert sorted(stars.collect()) == sorted(expected.items())
 
 
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
