@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.llm.frames import stored
+from pulseward.llm.frames import for_hot_keys, stored
 from pulseward.session import broadcast_if_small
 
 LINKS_AT_ONCE = 2**19
@@ -37,15 +37,6 @@ def with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return rooted.withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def for_hot_keys(totals: DataFrame) -> DataFrame:
-    """One row per key, ready to be joined back to rows of which a large share may have the same key.
-
-    They are broadcast if they fit. Otherwise adaptive execution splits the oversized partitions of the join,
-    which it can do only because this side is stored and does not come straight out of its aggregation.
-    """
-    return broadcast_if_small(stored(totals, "totals"))
-
-
 def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     portion = np.empty((2, 0), np.int64)
     for batch in batches:

@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseward.functions.bitmaps import position_bit
-from pulseward.llm.components import connect, for_hot_keys, with_component
-from pulseward.llm.frames import look_up, stored
+from pulseward.llm.components import connect, with_component
+from pulseward.llm.frames import for_hot_keys, look_up, stored
 from pulseward.llm.shingles import WORD_TYPE, OrderMinHash, hashed_words, labelled, shingles_of, within_edits
 from pulseward.llm.texts import batch_udf, costly_udf, text_digest, whole_text
 from pulseward.session import broadcast_if_small

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseward.llm.frames import stored
+from pulseward.llm.frames import for_hot_keys, stored
 from pulseward.llm.texts import whole_text
 
 
@@ -27,7 +27,7 @@ def balanced_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     distinct = stored(rows.where(F.col("label").isNotNull()).distinct(), "labelled")
     chance = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2**53
     # The turn is a row's expected place among those of its label, known without sorting them.
-    placed = distinct.join(distinct.groupBy("label").count(), "label")
+    placed = distinct.join(for_hot_keys(distinct.groupBy("label").count()), "label")
     drawn = placed.select(*rows.columns, (chance * F.col("count")).alias("turn"))
     return drawn.where(F.col("turn") < 2 * max_rows).orderBy("turn").limit(max_rows)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pulseward.llm import language_id, queries, secret_model, toxicity
 from pulseward.llm.neural import Windows
-from pulseward.llm.sampling import SampleLimits, sample_texts
-from tests.llm.corpus import SYLLABLES, documents, has_clashing_columns, odd_documents, prose, table
+from pulseward.llm.sampling import SampleLimits, balanced_sample, sample_texts
+from tests.llm.corpus import SYLLABLES, documents, executed_plan, has_clashing_columns, odd_documents, prose, table
 
 # Two of the invented languages have the same letters, in the opposite order.
 LANGUAGES = {"aa": SYLLABLES, "bb": tuple(syllable[::-1] for syllable in SYLLABLES), "cc": ("да", "не", "ро", "ми")}
@@ -78,6 +78,12 @@ def test_a_sample_keeps_its_bounds_and_its_rare_labels(spark):
     assert sample.num_rows == 100 and sample["label"].to_pylist().count(True) == 30
 
 
+def test_sampling_does_not_gather_the_rows_of_a_label(spark, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(3000).withColumn("label", F.col("id") % 100 == 0)
+    assert "hashpartitioning(label" not in executed_plan(balanced_sample(rows, 200))
+
+
 @pytest.fixture(scope="module")
 def language_model(spark):
     chance = random.Random(4)
