@@ -112,8 +112,7 @@ def redact_personal_data(docs: DataFrame, settings: BootstrapSettings = Bootstra
 def discover_identifiers(docs: DataFrame, settings: BootstrapSettings = BootstrapSettings()) -> DataFrame:
     """The ``spans`` that bootstrapping adds to the seeds, by the ``digest`` of each text that has any."""
     mentions = _mentions(docs)
-    edges = stored(mentions.select("instance", "is_seed", F.explode("patterns").alias("pattern")).distinct(), "graph")
-    found = mentions.where(~F.col("is_seed")).join(_bootstrapped(edges, settings), "instance", "left_semi")
+    found = mentions.where(~F.col("is_seed")).join(_bootstrapped(_edges(mentions), settings), "instance", "left_semi")
     span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
     return stored(found.groupBy("digest").agg(F.array_sort(F.collect_set(span)).alias("spans")), "identifiers")
 
@@ -153,10 +152,15 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return triples + [f"{word} *{form}" for word in before[-1:]]
 
 
+def _edges(mentions: DataFrame) -> DataFrame:
+    """The graph, stored: each pair of ``instance`` and ``pattern`` once, and whether any mention of it ``is_seed``."""
+    pairs = mentions.select("instance", "is_seed", F.explode("patterns").alias("pattern"))
+    return stored(pairs.groupBy("instance", "pattern").agg(F.bool_or("is_seed").alias("is_seed")), "graph")
+
+
 def _bootstrapped(edges: DataFrame, settings: BootstrapSettings) -> DataFrame:
     """Each ``instance`` that is a seed or has a reliable pattern, with its ``confidence``."""
     seeds = edges.where("is_seed").select("instance", F.lit(1.0).alias("reliability"))
-    edges = edges.select("instance", "pattern").distinct()
     combined = (1 - F.product(1 - F.col("reliability"))).alias("confidence")
     n_unknown = F.count("*") - F.count("confidence")
     n_weighed = F.count("confidence") + settings.unknown_weight * n_unknown + settings.prior
@@ -167,7 +171,7 @@ def _bootstrapped(edges: DataFrame, settings: BootstrapSettings) -> DataFrame:
     for _ in range(settings.max_iterations):
         scores = edges.join(known, "instance", "left").groupBy("pattern").agg(reliability)
         reliable = stored(scores.where(F.col("reliability") >= settings.min_reliability), "patterns")
-        votes = edges.join(broadcast_if_small(reliable), "pattern").drop("pattern").unionByName(seeds)
+        votes = edges.join(broadcast_if_small(reliable), "pattern").select(*seeds.columns).unionByName(seeds)
         known = stored(votes.groupBy("instance").agg(combined), "instances")
         n_before, n_known = n_known, known.count()
         if n_known == n_before:
