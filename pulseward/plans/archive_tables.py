@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pulseward.domain import FOLDER_SEGMENT
 from pulseward.functions.keys import HEADER
 from pulseward.functions.signals import Detector, threshold_beats
-from pulseward.operators.catalog import segment_catalog, segment_files, unusable_segments, verdicts
+from pulseward.operators.catalog import segment_catalog, segment_files, unusable_segments, usable_segments, verdicts
 from pulseward.operators.waveforms import (
     STRIP_FIELDS,
     beat_table,
@@ -15,12 +15,13 @@ from pulseward.operators.waveforms import (
     strip_samples,
     usable_signals,
 )
-from pulseward.session import broadcast_if_small
+from pulseward.session import broadcast_if_small, spread
 from pulseward.sources.archive import PACKED_MARKER, is_tree, read_archive, with_bodies
-from pulseward.sources.storage import create_marker, materialize, read_parquet, store, write_report
+from pulseward.sources.storage import create_marker, materialize, read_parquet, sorts_to_store, store, write_report
 
 # Parquet would otherwise buffer at least a hundred bodies of any size before it looks at a page's length.
 LARGE_VALUE_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "16"}
+AMPLITUDE_BYTES = 8
 
 
 def pack_archive(spark: SparkSession, archive: DataFrame | str, table: str) -> DataFrame:
@@ -52,8 +53,15 @@ def store_samples(objects: DataFrame, table: str) -> DataFrame:
     """Decode channel 0 of the usable segments into a new table partitioned by batch, and return its samples.
 
     The table holds them in strips, so a sample's key and position are not written again with each of them.
+    Tasks write strips as they decode them. If they have to sort them by batch instead, they are first sized by
+    their decoded samples, which take many times the bytes that a scan reads.
     """
-    return strip_samples(store(first_channel_strips(usable_signals(objects)), table, partition_by="batch"))
+    catalog = materialize(segment_catalog(objects))
+    signals = usable_signals(objects, catalog)
+    n_batches, n_samples = usable_segments(catalog).agg(F.count_distinct("batch"), F.sum("sig_len")).first()
+    if n_samples and sorts_to_store(objects.sparkSession, n_batches):
+        signals = spread(signals, *FOLDER_SEGMENT, n_bytes=AMPLITUDE_BYTES * n_samples)
+    return strip_samples(store(first_channel_strips(signals), table, partition_by="batch"))
 
 
 def read_samples(spark: SparkSession, table: str) -> DataFrame:

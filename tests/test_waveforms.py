@@ -1,5 +1,8 @@
 """Decoding segments gives the same rows however they are cut into pieces and joined to their headers."""
 
+import time
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -10,6 +13,7 @@ from pulseward.operators import catalog, waveforms
 from pulseward.operators.waveforms import usable_signals
 from pulseward.plans.archive_tables import read_samples, store_samples
 from pulseward.queries import archive, archive_sql
+from pulseward.sources.storage import store
 from pulseward.sources.tables import read_table
 from tests.building import ecg, frame, pulses, segment, segment_key, sheet, upload, write_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -38,6 +42,41 @@ def test_samples_come_back_as_they_were_encoded(spark, tmp_path, signal_format):
     assert samples.sample_i[samples.was_missing].tolist() == [5]
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session whose owner has left the number of open files to Spark."""
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    return plain
+
+
+def test_a_task_writes_its_batches_before_it_has_seen_all_its_rows(plain_session, tmp_path):
+    def count_open_files(batches):
+        for batch in batches:
+            yield batch
+        deadline = time.monotonic() + 10
+        while len(files := list(tmp_path.rglob("*.parquet"))) < 10 and time.monotonic() < deadline:
+            time.sleep(0.05)
+        yield batch.from_pydict({"id": [-len(files)], "batch": [0]}, batch.schema)
+
+    rows = plain_session.range(100_000, numPartitions=1).selectExpr("id", "id % 10 AS batch")
+    table = store(rows.mapInArrow(count_open_files, rows.schema), f"{tmp_path}/table", partition_by="batch")
+    assert tuple(table.selectExpr("count(*)", "-min(id)").first()) == (100_001, 10)
+
+
+def test_tasks_that_must_sort_many_batches_are_sized_by_decoded_samples(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(waveforms, "SMALL_SIGNAL_BYTES", 0)
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 8 * 2000)
+    files = [file for batch in range(40) for file in segment(segment_key(batch, 1, 1), pulses(1000, [batch]))]
+    objects = read_table(spark, write_tables(tmp_path, wave_files=files), "wave_files")
+
+    samples = store_samples(objects, f"{tmp_path}/samples")
+    assert samples.count() == 40_000
+    assert dict(samples.where("amplitude = 1").select("batch", "sample_i").collect()) == {n: n for n in range(40)}
+    segments_by_task = Counter(path.name.split("-")[1] for path in (tmp_path / "samples").rglob("*.parquet"))
+    assert max(segments_by_task.values()) <= 8
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
