Deal large splits of beats out to small tasks before sorting them

Symptom: beats_to_rate_runs spilled to disk once a task read several million beats.
Evidence: Spark's event log on a large table puts all spill in the scan stage, where collect_set falls back to sorting every row of the task's split.
Fix: marked_beats counts the rows of each split, and if one is too large to sort, first shuffles whole segments to tasks sized from that count. Small splits, and tables with a segment too large for one task, keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 594 -> 626 s, shuffle 0.69 -> 0.88 GB, spill 0.83 -> 0.00 GB, read 0.64 -> 0.68 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 136 -> 101 MB; at 6 GB of input CPU 2165 -> 2146 s, shuffle 4.13 -> 5.40 GB, spill 5.42 -> 0.00 GB, read 3.83 -> 4.07 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 170 -> 537 MB; with hot keys, at 1 GB of input CPU 540 -> 674 s, shuffle 0.69 -> 0.92 GB, spill 0.90 -> 0.00 GB, read 0.69 -> 1.26 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 170 -> 103 MB.

@@ -5,9 +5,10 @@ and ``next_i`` of its neighbours in the segment (null at the ends). A segment wi
 which all three are null.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseward.domain import PATIENT, SEGMENT
@@ -17,29 +18,68 @@ from pulseward.operators.ordered import BLOCK, position_block
 PLAUSIBLE_INTERVAL_MS = (300, 2000)
 # Beats lie about a hundred positions apart, so a block of 2**20 positions holds about ten thousand.
 BEAT_BLOCK_BITS = 20
+# A beat takes a few bytes in a file, but about 140 in the sort by which Spark collects a task's beats by block.
+MARKS_PER_TASK = 2**20
 
 
 def marked_beats(beats: DataFrame, segments: DataFrame) -> DataFrame:
     """Link the beats that monitors marked in the given segments; repeats and strays are ignored.
 
-    Beats are read once and cross the network once, as a set per block of positions. Only the first and
-    last beat of each block pass through the window over a whole segment.
+    Positions are read once and shuffled once. The rows are counted first, because a task can read far more of them
+    than it can sort. If one would, whole segments are dealt out to smaller tasks, provided that each fits into one.
     """
-    marks = beats.where(F.col("beat_i") >= 0).groupBy(
-        *SEGMENT, position_block("beat_i", BEAT_BLOCK_BITS).alias(BLOCK)
-    )
-    sets = marks.agg(F.collect_set("beat_i").alias("beats"))
+    splits = beats.groupBy(F.spark_partition_id()).count()
+    n_marks, largest_split = splits.agg(F.sum("count"), F.zeroifnull(F.max("count"))).first()
+    oversized = beats.groupBy(*SEGMENT).count().where(F.col("count") > MARKS_PER_TASK)
+    # A smaller task may get a large segment on top of its share, so up to twice that share nothing is gained.
+    if largest_split <= 2 * MARKS_PER_TASK or not oversized.isEmpty():
+        blocks = _blocks_where_read(beats, segments)
+    else:
+        blocks = _blocks_dealt_out(beats, segments, _sorting_tasks(beats.sparkSession, n_marks, largest_split))
+    inside = {name: F.when(F.col(name) < F.col("sig_len"), F.col(name)) for name in ("beat_i", "next_i")}
+    return link_beats(blocks).withColumns(inside).where(F.col("beat_i").isNotNull() | F.col("previous_i").isNull())
+
+
+def _blocks_where_read(beats: DataFrame, segments: DataFrame) -> DataFrame:
+    """Rows for ``link_beats``, collected by the tasks that read the beats, so a segment may have any size.
+
+    Only the first and last beat of each block pass through the window over a whole segment.
+    """
+    sets = _by_block(beats).agg(F.collect_set("beat_i").alias("beats"))
     blocks = sets.withColumn("beats", F.sort_array("beats"))
     ends = sets.select(*SEGMENT, BLOCK, F.array_min("beats").alias("first_i"), F.array_max("beats").alias("last_i"))
+    frames = _with_neighbours(segments, ends, F.col("first_i"), F.col("last_i")).drop("first_i", "last_i")
+    return frames.join(blocks.hint("merge"), [*SEGMENT, BLOCK], "left").drop(BLOCK)
+
+
+def _blocks_dealt_out(beats: DataFrame, segments: DataFrame, n_tasks: int) -> DataFrame:
+    """Rows for ``link_beats``, collected after a shuffle by segment, so the tasks that read the beats sort none."""
+    ascending = F.sort_array(F.array_distinct(F.collect_list("beat_i")))
+    blocks = _by_block(beats.repartition(n_tasks, *SEGMENT)).agg(ascending.alias("beats"))
+    return _with_neighbours(segments, blocks, F.array_min("beats"), F.array_max("beats")).drop(BLOCK)
+
+
+def _by_block(beats: DataFrame) -> GroupedData:
+    return beats.where(F.col("beat_i") >= 0).groupBy(*SEGMENT, position_block("beat_i", BEAT_BLOCK_BITS).alias(BLOCK))
+
+
+def _with_neighbours(segments: DataFrame, blocks: DataFrame, first_i: Column, last_i: Column) -> DataFrame:
+    """Each segment with its blocks, if it has any, and the nearest beats ``before_i`` and ``after_i`` of each."""
     in_order = Window.partitionBy(*SEGMENT).orderBy(BLOCK)
-    frames = (
-        segments.join(ends.hint("merge"), list(SEGMENT), "left")
-        .withColumns({"before_i": F.lag("last_i").over(in_order), "after_i": F.lead("first_i").over(in_order)})
-        .drop("first_i", "last_i")
+    return segments.join(blocks.hint("merge"), list(SEGMENT), "left").withColumns(
+        {"before_i": F.lag(last_i).over(in_order), "after_i": F.lead(first_i).over(in_order)}
     )
-    linked = link_beats(frames.join(blocks.hint("merge"), [*SEGMENT, BLOCK], "left").drop(BLOCK))
-    inside = {name: F.when(F.col(name) < F.col("sig_len"), F.col(name)) for name in ("beat_i", "next_i")}
-    return linked.withColumns(inside).where(F.col("beat_i").isNotNull() | F.col("previous_i").isNull())
+
+
+def _sorting_tasks(spark: SparkSession, n_marks: int, largest_split: int) -> int:
+    """A task per ``MARKS_PER_TASK`` rows, unless a narrower shuffle leaves less in the fullest task.
+
+    Up to its bypass threshold, Spark streams rows into a shuffle. For more tasks it buffers a whole split, at about
+    half the bytes per row that the sort takes.
+    """
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_marks / MARKS_PER_TASK))
+    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(n_tasks, streamed) if n_marks <= streamed * largest_split / 2 else n_tasks
 
 
 def link_beats(blocks: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from pulseward.operators import beats
 from pulseward.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -42,6 +43,12 @@ def set_option(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def set_marks_per_task(monkeypatch):
+    """A function that lets a task sort only so many beats, so that small tables are treated like large ones."""
+    return lambda n_marks: monkeypatch.setattr(beats, "MARKS_PER_TASK", n_marks)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """The folder of generated tables that look like a hospital's."""

@@ -1,10 +1,11 @@
-"""What is derived from marked beats: their rhythms, and the early hours without the later beats."""
+"""What is derived from marked beats: their links, their rhythms, and the early hours without the later beats."""
 
 import numpy as np
 import pytest
 
 from pulseward import session
 from pulseward.operators import segments
+from pulseward.operators.beats import MARKS_PER_TASK, _sorting_tasks, marked_beats
 from pulseward.operators.spectrum import window_powers
 from pulseward.queries import signals, signals_sql
 from tests.building import frame, write_tables
@@ -61,3 +62,33 @@ def test_early_hours_are_the_same_if_nothing_may_be_broadcast(spark, awkward_tab
     monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", 0)
     expected = run_sql(signals_sql.HOURLY_FEATURES, awkward_tables)
     assert_same_rows(signals.hourly_features_from_beats(spark, awkward_tables), expected)
+
+
+def test_runs_are_the_same_if_beats_are_dealt_out(spark, awkward_tables, set_marks_per_task):
+    set_marks_per_task(50)
+    expected = run_sql(signals_sql.RATE_RUNS, awkward_tables)
+    assert_same_rows(signals.beats_to_rate_runs(spark, awkward_tables), expected)
+
+
+def test_odd_rows_are_linked_alike_in_tasks_of_any_size(spark, set_marks_per_task):
+    # Made up for the test: null keys and positions, copies, strays, and a segment that is listed twice.
+    marked = [(1, "a"), (2, "a"), (3, "twice"), (None, "a"), (1, None)]
+    listed = [*marked, (3, "twice"), (4, "no beats"), (5, "only late")]
+    positions = [None, -1, 0, 90, 90, 2**20 - 1, 2**20, 3 * 2**20, 2**22, 2**23]
+    rows = [(*key, position) for position in positions for key in (*marked, (6, "unlisted"))]
+    beats = frame(spark, [*rows, (5, "only late", 2**22)], "beats").coalesce(1)
+    headers = frame(spark, [(name, patient, 1, FS, 2**22) for patient, name in listed], "segments")
+
+    expected = marked_beats(beats, headers).toArrow()
+    set_marks_per_task(len(positions))
+    assert_same_rows(marked_beats(beats, headers), expected)
+
+
+def test_a_segment_is_one_run_if_there_are_no_beats_at_all(spark, tmp_path):
+    tables = write_tables(tmp_path, segments=[("a", 1, 1, FS, 1000)])
+    assert signals.beats_to_rate_runs(spark, tables).collect() == [(1, "a", 0, 1000, 0.0)]
+
+
+@pytest.mark.parametrize(("shares", "split_shares", "n_tasks"), [(199, 8, 199), (300, 8, 200), (5000, 8, 5000)])
+def test_tasks_grow_with_the_beats_unless_their_shuffle_would_hold_more(spark, shares, split_shares, n_tasks):
+    assert _sorting_tasks(spark, shares * MARKS_PER_TASK, split_shares * MARKS_PER_TASK) == n_tasks

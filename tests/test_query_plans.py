@@ -2,6 +2,9 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pulseward.operators import samples
@@ -9,6 +12,7 @@ from pulseward.queries import archive, features, rates, records, signals
 from pulseward.sources.archive import read_archive
 from pulseward.sources.storage import materialize
 from pulseward.sources.tables import read_table
+from tests.building import write_tables
 
 
 @pytest.fixture
@@ -83,6 +87,32 @@ def test_marked_beats_are_read_once(spark, sample_tables, executed, query):
     assert len(re.findall(r"FileScan.*beat_i", executed(query(spark, sample_tables)))) == 1
 
 
+@pytest.fixture(scope="module")
+def large_split(spark, tmp_path_factory) -> str:
+    """Made-up tables whose 2.5 million beats, in 500 segments, lie in one row group and so are read by one task."""
+    folder = tmp_path_factory.mktemp("large_split")
+    headers = [(str(key), key, 1, 125.0, 500_000) for key in range(500)]
+    tables = write_tables(folder, segments=headers, patients=[(1, 1, None, None, 0)])
+    keys, numbers = np.divmod(np.arange(2_500_000), 5000)
+    marks = pa.table({"patient_id": keys, "record_name": pa.array(keys).cast("string"), "beat_i": numbers * 100})
+    pq.write_table(marks, folder / "beats.parquet", row_group_size=len(marks))
+    return tables
+
+
+def collects_where_read(executed_plan: str) -> list[bool]:
+    """For each scan of the beats, whether its own tasks collect them into sets."""
+    above_scans = re.split(r"FileScan.*beat_i", executed_plan)[:-1]
+    return ["collect_set" in re.split(r"- Exchange", steps)[-1] for steps in above_scans]
+
+
+def test_a_large_split_of_beats_is_shuffled_before_it_is_sorted(spark, large_split, executed):
+    assert collects_where_read(executed(signals.beats_to_rate_runs(spark, large_split))) == [False]
+
+
+def test_small_splits_of_beats_are_collected_before_the_shuffle(spark, sample_tables, executed):
+    assert collects_where_read(executed(signals.beats_to_rate_runs(spark, sample_tables))) == [True]
+
+
 def test_filters_reach_the_scans(spark, sample_tables, plan):
     assert "EqualTo(id,7)" in plan(records.patient_timeline(spark, sample_tables, 7))
     one_batch = read_archive(spark, read_table(spark, sample_tables, "wave_files"), [6])
