Keep beat tasks small when one segment is oversized

Symptom: stay_features_from_beats still spilled on large splits as soon as one segment had over a million rows, from a long recording or a repeated row.
Evidence: Spark's event log on tables with a fifth of the beats in one key puts all spill in the scan stage, because that one segment kept every other from being dealt out.
Fix: marked_beats sets oversized segments apart in a scan of their own and deals them out by block and split. All other segments go to small tasks whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 491 -> 488 s, shuffle 0.77 -> 1.01 GB, spill 0.66 -> 0.00 GB, read 0.63 -> 0.67 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 187 -> 163 MB; at 6 GB of input CPU 1737 -> 1808 s, shuffle 4.79 -> 6.23 GB, spill 5.29 -> 0.00 GB, read 3.81 -> 4.05 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 220 -> 537 MB; with hot keys, at 1 GB of input CPU 524 -> 583 s, shuffle 0.87 -> 1.15 GB, spill 0.89 -> 0.00 GB, read 0.68 -> 1.26 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 271 -> 167 MB.

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from pulseward.domain import PATIENT, SEGMENT
 from pulseward.operators.ordered import BLOCK, position_block
+from pulseward.session import broadcast_if_small
+from pulseward.sources.storage import materialize
 
 # Intervals outside this range, in milliseconds, come from missed or extra beats.
 PLAUSIBLE_INTERVAL_MS = (300, 2000)
@@ -25,23 +27,35 @@ MARKS_PER_TASK = 2**20
 def marked_beats(beats: DataFrame, segments: DataFrame) -> DataFrame:
     """Link the beats that monitors marked in the given segments; repeats and strays are ignored.
 
-    Positions are read once and shuffled once. The rows are counted first, because a task can read far more of them
-    than it can sort. If one would, whole segments are dealt out to smaller tasks, provided that each fits into one.
+    The rows are counted first, because a task can read far more of them than it can sort. If one would, they are
+    dealt out to smaller tasks.
     """
     splits = beats.groupBy(F.spark_partition_id()).count()
     n_marks, largest_split = splits.agg(F.sum("count"), F.zeroifnull(F.max("count"))).first()
-    oversized = beats.groupBy(*SEGMENT).count().where(F.col("count") > MARKS_PER_TASK)
     # A smaller task may get a large segment on top of its share, so up to twice that share nothing is gained.
-    if largest_split <= 2 * MARKS_PER_TASK or not oversized.isEmpty():
-        blocks = _blocks_where_read(beats, segments)
+    if largest_split <= 2 * MARKS_PER_TASK:
+        blocks = _blocks_in_place(beats, segments)
     else:
-        blocks = _blocks_dealt_out(beats, segments, _sorting_tasks(beats.sparkSession, n_marks, largest_split))
+        blocks = _blocks_by_size(beats, segments, _sorting_tasks(beats.sparkSession, n_marks, largest_split))
     inside = {name: F.when(F.col(name) < F.col("sig_len"), F.col(name)) for name in ("beat_i", "next_i")}
     return link_beats(blocks).withColumns(inside).where(F.col("beat_i").isNotNull() | F.col("previous_i").isNull())
 
 
-def _blocks_where_read(beats: DataFrame, segments: DataFrame) -> DataFrame:
-    """Rows for ``link_beats``, collected by the tasks that read the beats, so a segment may have any size.
+def _blocks_by_size(beats: DataFrame, segments: DataFrame, n_tasks: int) -> DataFrame:
+    """Rows for ``link_beats``. Segments with too many rows for one task, if any, get a scan of their own."""
+    oversized = materialize(beats.groupBy(*SEGMENT).count().where(F.col("count") > MARKS_PER_TASK).drop("count"))
+    if oversized.isEmpty():
+        return _blocks_dealt_out(beats, segments, n_tasks)
+    keys = broadcast_if_small(oversized)
+    beats_of_small, small = (rows.join(keys, list(SEGMENT), "left_anti") for rows in (beats, segments))
+    beats_of_large, large = (rows.join(keys, list(SEGMENT), "left_semi") for rows in (beats, segments))
+    # Blocks cut up a long segment, and the split's number keeps the copies of a row from meeting in one task.
+    pieces = beats_of_large.repartition(n_tasks, position_block("beat_i", BEAT_BLOCK_BITS), F.spark_partition_id())
+    return _blocks_dealt_out(beats_of_small, small, n_tasks).unionByName(_blocks_in_place(pieces, large))
+
+
+def _blocks_in_place(beats: DataFrame, segments: DataFrame) -> DataFrame:
+    """Rows for ``link_beats``, collected by the tasks that have the beats, so a segment may have any size.
 
     Only the first and last beat of each block pass through the window over a whole segment.
     """

@@ -70,7 +70,14 @@ def test_runs_are_the_same_if_beats_are_dealt_out(spark, awkward_tables, set_mar
     assert_same_rows(signals.beats_to_rate_runs(spark, awkward_tables), expected)
 
 
-def test_odd_rows_are_linked_alike_in_tasks_of_any_size(spark, set_marks_per_task):
+def test_stay_features_are_the_same_if_segments_are_too_large_for_a_task(spark, awkward_tables, set_marks_per_task):
+    set_marks_per_task(20)
+    expected = run_sql(signals_sql.STAY_FEATURES, awkward_tables)
+    assert_same_rows(signals.stay_features_from_beats(spark, awkward_tables), expected)
+
+
+@pytest.mark.parametrize("n_marks", [10, 5], ids=["all segments fit", "most are oversized"])
+def test_odd_rows_are_linked_alike_in_tasks_of_any_size(spark, set_marks_per_task, n_marks):
     # Made up for the test: null keys and positions, copies, strays, and a segment that is listed twice.
     marked = [(1, "a"), (2, "a"), (3, "twice"), (None, "a"), (1, None)]
     listed = [*marked, (3, "twice"), (4, "no beats"), (5, "only late")]
@@ -80,7 +87,7 @@ def test_odd_rows_are_linked_alike_in_tasks_of_any_size(spark, set_marks_per_tas
     headers = frame(spark, [(name, patient, 1, FS, 2**22) for patient, name in listed], "segments")
 
     expected = marked_beats(beats, headers).toArrow()
-    set_marks_per_task(len(positions))
+    set_marks_per_task(n_marks)
     assert_same_rows(marked_beats(beats, headers), expected)
 
 

@@ -100,9 +100,9 @@ def large_split(spark, tmp_path_factory) -> str:
 
 
 def collects_where_read(executed_plan: str) -> list[bool]:
-    """For each scan of the beats, whether its own tasks collect them into sets."""
+    """For each scan of the beats, whether its own tasks collect them into arrays."""
     above_scans = re.split(r"FileScan.*beat_i", executed_plan)[:-1]
-    return ["collect_set" in re.split(r"- Exchange", steps)[-1] for steps in above_scans]
+    return ["collect_" in re.split(r"- Exchange", steps)[-1] for steps in above_scans]
 
 
 def test_a_large_split_of_beats_is_shuffled_before_it_is_sorted(spark, large_split, executed):
@@ -113,6 +113,21 @@ def test_small_splits_of_beats_are_collected_before_the_shuffle(spark, sample_ta
     assert collects_where_read(executed(signals.beats_to_rate_runs(spark, sample_tables))) == [True]
 
 
+@pytest.mark.parametrize("positions", [range(0, 2**22, 2**12), [7] * 1000], ids=["long segment", "repeated row"])
+def test_an_oversized_segment_leaves_no_split_to_be_sorted(spark, tmp_path, executed, set_marks_per_task, positions):
+    set_marks_per_task(500)
+    marks = {key: range(0, 9000, 70 + key) for key in range(1, 40)} | {0: positions}
+    tables = write_tables(
+        tmp_path,
+        segments=[(f"r{key}", key % 2, 1, 125.0, 2**22) for key in marks],
+        beats=[(key % 2, f"r{key}", beat) for key, beats in marks.items() for beat in beats],
+        patients=[(key, key, None, None, key) for key in (0, 1)],
+    )
+
+    steps = executed(signals.stay_features_from_beats(spark, tables))
+    assert collects_where_read(steps) == [False, False] and "SPARK_PARTITION_ID" in steps
+
+
 def test_filters_reach_the_scans(spark, sample_tables, plan):
     assert "EqualTo(id,7)" in plan(records.patient_timeline(spark, sample_tables, 7))
     one_batch = read_archive(spark, read_table(spark, sample_tables, "wave_files"), [6])
