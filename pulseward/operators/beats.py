@@ -24,26 +24,28 @@ BEAT_BLOCK_BITS = 20
 MARKS_PER_TASK = 2**20
 
 
-def marked_beats(beats: DataFrame, segments: DataFrame) -> DataFrame:
+def marked_beats(beats: DataFrame, segments: DataFrame, selected_from: DataFrame | None = None) -> DataFrame:
     """Link the beats that monitors marked in the given segments; repeats and strays are ignored.
 
     The rows are counted first, because a task can read far more of them than it can sort. If one would, they are
-    dealt out to smaller tasks.
+    dealt out to smaller tasks. If the beats were ``selected_from`` a table, that is counted in their place, which
+    reads no position and does not repeat the selection.
     """
-    splits = beats.groupBy(F.spark_partition_id()).count()
+    table = beats if selected_from is None else selected_from
+    splits = table.groupBy(F.spark_partition_id()).count()
     n_marks, largest_split = splits.agg(F.sum("count"), F.zeroifnull(F.max("count"))).first()
     # A smaller task may get a large segment on top of its share, so up to twice that share nothing is gained.
     if largest_split <= 2 * MARKS_PER_TASK:
         blocks = _blocks_in_place(beats, segments)
     else:
-        blocks = _blocks_by_size(beats, segments, _sorting_tasks(beats.sparkSession, n_marks, largest_split))
+        blocks = _blocks_by_size(beats, segments, table, _sorting_tasks(beats.sparkSession, n_marks, largest_split))
     inside = {name: F.when(F.col(name) < F.col("sig_len"), F.col(name)) for name in ("beat_i", "next_i")}
     return link_beats(blocks).withColumns(inside).where(F.col("beat_i").isNotNull() | F.col("previous_i").isNull())
 
 
-def _blocks_by_size(beats: DataFrame, segments: DataFrame, n_tasks: int) -> DataFrame:
-    """Rows for ``link_beats``. Segments with too many rows for one task, if any, get a scan of their own."""
-    oversized = materialize(beats.groupBy(*SEGMENT).count().where(F.col("count") > MARKS_PER_TASK).drop("count"))
+def _blocks_by_size(beats: DataFrame, segments: DataFrame, table: DataFrame, n_tasks: int) -> DataFrame:
+    """Rows for ``link_beats``. Segments with too many rows in the table for one task get a scan of their own."""
+    oversized = materialize(table.groupBy(*SEGMENT).count().where(F.col("count") > MARKS_PER_TASK).drop("count"))
     if oversized.isEmpty():
         return _blocks_dealt_out(beats, segments, n_tasks)
     keys = broadcast_if_small(oversized)

@@ -73,8 +73,9 @@ def stay_features_from_beats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hourly_features_from_beats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of each patient's first 1 to 12 hours, from marked beats."""
     early = materialize(segments.scored_segments(segments.place_segments(_used_segments(spark, sf_dir))))
-    marks = segments.scored_beats(read_table(spark, sf_dir, "beats"), early)
-    return statistics.hourly_features(beats.placed_rate_runs(beats.marked_beats(marks, early)), PATIENT)
+    marks = read_table(spark, sf_dir, "beats")
+    linked = beats.marked_beats(segments.scored_beats(marks, early), early, selected_from=marks)
+    return statistics.hourly_features(beats.placed_rate_runs(linked), PATIENT)
 
 
 def _used_segments(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -76,6 +76,13 @@ def test_stay_features_are_the_same_if_segments_are_too_large_for_a_task(spark,
     assert_same_rows(signals.stay_features_from_beats(spark, awkward_tables), expected)
 
 
+@pytest.mark.parametrize("n_marks", [50, 20], ids=["all segments fit", "most are oversized"])
+def test_early_hours_are_the_same_if_beats_are_dealt_out(spark, awkward_tables, set_marks_per_task, n_marks):
+    set_marks_per_task(n_marks)
+    expected = run_sql(signals_sql.HOURLY_FEATURES, awkward_tables)
+    assert_same_rows(signals.hourly_features_from_beats(spark, awkward_tables), expected)
+
+
 @pytest.mark.parametrize("n_marks", [10, 5], ids=["all segments fit", "most are oversized"])
 def test_odd_rows_are_linked_alike_in_tasks_of_any_size(spark, set_marks_per_task, n_marks):
     # Made up for the test: null keys and positions, copies, strays, and a segment that is listed twice.

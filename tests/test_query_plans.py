@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pulseward.operators import samples
+from pulseward.domain import HOUR_SAMPLES
+from pulseward.operators import beats, samples
 from pulseward.queries import archive, features, rates, records, signals
 from pulseward.sources.archive import read_archive
 from pulseward.sources.storage import materialize
@@ -91,7 +92,7 @@ def test_marked_beats_are_read_once(spark, sample_tables, executed, query):
 def large_split(spark, tmp_path_factory) -> str:
     """Made-up tables whose 2.5 million beats, in 500 segments, lie in one row group and so are read by one task."""
     folder = tmp_path_factory.mktemp("large_split")
-    headers = [(str(key), key, 1, 125.0, 500_000) for key in range(500)]
+    headers = [(str(key), key, 1, 125.0, 13 * HOUR_SAMPLES) for key in range(500)]
     tables = write_tables(folder, segments=headers, patients=[(1, 1, None, None, 0)])
     keys, numbers = np.divmod(np.arange(2_500_000), 5000)
     marks = pa.table({"patient_id": keys, "record_name": pa.array(keys).cast("string"), "beat_i": numbers * 100})
@@ -120,7 +121,7 @@ def test_an_oversized_segment_leaves_no_split_to_be_sorted(spark, tmp_path, exec
     tables = write_tables(
         tmp_path,
         segments=[(f"r{key}", key % 2, 1, 125.0, 2**22) for key in marks],
-        beats=[(key % 2, f"r{key}", beat) for key, beats in marks.items() for beat in beats],
+        beats=[(key % 2, f"r{key}", beat) for key in marks for beat in marks[key]],
         patients=[(key, key, None, None, key) for key in (0, 1)],
     )
 
@@ -128,6 +129,14 @@ def test_an_oversized_segment_leaves_no_split_to_be_sorted(spark, tmp_path, exec
     assert collects_where_read(steps) == [False, False] and "SPARK_PARTITION_ID" in steps
 
 
+def test_early_beats_are_dealt_out_without_selecting_them_twice(spark, large_split, executed, monkeypatch):
+    counts = []
+    monkeypatch.setattr(beats, "materialize", lambda rows: counts.append(executed(rows)) or materialize(rows))
+
+    assert collects_where_read(executed(signals.hourly_features_from_beats(spark, large_split))) == [False]
+    assert counts and not re.search("Join|beat_i", "".join(counts))
+
+
 def test_filters_reach_the_scans(spark, sample_tables, plan):
     assert "EqualTo(id,7)" in plan(records.patient_timeline(spark, sample_tables, 7))
     one_batch = read_archive(spark, read_table(spark, sample_tables, "wave_files"), [6])
